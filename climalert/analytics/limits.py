@@ -1,0 +1,135 @@
+"""Reports on the single-reading limits: who breaches them, for how long, and what others would do."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from climalert.analytics.logs import attributed
+from climalert.functions.measures import holds, humidity_out, too_hot
+from climalert.functions.numbers import clamp, floor_to
+from climalert.functions.times import DAY, SECOND, from_micros, micros, period_start
+from climalert.scaling.sequences import TIME_BLOCK, overlapping_blocks
+from climalert.settings import Limits
+
+
+def sweep(
+    log: DataFrame, temperatures: tuple[int, int] = (25, 45), humidities: tuple[int, int] = (15, 85)
+) -> DataFrame:
+    """For every whole-number limit in the given spans, the alerts and sensors it would give.
+
+    Alerts depend only on how often each value occurs, and sensors only on each sensor's extremes.
+    One scan reduces the log to both, and only that small summary meets the candidate limits.
+    """
+    cells = {
+        "t_cell": clamp(F.col("temperature"), temperatures[0], temperatures[1] + 1),
+        "h_cell": clamp(F.col("humidity"), humidities[0] - 1, humidities[1] + 1),
+    }
+    is_cell = F.grouping("sensor_id") == 1
+    summary = (
+        log.withColumns(cells)
+        .withColumns({"temperature": F.col("t_cell"), "humidity": F.col("h_cell")})
+        .groupingSets([["sensor_id"], list(cells)], "sensor_id", *cells)
+        .agg(
+            F.max("temperature").alias("t_max"),
+            F.min("humidity").alias("h_min"),
+            F.max("humidity").alias("h_max"),
+            F.when(is_cell, F.count("*")).otherwise(0).alias("readings"),
+        )
+        .groupBy("t_max", "h_min", "h_max")
+        .agg(F.sum("readings").alias("readings"), F.count("sensor_id").alias("sensors"))
+    )
+    # One blank row makes every candidate appear even if the log is empty.
+    blank = log.sparkSession.range(1).select(F.lit(0).alias("readings"), F.lit(0).alias("sensors"))
+
+    def kind(name: str, extreme: str, direction: int, span: tuple[int, int]) -> Column:
+        return F.struct(
+            F.lit(name).alias("limit_kind"),
+            F.col(extreme).alias("extreme"),
+            F.lit(direction).alias("direction"),
+            F.sequence(F.lit(span[0]), F.lit(span[1])).alias("thresholds"),
+        )
+
+    kinds = F.array(
+        kind("temperature_above", "t_max", 1, temperatures),
+        kind("humidity_below", "h_min", -1, humidities),
+        kind("humidity_above", "h_max", 1, humidities),
+    )
+    beyond = (F.col("extreme") - F.col("threshold")) * F.col("direction") > 0
+    alerts = _total("readings", beyond)
+    measured = _total("readings", F.col("extreme").isNotNull())
+    return (
+        summary.unionByName(blank, allowMissingColumns=True)
+        .select("readings", "sensors", F.inline(kinds))
+        .withColumn("threshold", F.explode("thresholds"))
+        .groupBy("limit_kind", "threshold")
+        .agg(
+            alerts.alias("alerts"),
+            _total("sensors", beyond).alias("sensors"),
+            F.try_divide(alerts, measured).alias("alert_share"),
+        )
+    )
+
+
+def top_alerting(log: DataFrame, limits: Limits = Limits(), places: int = 10) -> DataFrame:
+    """The sensors with the most alerts on each date, and their share of that date's alerts.
+
+    The date's total is ranked along with its sensors and so takes place 0. Spark keeps only the
+    best few of each task before the shuffle, and no task sees all sensors of a date.
+    """
+    keys = ["reading_date", "sensor_id"]
+    dated = attributed(log).withColumn("reading_date", F.col("reading_time").cast("date"))
+    daily = dated.groupBy(*keys).agg(
+        (F.count_if(too_hot(limits)) + F.count_if(humidity_out(limits))).alias("alerts"),
+        F.count("*").alias("readings"),
+    )
+    date = Window.partitionBy("reading_date")
+    order = date.orderBy(F.desc("alerts"), F.asc_nulls_first("sensor_id"))
+    return (
+        daily.where(F.col("alerts") > 0)
+        .groupingSets([keys, ["reading_date"]], *keys)
+        .agg(F.sum("alerts").alias("alerts"), F.sum("readings").alias("readings"))
+        .withColumn("row", F.row_number().over(order))
+        .where(F.col("row") <= places + 1)
+        .withColumn("day_share", F.col("alerts") / F.max("alerts").over(date))
+        .withColumn("place", F.col("row") - 1)
+        .where(F.col("place") > 0)
+        .select("reading_date", "place", "sensor_id", "alerts", "readings", "day_share")
+    )
+
+
+def time_in_breach(log: DataFrame, limits: Limits = Limits(), hold_seconds: int = 60) -> DataFrame:
+    """Seconds per sensor and date that readings cover, and that were spent outside the limits.
+
+    A second's readings hold until the sensor's next, but no longer than ``hold_seconds``.
+    """
+    hold, at, until = hold_seconds * SECOND, F.col("at"), F.col("until")
+    points = (
+        attributed(log)
+        .groupBy("sensor_id", period_start("reading_time", "1 second").alias("at"))
+        .agg(
+            F.bool_or(holds(too_hot(limits))).alias("hot"),
+            F.bool_or(holds(humidity_out(limits))).alias("humidity_out"),
+        )
+        .withColumn("at", micros(at))
+    )
+    next_point = F.lead("at").over(Window.partitionBy("sensor_id", "block").orderBy("at"))
+    days = F.sequence(floor_to(at, DAY), floor_to(until - 1, DAY), F.lit(DAY))
+    span = F.least(until, F.col("day") + DAY) - F.greatest(at, F.col("day"))
+    return (
+        overlapping_blocks(points, "at", TIME_BLOCK, look_ahead=hold)
+        .withColumn("until", F.least(next_point, at + hold))
+        .where("own")
+        .withColumn("day", F.explode(days))
+        .withColumn("seconds", (span / SECOND).cast("bigint"))
+        .groupBy("sensor_id", "day")
+        .agg(
+            F.sum("seconds").alias("covered_seconds"),
+            _total("seconds", F.col("hot")).alias("hot_seconds"),
+            _total("seconds", F.col("humidity_out")).alias("humidity_out_seconds"),
+        )
+        .withColumn("day", from_micros(F.col("day")).cast("date"))
+        .withColumnRenamed("day", "reading_date")
+    )
+
+
+def _total(column: str, condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col(column)).otherwise(0))

@@ -1,0 +1,83 @@
+"""A trigger-by-trigger record of what the window alert job sends when its intake is limited."""
+
+from collections.abc import Sequence
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from climalert.functions.measures import holds
+from climalert.operators.readings import good_readings
+from climalert.operators.window_alerts import ALERT_COLUMNS, decode
+from climalert.operators.windows import sliding_window
+from climalert.plans.replay import Replay
+from climalert.plans.window_jobs import run_number
+from climalert.scaling.lookups import Lookup
+from climalert.settings import Windows
+from climalert.streaming.runner import RunReport
+from climalert.streaming.window_alerts import publish_touched_windows
+
+
+def window_alert_publication_log(
+    spark: SparkSession, data_dir: str, max_triggers: int = 4
+) -> DataFrame:
+    """Every message that the job for touched windows sends while it works off the sensor topic.
+
+    Each trigger takes an equal stretch of every partition's offsets, as a broker's intake limit
+    does. The limit is the job's default, raised if the topic would need over ``max_triggers``.
+
+    ``send_no`` counts the triggers that have sent the window's code so far. ``interim`` is true if
+    the window took more readings afterwards. ``dropped_readings`` counts the readings that came
+    for the window after it had closed, and which no message reflects.
+    """
+    replay = Replay(spark, data_dir, "sensor_messages")
+    replay.put_rules_in_force()
+    records = replay.rows()
+    needed = ceil(records.count() / replay.settings.broker.records_per_trigger)
+    triggers = max(1, min(needed, max_triggers))
+    records = _with_trigger(records, triggers)
+    reports = []
+    for number in range(1, triggers + 1):
+        replay.deliver(records.where(F.col("trigger_no") == number).drop("trigger_no"))
+        reports.append(publish_touched_windows(spark, replay.settings))
+    sent = decode(replay.published(replay.settings.topics.window_alerts))
+    sends = Window.partitionBy("window_start", "code").orderBy("trigger_no")
+    return (
+        sent.withColumn("trigger_no", run_number(reports))
+        .join(_window_fates(records, reports, replay.settings.windows), "window_start")
+        .select(
+            "trigger_no",
+            F.col("msg_key").cast("string"),
+            F.col("msg_value").cast("string"),
+            *ALERT_COLUMNS,
+            F.dense_rank().over(sends).alias("send_no"),
+            (F.col("trigger_no") < F.col("last_accepted")).alias("interim"),
+            "dropped_readings",
+        )
+    )
+
+
+def _with_trigger(records: DataFrame, triggers: int) -> DataFrame:
+    spans = records.groupBy("msg_partition").agg(
+        F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")
+    )
+    stretch = F.expr(f"(last - first) div {triggers} + 1")
+    number = F.call_function("div", F.col("msg_offset") - F.col("first"), stretch) + 1
+    placed = Lookup.measured(spans).join_to(records, ["msg_partition"])
+    return placed.select(*records.columns, number.cast("int").alias("trigger_no"))
+
+
+def _window_fates(records: DataFrame, reports: Sequence[RunReport], windows: Windows) -> DataFrame:
+    """Per window, the last trigger whose readings it accepted and how many it turned away."""
+    watermarks = [None, *[run.watermark and run.watermark.isoformat() for run in reports]]
+    in_force = F.array(*[F.lit(mark).cast("timestamp_ntz") for mark in watermarks])
+    closed = holds(F.col("window.end") <= F.element_at(in_force, F.col("trigger_no")))
+    return (
+        good_readings(records)
+        .withColumn("window", sliding_window("event_time", windows))
+        .groupBy(F.col("window.start").alias("window_start"))
+        .agg(
+            F.max(F.when(~closed, F.col("trigger_no"))).alias("last_accepted"),
+            F.count_if(closed).alias("dropped_readings"),
+        )
+    )
