@@ -33,6 +33,7 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
     "maxNumLen": "100000",
 }
 
@@ -92,18 +93,21 @@ def field_types(text: Column) -> Column:
 
 
 def _parse_whole(text: Column, shape: DataType, convert: Callable[[Column], Column]) -> Column:
-    """Parse ``[<text>, <end object>]``, which is valid only if the text is exactly one value.
+    """Parse the list ``[<text>, <end object>]``, which needs the text to be exactly one value.
 
-    The end object's field has no mark, so no payload can imitate it.
+    The end object's field has no mark, so no payload can imitate it. The list is put in an object
+    because only then does the parser report the errors that it has recovered from.
     """
     marked = F.regexp_replace(text, _JSON_STRING, f'"{_MARK}$1"')
-    wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"{_END}":true}}]'))
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{_END}":true}}]}}'))
+    schema = StructType().add("items", ArrayType(shape)).add("broken", StringType())
 
-    def unwrap(values: Column) -> Column:
-        body, end = F.get(values, 0), F.get(values, 1)
-        return F.when(body.isNotNull() & end[_END].isNotNull(), convert(body))
+    def unwrap(parsed: Column) -> Column:
+        body, end = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+        whole = parsed["broken"].isNull() & body.isNotNull() & end[_END].isNotNull()
+        return F.when(whole, convert(body))
 
-    return _let(F.from_json(wrapped, ArrayType(shape), _PARSER_OPTIONS), unwrap)
+    return _let(F.from_json(wrapped, schema, _PARSER_OPTIONS), unwrap)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -4,6 +4,7 @@ import os
 import tomllib
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, fields, is_dataclass, replace
+from pathlib import Path
 from typing import Any
 
 USERNAME_VARIABLE = "CLIMALERT_BROKER_USERNAME"
@@ -140,12 +141,10 @@ def load_settings(
     environment: Mapping[str, str] = os.environ,
 ) -> Settings:
     """Combine defaults, a TOML file, ``section.name=value`` overrides and the credentials."""
-    settings = Settings()
-    if path:
-        with open(path, "rb") as file:
-            settings = _apply(settings, tomllib.load(file))
+    values = tomllib.loads(Path(path).read_text(encoding="utf-8")) if path else {}
     for override in overrides:
-        settings = _apply(settings, _parse_override(override))
+        values = _merged(values, _parse_override(override))
+    settings = _apply(Settings(), values)
     broker = replace(
         settings.broker,
         username=environment.get(USERNAME_VARIABLE, settings.broker.username),
@@ -162,11 +161,17 @@ def _parse_override(override: str) -> dict[str, Any]:
         value = tomllib.loads(f"value = {text}")["value"]
     except tomllib.TOMLDecodeError:
         value = text
-    for part in reversed(name.split(".")):
+    for part in reversed(name.split(".", maxsplit=2)):
         value = {part: value}
     return value
 
 
+def _merged(earlier: Any, later: Any) -> Any:
+    if not (isinstance(earlier, dict) and isinstance(later, dict)):
+        return later
+    return earlier | {name: _merged(earlier.get(name), value) for name, value in later.items()}
+
+
 def _apply(section: Any, values: Mapping[str, Any], prefix: str = "") -> Any:
     types = {item.name: item.type for item in fields(section)}
     changes = {}

@@ -16,6 +16,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or []]
 
 
+def count_paths(spark: SparkSession, pattern: str) -> int:
+    """How many existing paths match a glob pattern."""
+    system, path = _locate(spark, pattern)
+    return len(system.globStatus(path) or [])
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     system, path = _locate(spark, location)

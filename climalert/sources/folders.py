@@ -39,7 +39,7 @@ class FolderTopics:
         """Store each message under the topic that it names.
 
         A message that carries the partition and offset of the record it came from keeps them, so
-        that it can be traced back. The others are numbered by task and batch.
+        that it can be traced back. The others are numbered here.
         """
         pattern = f"{self.root}/name=*/writer={batch.writer}/batch={batch.number}"
         sent = [
@@ -47,13 +47,7 @@ class FolderTopics:
             for path in files.matching_paths(messages.sparkSession, pattern)
         ]
         if "msg_offset" not in messages.columns:
-            row = F.monotonically_increasing_id() % _ROWS_PER_TASK
-            messages = messages.withColumns(
-                {
-                    "msg_partition": F.spark_partition_id(),
-                    "msg_offset": row + batch.number * _ROWS_PER_TASK,
-                }
-            )
+            messages = self._numbered(messages)
         records = messages.where(~F.col("topic").isin(sent)).select(
             F.col("msg_key").cast("binary"),
             F.col("msg_value").cast("binary"),
@@ -67,6 +61,12 @@ class FolderTopics:
         records = records.withColumns(batch.columns())
         overwrite_partitions(records, self.root, "name", "writer", "batch")
 
+    def _numbered(self, messages: DataFrame) -> DataFrame:
+        """Each task is a partition, and its offsets lie above those of all earlier batches."""
+        batches = files.count_paths(messages.sparkSession, f"{self.root}/name=*/writer=*/batch=*")
+        offset = batches * _ROWS_PER_TASK + F.monotonically_increasing_id() % _ROWS_PER_TASK
+        return messages.withColumns({"msg_partition": F.spark_partition_id(), "msg_offset": offset})
+
 
 @dataclass(frozen=True)
 class Export:

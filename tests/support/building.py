@@ -108,8 +108,13 @@ class Site:
             row = item if isinstance(item, tuple) else record(item, sent=self._offset)
             rows.append((*row[:4], self._offset, *row[5:]))
             self._offset += 1
-        name = self.folder / "inbox" / f"{uuid.uuid4().hex}.parquet"
-        pq.write_table(arrow_table(rows, schemas.RECORD), name)
+        self.deliver_unchanged(rows)
+
+    def deliver_unchanged(self, records) -> None:
+        """Add one file of records. It appears whole, so that a running job can take it."""
+        name = f"{uuid.uuid4().hex}.parquet"
+        pq.write_table(arrow_table(records, schemas.RECORD), self.folder / name)
+        (self.folder / name).rename(self.folder / "inbox" / name)
 
     def write_log(self, rows) -> None:
         """Make ``(sensor, seconds, temperature, humidity)`` tuples the reading log."""
