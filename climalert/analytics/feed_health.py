@@ -10,7 +10,8 @@ from pyspark.sql.types import StringType
 from climalert.analytics.logs import attributed, having
 from climalert.functions.measures import METRICS
 from climalert.functions.numbers import floor_to
-from climalert.functions.strict_json import field_types, has_plain_layout, utf8_text
+from climalert.functions.plain_json import has_plain_layout
+from climalert.functions.strict_json import field_types
 from climalert.functions.times import period_start, seconds_between
 from climalert.operators import readings
 from climalert.operators.payloads import retry_fingerprint, with_costly_column
@@ -84,11 +85,10 @@ def field_census(records: DataFrame) -> DataFrame:
             for item in READING_PAYLOAD
         ]
     )
-    text = F.col("text")
-    fields = F.when(has_plain_layout(text, READING_PAYLOAD), declared).otherwise(field_types(text))
-    texts = records.withColumn("text", utf8_text(F.col("msg_value")))
+    value = F.col("msg_value")
+    plain = has_plain_layout(value, READING_PAYLOAD)
     return (
-        with_costly_column(texts, "fields", fields)
+        with_costly_column(records, "fields", F.when(plain, declared).otherwise(field_types(value)))
         .select("msg_time", F.inline("fields"))
         .groupBy("field_name", "json_type")
         .agg(

@@ -1,19 +1,16 @@
 """Strict reading of JSON objects.
 
 ``from_json`` alone is too forgiving for device payloads: it ignores whatever follows the object,
-turns numbers into text, and lets an earlier field outlive a mistyped repeat of it. Here a text
-must be exactly one object, the last of a repeated name counts, and a field of the wrong type is
-null without affecting the others.
+turns numbers into text, and lets an earlier field outlive a mistyped repeat of it. Here a value
+must be exactly one object in valid UTF-8, the last of a repeated name counts, and a field of the
+wrong type is null without affecting the others.
 
-To get that from Spark's parser, every JSON string is first given a leading mark, and every value
-is then read as text. Reading as text cannot fail, and the mark tells ``"41"`` from ``41``.
-
-Nearly all senders write the declared fields in order and nothing else. A text of that *plain*
-layout is proven valid by one pattern and cut at its quotes, which is several times faster.
+To get that from Spark's parser, every field is read as text, which cannot fail. Beforehand a space
+is put after each quote that follows no backslash. After a closing quote it means nothing; after an
+opening quote it marks the string, and so tells ``"41"`` from ``41``.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import count
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,9 +24,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
-_MARK = "~"
+_MARK = " "
 _END = "end"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_INTEGER = r"\A-?\d+\z"
+_NUMBER = r"\A-?\d"
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,18 +35,14 @@ _PARSER_OPTIONS = {
     "maxNumLen": "100000",
 }
 
-_PLAIN_INTEGER = r"-?(?:0|[1-9]\d{0,18}+)"
-_PLAIN_NUMBER = _PLAIN_INTEGER + r"(?:\.\d++)?"
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
-
 
 def utf8_text(value: Column) -> Column:
     """Bytes as text; null if they are not valid UTF-8."""
     return F.try_validate_utf8(value.cast("string"))
 
 
-def parse_object(text: Column, schema: StructType, present: Sequence[str] = ()) -> Column:
-    """The declared fields of a JSON object as a struct; null if the text is not one object.
+def parse_object(value: Column, schema: StructType, present: Sequence[str] = ()) -> Column:
+    """The declared fields of a JSON object as a struct; null if the value is not one object.
 
     Each name in ``present`` adds a flag ``has_<name>``, true if the field holds anything but null.
     """
@@ -57,26 +51,10 @@ def parse_object(text: Column, schema: StructType, present: Sequence[str] = ())
         flags = [raw[_MARK + name].isNotNull().alias(f"has_{name}") for name in present]
         return F.struct(*_typed_fields(raw, schema), *flags)
 
-    return _parse_whole(text, _as_text(schema).add(_END, StringType()), convert)
-
-
-def has_plain_layout(text: Column, schema: StructType) -> Column:
-    """Whether a text holds just the declared fields, in order, well typed and without escapes."""
-    return text.rlike(rf"\A{_plain_layout(schema)}\z")
-
-
-def plain_pieces(text: Column, schema: StructType) -> Column:
-    """The text split at its quotes if it has the plain layout; otherwise null."""
-    return F.when(has_plain_layout(text, schema), F.split(text, '"'))
+    return _parse_whole(value, _as_text(schema).add(_END, StringType()), convert)
 
 
-def plain_object(pieces: Column, schema: StructType, present: Sequence[str] = ()) -> Column:
-    """What ``parse_object`` gives for a text, worked out from its ``plain_pieces``."""
-    flags = [F.lit(True).alias(f"has_{name}") for name in present]
-    return F.struct(*_plain_fields(pieces, schema, count(2, 2)), *flags)
-
-
-def field_types(text: Column) -> Column:
+def field_types(value: Column) -> Column:
     """``field_name`` and ``json_type`` of every top-level field; null if not one object."""
 
     def convert(raw: Column) -> Column:
@@ -89,16 +67,17 @@ def field_types(text: Column) -> Column:
 
         return F.transform(F.array_distinct(names), describe)
 
-    return _parse_whole(text, MapType(StringType(), StringType()), convert)
+    return _parse_whole(value, MapType(StringType(), StringType()), convert)
 
 
-def _parse_whole(text: Column, shape: DataType, convert: Callable[[Column], Column]) -> Column:
-    """Parse the list ``[<text>, <end object>]``, which needs the text to be exactly one value.
+def _parse_whole(value: Column, shape: DataType, convert: Callable[[Column], Column]) -> Column:
+    """Parse the list ``[<value>, <end object>]``, which needs the value to be exactly one.
 
     The end object's field has no mark, so no payload can imitate it. The list is put in an object
     because only then does the parser report the errors that it has recovered from.
     """
-    marked = F.regexp_replace(text, _JSON_STRING, f'"{_MARK}$1"')
+    marked = F.replace(utf8_text(value), F.lit('"'), F.lit(f'"{_MARK}'))
+    marked = F.replace(marked, F.lit(f'\\"{_MARK}'), F.lit('\\"'))
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{_END}":true}}]}}'))
     schema = StructType().add("items", ArrayType(shape)).add("broken", StringType())
 
@@ -130,7 +109,8 @@ def _typed(raw: Column, kind: DataType) -> Column:
         nested = F.from_json(raw, _as_text(kind), _PARSER_OPTIONS)
         typed = _let(nested, lambda fields: F.struct(*_typed_fields(fields, kind)))
         return F.when(raw.startswith("{"), typed)
-    return raw.try_cast(kind)
+    literal = _NUMBER if isinstance(kind, DoubleType) else _INTEGER
+    return F.when(raw.rlike(literal), raw.try_cast(kind))
 
 
 def _unmarked(raw: Column) -> Column:
@@ -141,33 +121,9 @@ def _json_type(raw: Column) -> Column:
     return (
         F.when(raw.isNull(), "null")
         .when(raw.startswith(_MARK), "string")
-        .when(raw.rlike(r"\A-?\d+\z"), "integer")
+        .when(raw.rlike(_INTEGER), "integer")
         .when(raw.startswith("{"), "object")
         .when(raw.startswith("["), "array")
         .when(raw.isin("true", "false"), "boolean")
         .otherwise("decimal")
     )
-
-
-def _plain_layout(kind: DataType) -> str:
-    if isinstance(kind, StructType):
-        members = (f'"{item.name}": ?{_plain_layout(item.dataType)}' for item in kind)
-        return r"\{" + ", ?".join(members) + r"\}"
-    if isinstance(kind, StringType):
-        return _PLAIN_STRING
-    return _PLAIN_NUMBER if isinstance(kind, DoubleType) else _PLAIN_INTEGER
-
-
-def _plain_fields(pieces: Column, schema: StructType, gaps: Iterator[int]) -> list[Column]:
-    """``gaps`` yields the index of the piece after each quoted name or value, in turn."""
-    values = []
-    for item in schema:
-        after_name = next(gaps)
-        if isinstance(item.dataType, StructType):
-            value = F.struct(*_plain_fields(pieces, item.dataType, gaps))
-        elif isinstance(item.dataType, StringType):
-            value = pieces[next(gaps) - 1]
-        else:
-            value = F.btrim(pieces[after_name], F.lit(" :,}")).try_cast(item.dataType)
-        values.append(value.alias(item.name))
-    return values

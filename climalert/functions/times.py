@@ -84,4 +84,6 @@ def _epoch() -> Column:
 
 
 def _zoned_time(text: Column) -> Column:
-    return from_instant(text.try_cast("timestamp_ltz"))
+    already_utc = F.left(text, F.octet_length(text) - 1).try_cast("timestamp_ntz")
+    converted = from_instant(text.try_cast("timestamp_ltz"))
+    return F.when(text.endswith("Z"), already_utc).otherwise(converted)

@@ -6,19 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from climalert.functions.strict_json import parse_object, plain_object, plain_pieces, utf8_text
+from climalert.functions.plain_json import plain_object, plain_pieces
+from climalert.functions.strict_json import parse_object
 
 ARRIVAL_ORDER = ("msg_time", "msg_partition", "msg_offset")
 
 
 def with_payload(records: DataFrame, schema: StructType, present: Sequence[str] = ()) -> DataFrame:
     """Add ``payload``: the value's declared fields, or null unless it is one UTF-8 JSON object."""
-    text, pieces = F.col("_text"), F.col("_pieces")
-    staged = records.withColumn("_text", utf8_text(F.col("msg_value")))
-    staged = staged.withColumn("_pieces", plain_pieces(text, schema))
-    plain, general = plain_object(pieces, schema, present), parse_object(text, schema, present)
-    payload = F.when(pieces.isNotNull(), plain).otherwise(general)
-    return with_costly_column(staged, "payload", payload).drop("_text", "_pieces")
+    value, plain = F.col("msg_value"), F.col("payload")
+    staged = records.withColumn("payload", plain_pieces(value, schema))
+    staged = staged.withColumn("payload", plain_object(plain, schema, present))
+    payload = F.when(plain.isNull(), parse_object(value, schema, present)).otherwise(plain)
+    return with_costly_column(staged, "payload", payload)
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -27,7 +27,7 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Spark pushes a filter on an ordinary column below the projection by copying the column's whole
     expression, which would parse every value again for each filter. It cannot pass a generator.
     """
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
 
 
 def undecodable_reason() -> Column:

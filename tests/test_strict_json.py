@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
 
-from climalert.functions.strict_json import field_types, has_plain_layout, utf8_text
+from climalert.functions.plain_json import has_plain_layout
+from climalert.functions.strict_json import field_types
 from climalert.operators.payloads import with_payload
 from climalert.schemas import READING_ALERT_PAYLOAD, READING_PAYLOAD, WINDOW_ALERT_PAYLOAD
 from tests.support.building import reading, records_of
@@ -16,6 +17,7 @@ LITERALS = (
     *("0", "-0", "41", "-7", "2147483647", "2147483648", "-2147483649", "9223372036854775807"),
     *("9223372036854775808", "1" * 40, "30.0", "30.5", "3e1", "1E-2", "null", "true", "false"),
     *('""', '"41"', '"~41"', '"null"', '"{"', '"a:"', r'"\""', r'"\\"', r'"\u00fc\n"', '"Kühl"'),
+    *('" 41"', '" "', r'"\" "', r'"\\\" \\"', r'"\u0022 x"', '"\ufffd"', '"🌡"'),
     *("[]", '[1, "]"]', "{}", '{"a": 1, "a": 2}', '{"start": "x", "end": 1, "end": "y"}'),
     *("041", "+1", "1.", ".5", "NaN", "Infinity", "'a'", r'"\x"', '"\t"', "tru", ""),
 )
@@ -23,7 +25,8 @@ LITERALS = (
 HAND_PICKED = (
     b'{"temperature": 41, "temperature": "x"}',
     b'{"temperature": "x", "temperature": 41}',
-    b'{"\\u0074emperature": 41, "~humidity": 9, "": 1}',
+    b'{"\\u0074emperature": 41, "~humidity": 9, " humidity": 8, "": 1}',
+    b'{\\"temperature": 41}',
     b' \r\n\t{"temperature" :\n41} \n',
     b'{"temperature": 41},{"end": true}',
     b'{"temperature": 41},{"end": true}]',
@@ -100,7 +103,7 @@ def test_field_types_equal_a_strict_parse(spark):
     names = {type(None): "null", bool: "boolean", int: "integer", float: "decimal"}
     names |= {str: "string", list: "array", dict: "object"}
     records = records_of(spark, random_values(READING_PAYLOAD))
-    found = records.withColumn("fields", field_types(utf8_text(F.col("msg_value"))))
+    found = records.withColumn("fields", field_types(F.col("msg_value")))
     for row in found.toArrow().to_pylist():
         parsed = strict_object(row["msg_value"])
         if parsed is None:
@@ -112,5 +115,5 @@ def test_field_types_equal_a_strict_parse(spark):
 
 def test_usual_senders_take_the_fast_path(spark):
     records = records_of(spark, [reading(0), reading(0).replace(b'": ', b'":')])
-    plain = has_plain_layout(utf8_text(F.col("msg_value")), READING_PAYLOAD)
+    plain = has_plain_layout(F.col("msg_value"), READING_PAYLOAD)
     assert records.where(plain).count() == 2
