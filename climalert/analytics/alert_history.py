@@ -10,7 +10,7 @@ from climalert.functions.measures import per_metric
 from climalert.functions.times import DAY, SECOND, from_micros, micros, period_start, seconds
 from climalert.operators.reading_alerts import breaches
 from climalert.operators.rules import RuleSet, by_metric
-from climalert.operators.windows import sliding_window, window_averages
+from climalert.operators.windows import sensor_window_sums, sliding_window, window_averages
 from climalert.scaling.lookups import Lookup
 from climalert.scaling.sequences import consecutive_runs
 from climalert.settings import Limits, Windows
@@ -68,22 +68,13 @@ def backtest(
 def contributors(log: DataFrame, rules: RuleSet, windows: Windows = Windows()) -> DataFrame:
     """For each site-wide alert, how many sensors agree with it and which lie at the extremes.
 
-    Both the site's and the sensors' matches come from one shuffle of per-sensor sums.
+    The site's average and the sensors' own come from one shuffle of per-sensor sums, and meet the
+    rules together. Only a site's row has ``sensors``, so a code without that raised no alert.
     """
-    start = sliding_window("reading_time", windows)["start"].alias("window_start")
+    sums = per_metric(total=("t_sum", "h_sum"), values=("t_count", "h_count"))
     own = (
-        log.groupBy(start, "sensor_id")
-        .agg(
-            F.sum("temperature").alias("t_sum"),
-            F.sum("humidity").alias("h_sum"),
-            F.count("temperature").alias("t_count"),
-            F.count("humidity").alias("h_count"),
-        )
-        .select(
-            "window_start",
-            "sensor_id",
-            per_metric(total=("t_sum", "h_sum"), values=("t_count", "h_count")),
-        )
+        sensor_window_sums(log, windows)
+        .select("window_start", "sensor_id", sums)
         .where(F.col("values") > 0)
         .withColumn("average", F.col("total") / F.col("values"))
     )
@@ -96,18 +87,16 @@ def contributors(log: DataFrame, rules: RuleSet, windows: Windows = Windows()) -
         lowest["sensor_id"].alias("lowest_sensor"),
         highest["sensor_id"].alias("highest_sensor"),
     )
-    alert = ["window_start", "code", "metric"]
-    agreeing = rules.matching_codes(own).groupBy(*alert).agg(F.count("sensor_id").alias("agreeing"))
     return (
-        rules.matching_codes(site)
-        .join(agreeing, alert, "left")
-        .select(
-            *alert,
-            "sensors",
-            F.coalesce("agreeing", F.lit(0)).alias("matching_sensors"),
-            "lowest_sensor",
-            "highest_sensor",
+        rules.matching_codes(site.unionByName(own, allowMissingColumns=True))
+        .groupBy("window_start", "code", "metric")
+        .agg(
+            F.max("sensors").alias("sensors"),
+            F.count("sensor_id").alias("matching_sensors"),
+            F.max("lowest_sensor").alias("lowest_sensor"),
+            F.max("highest_sensor").alias("highest_sensor"),
         )
+        .where(F.col("sensors").isNotNull())
     )
 
 

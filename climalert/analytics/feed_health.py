@@ -155,9 +155,9 @@ def heavy_sensors(records: DataFrame, min_share: float = 0.005) -> DataFrame:
 
     Tasks count their own records first, which makes exact counts as cheap as a sketch would be.
     """
-    counts = having(readings.decode(records), "sensor_id").groupBy("sensor_id").count()
-    total = counts.agg(F.sum("count")).scalar()
-    shares = counts.select("sensor_id", F.col("count").alias("messages"), total.alias("total_messages"))
+    named = having(readings.sensor_values(records), "sensor_id")
+    counts = named.groupBy("sensor_id").agg(F.count("*").alias("messages"))
+    shares = counts.withColumn("total_messages", counts.agg(F.sum("messages")).scalar())
     return shares.where(F.col("messages") / F.col("total_messages") >= min_share)
 
 

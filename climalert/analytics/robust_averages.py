@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from climalert.analytics.logs import attributed
 from climalert.functions.measures import METRICS, per_metric
-from climalert.operators.windows import sliding_window
+from climalert.operators.windows import sensor_window_sums, window_start
 from climalert.settings import Windows
 
 _EXACT = "decimal(38,0)"
@@ -13,12 +13,7 @@ _EXACT = "decimal(38,0)"
 
 def balanced_averages(log: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """Per window, the plain averages beside averages in which every sensor weighs the same."""
-    own = attributed(log).groupBy(_window_start(windows), "sensor_id").agg(
-        F.sum("temperature").alias("t_sum"),
-        F.sum("humidity").alias("h_sum"),
-        F.count("temperature").alias("t_count"),
-        F.count("humidity").alias("h_count"),
-    )
+    own = sensor_window_sums(attributed(log), windows)
     return own.groupBy("window_start").agg(
         F.count("*").alias("sensors"),
         F.try_divide(F.sum("t_sum"), F.sum("t_count")).alias("t_avg"),
@@ -41,7 +36,7 @@ def clipped_averages(
     histogram = (
         log.select("reading_time", per_metric(value=METRICS))
         .where(value.isNotNull())
-        .groupBy(_window_start(windows), "metric", "value")
+        .groupBy(window_start("reading_time", windows), "metric", "value")
         .agg(F.count("*").alias("copies"))
         .withColumn("total", copies * value)
         .withColumn("squares", F.col("total").cast(_EXACT) * value)
@@ -55,8 +50,8 @@ def clipped_averages(
     sums = {f"kept_{name}": kept(name).over(window) for name in ("copies", "total", "squares")}
     outlier = _is_outlier(value, *map(F.col, sums), sigmas)
     for number in range(1, passes + 1):
-        histogram = histogram.withColumns(sums)
-        histogram = histogram.withColumn("dropped_in", F.coalesce(dropped_in, F.when(outlier, number)))
+        marked = F.coalesce(dropped_in, F.when(outlier, number))
+        histogram = histogram.withColumns(sums).withColumn("dropped_in", marked)
     return histogram.groupBy("window_start", "metric").agg(
         F.sum("copies").alias("readings"),
         (F.sum("total") / F.sum("copies")).alias("raw_avg"),
@@ -78,7 +73,3 @@ def _is_outlier(x: Column, n: Column, total: Column, squares: Column, sigmas: in
     slack = sigmas**2 * squares + x * (2 * total - x * n)
     exactly = F.coalesce(F.try_multiply(slack, n) < (sigmas**2 + 1) * total * total, slack < 0)
     return F.when(F.abs(lead) > 1e-12 * spread, lead > 0).otherwise(exactly)
-
-
-def _window_start(windows: Windows) -> Column:
-    return sliding_window("reading_time", windows)["start"].alias("window_start")

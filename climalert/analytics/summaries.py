@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from climalert.analytics.logs import attributed, having
 from climalert.functions.measures import METRICS, alerting, humidity_out, per_metric, too_hot
-from climalert.functions.numbers import QUANTILE_ACCURACY
-from climalert.functions.times import period_start
+from climalert.functions.numbers import QUANTILE_ACCURACY, floor_to
+from climalert.functions.times import HOUR, from_micros, micros, period_start
 from climalert.settings import Limits
 
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -18,7 +18,7 @@ _SKETCH_BITS = 15
 def rollups(log: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Minute, hour and day summaries per sensor.
 
-    Each grain is merged from the one below, as sums and counts, so the log is shuffled once and
+    Hours and days are merged from the minutes, as sums and counts, so the log is read once and
     every mean weighs each reading equally.
     """
     parts = {
@@ -32,16 +32,19 @@ def rollups(log: DataFrame, limits: Limits = Limits()) -> DataFrame:
         parts[f"{short}_sum"] = (F.sum(metric), F.sum)
         parts[f"{short}_count"] = (F.count(metric), F.sum)
 
-    def summarise(rows: DataFrame, time: str, grain: str, values: list[Column]) -> DataFrame:
-        start = period_start(time, f"1 {grain}").alias("period_start")
-        return rows.groupBy("sensor_id", start).agg(*values).withColumn("grain", F.lit(grain))
-
-    firsts = [first.alias(name) for name, (first, _) in parts.items()]
-    merged = [merge(name).alias(name) for name, (_, merge) in parts.items()]
-    minutes = summarise(attributed(log), "reading_time", "minute", firsts)
-    hours = summarise(minutes, "period_start", "hour", merged)
-    days = summarise(hours, "period_start", "day", merged)
-    return minutes.unionByName(hours).unionByName(days).select(
+    minute = F.col("minute")
+    minutes = (
+        attributed(log)
+        .groupBy("sensor_id", period_start("reading_time", "1 minute").alias("minute"))
+        .agg(*[first.alias(name) for name, (first, _) in parts.items()])
+    )
+    hour = from_micros(floor_to(micros(minute), HOUR))
+    periods = (
+        minutes.select("*", _per_grain(minute=minute, hour=hour, day=minute.cast("date")))
+        .groupBy("grain", "sensor_id", "period_start")
+        .agg(*[merge(name).alias(name) for name, (_, merge) in parts.items()])
+    )
+    return periods.select(
         "grain",
         "sensor_id",
         "period_start",
@@ -62,10 +65,10 @@ def active_sensors(log: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     Hours are sketched once; days and weeks are unions of those sketches.
     """
-    hour = F.col("hour")
-    presence = attributed(log).groupBy(period_start("reading_time", "1 hour").alias("hour"), "sensor_id")
-    presence = presence.agg(
-        F.count("*").alias("readings"), F.bool_or(alerting(limits)).alias("alerted")
+    presence = (
+        attributed(log)
+        .groupBy(period_start("reading_time", "1 hour").alias("hour"), "sensor_id")
+        .agg(F.count("*").alias("readings"), F.bool_or(alerting(limits)).alias("alerted"))
     )
     alerted = F.when(F.col("alerted"), F.col("sensor_id"))
     hours = presence.groupBy("hour").agg(
@@ -73,17 +76,14 @@ def active_sensors(log: DataFrame, limits: Limits = Limits()) -> DataFrame:
         F.hll_sketch_agg("sensor_id", _SKETCH_BITS).alias("sensors"),
         F.hll_sketch_agg(alerted, _SKETCH_BITS).alias("alerting_sensors"),
     )
-    starts = {"hour": hour, "day": hour.cast("date"), "week": F.trunc(hour.cast("date"), "week")}
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), start.cast("timestamp_ntz").alias("period_start"))
-        for grain, start in starts.items()
-    ]
+    day = F.col("hour").cast("date")
+    grains = _per_grain(hour=F.col("hour"), day=day, week=F.trunc(day, "week"))
     estimates = [
         F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
         for name in ("sensors", "alerting_sensors")
     ]
     return (
-        hours.select("*", F.inline(F.array(*periods)))
+        hours.select("*", grains)
         .groupBy("grain", "period_start")
         .agg(F.sum("readings").alias("readings"), *estimates)
     )
@@ -92,7 +92,9 @@ def active_sensors(log: DataFrame, limits: Limits = Limits()) -> DataFrame:
 def measure_quantiles(log: DataFrame) -> DataFrame:
     """Estimated quantiles of each sensor's measures, from sketches that tasks build separately."""
     levels = list(QUANTILES.values())
-    sketches = [F.percentile_approx(name, levels, QUANTILE_ACCURACY).alias(name) for name in METRICS]
+    sketches = [
+        F.percentile_approx(name, levels, QUANTILE_ACCURACY).alias(name) for name in METRICS
+    ]
     counts = [F.count(name).alias(f"{name}_count") for name in METRICS]
     named = [F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES)]
     measures = per_metric(readings=("temperature_count", "humidity_count"), quantiles=METRICS)
@@ -104,3 +106,12 @@ def measure_quantiles(log: DataFrame) -> DataFrame:
         .where(F.col("readings") > 0)
         .select("sensor_id", "metric", "readings", *named)
     )
+
+
+def _per_grain(**starts: Column) -> Column:
+    """A generator of one row per ``grain``, with the ``period_start`` given for it."""
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), start.cast("timestamp_ntz").alias("period_start"))
+        for grain, start in starts.items()
+    ]
+    return F.inline(F.array(*periods))

@@ -41,3 +41,11 @@ def clamp(number: Column, low: float, high: float) -> Column:
 def zero_if_negligible(number: Column) -> Column:
     """Report floating-point noise as the zero that it stands for."""
     return F.when(F.abs(number) < NEGLIGIBLE, 0.0).otherwise(number)
+
+
+def variance(column: str) -> Column:
+    """The population variance, which is exactly 0 if the values are all equal.
+
+    Spark's own can leave a rounding error above 0 when it merges the moments of several tasks.
+    """
+    return F.when(F.min(column) == F.max(column), 0.0).otherwise(F.var_pop(column))

@@ -1,8 +1,8 @@
 """A shortcut for JSON objects of the usual layout.
 
-Nearly all senders write the declared fields in order, well typed, without escapes, and nothing
-else. One pattern proves that a value has this *plain* layout. Its fields then lie between known
-quotes, and splitting it there takes a fraction of the time that parsing does.
+Nearly all senders write just the declared fields, in order, well typed, and escape nothing but
+quotes. One pattern proves that a value has this *plain* layout. Its fields then lie between known
+quotes, and splitting it there takes a fraction of the time that strict parsing does.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,20 +12,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
-_INTEGER = r"-?(?:[1-9][0-9]*|0)"
-_NUMBER = _INTEGER + r"(?:\.[0-9]+)?"
-# Patterns see invalid UTF-8 as U+FFFD, so a plain value needs no other check of its bytes.
-_STRING = r'"[^"\\\x00-\x1f\x{fffd}]*"'
+_INTEGER = r"-?+(?!0\d)\d++"
+_NUMBER = _INTEGER + r"(?:\.\d++)?+"
+
+# What may stand unescaped in a string. Java matches these ranges several times faster than a
+# negated class. They end below U+FFFD, which is how a pattern sees invalid UTF-8.
+_CHARACTERS = r"[#-\[\]-\x{d7ff} !]*+"
+_STRING = rf'"{_CHARACTERS}(?:\\"{_CHARACTERS})*+"'
+
+# Stands for an escaped quote while a value is split. No plain value holds a control character.
+_INNER_QUOTE = "\x01"
 
 
 def has_plain_layout(value: Column, schema: StructType) -> Column:
-    """Whether a value holds just the declared fields, in order, well typed and without escapes."""
+    """Whether a value holds just the declared fields, in order and well typed."""
     return value.cast("string").rlike(rf"\A{_layout(schema)}\z")
 
 
 def plain_pieces(value: Column, schema: StructType) -> Column:
-    """The value split at its quotes if it has the plain layout; otherwise null."""
-    return F.when(has_plain_layout(value, schema), F.split(value.cast("string"), '"'))
+    """The value split at the quotes around its strings if it has the plain layout; else null."""
+    text = F.replace(value.cast("string"), F.lit('\\"'), F.lit(_INNER_QUOTE))
+    return F.when(has_plain_layout(value, schema), F.split(text, '"'))
 
 
 def plain_object(pieces: Column, schema: StructType, present: Sequence[str] = ()) -> Column:
@@ -36,8 +43,8 @@ def plain_object(pieces: Column, schema: StructType, present: Sequence[str] = ()
 
 def _layout(kind: DataType) -> str:
     if isinstance(kind, StructType):
-        members = (f'"{item.name}": ?{_layout(item.dataType)}' for item in kind)
-        return r"\{" + ", ?".join(members) + r"\}"
+        members = (f'"{item.name}": ?+{_layout(item.dataType)}' for item in kind)
+        return r"\{" + ", ?+".join(members) + r"\}"
     if isinstance(kind, StringType):
         return _STRING
     return _NUMBER if isinstance(kind, DoubleType) else _INTEGER
@@ -51,7 +58,7 @@ def _fields(pieces: Column, schema: StructType, gaps: Iterator[int]) -> list[Col
         if isinstance(item.dataType, StructType):
             value = F.struct(*_fields(pieces, item.dataType, gaps))
         elif isinstance(item.dataType, StringType):
-            value = pieces[next(gaps) - 1]
+            value = F.replace(pieces[next(gaps) - 1], F.lit(_INNER_QUOTE), F.lit('"'))
         else:
             after_colon = F.substr(pieces[after_name], F.lit(2))
             delimiter = "}" if item.name == schema.names[-1] else ","

@@ -43,12 +43,12 @@ def iso_time(text: Column) -> Column:
 
 def micros(time: Column) -> Column:
     """Microseconds since 1970."""
-    return ((time - _epoch()).cast("decimal(18,6)") * SECOND).cast("bigint")
+    return _length_in_micros(time - _epoch())
 
 
 def from_micros(count: Column) -> Column:
     """The time that lies so many microseconds after 1970."""
-    return _epoch() + F.expr("INTERVAL '0.000001' SECOND") * count
+    return _epoch() + _microsecond() * count
 
 
 def to_instant(time: Column) -> Column:
@@ -68,7 +68,7 @@ def seconds(count: int) -> Column:
 
 def seconds_between(earlier: Column, later: Column) -> Column:
     """The difference in seconds, with fractions."""
-    return (later - earlier).cast("decimal(18,6)").cast("double")
+    return _length_in_micros(later - earlier) / SECOND
 
 
 def period_start(time: Column | str, period: str) -> Column:
@@ -83,6 +83,14 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def _microsecond() -> Column:
+    return F.expr("INTERVAL '0.000001' SECOND")
+
+
+def _length_in_micros(interval: Column) -> Column:
+    return F.call_function("div", interval, _microsecond())
+
+
 def _zoned_time(text: Column) -> Column:
     already_utc = F.left(text, F.octet_length(text) - 1).try_cast("timestamp_ntz")
     converted = from_instant(text.try_cast("timestamp_ltz"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from climalert.analytics.logs import attributed, having, newest_midnight
 from climalert.functions.measures import METRICS, holds
+from climalert.functions.numbers import variance
 from climalert.scaling.lookups import Lookup
 
 MIN_TRAINING_ROWS = 30
@@ -22,8 +23,8 @@ def score_newest_day(log: DataFrame) -> DataFrame:
         F.count("*").alias("trained_on"),
         F.avg("temperature").alias("t_mean"),
         F.avg("humidity").alias("h_mean"),
-        F.var_pop("temperature").alias("t_var"),
-        F.var_pop("humidity").alias("h_var"),
+        variance("temperature").alias("t_var"),
+        variance("humidity").alias("h_var"),
         F.covar_pop("temperature", "humidity").alias("covar"),
     )
     t_var, h_var, covar = F.col("t_var"), F.col("h_var"), F.col("covar")

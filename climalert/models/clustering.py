@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from climalert.analytics.logs import having
 from climalert.functions.measures import METRICS
+from climalert.functions.numbers import variance
 from climalert.operators.rules import by_metric
 from climalert.scaling.ranks import percentile_rank, values_at_ranks
 from climalert.sources.files import materialize
@@ -26,7 +27,7 @@ def cluster_profiles(log: DataFrame, unsettled_share: float = 0.01) -> DataFrame
     )
     profiles = materialize(profiles)
     sensors, t_spread, h_spread = profiles.agg(
-        F.count("*"), F.stddev_pop("t_avg"), F.stddev_pop("h_avg")
+        F.count("*"), F.sqrt(variance("t_avg")), F.sqrt(variance("h_avg"))
     ).first()
     if not sensors:
         return profiles.withColumn("cluster_id", F.lit(1))
@@ -39,7 +40,10 @@ def cluster_profiles(log: DataFrame, unsettled_share: float = 0.01) -> DataFrame
         distances = {
             c.label: F.pow(F.col("x") - c.x, 2) + F.pow(F.col("y") - c.y, 2) for c in clusters
         }
-        options = [F.struct(d.alias("distance"), F.lit(c).alias("label")) for c, d in distances.items()]
+        options = [
+            F.struct(distance.alias("distance"), F.lit(label).alias("label"))
+            for label, distance in distances.items()
+        ]
         nearest = F.array_min(F.array(*options))
         own = F.coalesce(*[F.when(assignment == label, d) for label, d in distances.items()])
         improved = _describe(points, nearest["label"], nearest["distance"] < own - _MIN_GAIN)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from climalert.functions.numbers import parse_integer
 from climalert.functions.times import exact_time
 from climalert.operators.payloads import with_costly_column
-from climalert.operators.windows import sliding_window
+from climalert.operators.windows import window_end, window_start
 from climalert.schemas import EVENT_CELLS, EVENT_COLUMNS
 from climalert.settings import Windows
 
@@ -36,10 +36,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def window_counts(events: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """The number of ``events`` per sliding window and value. Bad lines are in no window."""
-    counts = events.groupBy(sliding_window("event_time", windows), "event_value").count()
-    return counts.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "event_value",
-        F.col("count").alias("events"),
-    )
+    groups = events.groupBy(window_start("event_time", windows), "event_value")
+    counts = groups.agg(F.count("*").alias("events"))
+    return counts.select("window_start", window_end(windows), "event_value", "events")

@@ -1,6 +1,7 @@
 """Reading the JSON values of records."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,8 @@ ARRIVAL_ORDER = ("msg_time", "msg_partition", "msg_offset")
 
 def with_payload(records: DataFrame, schema: StructType, present: Sequence[str] = ()) -> DataFrame:
     """Add ``payload``: the value's declared fields, or null unless it is one UTF-8 JSON object."""
-    value, plain = F.col("msg_value"), F.col("payload")
-    staged = records.withColumn("payload", plain_pieces(value, schema))
-    staged = staged.withColumn("payload", plain_object(plain, schema, present))
-    payload = F.when(plain.isNull(), parse_object(value, schema, present)).otherwise(plain)
+    pieces, plain, payload = _payload_steps(schema, tuple(present))
+    staged = records.withColumn("payload", pieces).withColumn("payload", plain)
     return with_costly_column(staged, "payload", payload)
 
 
@@ -47,3 +46,11 @@ def retry_fingerprint() -> Column:
     key = F.col("msg_key")
     key_length = F.concat(F.octet_length(key).cast("string"), F.lit(":")).cast("binary")
     return F.unhex(F.sha2(F.concat(key_length, key, F.col("msg_value")), 256))
+
+
+@cache
+def _payload_steps(schema: StructType, present: tuple[str, ...]) -> tuple[Column, Column, Column]:
+    """Each step reads the one before as ``payload``. Building them takes a thousand JVM calls."""
+    value, before = F.col("msg_value"), F.col("payload")
+    parsed = F.when(before.isNull(), parse_object(value, schema, present)).otherwise(before)
+    return plain_pieces(value, schema), plain_object(before, schema, present), parsed

@@ -12,6 +12,14 @@ from climalert.schemas import READING_PAYLOAD
 TimeParser = Callable[[Column], Column]
 
 
+def sensor_values(records: DataFrame) -> DataFrame:
+    """Add ``sensor_id``, ``time_text``, ``temperature`` and ``humidity``, null where unreadable.
+
+    This is ``decode`` for jobs that have no use for the time, and so need not pay for parsing it.
+    """
+    return with_payload(records, READING_PAYLOAD).select(*records.columns, *_fields())
+
+
 def decode(records: DataFrame, parse_time: TimeParser = exact_time) -> DataFrame:
     """Add the typed reading to every record; no value, however bad, fails or is dropped.
 
@@ -27,15 +35,7 @@ def decode(records: DataFrame, parse_time: TimeParser = exact_time) -> DataFrame
         .when(~payload["has_timestamp"], "no_timestamp")
         .when(F.col("event_time").isNull(), "bad_timestamp")
     )
-    return decoded.select(
-        *records.columns,
-        "payload.sensor_id",
-        payload["timestamp"].alias("time_text"),
-        "event_time",
-        "payload.temperature",
-        "payload.humidity",
-        reason.alias("reason"),
-    )
+    return decoded.select(*records.columns, *_fields(), "event_time", reason.alias("reason"))
 
 
 def split_malformed(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -49,14 +49,24 @@ def good_readings(records: DataFrame, parse_time: TimeParser = exact_time) -> Da
     return split_malformed(decode(records, parse_time))[0]
 
 
-def encode(logged: DataFrame, topic: str) -> DataFrame:
-    """Logged readings as messages under fresh keys, with missing values as JSON null."""
+def encode(logged: DataFrame, topic: str, key: Column | None = None) -> DataFrame:
+    """Add ``topic``, ``msg_key`` and ``msg_value`` to logged readings.
+
+    The key defaults to a fresh UUID. Missing values are written as JSON null.
+    """
     payload = F.struct(
         "sensor_id", F.col("reading_time").alias("timestamp"), "temperature", "humidity"
     )
     options = {"ignoreNullFields": "false", "timestampNTZFormat": READING_TIME_FORMAT}
-    return logged.select(
-        F.lit(topic).alias("topic"),
-        F.expr("uuid()").alias("msg_key"),
-        F.to_json(payload, options).alias("msg_value"),
+    return logged.withColumns(
+        {
+            "topic": F.lit(topic),
+            "msg_key": F.expr("uuid()") if key is None else key,
+            "msg_value": F.to_json(payload, options),
+        }
     )
+
+
+def _fields() -> list[Column | str]:
+    time_text = F.col("payload.timestamp").alias("time_text")
+    return ["payload.sensor_id", time_text, "payload.temperature", "payload.humidity"]

@@ -6,9 +6,10 @@ such as the customary -999 for both, therefore switch a measure off without any
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from climalert.functions.measures import holds, per_metric
@@ -92,22 +93,31 @@ class RuleSet:
 
         Adds ``metric``, ``rule_id``, ``code`` and ``message``. Repeated rules repeat their rows.
         """
-        inside = _inside(F.col("average"), F.col("low"), F.col("high"))
-        matches = self._join_by_band(by_metric(averages), self._banded_ranges(), "inner", inside)
+        matches = self._join_by_band(by_metric(averages), _banded(self._live_ranges()), _matches())
         return matches.drop("average", "low", "high")
 
+    def matching_codes(self, values: DataFrame) -> DataFrame:
+        """One row per row of ``metric`` and ``average``, and non-null ``code`` that it matches.
+
+        Where ranges of one code overlap, an average matches only the one that starts lowest, so
+        the result needs no shuffle to be free of repeats.
+        """
+        order = Window.partitionBy("metric", "code").orderBy("low", "high")
+        covered = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        coded = self._live_ranges().where(F.col("code").isNotNull())
+        ranges = coded.select("metric", "code", "low", "high", covered.alias("covered"))
+        first_match = _matches() & ~holds(F.col("average") < F.col("covered"))
+        matches = self._join_by_band(values, _banded(ranges), first_match)
+        return matches.drop("low", "high", "covered")
+
     def with_codes(self, values: DataFrame, name: str = "codes") -> DataFrame:
-        """Add to rows of ``metric`` and ``average`` the distinct non-null codes that they match."""
-        ranges = _ranges_by(self._banded_ranges(), ["metric", "band"])
+        """Add to rows of ``metric`` and ``average`` the list of their ``matching_codes``."""
+        ranges = _ranges_by(_banded(self._live_ranges()), ["metric", "band"])
         matches = F.filter("ranges", lambda r: _inside(F.col("average"), r["low"], r["high"]))
         codes = F.coalesce(F.array_distinct(matches["code"]), F.array())
         joined = self._join_by_band(values, ranges, how="left")
         return joined.withColumn(name, codes).drop("ranges")
 
-    def matching_codes(self, values: DataFrame) -> DataFrame:
-        """One row per row of ``metric`` and ``average``, and non-null ``code`` that it matches."""
-        return self.with_codes(values).withColumn("code", F.explode("codes")).drop("codes")
-
     def confirm(self, alerts: DataFrame) -> DataFrame:
         """Add ``confirmed``: whether the row's ``code`` fires on its averages; null if unknown."""
 
@@ -141,22 +151,16 @@ class RuleSet:
         joined = Lookup(rules, self.small).join_to(averages.withColumn("shard", shards), ["shard"])
         return joined.withColumns(verdicts).drop("shard", *RULE_BOUNDS)
 
-    def _banded_ranges(self) -> DataFrame:
-        bands = F.sequence(_band(F.col("low")), _band(F.col("high")))
-        return (
-            self.cells.select("*", _ranges())
-            .where(F.col("low") < F.col("high"))
-            .withColumn("band", F.explode(bands))
-            .withColumnRenamed("id", "rule_id")
-            .drop(*RULE_BOUNDS)
-        )
+    def _live_ranges(self) -> DataFrame:
+        ranges = self.cells.select(F.col("id").alias("rule_id"), "code", "message", _ranges())
+        return ranges.where(F.col("low") < F.col("high"))
 
     def _join_by_band(
-        self, values: DataFrame, banded: DataFrame, how: str, condition: Column | None = None
+        self, values: DataFrame, banded: DataFrame, where: Column | None = None, how: str = "inner"
     ) -> DataFrame:
         values = values.withColumn("band", _band(F.col("average")))
         lookup = Lookup(banded, self.small)
-        return lookup.join_to(values, ["metric", "band"], how, condition).drop("band")
+        return lookup.join_to(values, ["metric", "band"], how, where).drop("band")
 
 
 def by_metric(averages: DataFrame) -> DataFrame:
@@ -164,6 +168,7 @@ def by_metric(averages: DataFrame) -> DataFrame:
     return averages.select("*", per_metric(average=("t_avg", "h_avg")))
 
 
+@cache
 def _bound(name: str) -> Column:
     return parse_decimal(F.trim(name))
 
@@ -181,9 +186,18 @@ def _ranges_by(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranges.where(F.col("code").isNotNull()).groupBy(*keys).agg(spans.alias("ranges"))
 
 
+def _banded(ranges: DataFrame) -> DataFrame:
+    bands = F.sequence(_band(F.col("low")), _band(F.col("high")))
+    return ranges.withColumn("band", F.explode(bands))
+
+
 def _band(value: Column) -> Column:
     return F.floor(clamp(value, *_AXIS) / _BAND_WIDTH)
 
 
+def _matches() -> Column:
+    return _inside(F.col("average"), F.col("low"), F.col("high"))
+
+
 def _inside(average: Column, low: Column, high: Column) -> Column:
     return (low < average) & (average < high)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climalert.functions.times import from_instant, to_instant
+from climalert.functions.times import from_instant, seconds, to_instant
 from climalert.settings import Windows
 
 
@@ -18,18 +18,31 @@ def sliding_window(time: str, windows: Windows) -> Column:
     return F.window(time, f"{windows.length_seconds} seconds", f"{windows.slide_seconds} seconds")
 
 
+def window_start(time: str, windows: Windows) -> Column:
+    """Only the start of each ``sliding_window``, which is cheaper to group by than the struct."""
+    return sliding_window(time, windows)["start"].alias("window_start")
+
+
+def window_end(windows: Windows) -> Column:
+    """The end that belongs to a row's ``window_start``."""
+    return (F.col("window_start") + seconds(windows.length_seconds)).alias("window_end")
+
+
 def window_averages(
     readings: DataFrame, time: str, windows: Windows = Windows(), by: Sequence[str] = ()
 ) -> DataFrame:
     """``t_avg``, ``h_avg`` and the number of ``readings`` per window; no reading is too late."""
-    averages = readings.groupBy(*by, sliding_window(time, windows)).agg(*_summaries())
-    return averages.select(
-        *by,
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "t_avg",
-        "h_avg",
-        "readings",
+    averages = readings.groupBy(*by, window_start(time, windows)).agg(*_summaries())
+    return averages.select(*by, "window_start", window_end(windows), "t_avg", "h_avg", "readings")
+
+
+def sensor_window_sums(log: DataFrame, windows: Windows) -> DataFrame:
+    """Per window and sensor, the sum and number of each measure, from which averages can merge."""
+    return log.groupBy(window_start("reading_time", windows), "sensor_id").agg(
+        F.sum("temperature").alias("t_sum"),
+        F.sum("humidity").alias("h_sum"),
+        F.count("temperature").alias("t_count"),
+        F.count("humidity").alias("h_count"),
     )
 
 

@@ -12,7 +12,7 @@ def publish_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that publishing the reading log puts on the sensor topic, read back."""
     replay = Replay(spark, data_dir, "sensor_readings")
     publish.publish_readings(spark, replay.settings)
-    sent = readings.decode(replay.published(replay.settings.topics.readings))
+    sent = readings.sensor_values(replay.published(replay.settings.topics.readings))
     texts = [F.col(name).cast("string") for name in ("msg_key", "msg_value")]
     return sent.select(*texts, "sensor_id", "time_text", "temperature", "humidity")
 

@@ -12,7 +12,7 @@ LINES_PER_PIECE = 1_000_000
 # quarantine. With quoting off, and a separator that no line can hold, it yields lines unchanged.
 _WHOLE_LINES = {"header": True, "sep": "\r", "quote": ""}
 
-_PIECE_PATH = r"/file=_([^/]*)/piece=[^/]*/[^/]*\z"
+_PIECE_PATH = r"/piece=([^/@]*)@-?\d+/[^/]*\z"
 
 
 def stream_event_lines(
@@ -34,21 +34,19 @@ def stream_event_lines(
 def write_event_files(lines: DataFrame, folder: str, piece_size: int = LINES_PER_PIECE) -> None:
     """Restore a table of numbered lines as CSV files, in a folder that must not exist yet.
 
-    A file becomes ``file=_<name>/piece=<first line>/``. Each piece has the header and at most
+    A file becomes folders ``piece=<name>@<first line>``. Each piece has the header and at most
     ``piece_size`` lines, so that no task has to write a huge file alone.
     """
-    pieces = lines.where(F.col("line_no") != 1).select(
-        F.concat(F.lit("_"), F.url_encode("file_name")).alias("file"),
-        floor_to(F.col("line_no"), piece_size).alias("piece"),
-        "line_no",
-        "line_text",
-    )
-    opens_piece = F.row_number().over(Window.partitionBy("file", "piece").orderBy("line_no")) == 1
+    first_line = floor_to(F.col("line_no"), piece_size).cast("string")
+    piece = F.concat_ws("@", F.url_encode("file_name"), first_line)
+    opens_piece = F.row_number().over(Window.partitionBy("piece").orderBy("line_no")) == 1
     header = F.when(opens_piece, ",".join(EVENT_COLUMNS))
     (
-        pieces.withColumn("text", F.concat_ws("\n", header, "line_text"))
-        .sortWithinPartitions("file", "piece", "line_no")
-        .select("file", "piece", "text")
-        .write.partitionBy("file", "piece")
+        lines.where(F.col("line_no") != 1)
+        .withColumn("piece", piece)
+        .withColumn("text", F.concat_ws("\n", header, "line_text"))
+        .sortWithinPartitions("piece", "line_no")
+        .select("piece", "text")
+        .write.partitionBy("piece")
         .text(folder)
     )

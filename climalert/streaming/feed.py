@@ -65,17 +65,16 @@ def drop_retries(spark: SparkSession, settings: Settings) -> RunReport:
     """
     table = UNIQUE_READINGS.at(settings)
     position = F.concat_ws("/", "msg_partition", "msg_offset").cast("binary")
-    # On a stream this is the batch's time, which the checkpoint keeps for replays.
-    this_batch = F.current_timestamp()
+    # On a stream the current time is the batch's time, which the checkpoint keeps for replays.
     marked = reading_stream(spark, settings).withColumns(
-        {"identity": F.coalesce(retry_fingerprint(), position), "seen": this_batch}
+        {"identity": F.coalesce(retry_fingerprint(), position), "seen": F.current_timestamp()}
     )
-    first_copies = (
+    new = (
         marked.groupBy("msg_key", "identity", "sensor_id", "event_time", "temperature", "humidity")
-        .agg(F.min("seen").alias("first_seen"))
-        .where(F.col("first_seen") == this_batch)
+        .agg((F.min("seen") == F.max("seen")).alias("only_in_this_batch"))
+        .where("only_in_this_batch")
     )
-    return run(settings, Output(table.name, first_copies, table.append, "update", large_state=True))
+    return run(settings, Output(table.name, new, table.append, "update", large_state=True))
 
 
 def keep_window_averages(spark: SparkSession, settings: Settings) -> RunReport:

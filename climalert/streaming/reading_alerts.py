@@ -40,8 +40,7 @@ def route_alerts(spark: SparkSession, settings: Settings) -> RunReport:
 
     Only the measures matter, so a record with a bad time still alerts. Stateless, with no shuffle.
     """
-    decoded = readings.decode(sensor_records(spark, settings))
-    messages = alert_messages(decoded, settings)
+    messages = alert_messages(readings.sensor_values(sensor_records(spark, settings)), settings)
     return run(settings, Output("reading_alerts", messages, open_sink(settings).send))
 
 

@@ -20,12 +20,14 @@ log = logging.getLogger(__name__)
 _POLL_SECONDS = 1
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
-# Keeps state on local disk instead of the heap, and uploads only what a batch has changed.
+# Keeps state on local disk instead of the heap, uploads only what a batch has changed, and does
+# without the count of state rows, which costs a lookup for every write.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # On a mounted folder a plain rename is atomic; Spark's default starts a process for each one.

@@ -97,7 +97,7 @@ def track_contacts(spark: SparkSession, settings: Settings) -> RunReport:
     """
     table = CONTACTS.at(settings)
     contacts = (
-        readings.decode(sensor_records(spark, settings))
+        readings.sensor_values(sensor_records(spark, settings))
         .groupBy("sensor_id")
         .agg(F.max("msg_time").alias("last_heard"), F.count("*").alias("messages"))
     )
