@@ -40,7 +40,7 @@ def episodes(log: DataFrame, rules: RuleSet, windows: Windows = Windows()) -> Da
 def backtest(
     log: DataFrame, current: RuleSet, draft: RuleSet, windows: Windows = Windows()
 ) -> DataFrame:
-    """Per code of either rule set, the windows where it fires now, and those it would gain or lose."""
+    """Per code of either rule set, the windows where it fires now and those it gains or loses."""
     values = by_metric(window_averages(log, "reading_time", windows))
     values = draft.with_codes(current.with_codes(values, "current"), "draft")
     fired = (
@@ -112,12 +112,15 @@ def masked_breaches(
     panes = F.explode(F.array(*[F.col("window_start") + offset for offset in offsets]))
     alerts = rules.alerts(window_averages(log, "reading_time", windows))
     covered = Lookup.measured(alerts.select("metric", panes.alias("pane")).distinct())
-    raised = breaches(log, limits).withColumn("pane", period_start("reading_time", f"{pane} seconds"))
+    own_pane = period_start("reading_time", f"{pane} seconds")
+    raised = breaches(log, limits).withColumn("pane", own_pane)
     masked = covered.join_to(raised, ["metric", "pane"], "left_anti")
     return masked.select("sensor_id", "reading_time", "metric", "measured")
 
 
-def late_corrections(readings: DataFrame, rules: RuleSet, windows: Windows = Windows()) -> DataFrame:
+def late_corrections(
+    readings: DataFrame, rules: RuleSet, windows: Windows = Windows()
+) -> DataFrame:
     """The alerts to raise or retract once readings sent after a window had closed are counted."""
     on_time = F.col("msg_time") <= F.col("window.end") + seconds(windows.lateness_seconds)
     averages = (

@@ -1,4 +1,4 @@
-"""Reports on the single-reading limits: who breaches them, for how long, and what others would do."""
+"""Reports on the single-reading limits: who breaches them, how long, and what others would do."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

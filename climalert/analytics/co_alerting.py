@@ -77,14 +77,17 @@ def links(onsets: DataFrame, always_listed: int = ALWAYS_LISTED) -> DataFrame:
 def _links_by_triple(onsets: DataFrame) -> DataFrame:
     def take_one(rows: DataFrame, name: str) -> DataFrame:
         taken = rows.select("*", F.posexplode("rest").alias("index", name))
-        return taken.withColumn("rest", F.slice("rest", F.col("index") + 2, F.size("rest"))).drop("index")
+        later = F.slice("rest", F.col("index") + 2, F.size("rest"))
+        return taken.withColumn("rest", later).drop("index")
 
     minutes = onsets.groupBy("sensor_id").agg(F.sort_array(F.collect_list("minute")).alias("rest"))
     tasks = int(onsets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     firsts = take_one(minutes, "first").repartition(tasks, "sensor_id", "first")
     triple = ["first", "second", "third"]
     triples = take_one(firsts, "second").withColumn("third", F.explode("rest")).drop("rest")
-    least = triples.groupBy(*triple).agg(F.min("sensor_id").alias("partner"), F.count("*").alias("holders"))
+    least = triples.groupBy(*triple).agg(
+        F.min("sensor_id").alias("partner"), F.count("*").alias("holders")
+    )
     return triples.join(least.where(F.col("holders") > 1), triple).select("sensor_id", "partner")
 
 

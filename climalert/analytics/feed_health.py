@@ -1,6 +1,6 @@
 """Reports on the health of the topics and of the sensors that feed them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -16,15 +16,10 @@ from climalert.functions.times import period_start, seconds_between
 from climalert.operators import readings
 from climalert.operators.payloads import retry_fingerprint, with_costly_column
 from climalert.scaling.ranks import percentile_rank, values_at_ranks
-from climalert.scaling.sequences import with_greatest_so_far
+from climalert.scaling.sequences import OFFSET_BLOCK
 from climalert.schemas import READING_PAYLOAD
 from climalert.sources.files import materialize
 
-# A topic has only a few partitions, so each is worked on in blocks of this many offsets.
-OFFSET_BLOCK = 2**16
-
-ALLOWANCES = (0, 10, 30, 60, 300, 3600)
-
 
 def offset_audit(tables: Mapping[str, DataFrame], block_size: int = OFFSET_BLOCK) -> DataFrame:
     """Volume, offset holes and records out of time order, per table, topic and partition.
@@ -100,46 +95,21 @@ def field_census(records: DataFrame) -> DataFrame:
     )
 
 
-def lateness_tradeoff(
-    records: DataFrame, allowances: Sequence[int] = ALLOWANCES, block_size: int = OFFSET_BLOCK
-) -> DataFrame:
-    """Per date, how many readings lag their partition's newest time by more than each allowance."""
-    date = F.col("msg_time").cast("date").alias("msg_date")
-    timed = readings.good_readings(records).select("msg_partition", "msg_offset", date, "event_time")
-    compared = with_greatest_so_far(
-        materialize(timed), "newest", F.col("event_time"), ["msg_partition"], "msg_offset", block_size
-    )
-    late = [
-        F.struct(
-            F.lit(allowance).alias("allowance_seconds"),
-            F.count_if(F.col("lag") > allowance).alias("late_readings"),
-        )
-        for allowance in allowances
-    ]
-    return (
-        compared.withColumn("lag", seconds_between(F.col("event_time"), F.col("newest")))
-        .groupBy("msg_date")
-        .agg(F.count("*").alias("readings"), F.array(*late).alias("late"))
-        .select("msg_date", "readings", F.inline("late"))
-        .withColumn("late_share", F.col("late_readings") / F.col("readings"))
-        .select("msg_date", "allowance_seconds", "readings", "late_readings", "late_share")
-    )
-
-
 def feed_quality(records: DataFrame) -> DataFrame:
     """Per sensor: messages, retries, bad times, bad measures and the median sending delay."""
+    incomplete = F.col("temperature").isNull() | F.col("humidity").isNull()
     facts = having(readings.decode(records), "sensor_id").select(
         "sensor_id",
         retry_fingerprint().alias("fingerprint"),
         seconds_between(F.col("event_time"), F.col("msg_time")).alias("delay"),
         F.lit(1).alias("messages"),
-        (F.col("temperature").isNull() | F.col("humidity").isNull()).cast("int").alias("bad_measures"),
+        incomplete.cast("int").alias("bad_measures"),
     )
     facts = materialize(facts)
     copies = having(facts, "fingerprint").groupBy("sensor_id", "fingerprint").count()
     retries = copies.groupBy("sensor_id").agg(F.sum(F.col("count") - 1).alias("retries"))
-    median = {"median_delay": percentile_rank(50)}
-    sensors = values_at_ranks(facts, ["sensor_id"], "delay", 1, median, ["messages", "bad_measures"])
+    median, totals = {"median_delay": percentile_rank(50)}, ["messages", "bad_measures"]
+    sensors = values_at_ranks(facts, ["sensor_id"], "delay", 1, median, totals)
     return sensors.join(retries, "sensor_id", "left").select(
         "sensor_id",
         "messages",
@@ -162,7 +132,7 @@ def heavy_sensors(records: DataFrame, min_share: float = 0.005) -> DataFrame:
 
 
 def reconcile(log: DataFrame, records: DataFrame) -> DataFrame:
-    """Per sensor and date, the seconds that only the log or the topic has, or on which they differ."""
+    """Per sensor and date, the seconds that only the log or the topic has, or where they differ."""
     second = period_start("reading_time", "1 second").alias("event_time")
     logged = attributed(log).select("sensor_id", second, *METRICS, F.lit(True).alias("from_log"))
     sent = having(readings.good_readings(records), "sensor_id").withColumn("from_log", F.lit(False))
@@ -184,3 +154,26 @@ def reconcile(log: DataFrame, records: DataFrame) -> DataFrame:
         F.count_if("agree").alias("agreeing"),
         F.count_if(in_log & in_topic & ~F.col("agree")).alias("differing"),
     )
+
+
+def shared_ids(log: DataFrame) -> DataFrame:
+    """The sensor ids that report different values within one second, as one device does not.
+
+    An id with a large ``conflict_share`` is used by several devices, and alerts that name it do not
+    identify a building. ``most_values`` is the least number of devices that explains its readings.
+    """
+    second = period_start("reading_time", "1 second").alias("second")
+    values = F.col("values")
+    return (
+        having(attributed(log), *METRICS)
+        .groupBy("sensor_id", second)
+        .agg(F.count_distinct(*METRICS).alias("values"))
+        .groupBy("sensor_id")
+        .agg(
+            F.count("*").alias("seconds"),
+            F.count_if(values > 1).alias("conflicting_seconds"),
+            F.max(values).alias("most_values"),
+        )
+        .where(F.col("conflicting_seconds") > 0)
+        .withColumn("conflict_share", F.col("conflicting_seconds") / F.col("seconds"))
+    )

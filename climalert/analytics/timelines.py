@@ -27,9 +27,9 @@ _GRID_STEPS_PER_BLOCK = 1000
 
 def stuck_stretches(log: DataFrame, min_readings: int = 10, max_gap_seconds: int = 60) -> DataFrame:
     """Stretches in which a sensor keeps reporting exactly the same pair of values."""
-    rows = having(attributed(log), *METRICS).select("sensor_id", "reading_time", *METRICS).distinct()
+    rows = having(attributed(log), *METRICS).select("sensor_id", "reading_time", *METRICS)
     runs = consecutive_runs(
-        _placed(rows),
+        _placed(rows.distinct()),
         ["sensor_id"],
         "at",
         TIME_BLOCK,
@@ -83,7 +83,9 @@ def jumps(
     )
 
 
-def trailing_averages(log: DataFrame, limits: Limits = Limits(), span_seconds: int = 60) -> DataFrame:
+def trailing_averages(
+    log: DataFrame, limits: Limits = Limits(), span_seconds: int = 60
+) -> DataFrame:
     """At each of a sensor's moments, its averages over the span that ends there.
 
     A span's sum is the difference of two running sums, which costs the same however full it is. A
@@ -172,10 +174,11 @@ def alert_context(records: DataFrame, log: DataFrame) -> DataFrame:
     """
     block = floor_to(F.col("at"), TIME_BLOCK).alias("block")
     alerts = materialize(building_alerts(records).withColumn("at", micros(F.col("msg_time"))))
-    asked = Lookup.measured(alerts.select("building_id", block, F.lit(True).alias("asked")).distinct())
-    logged = _placed(attributed(log)).withColumnRenamed("sensor_id", "building_id").select("*", block)
+    asked = alerts.select("building_id", block, F.lit(True).alias("asked")).distinct()
+    logged = _placed(attributed(log)).withColumnRenamed("sensor_id", "building_id")
     candidates = (
-        asked.join_to(logged, ["building_id", "block"], "left")
+        Lookup.measured(asked)
+        .join_to(logged.select("*", block), ["building_id", "block"], "left")
         .groupBy("building_id", "block", F.when(F.col("asked"), F.col("at")))
         .agg(F.max(F.struct("at", *METRICS)).alias("reading"))
         .select("building_id", "reading.at", "reading")

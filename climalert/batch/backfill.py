@@ -29,6 +29,7 @@ READING_ALERTS = Table(
     "topic string, building_id bigint, reading_time timestamp_ntz, alert string",
     ("topic",),
     never_null="alert",
+    clustered=True,
 )
 
 ROLLUPS = Table(

@@ -52,7 +52,7 @@ def read_history(spark: SparkSession, settings: Settings) -> DataFrame:
         .when(F.col("logged"), "replaced")
         .otherwise("inserted")
     )
-    stored = HISTORY.at(settings).read(spark)
+    stored = HISTORY.load(spark, settings)
     return stored.select(
         "sensor_id", "event_time", "temperature", "humidity", outcome.alias("outcome")
     )

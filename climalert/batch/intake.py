@@ -21,6 +21,7 @@ GOOD_READINGS = Table(
     "sensor_id bigint, event_time timestamp_ntz, temperature int, humidity int, msg_date date",
     ("msg_date",),
     never_null="msg_offset",
+    clustered=True,
 )
 
 QUARANTINED_RECORDS = Table(

@@ -1,4 +1,4 @@
-"""The command line: ``python -m climalert list``, ``run <job>`` and ``report <plan>``."""
+"""The command line: ``list``, ``run <job>``, ``show <table>`` and ``report <report>``."""
 
 import argparse
 import inspect
@@ -7,59 +7,16 @@ import signal
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from climalert.batch import backfill, history, intake, publish
+from climalert.deployment import JOBS, TABLES
 from climalert.plans.catalog import all_plans
 from climalert.session import open_session
-from climalert.settings import SettingsError, load_settings
+from climalert.settings import Settings, SettingsError, load_settings
 from climalert.sources.rule_file import RuleFileError
-from climalert.streaming import (
-    alert_topic,
-    event_files,
-    feed,
-    reading_alerts,
-    sensors,
-    service,
-    window_alerts,
-)
 
 log = logging.getLogger(__name__)
 
-JOBS = {
-    "window-alerts": window_alerts.publish_all_windows,
-    "closed-window-alerts": window_alerts.publish_closed_windows,
-    "touched-window-alerts": window_alerts.publish_touched_windows,
-    "watch-window-alerts": window_alerts.watch_on_console,
-    "hourly-digest": window_alerts.digest_hours,
-    "reading-alerts": reading_alerts.route_alerts,
-    "incidents": reading_alerts.track_incidents,
-    "cooldown": reading_alerts.throttle_alerts,
-    "heat-with-humidity": reading_alerts.pair_heat_with_humidity,
-    "service": service.serve_all_alerts,
-    "chain": service.run_chain,
-    "read-alerts": alert_topic.read_alerts,
-    "compact-alerts": alert_topic.compact_alerts,
-    "archive": feed.archive_readings,
-    "drop-retries": feed.drop_retries,
-    "window-averages": feed.keep_window_averages,
-    "delays": feed.track_delays,
-    "latest-readings": sensors.keep_latest_readings,
-    "sensor-runs": sensors.summarise_runs,
-    "sensor-contacts": sensors.track_contacts,
-    "sensor-window-alerts": sensors.match_sensor_windows,
-    "ingest-events": event_files.ingest_events,
-    "count-events": event_files.count_events,
-    "publish-readings": publish.publish_readings,
-    "preview-rules": intake.preview_rules,
-    "split-topic": intake.split_topic,
-    "backfill-window-alerts": backfill.backfill_window_alerts,
-    "backfill-reading-alerts": backfill.backfill_reading_alerts,
-    "backfill-rollups": backfill.backfill_rollups,
-    "merge-log": history.merge_log,
-    "merge-topic": history.merge_topic,
-}
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
@@ -75,43 +32,56 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
+    settings = argparse.ArgumentParser(add_help=False)
+    settings.add_argument("--settings", metavar="FILE", help="a TOML file of settings")
+    settings.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="override one setting"
+    )
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", metavar="FOLDER", help="write Parquet to this new folder")
+    output.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+
     parser = argparse.ArgumentParser(prog="climalert", description="Building-climate alerts.")
     commands = parser.add_subparsers(required=True)
 
-    commands.add_parser("list", help="name all jobs and reports").set_defaults(command=_list)
+    def add(name: str, command: Callable, *parents: argparse.ArgumentParser):
+        added = commands.add_parser(name, parents=parents, help=inspect.getdoc(command))
+        added.set_defaults(command=command)
+        return added
+
+    add("list", _list)
 
-    run = commands.add_parser("run", help="run a job against live topics, folders and tables")
-    run.set_defaults(command=_run)
+    run = add("run", _run, settings)
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("--settings", metavar="FILE", help="a TOML file of settings")
-    run.add_argument(
-        "--set", action="append", default=[], metavar="NAME=VALUE", help="override one setting"
-    )
     run.add_argument("--drain", action="store_true", help="handle what has arrived, then end")
     run.add_argument(
         "--date", action="append", type=date.fromisoformat, help="backfill only this date"
     )
 
-    report = commands.add_parser("report", help="run a report, or replay a job, on a snapshot")
-    report.set_defaults(command=_report)
+    show = add("show", _show, settings, output)
+    show.add_argument("table", choices=TABLES, metavar="table")
+
+    report = add("report", _report, settings, output)
     report.add_argument("plan", choices=all_plans(), metavar="report")
     report.add_argument("--data", required=True, metavar="FOLDER", help="the snapshot")
-    report.add_argument("--output", metavar="FOLDER", help="write Parquet to this new folder")
-    report.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     return parser
 
 
 def _list(options: argparse.Namespace) -> None:
+    """Name all jobs, tables and reports."""
+
     def describe(title: str, functions: Mapping[str, Callable]) -> None:
         print(title)
         for name, function in functions.items():
             print(f"  {name:31} {inspect.getdoc(function).splitlines()[0]}")
 
     describe("Jobs, for the run command:", JOBS)
+    print("\nTables, for the show command:", *sorted(TABLES), sep="\n  ")
     describe("\nReports and replays, for the report command:", all_plans())
 
 
 def _run(options: argparse.Namespace) -> None:
+    """Run a job against live topics, folders and tables."""
     job = JOBS[options.job]
     overrides = [*options.set, "stream.drain=true"] if options.drain else options.set
     settings = load_settings(options.settings, overrides)
@@ -122,8 +92,25 @@ def _run(options: argparse.Namespace) -> None:
     log.info("%s ended%s", options.job, "" if outcome is None else f": {outcome}")
 
 
+def _show(options: argparse.Namespace) -> None:
+    """Read a table that a job keeps."""
+    settings = load_settings(options.settings, options.set)
+    _present(TABLES[options.table](_session(options.table), settings), options)
+
+
 def _report(options: argparse.Namespace) -> None:
-    rows = all_plans()[options.plan](_session(options.plan), options.data)
+    """Run a report, or replay a job, on a snapshot."""
+    plan, settings = all_plans()[options.plan], load_settings(options.settings, options.set)
+    # A report may have defaults of its own, so it gets only the sections that were changed.
+    sections = {
+        name: getattr(settings, name)
+        for name in {"windows", "limits"} & inspect.signature(plan).parameters.keys()
+        if getattr(settings, name) != getattr(Settings(), name)
+    }
+    _present(plan(_session(options.plan), options.data, **sections), options)
+
+
+def _present(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:

@@ -30,10 +30,11 @@ def sensor_offsets(log: DataFrame, iterations: int = 10) -> DataFrame:
         offset = F.avg(point - level).over(Window.partitionBy("sensor_id"))
         for _ in range(iterations - 1):
             corrected = levels.join_to(points, ["minute"]).withColumn("point", point - offset)
-            levels = Lookup(corrected.groupBy("minute").agg(F.avg(point).alias("level")), levels.small)
-        offsets = levels.join_to(points, ["minute"]).groupBy("sensor_id").agg(
-            F.count("*").alias("minutes"), zero_if_negligible(F.avg(point - level)).alias("t_offset")
-        )
+            refitted = corrected.groupBy("minute").agg(F.avg(point).alias("level"))
+            levels = Lookup(refitted, levels.small)
+        t_offset = zero_if_negligible(F.avg(point - level)).alias("t_offset")
+        sensors = levels.join_to(points, ["minute"]).groupBy("sensor_id")
+        offsets = sensors.agg(F.count("*").alias("minutes"), t_offset)
         return materialize(offsets)
 
 

@@ -8,7 +8,10 @@ runs from its ``last``. A single alert is the step ``(time, time)``.
 Chains that are too long for one task are shortened first. Time is cut into spans, and each span is
 reduced, in parallel, to the few steps by which it can be entered and the last notification that
 each leads to. That is again a chain. Walking it tells where every span is entered, after which the
-spans are walked in parallel. The functions work on one batch at a time.
+spans are walked in parallel. A task then holds one span's distinct times, and as brokers stamp
+records in milliseconds there are at most a few million of those, however busy a building is.
+
+The functions work on one batch at a time.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from climalert.functions.numbers import floor_to
 from climalert.functions.times import SECOND, from_micros, micros
 from climalert.operators.payloads import with_costly_column
+from climalert.scaling.lookups import Lookup, is_small
 
 KEYS = ("topic", "building_id")
 NOTIFICATION = "topic string, building_id bigint, notified_at timestamp_ntz, suppressed bigint"
@@ -56,12 +60,8 @@ def notifications(
     ``tallies`` is read several times.
     """
     wait = wait_seconds * SECOND
-    longest = tallies.groupBy(*KEYS).count().agg(F.max("count")).first()[0] or 0
-    spans = []
-    while longest > steps_per_task * _FAN_IN ** len(spans):
-        spans.append(wait * _FAN_IN ** (len(spans) + 1))
     steps = tallies.select(*KEYS, "at", F.col("at").alias("last"))
-    notified = _steps_taken(steps, spans, wait).select(*KEYS, F.col("at").alias("notified"))
+    notified = _walk_all(steps, wait, steps_per_task).select(*KEYS, F.col("at").alias("notified"))
 
     # A wait overlaps at most two slots of its own length, so slots make this an equi-join.
     start = floor_to(F.col("notified"), wait)
@@ -83,6 +83,20 @@ def latest_notifications(notified: DataFrame) -> DataFrame:
     )
 
 
+def _walk_all(steps: DataFrame, wait: int, steps_per_task: int) -> DataFrame:
+    """Short chains are walked as they are, long ones with as many levels as the longest needs."""
+    busy = steps.groupBy(*KEYS).count().where(F.col("count") > steps_per_task)
+    busy_keys, longest = busy.agg(F.count("*"), F.max("count")).first()
+    if not busy_keys:
+        return _steps_taken(steps, [], wait)
+    spans = []
+    while longest > steps_per_task * _FAN_IN ** len(spans):
+        spans.append(wait * _FAN_IN ** (len(spans) + 1))
+    lookup = Lookup(busy, is_small(busy_keys))
+    short, long = lookup.join_to(steps, KEYS, "left_anti"), lookup.join_to(steps, KEYS, "left_semi")
+    return _steps_taken(short, [], wait).union(_steps_taken(long, spans, wait))
+
+
 def _steps_taken(steps: DataFrame, spans: list[int], wait: int) -> DataFrame:
     """The steps on each key's chain, with the moment ``free_from`` when the wait before ended."""
     if not spans:

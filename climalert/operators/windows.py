@@ -52,6 +52,10 @@ def closing_window_averages(readings: DataFrame, time: str, windows: Windows) ->
     A closed window ignores further readings and its state is released. The ``window`` column is
     kept because it carries the watermark to any later aggregation.
     """
+    if windows.max_lead_seconds is not None:
+        ahead = F.col(time) > F.col("msg_time") + seconds(windows.max_lead_seconds)
+        ignored = F.count_if(ahead).alias("fast_clock_readings")
+        readings = readings.observe("clocks", ignored).where(~ahead)
     timed = readings.withColumn("instant", to_instant(F.col(time)))
     return (
         timed.withWatermark("instant", f"{windows.lateness_seconds} seconds")

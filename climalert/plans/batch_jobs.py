@@ -28,7 +28,7 @@ def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor records that are no readings, with their raw bytes and the reason."""
     settings = Replay(spark, data_dir, "sensor_messages").settings
     intake.split_topic(spark, settings)
-    quarantined = intake.QUARANTINED_RECORDS.at(settings).read(spark)
+    quarantined = intake.QUARANTINED_RECORDS.load(spark, settings)
     return quarantined.select("msg_partition", "msg_offset", "reason", "msg_value")
 
 
@@ -37,21 +37,21 @@ def backfill_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, "sensor_readings")
     replay.put_rules_in_force()
     backfill.backfill_window_alerts(spark, replay.settings)
-    return backfill.WINDOW_ALERTS.at(replay.settings).read(spark)
+    return backfill.WINDOW_ALERTS.load(spark, replay.settings)
 
 
 def backfill_reading_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single-reading alerts of the whole reading log, as stored by topic."""
     settings = Replay(spark, data_dir, "sensor_readings").settings
     backfill.backfill_reading_alerts(spark, settings)
-    return backfill.READING_ALERTS.at(settings).read(spark)
+    return backfill.READING_ALERTS.load(spark, settings)
 
 
 def rollup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute, hour and day summaries per sensor, as stored by grain and date."""
     settings = Replay(spark, data_dir, "sensor_readings").settings
     backfill.backfill_rollups(spark, settings)
-    return backfill.ROLLUPS.at(settings).read(spark).drop("period_date")
+    return backfill.ROLLUPS.load(spark, settings).drop("period_date")
 
 
 def merge_reading_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climalert.analytics import feed_health, published_alerts
+from climalert.analytics import feed_health, pacing, published_alerts
 from climalert.functions.strict_json import utf8_text
 from climalert.functions.times import lenient_time
 from climalert.operators import reading_alerts, readings, window_alerts
 from climalert.operators.rules import RuleSet
+from climalert.settings import Windows
 from climalert.sources.snapshot import read_table
 
 _POSITION = ("msg_partition", "msg_offset")
@@ -34,7 +35,8 @@ def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON objects of the window alert topic as typed rows."""
     decoded = window_alerts.decode(read_table(spark, data_dir, "window_alert_messages"))
-    return decoded.where("is_object").select(*_POSITION, *window_alerts.ALERT_COLUMNS, "processed_at")
+    objects = decoded.where("is_object")
+    return objects.select(*_POSITION, *window_alerts.ALERT_COLUMNS, "processed_at")
 
 
 def decode_reading_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,19 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many readings each candidate lateness allowance would call late."""
-    return feed_health.lateness_tradeoff(read_table(spark, data_dir, "sensor_messages"))
+    return pacing.lateness_tradeoff(read_table(spark, data_dir, "sensor_messages"))
+
+
+def late_reading_causes(
+    spark: SparkSession, data_dir: str, windows: Windows = Windows()
+) -> DataFrame:
+    """The sensors whose fast clocks make the punctual readings of others late."""
+    return pacing.lateness_causes(read_table(spark, data_dir, "sensor_messages"), windows)
+
+
+def intake_limit_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far behind the sensor topic each candidate limit on records per trigger would fall."""
+    return pacing.intake_backlog(read_table(spark, data_dir, "sensor_messages"))
 
 
 def sensor_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,8 +92,7 @@ WITH fields AS (
         CASE field.type
             WHEN 'BIGINT' THEN 'integer'
             WHEN 'UBIGINT' THEN 'integer'
-            WHEN 'DOUBLE' THEN
-                CASE WHEN regexp_full_match(field.value, '-?[0-9]+') THEN 'integer' ELSE 'decimal' END
+            WHEN 'DOUBLE' THEN if(regexp_full_match(field.value, '-?[0-9]+'), 'integer', 'decimal')
             WHEN 'VARCHAR' THEN 'string'
             ELSE lower(field.type)
         END AS json_type
@@ -120,6 +119,41 @@ SELECT msg_date, allowance_seconds, count(*) AS readings,
 FROM (SELECT *, unnest([0, 10, 30, 60, 300, 3600]) AS allowance_seconds FROM lags) GROUP BY ALL
 """
 
+LATENESS_CAUSES = f"""
+WITH {READINGS}, compared AS (
+    SELECT event_time, msg_time,
+        max({{'time': event_time, 'named': sensor_id IS NOT NULL, 'sensor_id': sensor_id}}) OVER (
+            PARTITION BY msg_partition ORDER BY msg_offset
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS newest,
+        epoch(newest['time']) - epoch(event_time) AS lag
+    FROM readings
+)
+SELECT newest['sensor_id'] AS sensor_id, count(*) AS readings_made_late,
+    max(lag) AS max_lag_seconds, min(event_time) AS first_late_time,
+    max(event_time) AS last_late_time
+FROM compared WHERE lag > 10 AND msg_time <= event_time + INTERVAL 10 SECOND GROUP BY ALL
+"""
+
+INTAKE_BACKLOG = """
+WITH RECURSIVE triggers AS MATERIALIZED (
+    SELECT time_bucket(INTERVAL 30 SECOND, msg_time) AS due, count(*) AS arrivals,
+        row_number() OVER (ORDER BY due) AS step,
+        coalesce(date_diff('second', lag(due) OVER (ORDER BY due), due) // 30 - 1, 0) AS idle
+    FROM sensor_messages GROUP BY due
+), queue(step, intake, backlog) AS (
+    SELECT 0::BIGINT, unnest([6, 60, 600, 6000, 60000, 600000]), 0::BIGINT
+    UNION ALL
+    SELECT triggers.step, intake,
+        greatest(greatest(backlog - idle * intake, 0) + arrivals - intake, 0)
+    FROM queue JOIN triggers ON triggers.step = queue.step + 1
+)
+SELECT due::DATE AS msg_date, intake AS records_per_trigger, sum(arrivals)::BIGINT AS records,
+    max(arrivals) AS peak_arrivals, max(backlog) AS peak_backlog,
+    (max(backlog) + intake - 1) // intake * 30 AS peak_wait_seconds
+FROM queue JOIN triggers USING (step) GROUP BY msg_date, intake
+"""
+
 FEED_QUALITY = f"""
 WITH {READINGS}
 SELECT sensor_id, count(*) AS messages,

@@ -1,4 +1,4 @@
-"""Replaying a snapshot through the real jobs, without touching any live topic, table or checkpoint."""
+"""Replaying a snapshot through the real jobs, away from any live topic, table or checkpoint."""
 
 from collections.abc import Iterator
 from dataclasses import replace

@@ -2,24 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climalert.analytics import co_alerting, limits, summaries, timelines
+from climalert.analytics import breaches, co_alerting, feed_health, summaries, timelines
 from climalert.models import anomalies, calibration, clustering, forecast, heat_risk
+from climalert.settings import Limits
 from climalert.sources.snapshot import read_table
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts and buildings each candidate single-reading limit would give."""
-    return limits.sweep(_log(spark, data_dir))
+    return breaches.sweep(_log(spark, data_dir))
 
 
-def top_alerting_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_alerting_sensors(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """The ten buildings with the most single-reading alerts on each day."""
-    return limits.top_alerting(_log(spark, data_dir))
+    return breaches.top_alerting(_log(spark, data_dir), limits)
 
 
-def time_in_breach(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_in_breach(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """How long conditions stayed outside the limits, per building and day."""
-    return limits.time_in_breach(_log(spark, data_dir))
+    return breaches.time_in_breach(_log(spark, data_dir), limits)
 
 
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +30,11 @@ def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.stuck_stretches(_log(spark, data_dir))
 
 
+def shared_sensor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensor ids that several devices use at once, so that their alerts name no building."""
+    return feed_health.shared_ids(_log(spark, data_dir))
+
+
 def reading_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sudden changes between a sensor's consecutive readings."""
     return timelines.jumps(_log(spark, data_dir))
@@ -37,9 +45,11 @@ def resample_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.resample(_log(spark, data_dir))
 
 
-def trailing_sensor_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_sensor_averages(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Each sensor's readings smoothed over the preceding minute."""
-    return timelines.trailing_averages(_log(spark, data_dir))
+    return timelines.trailing_averages(_log(spark, data_dir), limits)
 
 
 def reading_alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +58,11 @@ def reading_alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.alert_context(records, _log(spark, data_dir))
 
 
-def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_sensors(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """About how many sensors reported and alerted per hour, day and week."""
-    return summaries.active_sensors(_log(spark, data_dir))
+    return summaries.active_sensors(_log(spark, data_dir), limits)
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +70,11 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.measure_quantiles(_log(spark, data_dir))
 
 
-def co_alerting_sensor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def co_alerting_sensor_groups(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Groups of sensors that repeatedly start overheating together."""
-    return co_alerting.co_alerting_groups(_log(spark, data_dir))
+    return co_alerting.co_alerting_groups(_log(spark, data_dir), limits)
 
 
 def calibrate_sensor_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +102,9 @@ def forecast_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_temperature(_log(spark, data_dir))
 
 
-def predict_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_heat_alerts(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """The risk, minute by minute on the newest day, that a sensor is about to overheat."""
-    return heat_risk.predict_heat_alerts(_log(spark, data_dir))
+    return heat_risk.predict_heat_alerts(_log(spark, data_dir), limits)
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:

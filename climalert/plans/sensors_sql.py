@@ -26,13 +26,14 @@ WITH candidates AS (
             FROM sensor_readings
         ) ON temperature_above, humidity_below, humidity_above INTO NAME limit_kind VALUE measured
     ) GROUP BY ALL
-), judged AS (
-    SELECT *, if(limit_kind = 'humidity_below', measured < threshold, measured > threshold) AS beyond
+), compared AS (
+    SELECT *,
+        if(limit_kind = 'humidity_below', measured < threshold, measured > threshold) AS beyond
     FROM candidates LEFT JOIN measures USING (limit_kind)
 )
 SELECT limit_kind, threshold, coalesce(sum(copies) FILTER (beyond), 0)::BIGINT AS alerts,
     count(DISTINCT sensor_id) FILTER (beyond) AS sensors, alerts / sum(copies) AS alert_share
-FROM judged GROUP BY limit_kind, threshold
+FROM compared GROUP BY limit_kind, threshold
 """
 
 TOP_ALERTING = f"""
@@ -83,6 +84,16 @@ SELECT sensor_id, min(reading_time) AS stuck_from, max(reading_time) AS stuck_un
 FROM numbered GROUP BY sensor_id, stretch, temperature, humidity HAVING count(*) >= 10
 """
 
+SHARED_IDS = f"""
+WITH {_COMPLETE}, moments AS (
+    SELECT sensor_id, count(DISTINCT (temperature, humidity)) AS pairs
+    FROM complete GROUP BY sensor_id, date_trunc('second', reading_time)
+)
+SELECT sensor_id, count(*) AS seconds, count(*) FILTER (pairs > 1) AS conflicting_seconds,
+    max(pairs) AS most_values, count(*) FILTER (pairs > 1) / count(*) AS conflict_share
+FROM moments GROUP BY sensor_id HAVING max(pairs) > 1
+"""
+
 JUMPS = f"""
 WITH {LOGGED}, moments AS (
     SELECT sensor_id, metric, reading_time, max(x) AS measured
@@ -140,7 +151,7 @@ SELECT grain, date_trunc(grain, reading_time) AS period_start, count(*) AS readi
 FROM (SELECT *, unnest(['hour', 'day', 'week']) AS grain FROM logged) GROUP BY ALL
 """
 
-# The plan estimates its quantiles; this lists each sensor's values to judge them by.
+# The plan estimates its quantiles; this lists each sensor's values to check them by.
 SORTED_MEASURES = """
 SELECT sensor_id, metric, list_sort(list(x)) AS measures
 FROM (UNPIVOT sensor_readings ON temperature, humidity INTO NAME metric VALUE x)
@@ -163,7 +174,8 @@ WITH RECURSIVE {LOGGED}, onsets AS (
     SELECT sensor_id, sensor_id AS member FROM onsets
     UNION SELECT sensor_id, partner FROM reached JOIN links USING (member)
 )
-SELECT * FROM (SELECT sensor_id, min(member) AS group_id, count(*) AS group_size FROM reached GROUP BY ALL)
+SELECT *
+FROM (SELECT sensor_id, min(member) AS group_id, count(*) AS group_size FROM reached GROUP BY ALL)
 JOIN (SELECT sensor_id, count(*) AS onset_minutes FROM onsets GROUP BY ALL) USING (sensor_id)
 """
 

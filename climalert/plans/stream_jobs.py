@@ -16,30 +16,30 @@ def reading_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages sent to the temperature and humidity topics, by the record that raised them."""
     replay = Replay(spark, data_dir, "sensor_messages")
     alert_jobs.route_alerts(spark, replay.settings)
-    topics = replay.settings.topics
-    sent = reading_alerts.decode(replay.published(topics.temperature_alerts, topics.humidity_alerts))
-    return sent.select(*_POSITION, "topic", "building_id", "alert", F.col("msg_value").cast("string"))
+    sent = replay.published(*replay.settings.topics.reading_alerts)
+    value = F.col("msg_value").cast("string")
+    return reading_alerts.decode(sent).select(*_POSITION, "topic", "building_id", "alert", value)
 
 
 def stream_alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raise and one clear per temperature incident."""
     settings = Replay(spark, data_dir, "sensor_messages").settings
     alert_jobs.track_incidents(spark, settings)
-    return alert_jobs.TRANSITIONS.at(settings).read(spark).drop("writer", "batch")
+    return alert_jobs.TRANSITIONS.load(spark, settings).drop("writer", "batch")
 
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single-reading alerts that notify, and how many each suppressed during its cooldown."""
     settings = Replay(spark, data_dir, "reading_alert_messages").settings
     alert_jobs.throttle_alerts(spark, settings)
-    return alert_jobs.NOTIFICATIONS.at(settings).read(spark)
+    return alert_jobs.NOTIFICATIONS.load(spark, settings)
 
 
 def stream_heat_humidity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature alerts that came together with humidity alerts of the same building."""
     settings = Replay(spark, data_dir, "reading_alert_messages").settings
     alert_jobs.pair_heat_with_humidity(spark, settings)
-    return alert_jobs.HEAT_WITH_HUMIDITY.at(settings).read(spark)
+    return alert_jobs.HEAT_WITH_HUMIDITY.load(spark, settings)
 
 
 def alert_reader_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def alert_reader_job(spark: SparkSession, data_dir: str) -> DataFrame:
     alert_topic.read_alerts(spark, replay.settings)
     texts = replay.published(replay.settings.topics.alert_texts)
     texts = texts.select(*_POSITION, F.col("msg_value").cast("string").alias("alert_text"))
-    unreadable = alert_topic.UNREADABLE_ALERTS.at(replay.settings).read(spark)
+    unreadable = alert_topic.UNREADABLE_ALERTS.load(spark, replay.settings)
     problems = unreadable.select(*_POSITION, F.col("reason").alias("problem"))
     return texts.unionByName(problems, allowMissingColumns=True)
 
@@ -57,16 +57,24 @@ def compact_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each published window and code, and how often it was sent."""
     settings = Replay(spark, data_dir, "window_alert_messages").settings
     alert_topic.compact_alerts(spark, settings)
-    latest = alert_topic.LATEST_ALERTS.at(settings).read(spark)
+    latest = alert_topic.LATEST_ALERTS.load(spark, settings)
     return latest.select(*ALERT_COLUMNS, "copies", "first_sent", "last_sent")
 
 
+def normalise_sensor_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensor topic republished in standard form, by the record that each message came from."""
+    replay = Replay(spark, data_dir, "sensor_messages")
+    feed.normalise_feed(spark, replay.settings)
+    sent = replay.published(replay.settings.topics.normalised_readings)
+    return sent.select(*_POSITION, "msg_key", F.col("msg_value").cast("string"))
+
+
 def archive_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the archive, by date and partition, after it was filled in two runs."""
     replay = Replay(spark, data_dir, "sensor_messages")
     for _ in replay.two_deliveries():
         feed.archive_readings(spark, replay.settings)
-    archive = feed.ARCHIVE.at(replay.settings).read(spark)
+    archive = feed.ARCHIVE.load(spark, replay.settings)
     return archive.groupBy("event_date", "msg_partition").agg(
         F.count("*").alias("readings"),
         F.min("msg_offset").alias("first_offset"),
@@ -80,7 +88,7 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of the sensor topic without their senders' retries."""
     settings = Replay(spark, data_dir, "sensor_messages").settings
     feed.drop_retries(spark, settings)
-    return feed.UNIQUE_READINGS.at(settings).read(spark).drop("writer", "batch")
+    return feed.UNIQUE_READINGS.load(spark, settings).drop("writer", "batch")
 
 
 def upsert_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +96,14 @@ def upsert_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, "sensor_messages")
     for _ in replay.two_deliveries():
         feed.keep_window_averages(spark, replay.settings)
-    return feed.WINDOW_AVERAGES.at(replay.settings).read(spark).drop("window_date")
+    return feed.WINDOW_AVERAGES.load(spark, replay.settings).drop("window_date")
 
 
 def stream_approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how long readings took to reach the topic."""
     settings = Replay(spark, data_dir, "sensor_messages").settings
     feed.track_delays(spark, settings)
-    return feed.DELIVERY_DELAYS.at(settings).read(spark)
+    return feed.DELIVERY_DELAYS.load(spark, settings).drop("msg_date")
 
 
 def upsert_sensor_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +111,7 @@ def upsert_sensor_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, "sensor_messages")
     for _ in replay.two_deliveries():
         sensors.keep_latest_readings(spark, replay.settings)
-    latest = sensors.LATEST_READINGS.at(replay.settings).read(spark)
+    latest = sensors.LATEST_READINGS.load(spark, replay.settings)
     return latest.select("sensor_id", "event_time", "temperature", "humidity", "alerting")
 
 
@@ -119,7 +127,7 @@ def stream_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's reporting runs, with their averages."""
     settings = Replay(spark, data_dir, "sensor_messages").settings
     sensors.summarise_runs(spark, settings)
-    return sensors.RUNS.at(settings).read(spark).drop("shard")
+    return sensors.RUNS.load(spark, settings).drop("shard")
 
 
 def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +142,7 @@ def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, "event_lines")
     replay.restore_event_files()
     event_files.ingest_events(spark, replay.settings)
-    return event_files.EVENTS.at(replay.settings).read(spark).drop("writer", "batch")
+    return event_files.EVENTS.load(spark, replay.settings).drop("writer", "batch")
 
 
 def stream_event_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,4 +150,4 @@ def stream_event_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, "event_lines")
     replay.restore_event_files()
     event_files.count_events(spark, replay.settings)
-    return event_files.EVENT_COUNTS.at(replay.settings).read(spark)
+    return event_files.EVENT_COUNTS.load(spark, replay.settings)

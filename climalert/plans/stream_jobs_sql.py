@@ -98,6 +98,15 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
+NORMALISED_MESSAGES = f"""
+WITH {READINGS}
+SELECT msg_partition, msg_offset, msg_key, json_object(
+    'sensor_id', sensor_id, 'timestamp', strftime(lenient_time, '%Y-%m-%d %H:%M:%S'),
+    'temperature', temperature, 'humidity', humidity
+)::VARCHAR AS msg_value
+FROM decoded WHERE lenient_time IS NOT NULL
+"""
+
 ARCHIVE_TOTALS = f"""
 WITH {READINGS}
 SELECT event_time::DATE AS event_date, msg_partition, count(*) AS readings,
@@ -119,7 +128,7 @@ SELECT window_start, window_end, {AVERAGES}, count(*) AS readings,
 FROM {in_windows("readings", "event_time")} GROUP BY ALL
 """
 
-# The plan estimates its quantiles; this lists each hour's delays to judge them by.
+# The plan estimates its quantiles; this lists each hour's delays to check them by.
 SORTED_DELAYS_BY_HOUR = f"""
 WITH {READINGS}
 SELECT date_trunc('hour', msg_time) AS hour_start,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from climalert.operators.window_alerts import ALERT_COLUMNS, decode
 from climalert.plans.replay import Replay
-from climalert.settings import Settings
+from climalert.settings import Settings, Windows
 from climalert.streaming import service
 from climalert.streaming import window_alerts as jobs
 from climalert.streaming.runner import RunReport
@@ -32,7 +32,7 @@ def window_alert_console_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_alert_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the main job publishes before a stop, and after resuming from its checkpoint."""
-    return _three_starts(spark, data_dir, jobs.publish_all_windows)
+    return _three_starts(spark, _with_rules(spark, data_dir), jobs.publish_all_windows)
 
 
 def window_alert_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,14 @@ def window_alert_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_alerts_late_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publish-once job across a stop: open windows carry on, closed ones ignore latecomers."""
-    return _three_starts(spark, data_dir, jobs.publish_closed_windows)
+    return _three_starts(spark, _with_rules(spark, data_dir), jobs.publish_closed_windows)
+
+
+def clock_guarded_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The publish-once job across a stop, when clocks over 10 seconds fast cannot close windows."""
+    replay = _with_rules(spark, data_dir)
+    replay.settings = replace(replay.settings, windows=Windows(max_lead_seconds=10))
+    return _three_starts(spark, replay, jobs.publish_closed_windows)
 
 
 def reload_rules_on_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +67,9 @@ def reload_rules_on_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_alert_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts published after each of two deliveries, for just the windows that it touched."""
     replay = _with_rules(spark, data_dir)
-    reports = [jobs.publish_touched_windows(spark, replay.settings) for _ in replay.two_deliveries()]
+    reports = [
+        jobs.publish_touched_windows(spark, replay.settings) for _ in replay.two_deliveries()
+    ]
     return _published_alerts(replay).select(run_number(reports).alias("delivery"), *ALERT_COLUMNS)
 
 
@@ -68,7 +77,7 @@ def stream_hourly_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each finished hour and code, in how many windows the code fired."""
     settings = _with_rules(spark, data_dir).settings
     jobs.digest_hours(spark, settings)
-    return jobs.HOURLY_DIGEST.at(settings).read(spark).drop("writer", "batch")
+    return jobs.HOURLY_DIGEST.load(spark, settings).drop("writer", "batch")
 
 
 def stream_route_all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +89,7 @@ def stream_route_all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         "window_alerts": service.standing_messages(replay.published(topics.window_alerts)),
         "temperature_alerts": replay.published(topics.temperature_alerts),
         "humidity_alerts": replay.published(topics.humidity_alerts),
-        "quarantine": service.QUARANTINE.at(replay.settings).read(spark),
+        "quarantine": service.QUARANTINE.load(spark, replay.settings),
     }
     counts = [
         rows.agg(F.lit(name).alias("destination"), F.count("*").alias("messages"))
@@ -108,9 +117,8 @@ def _with_rules(spark: SparkSession, data_dir: str, table: str = "sensor_message
     return replay
 
 
-def _three_starts(spark: SparkSession, data_dir: str, job: Job) -> DataFrame:
+def _three_starts(spark: SparkSession, replay: Replay, job: Job) -> DataFrame:
     """Start a job after each of two deliveries, and once more with nothing new to read."""
-    replay = _with_rules(spark, data_dir)
     reports = [job(spark, replay.settings) for _ in replay.two_deliveries()]
     reports.append(job(spark, replay.settings))
     return _published_alerts(replay).select(run_number(reports).alias("run_no"), *ALERT_COLUMNS)

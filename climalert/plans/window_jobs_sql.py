@@ -16,17 +16,24 @@ from climalert.plans.common_sql import (
 
 _WATERMARK = "(SELECT max(event_time) - INTERVAL 10 SECOND FROM readings)"
 
-_ACCEPTED = f"""{READINGS}, placed AS (
-    SELECT *, coalesce(window_end <= (
-        SELECT max(event_time) - INTERVAL 10 SECOND FROM readings WHERE delivery = 1
-    ), false) AS closed_first
-    FROM {in_windows("readings", "event_time")}
-), accepted AS (SELECT * FROM placed WHERE delivery = 1 OR NOT closed_first)"""
-
-_CLOSED = f"""{_ACCEPTED}, closed AS (
-    SELECT CASE WHEN closed_first THEN 1 ELSE 2 END AS run_no, window_start, window_end, {AVERAGES}
-    FROM accepted WHERE window_end <= {_WATERMARK} GROUP BY ALL
-)"""
+
+def _accepted(readings: str) -> str:
+    return f"""placed AS (
+        SELECT *, coalesce(window_end <= (
+            SELECT max(event_time) - INTERVAL 10 SECOND FROM {readings} WHERE delivery = 1
+        ), false) AS closed_first
+        FROM {in_windows(readings, "event_time")}
+    ), accepted AS (SELECT * FROM placed WHERE delivery = 1 OR NOT closed_first)"""
+
+
+def _closed(readings: str) -> str:
+    return f"""{_accepted(readings)}, closed AS (
+        SELECT if(closed_first, 1, 2) AS run_no, window_start, window_end, {AVERAGES}
+        FROM accepted
+        WHERE window_end <= (SELECT max(event_time) - INTERVAL 10 SECOND FROM {readings})
+        GROUP BY ALL
+    )"""
+
 
 # The main and the console job also return random keys and values that hold the clock's time.
 ALERTS_ON_LENIENT_TIMES = f"""
@@ -58,19 +65,26 @@ SELECT {ALERT} FROM averages JOIN ranges ON {MATCH} WHERE window_end <= {_WATERM
 """
 
 CLOSED_WINDOW_ALERTS_BY_RUN = f"""
-WITH {_CLOSED}, {RANGES}
+WITH {READINGS}, {_closed("readings")}, {RANGES}
+SELECT run_no, {ALERT} FROM closed JOIN ranges ON {MATCH}
+"""
+
+CLOSED_ALERTS_WITHOUT_FAST_CLOCKS = f"""
+WITH {READINGS}, {RANGES}, believed AS (
+    SELECT * FROM readings WHERE event_time <= msg_time + INTERVAL 10 SECOND
+), {_closed("believed")}
 SELECT run_no, {ALERT} FROM closed JOIN ranges ON {MATCH}
 """
 
 CLOSED_WINDOW_ALERTS_ACROSS_RULE_CHANGE = f"""
-WITH {_CLOSED}
+WITH {READINGS}, {_closed("readings")}
 SELECT run_no, {ALERT} FROM closed JOIN {ranges_of("alert_rules")} ON {MATCH} WHERE run_no = 1
 UNION ALL
 SELECT run_no, {ALERT} FROM closed JOIN {ranges_of("draft_rules")} ON {MATCH} WHERE run_no = 2
 """
 
 TOUCHED_WINDOW_ALERTS = f"""
-WITH {_ACCEPTED}, {RANGES}, averages AS (
+WITH {READINGS}, {_accepted("readings")}, {RANGES}, averages AS (
     SELECT step, window_start, window_end, {AVERAGES}
     FROM accepted JOIN (VALUES (1), (2)) AS steps(step) ON delivery <= step
     GROUP BY ALL HAVING max(delivery) = step

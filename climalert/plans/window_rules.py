@@ -3,33 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climalert.analytics import alert_history, robust_averages
+from climalert.analytics import alert_history, robust_averages, rule_coverage
 from climalert.operators import window_alerts as alert_messages
 from climalert.operators import windows as sliding
 from climalert.operators.readings import good_readings
 from climalert.operators.rules import RuleSet, check_rules
 from climalert.operators.window_alerts import ALERT_COLUMNS
-from climalert.settings import Topics, Windows
+from climalert.settings import Limits, Topics, Windows
 from climalert.sources.snapshot import read_table
 
 HOURLY = Windows(length_seconds=3600, slide_seconds=1800)
 
 
-def window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_averages(spark: SparkSession, data_dir: str, windows: Windows = Windows()) -> DataFrame:
     """Temperature and humidity of the sensor topic, averaged over all sensors per window."""
     readings = good_readings(read_table(spark, data_dir, "sensor_messages"))
-    return sliding.window_averages(readings, "event_time")
+    return sliding.window_averages(readings, "event_time", windows)
 
 
-def window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_alerts(spark: SparkSession, data_dir: str, windows: Windows = Windows()) -> DataFrame:
     """The sensor topic's window alerts in one batch pass, with the rule and measure behind each."""
-    alerts = _rules(spark, data_dir).alerts(window_averages(spark, data_dir))
+    alerts = _rules(spark, data_dir).alerts(window_averages(spark, data_dir, windows))
     return alerts.select(*ALERT_COLUMNS, "metric", "rule_id")
 
 
-def window_rule_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_rule_grid(spark: SparkSession, data_dir: str, windows: Windows = Windows()) -> DataFrame:
     """Every rule's verdict on every window, to explain why alerts did or did not fire."""
-    grid = _rules(spark, data_dir).explain(window_averages(spark, data_dir))
+    grid = _rules(spark, data_dir).explain(window_averages(spark, data_dir, windows))
     return grid.drop("window_end", "readings")
 
 
@@ -42,55 +42,82 @@ def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.union(draft)
 
 
-def encode_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_window_alerts(
+    spark: SparkSession, data_dir: str, windows: Windows = Windows()
+) -> DataFrame:
     """The reading log's window alerts as messages under repeatable keys."""
-    alerts = alert_messages.one_per_code(_logged_alerts(spark, data_dir, Windows()))
-    messages = alert_messages.encode(alerts, Topics().window_alerts, alert_messages.repeatable_key())
-    return messages.select(
+    alerts = alert_messages.one_per_code(_logged_alerts(spark, data_dir, windows))
+    key = alert_messages.repeatable_key()
+    return alert_messages.encode(alerts, Topics().window_alerts, key).select(
         "msg_key", "msg_value", "window_start", "metric", "code", "message", "t_avg", "h_avg"
     )
 
 
-def hourly_window_alerts(spark: SparkSession, data_dir: str, windows: Windows = HOURLY) -> DataFrame:
+def hourly_window_alerts(
+    spark: SparkSession, data_dir: str, windows: Windows = HOURLY
+) -> DataFrame:
     """The rules matched against long windows of the reading log, to catch sustained conditions."""
     return _logged_alerts(spark, data_dir, windows).select(*ALERT_COLUMNS, "metric", "readings")
 
 
-def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_episodes(spark: SparkSession, data_dir: str, windows: Windows = Windows()) -> DataFrame:
     """Consecutive alerting windows merged into episodes with a start, an end and extremes."""
-    return alert_history.episodes(_log(spark, data_dir), _rules(spark, data_dir))
+    return alert_history.episodes(_log(spark, data_dir), _rules(spark, data_dir), windows)
 
 
-def rule_change_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_change_backtest(
+    spark: SparkSession, data_dir: str, windows: Windows = Windows()
+) -> DataFrame:
     """The alerts that the draft rules would have added or lost on the reading log."""
     current, draft = _rules(spark, data_dir), _rules(spark, data_dir, "draft_rules")
-    return alert_history.backtest(_log(spark, data_dir), current, draft)
+    return alert_history.backtest(_log(spark, data_dir), current, draft, windows)
 
 
-def alert_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_usage(spark: SparkSession, data_dir: str, windows: Windows = Windows()) -> DataFrame:
+    """How often each rule fires on the reading log, to find the dead and the redundant ones."""
+    return rule_coverage.usage(_log(spark, data_dir), _rules(spark, data_dir), windows)
+
+
+def measure_outages(spark: SparkSession, data_dir: str, windows: Windows = Windows()) -> DataFrame:
+    """The site-wide gaps in a measure, during which no window rule could have fired on it."""
+    return rule_coverage.outages(_log(spark, data_dir), windows)
+
+
+def alert_contributors(
+    spark: SparkSession, data_dir: str, windows: Windows = Windows()
+) -> DataFrame:
     """Each site-wide window alert traced back to the sensors behind it."""
-    return alert_history.contributors(_log(spark, data_dir), _rules(spark, data_dir))
+    return alert_history.contributors(_log(spark, data_dir), _rules(spark, data_dir), windows)
 
 
-def masked_reading_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def masked_reading_alerts(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits(), windows: Windows = Windows()
+) -> DataFrame:
     """The single-reading alerts that site-wide averaging hides."""
-    return alert_history.masked_breaches(_log(spark, data_dir), _rules(spark, data_dir))
+    log, rules = _log(spark, data_dir), _rules(spark, data_dir)
+    return alert_history.masked_breaches(log, rules, limits, windows)
 
 
-def late_alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_alert_corrections(
+    spark: SparkSession, data_dir: str, windows: Windows = Windows()
+) -> DataFrame:
     """The alerts that late readings add or invalidate."""
     readings = good_readings(read_table(spark, data_dir, "sensor_messages"))
-    return alert_history.late_corrections(readings, _rules(spark, data_dir))
+    return alert_history.late_corrections(readings, _rules(spark, data_dir), windows)
 
 
-def sensor_balanced_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_balanced_averages(
+    spark: SparkSession, data_dir: str, windows: Windows = Windows()
+) -> DataFrame:
     """Window averages in which every sensor weighs the same."""
-    return robust_averages.balanced_averages(_log(spark, data_dir))
+    return robust_averages.balanced_averages(_log(spark, data_dir), windows)
 
 
-def clipped_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_window_averages(
+    spark: SparkSession, data_dir: str, windows: Windows = Windows()
+) -> DataFrame:
     """Window averages without the wild values that could drag them over a rule's bound."""
-    return robust_averages.clipped_averages(_log(spark, data_dir))
+    return robust_averages.clipped_averages(_log(spark, data_dir), windows)
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:

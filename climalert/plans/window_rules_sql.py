@@ -94,6 +94,35 @@ FROM (SELECT DISTINCT code FROM ranges WHERE code IS NOT NULL) LEFT JOIN fired U
 GROUP BY code
 """
 
+RULE_USAGE = f"""
+WITH {LOG_AVERAGES}, {RANGES}, fired AS (
+    SELECT *, count(*) OVER (PARTITION BY window_start, code) = 1 AS sole
+    FROM (SELECT DISTINCT window_start, rule_id, code FROM averages JOIN ranges ON {MATCH})
+)
+SELECT id AS rule_id, rules.code, count(window_start) AS windows,
+    count(*) FILTER (sole) AS sole_windows, min(window_start) AS first_window,
+    max(window_start) AS last_window
+FROM (SELECT DISTINCT id, code FROM alert_rules) AS rules
+LEFT JOIN fired ON id IS NOT DISTINCT FROM rule_id AND rules.code IS NOT DISTINCT FROM fired.code
+GROUP BY id, rules.code
+"""
+
+OUTAGES = """
+WITH gaps AS (
+    SELECT metric,
+        lag(reading_time) OVER (PARTITION BY metric ORDER BY reading_time) AS last_before,
+        reading_time AS first_after
+    FROM (UNPIVOT sensor_readings ON temperature, humidity INTO NAME metric VALUE measured)
+    WHERE reading_time IS NOT NULL
+)
+SELECT *, date_diff(
+    'second',
+    time_bucket(INTERVAL 30 SECOND, last_before),
+    time_bucket(INTERVAL 30 SECOND, first_after)
+) // 30 - 2 AS blind_windows
+FROM gaps WHERE blind_windows > 0
+"""
+
 CONTRIBUTORS = f"""
 WITH {LOG_AVERAGES}, {RANGES}, {LOGGED}, fired AS (
     SELECT DISTINCT window_start, code, metric
@@ -103,7 +132,7 @@ WITH {LOG_AVERAGES}, {RANGES}, {LOGGED}, fired AS (
         SELECT window_start, sensor_id, avg(temperature) AS temperature, avg(humidity) AS humidity
         FROM {in_windows("logged", "reading_time")} GROUP BY ALL
     ) ON temperature, humidity INTO NAME metric VALUE average
-), judged AS (
+), verdicts AS (
     SELECT fired.*, sensor_id, average, EXISTS (
         FROM ranges
         WHERE ranges.code = fired.code AND ranges.metric = fired.metric
@@ -115,7 +144,7 @@ SELECT window_start, code, metric, count(sensor_id) AS sensors,
     count(*) FILTER (agrees) AS matching_sensors,
     first(sensor_id ORDER BY average, sensor_id) AS lowest_sensor,
     first(sensor_id ORDER BY average DESC, sensor_id) AS highest_sensor
-FROM judged GROUP BY ALL
+FROM verdicts GROUP BY ALL
 """
 
 MASKED_BREACHES = f"""
@@ -171,7 +200,9 @@ WITH RECURSIVE kept AS (
         FROM kept WHERE pass < 5 WINDOW peers AS (PARTITION BY window_start, metric)
     )
     WHERE (n * x - s) * (n * x - s) <= 9 * (n * q - s * s)
-), passes AS (SELECT window_start, metric, pass, count(*) AS n, avg(x) AS mean FROM kept GROUP BY ALL)
+), passes AS (
+    SELECT window_start, metric, pass, count(*) AS n, avg(x) AS mean FROM kept GROUP BY ALL
+)
 SELECT window_start, metric, max(n) AS readings, arg_min(mean, pass) AS raw_avg, min(n) AS kept,
     arg_max(mean, pass) AS clipped_avg, (count(DISTINCT n) - 1)::INTEGER AS rounds
 FROM passes GROUP BY ALL

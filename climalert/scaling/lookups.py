@@ -36,7 +36,7 @@ class Lookup:
         """Join ``rows``, as the left side, with the lookup on equal keys and a further condition.
 
         A small lookup is broadcast. A large one is shuffled, with each key spread over ``SALTS``
-        tasks. The salt is a hash of the row, so a retried task sends every row where it went before.
+        tasks. The salt is a hash of the row, so a retried task sends each row where it went before.
         """
         if self.small:
             lookup = F.broadcast(self.rows)

@@ -15,6 +15,7 @@ from climalert.functions.numbers import floor_to
 from climalert.functions.times import MINUTE
 
 TIME_BLOCK = 10 * MINUTE
+OFFSET_BLOCK = 2**16
 
 Aggregate = Callable[[str], Column]
 
@@ -47,17 +48,28 @@ def with_greatest_so_far(
     With ``inclusive``, rows at the same place count too. A struct that begins with the place gives
     the latest value, as in an as-of join. ``rows`` is read twice.
     """
-    return _with_extreme(rows, name, value, keys, F.col(axis), size, inclusive, F.max, F.greatest)
+    return _with_running(rows, name, value, keys, F.col(axis), size, inclusive, F.max, F.greatest)
 
 
 def with_least_to_come(
     rows: DataFrame, name: str, value: Column, keys: Sequence[str], axis: str, size: int
 ) -> DataFrame:
     """Add the least ``value`` among the key's rows that lie higher on the axis, however far."""
-    return _with_extreme(rows, name, value, keys, -F.col(axis), size, False, F.min, F.least)
+    return _with_running(rows, name, value, keys, -F.col(axis), size, False, F.min, F.least)
 
 
-def _with_extreme(
+def with_total_before(
+    rows: DataFrame, name: str, value: Column, keys: Sequence[str], axis: str, size: int
+) -> DataFrame:
+    """Add the sum of ``value`` over the key's rows that lie lower on the axis; 0 if none do."""
+
+    def add(one: str, other: str) -> Column:
+        return F.zeroifnull(one) + F.zeroifnull(other)
+
+    return _with_running(rows, name, value, keys, F.col(axis), size, False, F.sum, add)
+
+
+def _with_running(
     rows: DataFrame,
     name: str,
     value: Column,

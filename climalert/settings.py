@@ -3,7 +3,7 @@
 import os
 import tomllib
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field, fields, is_dataclass, replace
+from dataclasses import astuple, dataclass, field, fields, is_dataclass, replace
 from pathlib import Path
 from typing import Any
 
@@ -30,7 +30,10 @@ class Endpoint:
 
 @dataclass(frozen=True)
 class Broker:
-    """Kafka connection. ``options`` are passed on to Spark's Kafka connector unchanged."""
+    """Kafka connection. ``options`` are passed on to Spark's Kafka connector unchanged.
+
+    ``records_per_task`` splits a topic's few partitions into as many tasks as their size calls for.
+    """
 
     servers: str | None = None
     security_protocol: str = "PLAINTEXT"
@@ -39,6 +42,7 @@ class Broker:
     password: str | None = field(default=None, repr=False)
     starting_offsets: str = "earliest"
     records_per_trigger: int = 600
+    records_per_task: int = 1_000_000
     group_prefix: str = "climalert"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
@@ -48,25 +52,37 @@ class Topics:
     """Topic names, shared by the jobs that write a topic and those that read it."""
 
     readings: str = "sensor_feed"
+    normalised_readings: str = "normalised_feed"
     window_alerts: str = "window_alerts"
     temperature_alerts: str = "temperature_alerts"
     humidity_alerts: str = "humidity_alerts"
     alert_texts: str = "alert_texts"
 
+    @property
+    def reading_alerts(self) -> tuple[str, str]:
+        """Both topics of single-reading alerts."""
+        return self.temperature_alerts, self.humidity_alerts
+
 
 @dataclass(frozen=True)
 class Windows:
-    """Sliding windows, and how long after its end a window still accepts readings."""
+    """Sliding windows, and how long after its end a window still accepts readings.
+
+    Windows close by the newest time that any reading claims, so one fast clock closes them early
+    for all sensors. With ``max_lead_seconds``, the jobs that close windows ignore a reading whose
+    time is further than that ahead of its record's.
+    """
 
     length_seconds: int = 60
     slide_seconds: int = 30
     lateness_seconds: int = 10
+    max_lead_seconds: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.slide_seconds <= self.length_seconds:
             raise SettingsError("windows.slide_seconds must be between 1 and length_seconds")
-        if self.lateness_seconds < 0:
-            raise SettingsError("windows.lateness_seconds must not be negative")
+        if min(self.lateness_seconds, self.max_lead_seconds or 0) < 0:
+            raise SettingsError("windows.lateness_seconds and max_lead_seconds cannot be negative")
 
 
 @dataclass(frozen=True)
@@ -92,6 +108,10 @@ class Waits:
     cooldown_seconds: int = 300
     coincidence_seconds: int = 30
 
+    def __post_init__(self) -> None:
+        if min(astuple(self)) <= 0:
+            raise SettingsError("all waits must be at least one second")
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -122,10 +142,12 @@ class Settings:
     waits: Waits = Waits()
     stream: Stream = Stream()
     rule_file: str | None = None
+    draft_rule_file: str | None = None
     reading_log: str | None = None
     event_folder: str | None = None
     table_root: str | None = None
     checkpoint_root: str | None = None
+    snapshot_folder: str | None = None
 
     def path(self, name: str) -> str:
         """The path setting of that name, which the calling job cannot do without."""

@@ -55,18 +55,20 @@ def connection_options(broker: Broker) -> dict[str, str]:
 
 
 def read_options(broker: Broker, *topics: str) -> dict[str, str]:
-    """Connector options for reading topics."""
+    """Connector options for reading all that topics hold."""
     return {
         "subscribe": ",".join(topics),
-        "startingOffsets": broker.starting_offsets,
+        "maxRecordsPerPartition": str(broker.records_per_task),
         "groupIdPrefix": broker.group_prefix,
     } | connection_options(broker)
 
 
 def stream_options(broker: Broker, *topics: str) -> dict[str, str]:
     """Connector options for following topics; 0 records per trigger lifts the intake limit."""
-    limit = broker.records_per_trigger
-    return ({"maxOffsetsPerTrigger": str(limit)} if limit else {}) | read_options(broker, *topics)
+    options = {"startingOffsets": broker.starting_offsets}
+    if broker.records_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(broker.records_per_trigger)
+    return options | read_options(broker, *topics)
 
 
 def from_connector(rows: DataFrame) -> DataFrame:

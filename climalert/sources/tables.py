@@ -5,6 +5,7 @@ partitions that received rows, once all tasks have succeeded. A table has one wr
 """
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
@@ -36,7 +37,7 @@ class Batch:
 
 
 @dataclass(frozen=True)
-class _Parquet:
+class _Parquet(ABC):
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
@@ -56,15 +57,26 @@ class _Parquet:
             raise ValueError(f"table {self.name} has not been given a folder")
         return f"{self.root.rstrip('/')}/{self.name}"
 
+    @abstractmethod
+    def read(self, spark: SparkSession) -> DataFrame:
+        """What the table holds now."""
+
+    def load(self, spark: SparkSession, settings: Settings) -> DataFrame:
+        """What the jobs that run under these settings have stored in this table."""
+        return self.at(settings).read(spark)
+
 
 @dataclass(frozen=True)
 class Table(_Parquet):
     """A table that is maintained by replacing whole partitions.
 
-    ``never_null`` names a column that every real row fills; ``replace_where`` needs one.
+    ``never_null`` names a column that every real row fills; ``replace_where`` needs one. Rows are
+    shuffled into files of an even size, unless ``clustered`` says that each task's rows fall into
+    only a few partitions anyway.
     """
 
     never_null: str | None = None
+    clustered: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows; none before the first write."""
@@ -73,7 +85,9 @@ class Table(_Parquet):
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and leave the others as they are."""
-        rows = _conform(rows, self.schema).hint("rebalance", *self.partition_by)
+        rows = _conform(rows, self.schema)
+        if not self.clustered:
+            rows = rows.hint("rebalance", *self.partition_by)
         overwrite_partitions(rows, self.path, *self.partition_by)
 
     def replace_where(self, rows: DataFrame, scope: Column) -> None:
@@ -134,7 +148,8 @@ class Changelog(_Parquet):
     def read(self, spark: SparkSession) -> DataFrame:
         """The newest version of every key."""
         names = StructType.fromDDL(self.schema).names
-        newest = [F.max_by(name, "written_at").alias(name) for name in names if name not in self.key]
+        values = [name for name in names if name not in self.key]
+        newest = [F.max_by(name, "written_at").alias(name) for name in values]
         return self._versions().read(spark).groupBy(*self.key).agg(*newest).select(*names)
 
     def append(self, rows: DataFrame, batch: Batch) -> None:

@@ -1,17 +1,18 @@
-"""Jobs that land the sensor topic in tables and watch its timeliness."""
+"""Jobs that clean the sensor topic, land it in tables and watch its timeliness."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climalert.functions.numbers import QUANTILE_ACCURACY
-from climalert.functions.times import period_start, seconds_between
+from climalert.functions.times import lenient_time, period_start, seconds_between
 from climalert.operators import readings
 from climalert.operators.payloads import retry_fingerprint
 from climalert.operators.windows import window_averages
 from climalert.session import cached
 from climalert.settings import Settings
+from climalert.sources.endpoints import open_sink
 from climalert.sources.quarantine import quarantine_table, raw_value_if_bad
-from climalert.sources.tables import Batch, Changelog, Journal, Table
+from climalert.sources.tables import Batch, Journal, Table
 from climalert.streaming.inputs import reading_stream, sensor_records
 from climalert.streaming.runner import Output, RunReport, run
 
@@ -34,13 +35,28 @@ WINDOW_AVERAGES = Table(
     ("window_date",),
 )
 
-DELIVERY_DELAYS = Changelog(
+DELIVERY_DELAYS = Table(
     "delivery_delays",
     "hour_start timestamp_ntz, readings bigint, max_delay double, "
-    "p50 double, p95 double, p99 double",
-    key=("hour_start",),
+    "p50 double, p95 double, p99 double, msg_date date",
+    ("msg_date",),
 )
 
+_DELAY_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+
+
+def normalise_feed(spark: SparkSession, settings: Settings) -> RunReport:
+    """Republish every reading whose time can be read at all, in the one standard form.
+
+    Jobs that read the new topic then agree on what is a reading, whether they take times exactly or
+    leniently. Keys are kept; fractions of seconds and undeclared fields are not.
+    """
+    readable = reading_stream(spark, settings, lenient_time)
+    logged = readable.withColumnRenamed("event_time", "reading_time")
+    messages = readings.encode(logged, settings.topics.normalised_readings, F.col("msg_key"))
+    messages = messages.select("topic", "msg_key", "msg_value", "msg_partition", "msg_offset")
+    return run(settings, Output("normalised_feed", messages, open_sink(settings).send))
+
 
 def archive_readings(spark: SparkSession, settings: Settings) -> RunReport:
     """Store every reading once, typed and by date, and every other record in a quarantine."""
@@ -113,7 +129,17 @@ def track_delays(spark: SparkSession, settings: Settings) -> RunReport:
     hours = delays.groupBy("hour_start").agg(
         F.count("*").alias("readings"),
         F.max("delay").alias("max_delay"),
-        F.percentile_approx("delay", [0.5, 0.95, 0.99], QUANTILE_ACCURACY).alias("quantiles"),
+        F.percentile_approx("delay", [*_DELAY_QUANTILES.values()], QUANTILE_ACCURACY).alias("at"),
     )
-    named = {name: F.col("quantiles")[index] for index, name in enumerate(("p50", "p95", "p99"))}
-    return run(settings, Output(table.name, hours.withColumns(named), table.append, "update"))
+    quantiles = {name: F.col("at")[index] for index, name in enumerate(_DELAY_QUANTILES)}
+    hours = hours.withColumns({**quantiles, "msg_date": F.col("hour_start").cast("date")})
+
+    def fullest(rows: DataFrame) -> DataFrame:
+        values = ("readings", "max_delay", *quantiles)
+        versions = rows.groupBy("msg_date", "hour_start")
+        return versions.agg(*[F.max_by(name, "readings").alias(name) for name in values])
+
+    def write(touched: DataFrame, batch: Batch) -> None:
+        table.upsert(touched, fullest)
+
+    return run(settings, Output(table.name, hours, write, "update"))

@@ -73,7 +73,7 @@ def track_incidents(spark: SparkSession, settings: Settings) -> RunReport:
 
 
 def throttle_alerts(spark: SparkSession, settings: Settings) -> RunReport:
-    """Store one notification per building, topic and cooldown, with how many alerts it stood for."""
+    """Store one notification per building, topic and cooldown, with the alerts it stood for."""
     table = NOTIFICATIONS.at(settings)
     state = CarriedState(settings, table.name, cooldown.NOTIFICATION)
 
@@ -86,8 +86,7 @@ def throttle_alerts(spark: SparkSession, settings: Settings) -> RunReport:
             table.append(notified.join(running, running.columns, "left_anti"), batch)
             state.save(cooldown.latest_notifications(notified), batch)
 
-    topics = settings.topics
-    records = open_source(settings).stream(spark, topics.temperature_alerts, topics.humidity_alerts)
+    records = open_source(settings).stream(spark, *settings.topics.reading_alerts)
     return run(settings, Output(table.name, reading_alerts.building_alerts(records), write))
 
 

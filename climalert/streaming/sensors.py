@@ -32,10 +32,10 @@ RUNS = Table(
     ("shard",),
 )
 
-CONTACTS = Changelog(
+CONTACTS = Table(
     "sensor_contacts",
-    "sensor_id bigint, last_heard timestamp_ntz, messages bigint",
-    key=("sensor_id",),
+    "sensor_id bigint, last_heard timestamp_ntz, messages bigint, shard int",
+    ("shard",),
 )
 
 SENSOR_WINDOWS = Changelog(
@@ -101,12 +101,20 @@ def track_contacts(spark: SparkSession, settings: Settings) -> RunReport:
         .groupBy("sensor_id")
         .agg(F.max("msg_time").alias("last_heard"), F.count("*").alias("messages"))
     )
-    return run(settings, Output(table.name, contacts, table.append, "update", large_state=True))
+
+    def newest(rows: DataFrame) -> DataFrame:
+        growing = [F.max(name).alias(name) for name in ("last_heard", "messages")]
+        return rows.groupBy("shard", "sensor_id").agg(*growing)
+
+    def write(heard: DataFrame, batch: Batch) -> None:
+        table.upsert(_sharded(heard), newest)
+
+    return run(settings, Output(table.name, contacts, write, "update", large_state=True))
 
 
 def silent_sensors(spark: SparkSession, settings: Settings) -> DataFrame:
     """The sensors not heard for too long, measured against the topic's newest record."""
-    contacts = CONTACTS.at(settings).read(spark)
+    contacts = CONTACTS.load(spark, settings)
     now = contacts.agg(F.max("last_heard")).scalar()
     silences = contacts.withColumn("silence", micros(now) - micros(F.col("last_heard")))
     too_long = F.col("silence") > settings.waits.silence_seconds * SECOND
@@ -132,7 +140,7 @@ def match_sensor_windows(spark: SparkSession, settings: Settings) -> RunReport:
 
 def sensor_alerts(spark: SparkSession, settings: Settings) -> DataFrame:
     """One row per sensor, window, code and metric that match on the readings so far."""
-    windows = SENSOR_WINDOWS.at(settings).read(spark)
+    windows = SENSOR_WINDOWS.load(spark, settings)
     code = F.explode("codes").alias("code")
     return windows.select("sensor_id", "window_start", code, "metric", "t_avg", "h_avg")
 

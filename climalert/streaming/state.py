@@ -20,7 +20,7 @@ class CarriedState:
     """
 
     def __init__(self, settings: Settings, stream: str, schema: str) -> None:
-        table = Table("carried", f"{schema}, batch bigint, slot int", ("slot",))
+        table = Table("carried", f"{schema}, batch bigint, slot int", ("slot",), clustered=True)
         self._table = table.under(checkpoint_folder(settings, stream))
 
     def before(self, spark: SparkSession, batch: Batch) -> DataFrame:

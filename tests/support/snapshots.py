@@ -219,7 +219,8 @@ def _reading_alert_values(dice: random.Random) -> list[tuple]:
     values = []
     for _ in range(1200):
         alert = {"building_id": dice.choice((*_SENSORS, None, "1")), "alert": dice.choice(texts)}
-        values.append((json.dumps(alert).encode(), _moment(dice) + _nudge(dice), dice.choice(topics)))
+        sent = _moment(dice) + _nudge(dice)
+        values.append((json.dumps(alert).encode(), sent, dice.choice(topics)))
     return values
 
 

@@ -113,6 +113,20 @@ def test_window_averages_equal_those_over_the_whole_topic(site, expected):
     assert_equals_statement(site.stored(table), whole.drop(["first_delivery", "last_delivery"]))
 
 
+def test_delay_counts_equal_those_over_the_whole_topic(site, expected):
+    feed_in_pieces(site, feed.track_delays, feed.DELIVERY_DELAYS.name, shuffled("sensor_messages"))
+    exact = "hour_start, len(delays) AS readings, list_max(delays) AS max_delay"
+    statement = f"SELECT {exact} FROM ({sql.SORTED_DELAYS_BY_HOUR})"
+    assert_equals_statement(site.stored(feed.DELIVERY_DELAYS), expected(statement))
+
+
+def test_every_readable_record_is_normalised_once(site, expected):
+    feed_in_pieces(site, feed.normalise_feed, "normalised_feed", shuffled("sensor_messages"))
+    sent = site.published("normalised_feed")
+    as_text = sent.withColumn("msg_value", sent.msg_value.cast("string"))
+    assert_equals_statement(as_text, expected(sql.NORMALISED_MESSAGES))
+
+
 def test_every_record_is_archived_or_quarantined_exactly_once(site):
     records = shuffled("sensor_messages")
     feed_in_pieces(site, feed.archive_readings, feed.ARCHIVE.name, records)

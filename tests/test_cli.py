@@ -3,10 +3,13 @@
 import signal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from climalert import cli
 from climalert.batch import backfill
-from tests.support.building import START, reading
+from climalert.deployment import TABLES
+from tests.support.building import START, at, reading
+from tests.support.comparing import rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -58,3 +61,28 @@ def test_report_prints_or_writes_its_rows(spark, sample_data, tmp_path, capsys):
     assert "alert_share" in capsys.readouterr().out
     assert cli.main([*arguments, "--output", str(tmp_path / "sweep")]) == 0
     assert spark.read.parquet(str(tmp_path / "sweep")).count() == 163
+
+
+def test_show_reads_what_a_job_has_stored(site, settings_file, capsys):
+    site.deliver(reading(0, 41, sensor=4711))
+    assert cli.main(["run", "latest-readings", "--settings", settings_file, "--drain"]) == 0
+    assert cli.main(["show", "sensor_latest", "--settings", settings_file]) == 0
+    assert "4711" in capsys.readouterr().out
+
+
+def test_every_table_can_be_read_before_its_job_has_run(site):
+    assert all(site.run(load).isEmpty() for load in TABLES.values())
+
+
+def test_reports_run_on_a_snapshot_of_the_deployment_under_its_windows(spark, site, settings_file):
+    snapshot, output = str(site.folder / "snapshot"), str(site.folder / "report")
+    topics = ["--set", "source.kind=folder", "--set", f"source.path={site.settings.sink.path}"]
+    settings = ["--settings", settings_file, *topics, "--set", f"snapshot_folder={snapshot}"]
+    site.write_log([(1, 10, 41, 50)])
+    assert cli.main(["run", "publish-readings", *settings]) == 0
+    assert cli.main(["run", "take-snapshot", *settings]) == 0
+    with pytest.raises(AnalysisException, match="already exists"):
+        cli.main(["run", "take-snapshot", *settings])
+    report = ["report", "window_alerts", "--data", snapshot, "--output", output]
+    assert cli.main([*report, "--set", "windows.slide_seconds=60"]) == 0
+    assert rows_of(spark.read.parquet(output), "window_start", "code") == [(at(0), "hot")]

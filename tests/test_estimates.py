@@ -32,8 +32,9 @@ def test_active_sensors(spark, snapshot):
 
 
 def test_measure_quantiles(spark, snapshot):
-    exact = by_key(run_sql(sensors_sql.SORTED_MEASURES, snapshot), "sensor_id", "metric")
-    found = by_key(sensors.approx_measure_quantiles(spark, snapshot).toArrow(), "sensor_id", "metric")
+    columns = ("sensor_id", "metric")
+    exact = by_key(run_sql(sensors_sql.SORTED_MEASURES, snapshot), *columns)
+    found = by_key(sensors.approx_measure_quantiles(spark, snapshot).toArrow(), *columns)
     assert found.keys() == exact.keys()
     for key, row in found.items():
         assert row["readings"] == len(exact[key]["measures"])
@@ -43,7 +44,8 @@ def test_measure_quantiles(spark, snapshot):
 
 def test_delay_quantiles(spark, snapshot):
     exact = by_key(run_sql(stream_jobs_sql.SORTED_DELAYS_BY_HOUR, snapshot), "hour_start")
-    found = by_key(stream_jobs.stream_approx_delay_quantiles(spark, snapshot).toArrow(), "hour_start")
+    estimates = stream_jobs.stream_approx_delay_quantiles(spark, snapshot)
+    found = by_key(estimates.toArrow(), "hour_start")
     assert found.keys() == exact.keys()
     for hour, row in found.items():
         delays = exact[hour]["delays"]

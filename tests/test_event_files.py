@@ -40,7 +40,8 @@ def test_a_rerun_loads_only_new_files(site):
 
 
 def test_counts_grow_file_by_file_and_no_file_counts_twice(site):
-    site.settings = replace(site.settings, stream=replace(site.settings.stream, files_per_trigger=1))
+    one_by_one = replace(site.settings.stream, files_per_trigger=1)
+    site.settings = replace(site.settings, stream=one_by_one)
     drop_file(site, "a.csv", f"1,{at(0)},door", f"1,{at(0)},")
     drop_file(site, "b.csv", f"2,{at(30)},door")
     assert site.run(jobs.count_events).batches == 2

@@ -23,9 +23,16 @@ def test_streams_start_at_the_earliest_record_and_limit_their_intake():
         "startingOffsets": "earliest",
         "groupIdPrefix": "climalert",
         "maxOffsetsPerTrigger": "600",
+        "maxRecordsPerPartition": "1000000",
     }
 
 
+def test_batch_reads_take_the_whole_topic_wherever_streams_start():
+    broker = replace(OPEN, starting_offsets="latest")
+    assert kafka.stream_options(broker, "a")["startingOffsets"] == "latest"
+    assert "startingOffsets" not in kafka.read_options(broker, "a")
+
+
 def test_the_intake_limit_can_be_lifted_and_other_options_passed_on():
     broker = replace(OPEN, records_per_trigger=0, options={"minPartitions": "400"})
     options = kafka.stream_options(broker, "a")

@@ -78,7 +78,8 @@ def test_window_alerts_survive_encoding_and_decoding(spark):
 
 
 def test_repeatable_key(spark):
-    alert = frame(spark, [(at(0), "ü1", "humidity")], "window_start timestamp_ntz, code string, metric string")
+    schema = "window_start timestamp_ntz, code string, metric string"
+    alert = frame(spark, [(at(0), "ü1", "humidity")], schema)
     expected = hashlib.sha256("1741485600|ü1|humidity".encode()).hexdigest()
     assert rows_of(alert.select(window_alerts.repeatable_key())) == [(expected,)]
 
@@ -94,7 +95,8 @@ def test_single_readings_alert_only_beyond_the_limits(spark):
 
 
 def test_reading_alerts_follow_their_settings_and_decode_again(spark):
-    limits, topics = Limits(max_temperature=-5, clear_temperature=-7), Topics(temperature_alerts="t")
+    limits = Limits(max_temperature=-5, clear_temperature=-7)
+    topics = Topics(temperature_alerts="t")
     alerts = reading_alerts.raise_alerts(log_of(spark, [(None, 0, -4, 50)]), limits, topics)
     messages = reading_alerts.encode(alerts)
     value = '{"building_id":null,"alert":"Temperature too high: -4 C"}'

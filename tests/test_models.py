@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from climalert.models import calibration, clustering, forecast, heat_risk
+from climalert.functions.times import DAY, from_micros
+from climalert.models import anomalies, calibration, clustering, forecast, heat_risk
 from climalert.scaling import lookups
 from climalert.sources.snapshot import read_table
 from tests.support.building import at, log_of
@@ -48,13 +49,15 @@ def test_heat_risk_ranks_well_and_beats_any_constant_guess(sample_log, scale):
     assert rows.probability.between(0, 1).all()
     known = rows.dropna(subset="alerted")
     alerted = known.alerted.astype(bool)
-    assert area_under_curve(known.probability, alerted) > area_under_curve(known.t_max, alerted) - 0.05
+    by_temperature = area_under_curve(known.t_max, alerted)
+    assert area_under_curve(known.probability, alerted) > by_temperature - 0.05
     assert ((known.probability - alerted) ** 2).mean() < alerted.var(ddof=0)
 
 
 def test_without_earlier_dates_heat_risk_grows_with_the_temperature(spark):
     log = log_of(spark, [(1, 0, -(2**31), 50), (2, 0, 30, 50), (3, 0, 40, 50), (4, 0, 41, 50)])
-    risks = [risk for _, risk in rows_of(heat_risk.predict_heat_alerts(log), "t_max", "probability")]
+    cases = rows_of(heat_risk.predict_heat_alerts(log), "t_max", "probability")
+    risks = [risk for _, risk in cases]
     assert len(risks) == 3 and 0 <= risks[0] < risks[1] < risks[2] <= 1
 
 
@@ -88,12 +91,26 @@ def test_clusters_are_settled_and_no_worse_than_splitting_at_the_medians(sample_
     assert list(rows.sort_values("sensor_id").cluster_id.unique()) == [1, 2, 3, 4]
 
 
+def test_a_constant_measure_gives_no_score_however_many_tasks_saw_it(spark):
+    number = F.col("id")
+    log = spark.range(300_000, numPartitions=7).where(F.hash(number) % 3 != 0).select(
+        (number % 600).alias("sensor_id"),
+        from_micros(F.when(number >= 298_000, DAY).otherwise(0)).alias("reading_time"),
+        (number % 60).cast("int").alias("temperature"),
+        (number % 71).cast("int").alias("humidity"),
+    )
+    scored = anomalies.score_newest_day(log)
+    assert set(rows_of(scored, "score", "anomalous")) == {(None, False)}
+
+
 def test_identical_sensors_form_one_cluster(spark):
     log = log_of(spark, [(1, None, 30, 50), (2, 0, 30, 50), (3, 0, None, 50)])
     assert rows_of(clustering.cluster_profiles(log)) == [(1, 30.0, 50.0, 1), (2, 30.0, 50.0, 1)]
 
 
-@pytest.mark.parametrize("broadcast_rows", [lookups.BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize(
+    "broadcast_rows", [lookups.BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"]
+)
 def test_calibration_recovers_known_biases(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(lookups, "BROADCAST_ROWS", broadcast_rows)
     biases = {1: -2, 2: 0, 3: 5}
@@ -103,8 +120,10 @@ def test_calibration_recovers_known_biases(spark, monkeypatch, broadcast_rows):
         for sensor, bias in biases.items()
         if minute % 3 != sensor - 1
     ]
-    offsets = dict(rows_of(calibration.sensor_offsets(log_of(spark, rows)), "sensor_id", "t_offset"))
-    assert {s: offset - offsets[2] for s, offset in offsets.items()} == pytest.approx(biases, abs=1e-3)
+    found = calibration.sensor_offsets(log_of(spark, rows))
+    offsets = dict(rows_of(found, "sensor_id", "t_offset"))
+    relative = {sensor: offset - offsets[2] for sensor, offset in offsets.items()}
+    assert relative == pytest.approx(biases, abs=1e-3)
 
 
 def test_drift_is_measured_in_degrees_per_day(spark):

@@ -22,6 +22,7 @@ WHOLE_RESULTS = {
     window_jobs.window_alert_job_restart: window_jobs_sql.ALL_ALERTS_BY_RUN,
     window_jobs.window_alert_append_job: window_jobs_sql.CLOSED_WINDOW_ALERTS,
     window_jobs.append_alerts_late_restart: window_jobs_sql.CLOSED_WINDOW_ALERTS_BY_RUN,
+    window_jobs.clock_guarded_window_alerts: window_jobs_sql.CLOSED_ALERTS_WITHOUT_FAST_CLOCKS,
     window_jobs.reload_rules_on_restart: window_jobs_sql.CLOSED_WINDOW_ALERTS_ACROSS_RULE_CHANGE,
     window_jobs.window_alert_update_job: window_jobs_sql.TOUCHED_WINDOW_ALERTS,
     window_jobs.stream_hourly_alert_counts: window_jobs_sql.HOURLY_DIGEST,
@@ -33,6 +34,7 @@ WHOLE_RESULTS = {
     stream_jobs.stream_heat_humidity_join: stream_jobs_sql.HEAT_WITH_HUMIDITY,
     stream_jobs.alert_reader_job: stream_jobs_sql.ALERT_TEXTS,
     stream_jobs.compact_window_alerts: stream_jobs_sql.LATEST_ALERT_VERSIONS,
+    stream_jobs.normalise_sensor_feed: stream_jobs_sql.NORMALISED_MESSAGES,
     stream_jobs.archive_readings: stream_jobs_sql.ARCHIVE_TOTALS,
     stream_jobs.stream_dedup_messages: stream_jobs_sql.READINGS_WITHOUT_RETRIES,
     stream_jobs.upsert_window_averages: stream_jobs_sql.WINDOW_AVERAGES_WITH_DELIVERIES,
@@ -57,6 +59,8 @@ WHOLE_RESULTS = {
     messages.topic_offset_audit: messages_sql.OFFSET_AUDIT,
     messages.payload_field_census: messages_sql.FIELD_CENSUS,
     messages.watermark_delay_tradeoff: messages_sql.LATENESS_BY_ALLOWANCE,
+    messages.late_reading_causes: messages_sql.LATENESS_CAUSES,
+    messages.intake_limit_backlog: messages_sql.INTAKE_BACKLOG,
     messages.sensor_feed_quality: messages_sql.FEED_QUALITY,
     messages.approx_heavy_sensors: messages_sql.HEAVY_SENSORS,
     messages.reconcile_delivery: messages_sql.DELIVERY_RECONCILIATION,
@@ -67,6 +71,8 @@ WHOLE_RESULTS = {
     window_rules.hourly_window_alerts: window_rules_sql.HOURLY_ALERTS,
     window_rules.alert_episodes: window_rules_sql.EPISODES,
     window_rules.rule_change_backtest: window_rules_sql.RULE_CHANGE_EFFECTS,
+    window_rules.rule_usage: window_rules_sql.RULE_USAGE,
+    window_rules.measure_outages: window_rules_sql.OUTAGES,
     window_rules.alert_contributors: window_rules_sql.CONTRIBUTORS,
     window_rules.masked_reading_alerts: window_rules_sql.MASKED_BREACHES,
     window_rules.late_alert_corrections: window_rules_sql.LATE_CORRECTIONS,
@@ -76,6 +82,7 @@ WHOLE_RESULTS = {
     sensors.top_alerting_sensors: sensors_sql.TOP_ALERTING,
     sensors.time_in_breach: sensors_sql.SECONDS_IN_BREACH,
     sensors.stuck_sensors: sensors_sql.STUCK_STRETCHES,
+    sensors.shared_sensor_ids: sensors_sql.SHARED_IDS,
     sensors.reading_jumps: sensors_sql.JUMPS,
     sensors.resample_readings: sensors_sql.GRID_VALUES,
     sensors.trailing_sensor_averages: sensors_sql.TRAILING_AVERAGES,

@@ -19,7 +19,7 @@ def test_triggers():
     assert trigger(Stream(drain=True, trigger_seconds=5), 30) == {"availableNow": True}
 
 
-def test_a_live_stream_picks_up_new_records_until_it_is_interrupted(spark, site, monkeypatch, caplog):
+def test_a_live_stream_picks_up_new_records_until_interrupted(spark, site, monkeypatch, caplog):
     sizes, second_batch = [], threading.Event()
 
     def write(rows, batch):

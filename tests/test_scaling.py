@@ -1,7 +1,7 @@
 """The skew-proof building blocks, against plain loops. Tiny blocks put most rows near an edge."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, groupby
 from math import ceil
 
@@ -18,6 +18,7 @@ from climalert.scaling.sequences import (
     overlapping_blocks,
     with_greatest_so_far,
     with_least_to_come,
+    with_total_before,
 )
 from tests.support.building import at, frame, log_of
 from tests.support.comparing import in_order, rows_of
@@ -81,7 +82,20 @@ def test_running_extremes(spark, size):
         )
         for key, place, own in series
     ]
-    assert rows_of(rows, "key", "place", "value", "before", "so_far", "to_come") == in_order(expected)
+    found = rows_of(rows, "key", "place", "value", "before", "so_far", "to_come")
+    assert found == in_order(expected)
+
+
+@pytest.mark.parametrize("size", [1, 7, 1000])
+def test_running_totals(spark, size):
+    series = random_series([None, *range(-9, 9)])
+    rows = frame(spark, series, SERIES)
+    rows = with_total_before(rows, "total", F.col("value"), ["key"], "place", size)
+    expected = [
+        (key, place, sum(v or 0 for k, p, v in series if k == key and p < place))
+        for key, place, _ in series
+    ]
+    assert rows_of(rows, "key", "place", "total") == sorted(expected)
 
 
 @pytest.mark.parametrize("size", [1, 7, 1000])
@@ -93,9 +107,8 @@ def test_consecutive_runs(spark, size):
             runs[-1][3:] = place, runs[-1][4] + 1
         else:
             runs.append([key, value, place, place, 1])
-    found = consecutive_runs(
-        frame(spark, series, SERIES), ["key"], "place", size, max_gap=5, same=["value"], min_length=3
-    )
+    rows = frame(spark, series, SERIES)
+    found = consecutive_runs(rows, ["key"], "place", size, max_gap=5, same=["value"], min_length=3)
     assert rows_of(found) == sorted(tuple(run) for run in runs if run[4] >= 3)
 
 
@@ -110,7 +123,8 @@ def test_values_at_ranks(spark, cell_width):
         places = (ceil(len(values) / 2), ceil(len(values) * 19 / 20), len(values) // 2 + 1)
         picks = [values[place - 1] if values else None for place in places]
         expected.append((key, len(values), sum(row[1] for row in rows), *picks))
-    found = values_at_ranks(frame(spark, series, SERIES), ["key"], "value", cell_width, ranks, ["place"])
+    table = frame(spark, series, SERIES)
+    found = values_at_ranks(table, ["key"], "value", cell_width, ranks, ["place"])
     assert rows_of(found, "key", "size", "place", *ranks) == expected
 
 
@@ -120,20 +134,23 @@ def test_components_of_long_chains_and_random_links(spark):
     links = [(node, node + 1) for node in range(-150, 150)] + list(zip(scrambled, scrambled[1:]))
     links += [(dice.randrange(2000, 2300), dice.randrange(2000, 2300)) for _ in range(200)]
     found = connected_components(frame(spark, links, "a bigint, b bigint"), "a", "b")
-    assert rows_of(found) == sorted(pair for pair in roots_by_loop(links).items() if pair[0] != pair[1])
+    roots = roots_by_loop(links)
+    assert rows_of(found) == sorted((node, root) for node, root in roots.items() if node != root)
 
 
 @pytest.mark.parametrize("always_listed", [0, 10**9], ids=["mixed", "triples"])
 def test_co_alerting_groups_equal_comparing_all_pairs(spark, always_listed):
     dice = random.Random(5)
+    counts = [1, 3, 4, 5, 14]
     minutes = {
-        sensor: {sensor % 3 * 100 + m for m in dice.sample(range(60), dice.choice([1, 3, 4, 5, 14]))}
+        sensor: {sensor % 3 * 100 + m for m in dice.sample(range(60), dice.choice(counts))}
         for sensor in range(75)
     }
     log = log_of(spark, [(s, 120 * minute, 41, 50) for s in minutes for minute in minutes[s]])
     links = [(a, b) for a, b in combinations(minutes, 2) if len(minutes[a] & minutes[b]) >= 3]
     roots = {sensor: sensor for sensor in minutes} | roots_by_loop(links)
-    expected = [(s, root, list(roots.values()).count(root), len(minutes[s])) for s, root in roots.items()]
+    sizes = Counter(roots.values())
+    expected = [(s, root, sizes[root], len(minutes[s])) for s, root in roots.items()]
     assert rows_of(co_alerting_groups(log, always_listed=always_listed)) == sorted(expected)
 
 

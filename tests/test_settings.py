@@ -56,7 +56,9 @@ def test_credentials_come_from_the_environment_and_are_never_shown():
         "windows=60",
         "windows.length_seconds=long",
         "windows.slide_seconds=90",
+        "windows.max_lead_seconds=-1",
         "limits.clear_temperature=41",
+        "waits.cooldown_seconds=0",
         "broker.password=made-up",
         "rule_file",
     ],

@@ -55,7 +55,8 @@ def test_replacing_a_scope_empties_partitions_that_get_no_rows(spark, table):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.replace_partitions(frame(spark, [("a", "x", 1)], SCHEMA))
     amount = F.when(F.col("id") == 99, F.raise_error("made to fail")).otherwise(2)
-    failing = spark.range(100).withColumns({"part": F.lit("a"), "name": F.lit("y"), "amount": amount})
+    columns = {"part": F.lit("a"), "name": F.lit("y"), "amount": amount}
+    failing = spark.range(100).withColumns(columns)
     with pytest.raises(Exception, match="made to fail"):
         table.replace_partitions(failing)
     assert rows_of(table.read(spark)) == [("a", "x", 1)]
@@ -104,7 +105,7 @@ def test_the_shared_folder_is_the_one_that_the_session_names():
     assert files.shared_folder(session) == "hdfs:///shared"
 
 
-@pytest.mark.parametrize("master", ["yarn", "k8s://https://cluster.invalid", "local-cluster[2,1,1]"])
+@pytest.mark.parametrize("master", ["yarn", "k8s://https://k8s.invalid", "local-cluster[2,1,1]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match=files.SHARED_FOLDER_OPTION):

@@ -12,7 +12,7 @@ from climalert.settings import Endpoint, Topics, Windows
 from climalert.streaming import service
 from climalert.streaming import window_alerts as jobs
 from climalert.streaming.inputs import rules_in_force
-from tests.support.building import RULE_FILE, at, reading
+from tests.support.building import RULE_FILE, at, reading, record
 from tests.support.comparing import rows_of
 
 
@@ -63,6 +63,31 @@ def test_a_window_closes_exactly_when_its_allowance_has_passed(site):
     assert alerts(site, "window_end", "t_avg") == [(at(30), 42.0)]
 
 
+@pytest.mark.parametrize(("max_lead", "average", "ignored"), [(None, 41.0, 0), (10, 43.0, 1)])
+def test_a_fast_clock_closes_windows_early_unless_guarded(site, max_lead, average, ignored):
+    site.settings = replace(site.settings, windows=Windows(max_lead_seconds=max_lead))
+    site.deliver(record(reading(10, 41), sent=0), record(reading(9000, sensor=2), sent=11))
+    report = site.run(jobs.publish_closed_windows)
+    site.deliver(record(reading(20, 45), sent=20), record(reading(600), sent=600))
+    site.run(jobs.publish_closed_windows)
+    assert alerts(site, "window_start", "t_avg") == [(at(-30), average), (at(0), average)]
+    assert report.counters["fast_clock_readings"] == ignored
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.publish_all_windows, jobs.publish_closed_windows, service.serve_all_alerts]
+)
+def test_windows_keep_their_readings_while_the_rule_file_is_empty(site, job):
+    Path(site.settings.rule_file).write_text(RULE_FILE.splitlines()[0])
+    site.deliver(reading(10, 41))
+    site.run(job)
+    assert alerts(site, "code") == []
+    Path(site.settings.rule_file).write_text(RULE_FILE)
+    site.deliver(reading(20, 45), reading(600))
+    site.run(job)
+    assert alerts(site, "window_start", "t_avg") == [(at(-30), 43.0), (at(0), 43.0)]
+
+
 def test_only_touched_open_windows_are_published_again(site):
     site.deliver(reading(10, 41), reading(610, 41))
     first = site.run(jobs.publish_touched_windows)
@@ -116,7 +141,8 @@ def test_windows_topics_and_files_per_trigger_are_settings(site):
     site.deliver(reading(10, 41))
     site.deliver(reading(590, 41))
     assert site.run(jobs.publish_all_windows).batches == 2
-    assert set(alerts(site, "topic", "window_start", "window_end")) == {("elsewhere", at(0), at(600))}
+    published = set(alerts(site, "topic", "window_start", "window_end"))
+    assert published == {("elsewhere", at(0), at(600))}
 
 
 def test_the_console_job_shows_whole_cells_and_needs_no_topic_or_checkpoint(site, capsys):
@@ -162,7 +188,8 @@ def test_the_service_replaces_and_withdraws_window_alerts(site):
 def test_restarting_the_service_adds_no_copies(site):
     def counts():
         topics = ("window_alerts", "temperature_alerts", "humidity_alerts")
-        return [*(site.published(t).count() for t in topics), site.stored(service.QUARANTINE).count()]
+        destinations = [*map(site.published, topics), site.stored(service.QUARANTINE)]
+        return [rows.count() for rows in destinations]
 
     site.deliver(reading(10, 41, 10), b'{"temperature": 50}', None)
     streams = site.run(service.serve_all_alerts)
