@@ -14,6 +14,7 @@ from climalert.operators.windows import sensor_window_sums, sliding_window, wind
 from climalert.scaling.lookups import Lookup
 from climalert.scaling.sequences import consecutive_runs
 from climalert.settings import Limits, Windows
+from climalert.sources.files import materialize
 
 
 def episodes(log: DataFrame, rules: RuleSet, windows: Windows = Windows()) -> DataFrame:
@@ -68,12 +69,12 @@ def backtest(
 def contributors(log: DataFrame, rules: RuleSet, windows: Windows = Windows()) -> DataFrame:
     """For each site-wide alert, how many sensors agree with it and which lie at the extremes.
 
-    The site's average and the sensors' own come from one shuffle of per-sensor sums, and meet the
+    The site's average and the sensors' own come from one table of per-sensor sums, and meet the
     rules together. Only a site's row has ``sensors``, so a code without that raised no alert.
     """
     sums = per_metric(total=("t_sum", "h_sum"), values=("t_count", "h_count"))
     own = (
-        sensor_window_sums(log, windows)
+        materialize(sensor_window_sums(log, windows))
         .select("window_start", "sensor_id", sums)
         .where(F.col("values") > 0)
         .withColumn("average", F.col("total") / F.col("values"))

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from climalert.functions.times import seconds_between
 from climalert.operators import window_alerts
+from climalert.operators.payloads import with_payload
 from climalert.operators.rules import RuleSet
 from climalert.scaling.ranks import percentile_rank, values_at_ranks
+from climalert.schemas import WINDOW_ALERT_PAYLOAD
 
 
 def audit(records: DataFrame, rules: RuleSet) -> DataFrame:
@@ -18,7 +20,8 @@ def audit(records: DataFrame, rules: RuleSet) -> DataFrame:
         .otherwise("out_of_range")
     )
     position = ("msg_partition", "msg_offset")
-    alerts = window_alerts.decode(records).select(*position, "code", "t_avg", "h_avg")
+    fields = ("payload.code", "payload.t_avg", "payload.h_avg")
+    alerts = with_payload(records, WINDOW_ALERT_PAYLOAD).select(*position, *fields)
     return rules.confirm(alerts).select(*position, "code", verdict.alias("verdict"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from climalert.operators import readings
+from climalert.session import FINE_SPLITS, session_options, unset_options
 from climalert.settings import Settings
 from climalert.sources.endpoints import open_sink
 from climalert.sources.reading_log import read_log
@@ -15,4 +16,5 @@ def publish_readings(spark: SparkSession, settings: Settings) -> None:
     Each run sends all rows anew, under fresh keys.
     """
     messages = readings.encode(read_log(spark, settings), settings.topics.readings)
-    open_sink(settings).send(messages, Batch.single())
+    with session_options(spark, unset_options(spark, FINE_SPLITS)):
+        open_sink(settings).send(messages, Batch.single())

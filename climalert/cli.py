@@ -28,6 +28,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (SettingsError, RuleFileError) as error:
         log.error("%s", error)
         return 2
+    except KeyboardInterrupt:
+        log.error("interrupted before the work was done")
+        return 130
     return 0
 
 

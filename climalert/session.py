@@ -5,11 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Messages compress well and are costly to decode, so even a small file is worth several tasks.
+FINE_SPLITS = {"spark.sql.files.openCostInBytes": str(256 * 1024)}
+
 # Applied only where the deployment has not chosen a value itself.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.broadcastTimeout": "600",
     "spark.sql.debug.maxToStringFields": "200",
+    **FINE_SPLITS,
 }
 
 

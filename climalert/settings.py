@@ -119,13 +119,15 @@ class Stream:
 
     With ``drain`` a job handles what has arrived and then ends. Otherwise it runs until stopped,
     triggering every ``trigger_seconds``; 0 means as soon as possible, and unset leaves the choice
-    to the job. ``state_partitions`` takes effect when a checkpoint is first created.
+    to the job. ``state_partitions`` takes effect when a checkpoint is first created. An interrupted
+    job waits up to ``stop_grace_seconds`` for the batch under way.
     """
 
     drain: bool = False
     trigger_seconds: int | None = None
     files_per_trigger: int | None = None
     state_partitions: int | None = None
+    stop_grace_seconds: int = 60
     console_rows: int = 20
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from climalert.schemas import RULE_COLUMNS
+from climalert.sources import files
 
 # Standard CSV quoting, with every cell kept exactly as written.
 _DIALECT = {
@@ -14,7 +15,7 @@ _DIALECT = {
 
 
 class RuleFileError(ValueError):
-    """The file cannot be a rule file."""
+    """The file is missing or cannot be a rule file."""
 
 
 def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
@@ -22,6 +23,8 @@ def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
 
     Columns are found by name, so their order is free and others may stand beside them.
     """
+    if not files.exists(spark, path):
+        raise RuleFileError(f"there is no rule file at {path}")
     cells = spark.read.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
     missing = [name for name in RULE_COLUMNS if name not in cells.columns]
     if missing:

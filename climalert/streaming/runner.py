@@ -1,43 +1,28 @@
 """Starting, watching and stopping the streams of a job."""
 
 import logging
+import time
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from climalert.session import session_options, unset_options
+from climalert.session import session_options
 from climalert.settings import Settings, Stream
-from climalert.sources import files
 from climalert.sources.tables import Batch
+from climalert.streaming.tuning import stream_options
 
 log = logging.getLogger(__name__)
 
-_POLL_SECONDS = 1
+_POLL_SECONDS = 0.02
+_POLLS_PER_REPORT = 50
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
-# Keeps state on local disk instead of the heap, uploads only what a batch has changed, and does
-# without the count of state rows, which costs a lookup for every write.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-# On a mounted folder a plain rename is atomic; Spark's default starts a process for each one.
-_MOUNTED_CHECKPOINT = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    )
-}
-
 
 @dataclass(frozen=True)
 class Output:
@@ -61,7 +46,7 @@ class RunReport:
     """What one stream did between its start and its stop.
 
     ``late_rows`` counts the partial window aggregates dropped for arriving after their window had
-    closed. ``counters`` sums the stream's observed metrics.
+    closed. ``state_rows`` is not counted for large state. ``counters`` sums observed metrics.
     """
 
     batches: int = 0
@@ -102,24 +87,31 @@ def run(settings: Settings, output: Output) -> RunReport:
 def run_together(settings: Settings, *outputs: Output) -> dict[str, RunReport]:
     """Run streams as one job: an interrupt, or the failure of one, stops them all.
 
-    An interrupt ends the job normally. A failure is logged and raised.
+    After an interrupt the batches under way may still commit. That is the normal end of a live job,
+    but a drain has not done its work and raises the interrupt. A failure is logged and raised.
     """
     spark = outputs[0].rows.sparkSession
     reports = {output.name: RunReport() for output in outputs}
     queries: list[StreamingQuery] = []
-    with session_options(spark, _stream_options(spark, settings, outputs)):
+    large_state = any(output.large_state for output in outputs)
+    with session_options(spark, stream_options(spark, settings, large_state)):
         try:
             for output in outputs:
                 queries.append(_start(settings, output))
             _watch(queries, reports)
         except KeyboardInterrupt:
             log.warning("%s: interrupted, stopping", ", ".join(reports))
+            _stop_between_batches(queries, settings.stream.stop_grace_seconds)
+            if settings.stream.drain:
+                raise
         except Exception:
             log.exception("%s: failed, stopping", ", ".join(reports))
             raise
         finally:
             for query in queries:
                 query.stop()
+    for query in queries:
+        _catch_up(reports[query.name], query)
     return reports
 
 
@@ -136,20 +128,6 @@ def trigger(stream: Stream, default_seconds: int) -> dict[str, bool | str]:
     return {"processingTime": f"{seconds} seconds"}
 
 
-def _stream_options(
-    spark: SparkSession, settings: Settings, outputs: tuple[Output, ...]
-) -> dict[str, str]:
-    preferred = {}
-    if any(output.large_state for output in outputs):
-        preferred |= _LARGE_STATE
-    if files.is_mounted(spark, settings.path("checkpoint_root")):
-        preferred |= _MOUNTED_CHECKPOINT
-    options = unset_options(spark, preferred)
-    if settings.stream.state_partitions:
-        options["spark.sql.shuffle.partitions"] = str(settings.stream.state_partitions)
-    return options
-
-
 def _start(settings: Settings, output: Output) -> StreamingQuery:
     spark = output.rows.sparkSession
     adaptive = spark.conf.get(_ADAPTIVE)
@@ -171,22 +149,40 @@ def _start(settings: Settings, output: Output) -> StreamingQuery:
 
 
 def _watch(queries: list[StreamingQuery], reports: dict[str, RunReport]) -> None:
-    running = list(queries)
-    while running:
-        for query in list(running):
-            if query.awaitTermination(_POLL_SECONDS):
-                running.remove(query)
-            _catch_up(reports[query.name], query)
+    """Waits in Python, since an interrupt during a call to the JVM would break its connection."""
+    for poll in count(1):
+        ended = [query for query in queries if not query.isActive]
+        for query in ended:
+            query.awaitTermination()
+        if len(ended) == len(queries):
+            return
+        if poll % _POLLS_PER_REPORT == 0:
+            for query in queries:
+                _catch_up(reports[query.name], query)
+        time.sleep(_POLL_SECONDS)
+
+
+def _stop_between_batches(queries: list[StreamingQuery], grace_seconds: int) -> None:
+    """A batch that is cut off runs again at the next start, and a broker would get it twice."""
+    deadline = time.monotonic() + grace_seconds
+    finished = {query.name: _last_finished(query.lastProgress) for query in queries}
+    while any(query.isActive for query in queries) and time.monotonic() < deadline:
+        for query in queries:
+            moved_on = _last_finished(query.lastProgress) > finished[query.name]
+            if query.isActive and (moved_on or not query.status["isTriggerActive"]):
+                query.stop()
+        time.sleep(_POLL_SECONDS)
 
 
 def _catch_up(report: RunReport, query: StreamingQuery) -> None:
-    def finished_batch(progress: StreamingQueryProgress) -> int:
-        # An idle trigger reports the number of the batch that is yet to come.
-        return progress.batchId if "addBatch" in progress.durationMs else progress.batchId - 1
-
-    latest = query.lastProgress
-    if latest is None or finished_batch(latest) <= report.last_batch:
-        return
-    for progress in query.recentProgress:
-        if finished_batch(progress) == progress.batchId > report.last_batch:
-            report.add(progress)
+    if _last_finished(query.lastProgress) > report.last_batch:
+        for progress in query.recentProgress:
+            if _last_finished(progress) == progress.batchId > report.last_batch:
+                report.add(progress)
+
+
+def _last_finished(progress: StreamingQueryProgress | None) -> int:
+    if progress is None:
+        return -1
+    # An idle trigger reports the number of the batch that is yet to come.
+    return progress.batchId if "addBatch" in progress.durationMs else progress.batchId - 1

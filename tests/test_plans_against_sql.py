@@ -110,10 +110,17 @@ PARTIAL_RESULTS = {
     sensors.predict_heat_alerts: (sensors_sql.HEAT_CASES, ["probability"]),
 }
 
+# Steps that pair every row with every other, or that take rows out of the JVM one by one.
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 @pytest.mark.parametrize("plan", WHOLE_RESULTS)
-def test_plan_equals_its_statement(spark, snapshot, plan):
-    assert_same_table(plan(spark, snapshot).toArrow(), run_sql(WHOLE_RESULTS[plan], snapshot))
+def test_plan_equals_its_statement(spark, snapshot, plan, capsys):
+    rows = plan(spark, snapshot)
+    assert_same_table(rows.toArrow(), run_sql(WHOLE_RESULTS[plan], snapshot))
+    rows.explain()
+    steps = capsys.readouterr().out
+    assert not [step for step in UNSCALABLE_STEPS if step in steps]
 
 
 @pytest.mark.parametrize("plan", PARTIAL_RESULTS)

@@ -78,6 +78,11 @@ def test_a_header_without_all_rule_columns_is_rejected(spark, tmp_path, content)
         load(spark, tmp_path, content)
 
 
+def test_a_missing_file_is_named(spark, tmp_path):
+    with pytest.raises(RuleFileError, match="absent.csv"):
+        read_rule_file(spark, str(tmp_path / "absent.csv"))
+
+
 def test_cells_survive_being_written_and_read(spark, tmp_path):
     texts = ["a\nb", "a\r\nb", "a\rb", '"', '""', 'x\\"y', "\\", " pad ", "#", ",", "null", "寒 🌡"]
     cells = [(text, *[None] * 4, text, text) for text in [*texts, "long " * 20_000, None]]

@@ -1,11 +1,12 @@
 """Starting and stopping streams."""
 
-import threading
+import os
+import signal
+import time
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import StreamingQuery
 
 from climalert.settings import Stream
 from climalert.streaming.inputs import sensor_records
@@ -19,21 +20,24 @@ def test_triggers():
     assert trigger(Stream(drain=True, trigger_seconds=5), 30) == {"availableNow": True}
 
 
-def test_a_live_stream_picks_up_new_records_until_interrupted(spark, site, monkeypatch, caplog):
-    sizes, second_batch = [], threading.Event()
+@pytest.fixture
+def interrupt():
+    """A function that sends this process a signal, handled as on the command line."""
+    earlier = signal.signal(signal.SIGUSR1, signal.default_int_handler)
+    yield lambda: os.kill(os.getpid(), signal.SIGUSR1)
+    signal.signal(signal.SIGUSR1, earlier)
+
+
+def test_a_live_stream_picks_up_new_records_until_interrupted(spark, site, interrupt, caplog):
+    sizes = []
 
     def write(rows, batch):
         sizes.append(rows.count())
         if batch.number == 0:
             site.deliver(reading(1), reading(2))
         else:
-            second_batch.set()
+            interrupt()
 
-    def interrupt(query, timeout):
-        assert second_batch.wait(60)
-        raise KeyboardInterrupt
-
-    monkeypatch.setattr(StreamingQuery, "awaitTermination", interrupt)
     site.deliver(reading(0))
     live = replace(site.settings, stream=Stream(trigger_seconds=1))
     run(live, Output("live", site.run(sensor_records), write))
@@ -42,6 +46,29 @@ def test_a_live_stream_picks_up_new_records_until_interrupted(spark, site, monke
     assert "live: interrupted" in caplog.text
 
 
+def test_an_interrupt_lets_the_batch_under_way_commit(site, interrupt):
+    sizes = []
+
+    def write(rows, batch):
+        interrupt()
+        time.sleep(1)
+        sizes.append(rows.count())
+
+    site.deliver(reading(0))
+    output = Output("slow", site.run(sensor_records), write)
+    assert run(replace(site.settings, stream=Stream()), output).records == 1
+    assert run(site.settings, replace(output, write=lambda rows, batch: None)).batches == 0
+    assert sizes == [1]
+
+
+def test_an_interrupted_drain_does_not_pass_for_a_finished_one(spark, site, interrupt):
+    site.deliver(reading(0))
+    output = Output("drain", site.run(sensor_records), lambda rows, batch: interrupt())
+    with pytest.raises(KeyboardInterrupt):
+        run(site.settings, output)
+    assert not spark.streams.active
+
+
 def test_one_failing_stream_is_reported_and_stops_the_others(spark, site, caplog):
     def fail(rows, batch):
         raise OSError("made to fail")
