@@ -170,16 +170,20 @@ def alert_context(records: DataFrame, log: DataFrame) -> DataFrame:
     """Each single-reading alert with its building's last logged reading at or before it.
 
     This is an as-of join, done by putting alerts and readings on one timeline. A block of time
-    without alerts matters only for its last reading, so the rest are dropped before the shuffle.
+    without alerts matters only for its last reading. If the blocks with alerts are few enough to
+    broadcast, the rest of the readings are therefore dropped before the shuffle.
     """
     block = floor_to(F.col("at"), TIME_BLOCK).alias("block")
+    needed = F.lit(True).alias("needed")
     alerts = materialize(building_alerts(records).withColumn("at", micros(F.col("msg_time"))))
-    asked = alerts.select("building_id", block, F.lit(True).alias("asked")).distinct()
+    asked = Lookup.measured(alerts.select("building_id", block, needed).distinct())
     logged = _placed(attributed(log)).withColumnRenamed("sensor_id", "building_id")
+    if asked.small:
+        logged = asked.join_to(logged.select("*", block), ["building_id", "block"], "left")
+    else:
+        logged = logged.select("*", block, needed)
     candidates = (
-        Lookup.measured(asked)
-        .join_to(logged.select("*", block), ["building_id", "block"], "left")
-        .groupBy("building_id", "block", F.when(F.col("asked"), F.col("at")))
+        logged.groupBy("building_id", "block", F.when(F.col("needed"), F.col("at")))
         .agg(F.max(F.struct("at", *METRICS)).alias("reading"))
         .select("building_id", "reading.at", "reading")
     )

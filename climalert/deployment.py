@@ -10,6 +10,7 @@ from climalert.streaming import (
     alert_topic,
     event_files,
     feed,
+    publication_log,
     reading_alerts,
     sensors,
     service,
@@ -21,6 +22,7 @@ JOBS: dict[str, Callable] = {
     "closed-window-alerts": window_alerts.publish_closed_windows,
     "touched-window-alerts": window_alerts.publish_touched_windows,
     "watch-window-alerts": window_alerts.watch_on_console,
+    "log-publications": publication_log.log_publications,
     "hourly-digest": window_alerts.digest_hours,
     "reading-alerts": reading_alerts.route_alerts,
     "incidents": reading_alerts.track_incidents,
@@ -83,5 +85,6 @@ TABLES: dict[str, Callable[[SparkSession, Settings], DataFrame]] = {
     **{table.name: table.load for table in _STORED},
     sensors.SENSOR_WINDOWS.name: sensors.sensor_alerts,
     history.HISTORY.name: history.read_history,
+    "publication_log": publication_log.read_publications,
     "silent_sensors": sensors.silent_sensors,
 }

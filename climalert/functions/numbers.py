@@ -28,7 +28,7 @@ def floor_to(number: Column, step: int) -> Column:
     return number - F.pmod(number, F.lit(step))
 
 
-def whole_quotient(number: Column, divisor: int) -> Column:
+def whole_quotient(number: Column, divisor: Column | int) -> Column:
     """Division of a non-negative whole number, cut off, without a detour through doubles."""
     return F.call_function("div", number, F.lit(divisor))
 

@@ -96,6 +96,12 @@ class RuleSet:
         matches = self._join_by_band(by_metric(averages), _banded(self._live_ranges()), _matches())
         return matches.drop("average", "low", "high")
 
+    def outcomes(self, averages: DataFrame) -> DataFrame:
+        """The ``alerts``, and a row with ``matched`` false for each measure that raises none."""
+        ranges = _banded(self._live_ranges())
+        joined = self._join_by_band(by_metric(averages), ranges, _matches(), "left")
+        return joined.withColumn("matched", F.col("low").isNotNull()).drop("average", "low", "high")
+
     def matching_codes(self, values: DataFrame) -> DataFrame:
         """One row per row of ``metric`` and ``average``, and non-null ``code`` that it matches.
 

@@ -5,19 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climalert.plans import (
-    batch_jobs,
-    messages,
-    publication_log,
-    sensors,
-    stream_jobs,
-    window_jobs,
-    window_rules,
-)
+from climalert.plans import batch_jobs, messages, sensors, stream_jobs, window_jobs, window_rules
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (window_jobs, publication_log, stream_jobs, batch_jobs, messages, window_rules, sensors)
+_MODULES = (window_jobs, stream_jobs, batch_jobs, messages, window_rules, sensors)
 
 
 def all_plans() -> dict[str, Plan]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from climalert.operators.window_alerts import ALERT_COLUMNS, decode
 from climalert.plans.replay import Replay
 from climalert.settings import Settings, Windows
-from climalert.streaming import service
+from climalert.streaming import publication_log, service
 from climalert.streaming import window_alerts as jobs
 from climalert.streaming.runner import RunReport
 
@@ -61,7 +61,7 @@ def reload_rules_on_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, rules in zip(replay.two_deliveries(), ("alert_rules", "draft_rules")):
         replay.put_rules_in_force(rules)
         reports.append(jobs.publish_closed_windows(spark, replay.settings))
-    return _published_alerts(replay).select(run_number(reports).alias("run_no"), *ALERT_COLUMNS)
+    return _alerts_by_run(replay, reports, "run_no")
 
 
 def window_alert_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,17 @@ def window_alert_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = [
         jobs.publish_touched_windows(spark, replay.settings) for _ in replay.two_deliveries()
     ]
-    return _published_alerts(replay).select(run_number(reports).alias("delivery"), *ALERT_COLUMNS)
+    return _alerts_by_run(replay, reports, "delivery")
+
+
+def window_alert_publication_log(
+    spark: SparkSession, data_dir: str, max_triggers: int = 5
+) -> DataFrame:
+    """Every message that the window alert job sends, trigger by trigger, under an intake limit."""
+    replay = _with_rules(spark, data_dir)
+    replay.limit_intake(max_triggers)
+    publication_log.log_publications(spark, replay.settings)
+    return publication_log.read_publications(spark, replay.settings)
 
 
 def stream_hourly_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,12 +115,6 @@ def readings_to_alerts_end_to_end(spark: SparkSession, data_dir: str) -> DataFra
     return decode(replay.published(replay.settings.topics.alert_texts)).select(*ALERT_COLUMNS)
 
 
-def run_number(reports: Sequence[RunReport]) -> Column:
-    """Which of several runs on one checkpoint, counted from 1, sent a row's ``batch``."""
-    runs = enumerate(reports, start=1)
-    return F.coalesce(*[F.when(F.col("batch") <= run.last_batch, number) for number, run in runs])
-
-
 def _with_rules(spark: SparkSession, data_dir: str, table: str = "sensor_messages") -> Replay:
     replay = Replay(spark, data_dir, table)
     replay.put_rules_in_force()
@@ -121,13 +125,20 @@ def _three_starts(spark: SparkSession, replay: Replay, job: Job) -> DataFrame:
     """Start a job after each of two deliveries, and once more with nothing new to read."""
     reports = [job(spark, replay.settings) for _ in replay.two_deliveries()]
     reports.append(job(spark, replay.settings))
-    return _published_alerts(replay).select(run_number(reports).alias("run_no"), *ALERT_COLUMNS)
+    return _alerts_by_run(replay, reports, "run_no")
 
 
 def _published_alerts(replay: Replay) -> DataFrame:
     return decode(replay.published(replay.settings.topics.window_alerts))
 
 
+def _alerts_by_run(replay: Replay, reports: Sequence[RunReport], name: str) -> DataFrame:
+    """The published alerts, each with which of the runs, counted from 1, sent it."""
+    runs = enumerate(reports, start=1)
+    run_no = F.coalesce(*[F.when(F.col("batch") <= run.last_batch, number) for number, run in runs])
+    return _published_alerts(replay).select(run_no.alias(name), *ALERT_COLUMNS)
+
+
 def _last_messages(replay: Replay, report: RunReport) -> DataFrame:
     last = _published_alerts(replay).where(F.col("batch") == report.last_batch)
     texts = [F.col(name).cast("string") for name in ("msg_key", "msg_value")]

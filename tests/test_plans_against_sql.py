@@ -2,6 +2,7 @@
 
 import pytest
 
+from climalert.operators import rules
 from climalert.plans import (
     batch_jobs,
     batch_jobs_sql,
@@ -16,6 +17,7 @@ from climalert.plans import (
     window_rules,
     window_rules_sql,
 )
+from climalert.scaling import lookups
 from tests.support.comparing import assert_same_table, run_sql
 
 WHOLE_RESULTS = {
@@ -128,3 +130,22 @@ def test_fixed_columns_equal_their_statement(spark, snapshot, plan):
     statement, free_columns = PARTIAL_RESULTS[plan]
     actual = plan(spark, snapshot).toArrow().drop_columns(free_columns)
     assert_same_table(actual, run_sql(statement, snapshot))
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        window_jobs.window_alert_update_job,
+        window_jobs.stream_hourly_alert_counts,
+        stream_jobs.stream_sensor_window_alerts,
+        messages.audit_published_alerts,
+        window_rules.masked_reading_alerts,
+        sensors.reading_alert_context,
+        sensors.fit_sensor_drift,
+        sensors.score_reading_anomalies,
+    ],
+)
+def test_result_is_the_same_when_nothing_may_be_broadcast(spark, snapshot, plan, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(rules, "BROADCAST_BYTES", -1)
+    assert_same_table(plan(spark, snapshot).toArrow(), run_sql(WHOLE_RESULTS[plan], snapshot))

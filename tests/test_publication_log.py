@@ -1,47 +1,78 @@
 """The publication log, against a plain loop over the triggers."""
 
+import json
 import random
 from collections import Counter, defaultdict
 
-from climalert.plans.publication_log import window_alert_publication_log
+import pytest
+from pyspark.sql import functions as F
+
+from climalert.plans.window_jobs import window_alert_publication_log
 from tests.support.building import at, reading, record
 from tests.support.comparing import rows_of
 from tests.support.snapshots import write_snapshot
 
 HOT_RULE = ("1", None, None, "40", "300", "hot", "Hot rooms")
+INTAKE_LIMIT = 600
+TRIGGERS = 4
 
 
-def test_log_equals_a_loop_over_triggers_of_600_records(spark, tmp_path):
+@pytest.fixture(scope="module")
+def sent() -> list[tuple]:
+    """``(second, temperature)`` by offset, leaving room in the last trigger for one more record."""
     dice = random.Random(8)
-    sent = [
-        (offset // 3 - dice.choice([0] * 20 + [15, 300]), dice.choice([None, 36, 41, 45]))
-        for offset in range(1799)
+    return [
+        (offset // 3 - dice.choice([0] * 20 + [15, 300, 500]), dice.choice([None, 36, 41, 45]))
+        for offset in range(TRIGGERS * INTAKE_LIMIT - 1)
     ]
-    values = [reading(second, temperature) for second, temperature in sent]
+
+
+@pytest.fixture(scope="module")
+def log(spark, sent, tmp_path_factory):
     # The last value is made-up junk.
-    records = [record(value, offset) for offset, value in enumerate([*values, b"junk"])]
-    data_dir = write_snapshot(tmp_path, {"sensor_messages": records, "alert_rules": [HOT_RULE]})
+    values = [*(reading(second, temperature) for second, temperature in sent), b"junk"]
+    records = [record(value, offset) for offset, value in enumerate(values)]
+    tables = {"sensor_messages": records, "alert_rules": [HOT_RULE]}
+    data_dir = write_snapshot(tmp_path_factory.mktemp("limited"), tables)
+    return window_alert_publication_log(spark, data_dir)
+
 
-    accepted, dropped, sends, last_touch, messages = defaultdict(list), Counter(), Counter(), {}, []
-    for trigger in (1, 2, 3):
-        earlier = [second for second, _ in sent[: 600 * (trigger - 1)]]
-        for second, temperature in sent[600 * (trigger - 1) : 600 * trigger]:
+def log_by_loop(sent: list[tuple], mode: str) -> list[tuple]:
+    accepted, dropped, sends, messages = defaultdict(list), Counter(), Counter(), []
+    for index in range(TRIGGERS):
+        # A trigger's newest time closes windows at the end of the next trigger.
+        closing = [second for second, _ in sent[: INTAKE_LIMIT * max(index - 1, 0)]]
+        closed_until = max(closing) - 10 if closing and mode == "update" else float("-inf")
+        touched = set()
+        for second, temperature in sent[INTAKE_LIMIT * index : INTAKE_LIMIT * (index + 1)]:
             for start in (second // 30 * 30 - 30, second // 30 * 30):
-                if earlier and start + 60 <= max(earlier) - 10:
+                if start + 60 <= closed_until:
                     dropped[start] += 1
                 else:
-                    last_touch[start] = trigger
-                    accepted[start] += [temperature] if temperature else []
-        for start, values in accepted.items():
-            if last_touch[start] == trigger and sum(values) > 40 * len(values):
+                    touched.add(start)
+                    accepted[start].append(temperature)
+        for start in touched if mode == "update" else accepted:
+            values = [value for value in accepted[start] if value is not None]
+            if sum(values) > 40 * len(values):
                 sends[start] += 1
-                messages.append((trigger, start, sum(values) / len(values), sends[start]))
-    expected = sorted(
-        (trigger, at(start), average, number, trigger < last_touch[start], dropped[start])
-        for trigger, start, average, number in messages
+                average, readings = sum(values) / len(values), len(accepted[start])
+                messages.append((index + 1, start, average, readings, sends[start]))
+    return sorted(
+        (trigger, at(start), average, number, readings < len(accepted[start]), dropped[start])
+        for trigger, start, average, readings, number in messages
     )
 
-    log = window_alert_publication_log(spark, data_dir)
+
+@pytest.mark.parametrize("mode", ["complete", "update"])
+def test_log_equals_a_loop_over_limited_triggers(log, sent, mode):
     columns = ("trigger_no", "window_start", "t_avg", "send_no", "interim", "dropped_readings")
-    assert rows_of(log, *columns) == expected
-    assert max(sends.values()) > 1 and any(row[4] for row in expected) and dropped
+    rows = rows_of(log.where(F.col("output_mode") == mode), *columns)
+    assert rows == log_by_loop(sent, mode)
+    *_, sends, interim, dropped = zip(*rows)
+    assert max(sends) > 1 and any(interim) and any(dropped) == (mode == "update")
+
+
+def test_every_message_is_kept_under_its_own_key(log):
+    rows = rows_of(log, "msg_key", "msg_value", "t_avg")
+    assert len({key for key, _, _ in rows}) == len(rows)
+    assert all(json.loads(value)["t_avg"] == average for _, value, average in rows)
