@@ -1,16 +1,19 @@
 """Reports that explain window alerts: how long they last, who causes them, what they hide."""
 
-from math import gcd
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climalert.analytics.logs import having
 from climalert.functions.measures import per_metric
-from climalert.functions.times import DAY, SECOND, from_micros, micros, period_start, seconds
+from climalert.functions.times import DAY, SECOND, from_micros, micros, seconds
 from climalert.operators.reading_alerts import breaches
 from climalert.operators.rules import RuleSet, by_metric
-from climalert.operators.windows import sensor_window_sums, sliding_window, window_averages
+from climalert.operators.windows import (
+    pane_start,
+    sensor_window_sums,
+    sliding_window,
+    window_averages,
+)
 from climalert.scaling.lookups import Lookup
 from climalert.scaling.sequences import consecutive_runs
 from climalert.settings import Limits, Windows
@@ -108,13 +111,11 @@ def masked_breaches(
 
     Windows are made of whole panes, so a reading is covered exactly if its pane is.
     """
-    pane = gcd(windows.length_seconds, windows.slide_seconds)
-    offsets = [seconds(offset) for offset in range(0, windows.length_seconds, pane)]
-    panes = F.explode(F.array(*[F.col("window_start") + offset for offset in offsets]))
+    offsets = range(0, windows.length_seconds, windows.pane_seconds)
+    panes = F.explode(F.array(*[F.col("window_start") + seconds(offset) for offset in offsets]))
     alerts = rules.alerts(window_averages(log, "reading_time", windows))
     covered = Lookup.measured(alerts.select("metric", panes.alias("pane")).distinct())
-    own_pane = period_start("reading_time", f"{pane} seconds")
-    raised = breaches(log, limits).withColumn("pane", own_pane)
+    raised = breaches(log, limits).withColumn("pane", pane_start("reading_time", windows))
     masked = covered.join_to(raised, ["metric", "pane"], "left_anti")
     return masked.select("sensor_id", "reading_time", "metric", "measured")
 

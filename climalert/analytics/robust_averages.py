@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from climalert.analytics.logs import attributed
 from climalert.functions.measures import METRICS, per_metric
-from climalert.operators.windows import sensor_window_sums, window_start
+from climalert.operators.windows import pane_start, sensor_window_sums, window_start
 from climalert.settings import Windows
 
 _EXACT = "decimal(38,0)"
@@ -29,15 +29,19 @@ def clipped_averages(
     """Per window and measure, the average after repeatedly dropping values far from the mean.
 
     A pass drops the values more than ``sigmas`` population standard deviations from the mean of
-    those still kept. Windows are first reduced to how often each distinct value occurs; all passes
-    then run on these short histograms without a further shuffle.
+    those still kept. Panes are first reduced to how often each distinct value occurs. Their short
+    histograms are merged into those of windows, on which all passes run without a further shuffle.
     """
     copies, value, dropped_in = F.col("copies"), F.col("value"), F.col("dropped_in")
     histogram = (
         log.select("reading_time", per_metric(value=METRICS))
         .where(value.isNotNull())
-        .groupBy(window_start("reading_time", windows), "metric", "value")
-        .agg(F.count("*").alias("copies"))
+        .groupBy(pane_start("reading_time", windows), "metric", "value")
+        .count()
+        .select(window_start("pane", windows), "metric", "value", "count")
+        .repartition("window_start", "metric")
+        .groupBy("window_start", "metric", "value")
+        .agg(F.sum("count").alias("copies"))
         .withColumn("total", copies * value)
         .withColumn("squares", F.col("total").cast(_EXACT) * value)
         .withColumn("dropped_in", F.lit(None).cast("int"))

@@ -169,34 +169,41 @@ def resample(log: DataFrame, step_seconds: int = 30, carry_seconds: int = 300) -
 def alert_context(records: DataFrame, log: DataFrame) -> DataFrame:
     """Each single-reading alert with its building's last logged reading at or before it.
 
-    This is an as-of join, done by putting alerts and readings on one timeline. A block of time
-    without alerts matters only for its last reading. If the blocks with alerts are few enough to
-    broadcast, the rest of the readings are therefore dropped before the shuffle.
+    This is an as-of join, done by putting the moments of alerts and readings on one timeline.
     """
-    block = floor_to(F.col("at"), TIME_BLOCK).alias("block")
-    needed = F.lit(True).alias("needed")
-    alerts = materialize(building_alerts(records).withColumn("at", micros(F.col("msg_time"))))
-    asked = Lookup.measured(alerts.select("building_id", block, needed).distinct())
+    alerts, moment = materialize(building_alerts(records)), ["building_id", "msg_time"]
+    asking = alerts.select(*moment).withColumn("at", micros(F.col("msg_time")))
+    readings = _possible_answers(log, asking)
+    timeline = asking.distinct().unionByName(readings, allowMissingColumns=True)
+    timeline = with_greatest_so_far(
+        timeline, "context", F.col("reading"), ["building_id"], "at", TIME_BLOCK, inclusive=True
+    )
+    return alerts.join(having(timeline, "msg_time"), moment).select(
+        *alerts.columns,
+        from_micros(F.col("context.at")).alias("reading_time"),
+        "context.temperature",
+        "context.humidity",
+    )
+
+
+def _possible_answers(log: DataFrame, asking: DataFrame) -> DataFrame:
+    """The best ``reading`` of each moment that can be the context of an alert.
+
+    A block of time without alerts matters only for its last reading. If the blocks with alerts are
+    few enough to broadcast, the other readings are therefore dropped before the shuffle.
+    """
+    block, needed = floor_to(F.col("at"), TIME_BLOCK).alias("block"), F.lit(True).alias("needed")
+    asked = Lookup.measured(asking.select("building_id", block, needed).distinct())
     logged = _placed(attributed(log)).withColumnRenamed("sensor_id", "building_id")
     if asked.small:
         logged = asked.join_to(logged.select("*", block), ["building_id", "block"], "left")
     else:
         logged = logged.select("*", block, needed)
-    candidates = (
+    return (
         logged.groupBy("building_id", "block", F.when(F.col("needed"), F.col("at")))
         .agg(F.max(F.struct("at", *METRICS)).alias("reading"))
         .select("building_id", "reading.at", "reading")
     )
-    timeline = alerts.unionByName(candidates, allowMissingColumns=True)
-    timeline = with_greatest_so_far(
-        timeline, "context", F.col("reading"), ["building_id"], "at", TIME_BLOCK, inclusive=True
-    )
-    return timeline.where(F.col("msg_offset").isNotNull()).select(
-        *alerts.drop("at").columns,
-        from_micros(F.col("context.at")).alias("reading_time"),
-        "context.temperature",
-        "context.humidity",
-    )
 
 
 def _placed(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Joining the two would list every pair, which grows with the square of a busy building's alert rate.
 Running counts along each building's timeline give the same answer in one pass. The functions work
-on tables, or on one batch at a time.
+on tables, or on one batch at a time. They take both kinds of alert, told apart by a flag ``humid``.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,18 +11,24 @@ from pyspark.sql import functions as F
 from climalert.functions.times import SECOND, micros
 from climalert.scaling.sequences import TIME_BLOCK, overlapping_blocks
 
+_MOMENT = ["building_id", "msg_time"]
+
 
 def timeline(alerts: DataFrame, within_seconds: int) -> DataFrame:
-    """Alerts in every ``block`` of time whose results they can affect."""
+    """Each building's moments with alerts, in every ``block`` of time whose results they affect.
+
+    A moment's alerts are combined first, so that copies never pile up in one task.
+    """
     reach = within_seconds * SECOND
-    placed = alerts.withColumn("at", micros(F.col("msg_time")))
+    moments = alerts.groupBy(*_MOMENT).agg(F.count_if("humid").alias("humid_alerts"))
+    placed = moments.withColumn("at", micros(F.col("msg_time")))
     return overlapping_blocks(placed, "at", TIME_BLOCK, look_back=reach, look_ahead=reach)
 
 
-def coinciding(blocks: DataFrame, within_seconds: int) -> DataFrame:
+def coinciding(alerts: DataFrame, blocks: DataFrame, within_seconds: int) -> DataFrame:
     """Temperature alerts with partners nearby: how many, and when the first was sent.
 
-    ``blocks`` is a ``timeline`` of both kinds of alert, told apart by the flag ``humid``.
+    Only the alerts that lie in ``blocks``, which are whole blocks of their ``timeline``, are tried.
     """
     reach = within_seconds * SECOND
     building = Window.partitionBy("building_id", "block")
@@ -30,11 +36,12 @@ def coinciding(blocks: DataFrame, within_seconds: int) -> DataFrame:
     up_to_end = forward.rangeBetween(Window.unboundedPreceding, reach)
     before_start = forward.rangeBetween(Window.unboundedPreceding, -reach - 1)
     from_start = backward.rangeBetween(Window.unboundedPreceding, reach)
-    humid_time = F.when(F.col("humid"), F.col("msg_time"))
-    partners = F.count(humid_time).over(up_to_end) - F.count(humid_time).over(before_start)
-    return (
-        blocks.withColumn("humidity_alerts", partners)
-        .withColumn("first_humidity_time", F.min(humid_time).over(from_start))
-        .where(F.col("own") & ~F.col("humid") & (F.col("humidity_alerts") > 0))
-        .drop("humid", "at", "block", "own")
+    total, humid_time = F.sum("humid_alerts"), F.when(F.col("humid_alerts") > 0, F.col("msg_time"))
+    partners = blocks.select(
+        *_MOMENT,
+        "own",
+        (total.over(up_to_end) - F.zeroifnull(total.over(before_start))).alias("humidity_alerts"),
+        F.min(humid_time).over(from_start).alias("first_humidity_time"),
     )
+    partnered = partners.where(F.col("own") & (F.col("humidity_alerts") > 0)).drop("own")
+    return alerts.where(~F.col("humid")).drop("humid").join(partnered, _MOMENT)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climalert.functions.times import from_instant, seconds, to_instant
+from climalert.functions.times import from_instant, period_start, seconds, to_instant
 from climalert.settings import Windows
 
 
@@ -28,6 +28,11 @@ def window_end(windows: Windows) -> Column:
     return (F.col("window_start") + seconds(windows.length_seconds)).alias("window_end")
 
 
+def pane_start(time: str, windows: Windows) -> Column:
+    """The start of the ``pane`` that holds a time. All times of a pane are in the same windows."""
+    return period_start(time, f"{windows.pane_seconds} seconds").alias("pane")
+
+
 def window_averages(
     readings: DataFrame, time: str, windows: Windows = Windows(), by: Sequence[str] = ()
 ) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import tomllib
 from collections.abc import Iterable, Mapping
 from dataclasses import astuple, dataclass, field, fields, is_dataclass, replace
+from math import gcd
 from pathlib import Path
 from typing import Any
 
@@ -84,6 +85,11 @@ class Windows:
         if min(self.lateness_seconds, self.max_lead_seconds or 0) < 0:
             raise SettingsError("windows.lateness_seconds and max_lead_seconds cannot be negative")
 
+    @property
+    def pane_seconds(self) -> int:
+        """The length of a pane: the longest span such that all windows consist of whole ones."""
+        return gcd(self.length_seconds, self.slide_seconds)
+
 
 @dataclass(frozen=True)
 class Limits:

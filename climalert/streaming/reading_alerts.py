@@ -106,23 +106,26 @@ def pair_heat_with_humidity(spark: SparkSession, settings: Settings) -> RunRepor
 
     def write(alerts: DataFrame, batch: Batch) -> None:
         seen.append(alerts, batch)
-        blocks = _touched_blocks(seen.read(alerts.sparkSession), batch, within)
-        table.append(coincidence.coinciding(blocks, within), batch)
+        nearby, blocks = _affected(seen.read(alerts.sparkSession), batch, within)
+        table.append(coincidence.coinciding(nearby, blocks, within), batch)
 
     heat = alert_stream(settings.topics.temperature_alerts, humid=False)
     humidity = alert_stream(settings.topics.humidity_alerts, humid=True)
     return run(settings, Output(table.name, heat.unionByName(humidity), write))
 
 
-def _touched_blocks(seen: DataFrame, batch: Batch, within_seconds: int) -> DataFrame:
+def _affected(seen: DataFrame, batch: Batch, within_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """The alerts from around the time of a batch, and the blocks of theirs that it touches."""
     if batch.number == 0:
-        return coincidence.timeline(seen, within_seconds)
-    fresh = coincidence.timeline(seen.where(F.col("batch") == batch.number), within_seconds)
+        return seen, coincidence.timeline(seen, within_seconds)
+    added = seen.where(F.col("batch") == batch.number)
+    fresh = coincidence.timeline(added, within_seconds)
     first, last = fresh.agg(F.min("block"), F.max("block")).first()
     if first is None:
-        return fresh
+        return added, fresh
     reach = within_seconds * SECOND
     span = [from_micros(F.lit(edge)) for edge in (first - reach, last + TIME_BLOCK + reach)]
-    nearby = coincidence.timeline(seen.where(F.col("msg_time").between(*span)), within_seconds)
+    nearby = seen.where(F.col("msg_time").between(*span))
     touched = fresh.select("building_id", "block").distinct()
-    return nearby.join(touched, ["building_id", "block"], "left_semi")
+    blocks = coincidence.timeline(nearby, within_seconds)
+    return nearby, blocks.join(touched, ["building_id", "block"], "left_semi")

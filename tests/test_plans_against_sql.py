@@ -149,3 +149,19 @@ def test_result_is_the_same_when_nothing_may_be_broadcast(spark, snapshot, plan,
     monkeypatch.setattr(lookups, "BROADCAST_ROWS", -1)
     monkeypatch.setattr(rules, "BROADCAST_BYTES", -1)
     assert_same_table(plan(spark, snapshot).toArrow(), run_sql(WHOLE_RESULTS[plan], snapshot))
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        window_jobs.stream_route_all_alerts,
+        stream_jobs.stream_alert_transitions,
+        stream_jobs.stream_alert_cooldown,
+        stream_jobs.archive_readings,
+        stream_jobs.upsert_window_averages,
+        batch_jobs.merge_reading_history,
+    ],
+)
+def test_result_is_the_same_when_all_cached_rows_are_lost(spark, snapshot, plan, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda rows: rows)
+    assert_same_table(plan(spark, snapshot).toArrow(), run_sql(WHOLE_RESULTS[plan], snapshot))
