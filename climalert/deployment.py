@@ -39,6 +39,7 @@ JOBS: dict[str, Callable] = {
     "delays": feed.track_delays,
     "latest-readings": sensors.keep_latest_readings,
     "sensor-runs": sensors.summarise_runs,
+    "finished-sensor-runs": sensors.store_finished_runs,
     "sensor-contacts": sensors.track_contacts,
     "sensor-window-alerts": sensors.match_sensor_windows,
     "ingest-events": event_files.ingest_events,
@@ -70,6 +71,7 @@ _STORED = (
     feed.DELIVERY_DELAYS,
     sensors.LATEST_READINGS,
     sensors.RUNS,
+    sensors.FINISHED_RUNS,
     sensors.CONTACTS,
     event_files.EVENTS,
     event_files.BAD_LINES,

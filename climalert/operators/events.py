@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from climalert.functions.numbers import parse_integer
 from climalert.functions.times import exact_time
 from climalert.operators.payloads import with_costly_column
-from climalert.operators.windows import window_end, window_start
 from climalert.schemas import EVENT_CELLS, EVENT_COLUMNS
-from climalert.settings import Windows
 
 # A cell is wholly quoted, with "" for a quote, or holds no quote at all.
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -32,10 +30,3 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.nullif(cells["value"], F.lit("")).alias("event_value"),
         reason.alias("reason"),
     )
-
-
-def window_counts(events: DataFrame, windows: Windows = Windows()) -> DataFrame:
-    """The number of ``events`` per sliding window and value. Bad lines are in no window."""
-    groups = events.groupBy(window_start("event_time", windows), "event_value")
-    counts = groups.agg(F.count("*").alias("events"))
-    return counts.select("window_start", window_end(windows), "event_value", "events")

@@ -1,10 +1,10 @@
-"""Averages over sliding windows.
+"""Averages and other summaries over sliding windows.
 
 Each task aggregates its own readings first, so the shuffle carries one row per task and window
 however full the window is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from climalert.functions.times import from_instant, period_start, seconds, to_instant
 from climalert.settings import Windows
 
+Summaries = Mapping[str, Column]
+
 
 def sliding_window(time: str, windows: Windows) -> Column:
     """The half-open windows that hold a time, as ``window``. Rows without a time are in none."""
@@ -33,47 +35,62 @@ def pane_start(time: str, windows: Windows) -> Column:
     return period_start(time, f"{windows.pane_seconds} seconds").alias("pane")
 
 
-def window_averages(
-    readings: DataFrame, time: str, windows: Windows = Windows(), by: Sequence[str] = ()
-) -> DataFrame:
-    """``t_avg``, ``h_avg`` and the number of ``readings`` per window; no reading is too late."""
-    averages = readings.groupBy(*by, window_start(time, windows)).agg(*_summaries())
-    return averages.select(*by, "window_start", window_end(windows), "t_avg", "h_avg", "readings")
+def average_summaries() -> dict[str, Column]:
+    """``t_avg``, ``h_avg`` and the number of ``readings``."""
+    return {"t_avg": F.avg("temperature"), "h_avg": F.avg("humidity"), "readings": F.count("*")}
+
+
+def window_averages(readings: DataFrame, time: str, windows: Windows = Windows()) -> DataFrame:
+    """The averages over all sensors per window; no reading is too late."""
+    return per_window(readings, time, windows, average_summaries())
+
+
+def closing_window_averages(readings: DataFrame, time: str, windows: Windows) -> DataFrame:
+    """The averages over all sensors, for a stream whose windows close."""
+    return per_closing_window(readings, time, windows, average_summaries())
 
 
 def sensor_window_sums(log: DataFrame, windows: Windows) -> DataFrame:
     """Per window and sensor, the sum and number of each measure, from which averages can merge."""
-    return log.groupBy(window_start("reading_time", windows), "sensor_id").agg(
-        F.sum("temperature").alias("t_sum"),
-        F.sum("humidity").alias("h_sum"),
-        F.count("temperature").alias("t_count"),
-        F.count("humidity").alias("h_count"),
-    )
+    sums = {
+        "t_sum": F.sum("temperature"),
+        "h_sum": F.sum("humidity"),
+        "t_count": F.count("temperature"),
+        "h_count": F.count("humidity"),
+    }
+    return per_window(log, "reading_time", windows, sums, ["sensor_id"]).drop("window_end")
 
 
-def closing_window_averages(readings: DataFrame, time: str, windows: Windows) -> DataFrame:
-    """Like ``window_averages``, for a stream whose windows close once the lateness has passed.
+def per_window(
+    rows: DataFrame, time: str, windows: Windows, summaries: Summaries, by: Sequence[str] = ()
+) -> DataFrame:
+    """Summaries per ``window_start``, ``window_end`` and the columns ``by``."""
+    groups = rows.groupBy(window_start(time, windows), *by)
+    summarised = groups.agg(*[value.alias(name) for name, value in summaries.items()])
+    return summarised.select("window_start", window_end(windows), *by, *summaries)
+
+
+def per_closing_window(
+    rows: DataFrame, time: str, windows: Windows, summaries: Summaries, by: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``per_window``, for a stream whose windows close once the lateness has passed.
 
-    A closed window ignores further readings and its state is released. The ``window`` column is
-    kept because it carries the watermark to any later aggregation.
+    A closed window ignores further rows and its state is released. The ``window`` column is kept
+    because it carries the watermark to any later aggregation.
     """
-    if windows.max_lead_seconds is not None:
-        ahead = F.col(time) > F.col("msg_time") + seconds(windows.max_lead_seconds)
-        ignored = F.count_if(ahead).alias("fast_clock_readings")
-        readings = readings.observe("clocks", ignored).where(~ahead)
-    timed = readings.withColumn("instant", to_instant(F.col(time)))
     return (
-        timed.withWatermark("instant", f"{windows.lateness_seconds} seconds")
-        .groupBy(sliding_window("instant", windows))
-        .agg(*_summaries())
+        watermarked(rows, time, windows)
+        .groupBy(sliding_window("instant", windows), *by)
+        .agg(*[value.alias(name) for name, value in summaries.items()])
         .withColumn("window_start", from_instant(F.col("window.start")))
         .withColumn("window_end", from_instant(F.col("window.end")))
     )
 
 
-def _summaries() -> list[Column]:
-    return [
-        F.avg("temperature").alias("t_avg"),
-        F.avg("humidity").alias("h_avg"),
-        F.count("*").alias("readings"),
-    ]
+def watermarked(rows: DataFrame, time: str, windows: Windows) -> DataFrame:
+    """A stream with its time as ``instant``, by which Spark judges lateness and releases state."""
+    if windows.max_lead_seconds is not None:
+        ahead = F.col(time) > F.col("msg_time") + seconds(windows.max_lead_seconds)
+        rows = rows.observe("clocks", F.count_if(ahead).alias("fast_clock_readings")).where(~ahead)
+    timed = rows.withColumn("instant", to_instant(F.col(time)))
+    return timed.withWatermark("instant", f"{windows.lateness_seconds} seconds")

@@ -127,12 +127,17 @@ class Stream:
     triggering every ``trigger_seconds``; 0 means as soon as possible, and unset leaves the choice
     to the job. ``state_partitions`` takes effect when a checkpoint is first created. An interrupted
     job waits up to ``stop_grace_seconds`` for the batch under way.
+
+    Jobs that keep tables up to date take readings however late, and so never release state. With
+    ``horizon_seconds`` they release what is older than that and ignore what comes for it later.
+    Setting or unsetting it calls for a new checkpoint.
     """
 
     drain: bool = False
     trigger_seconds: int | None = None
     files_per_trigger: int | None = None
     state_partitions: int | None = None
+    horizon_seconds: int | None = None
     stop_grace_seconds: int = 60
     console_rows: int = 20
 

@@ -1,5 +1,7 @@
 """Jobs on a folder of CSV event files. Their checkpoints see to it that no file is read twice."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from climalert.session import cached
 from climalert.settings import Settings
 from climalert.sources.event_files import stream_event_lines
 from climalert.sources.tables import Batch, Changelog, Journal
+from climalert.streaming import horizon
 from climalert.streaming.runner import Output, RunReport, run
 
 EVENTS = Journal("events", "file_name string, id int, event_time timestamp_ntz, event_value string")
@@ -38,7 +41,10 @@ def ingest_events(spark: SparkSession, settings: Settings) -> RunReport:
 def count_events(spark: SparkSession, settings: Settings) -> RunReport:
     """Keep a table of how often each event value occurs per sliding window; none is too late."""
     table = EVENT_COUNTS.at(settings)
-    counts = events.window_counts(_parsed_lines(spark, settings), settings.windows)
+    # A line has no time of sending by which a fast clock could be told.
+    windows = replace(settings.windows, max_lead_seconds=None)
+    lines, count = _parsed_lines(spark, settings), {"events": F.count("*")}
+    counts = horizon.window_summaries(lines, windows, settings.stream, count, ["event_value"])
     return run(settings, Output(table.name, counts, table.append, "update", large_state=True))
 
 

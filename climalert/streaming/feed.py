@@ -7,12 +7,13 @@ from climalert.functions.numbers import QUANTILE_ACCURACY
 from climalert.functions.times import lenient_time, period_start, seconds_between
 from climalert.operators import readings
 from climalert.operators.payloads import retry_fingerprint
-from climalert.operators.windows import window_averages
+from climalert.operators.windows import average_summaries
 from climalert.session import cached
 from climalert.settings import Settings
 from climalert.sources.endpoints import open_sink
 from climalert.sources.quarantine import quarantine_table, raw_value_if_bad
 from climalert.sources.tables import Batch, Journal, Table
+from climalert.streaming import horizon
 from climalert.streaming.inputs import reading_stream, sensor_records
 from climalert.streaming.runner import Output, RunReport, run
 
@@ -75,21 +76,14 @@ def archive_readings(spark: SparkSession, settings: Settings) -> RunReport:
 def drop_retries(spark: SparkSession, settings: Settings) -> RunReport:
     """Store each reading once, however often and however late its sender repeats it.
 
-    A retry has the same key and value bytes; readings without a key are all kept. This aggregates
-    instead of calling ``dropDuplicates`` because a stream's aggregation combines copies before the
-    shuffle, so a sender stuck in a retry loop cannot flood one task.
+    A retry has the same key and value bytes; readings without a key are all kept.
     """
     table = UNIQUE_READINGS.at(settings)
     position = F.concat_ws("/", "msg_partition", "msg_offset").cast("binary")
-    # On a stream the current time is the batch's time, which the checkpoint keeps for replays.
-    marked = reading_stream(spark, settings).withColumns(
-        {"identity": F.coalesce(retry_fingerprint(), position), "seen": F.current_timestamp()}
-    )
-    new = (
-        marked.groupBy("msg_key", "identity", "sensor_id", "event_time", "temperature", "humidity")
-        .agg((F.min("seen") == F.max("seen")).alias("only_in_this_batch"))
-        .where("only_in_this_batch")
-    )
+    identity = F.coalesce(retry_fingerprint(), position)
+    marked = reading_stream(spark, settings).withColumn("identity", identity)
+    columns = ("msg_key", "identity", "sensor_id", "event_time", "temperature", "humidity")
+    new = horizon.first_copies(marked, columns, settings.stream)
     return run(settings, Output(table.name, new, table.append, "update", large_state=True))
 
 
@@ -112,7 +106,9 @@ def keep_window_averages(spark: SparkSession, settings: Settings) -> RunReport:
         marks = {"first_delivery": delivery, "last_delivery": delivery, "window_date": date}
         table.upsert(touched.withColumns(marks), merge)
 
-    averages = window_averages(reading_stream(spark, settings), "event_time", settings.windows)
+    averages = horizon.window_summaries(
+        reading_stream(spark, settings), settings.windows, settings.stream, average_summaries()
+    )
     return run(settings, Output(table.name, averages, write, "update"))
 
 

@@ -45,8 +45,8 @@ class Output:
 class RunReport:
     """What one stream did between its start and its stop.
 
-    ``late_rows`` counts the partial window aggregates dropped for arriving after their window had
-    closed. ``state_rows`` is not counted for large state. ``counters`` sums observed metrics.
+    ``late_rows`` counts the rows, or each task's sums per window, dropped for arriving too
+    late. ``state_rows`` is not counted for large state. ``counters`` sums observed metrics.
     """
 
     batches: int = 0
@@ -71,7 +71,7 @@ class RunReport:
             self.counters.update(metrics.asDict())
         log.log(
             logging.WARNING if late_rows else logging.INFO,
-            "%s: batch %d read %d records and dropped %d late window updates",
+            "%s: batch %d read %d records and dropped %d late rows or window updates",
             progress.name,
             progress.batchId,
             progress.numInputRows,

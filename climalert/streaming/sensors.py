@@ -1,18 +1,22 @@
 """Jobs that follow each sensor on its own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climalert.functions.measures import alerting
 from climalert.functions.numbers import whole_quotient
-from climalert.functions.times import SECOND, micros, seconds
+from climalert.functions.times import SECOND, from_instant, micros, seconds
 from climalert.operators import readings
 from climalert.operators.payloads import ARRIVAL_ORDER
 from climalert.operators.rules import by_metric
-from climalert.operators.windows import window_averages
+from climalert.operators.windows import average_summaries, watermarked
 from climalert.session import session_options
 from climalert.settings import Settings
-from climalert.sources.tables import Batch, Changelog, Table
+from climalert.sources.tables import Batch, Changelog, Journal, Table
+from climalert.streaming import horizon
 from climalert.streaming.inputs import reading_stream, rules_in_force, sensor_records
 from climalert.streaming.runner import Output, RunReport, run
 
@@ -25,12 +29,12 @@ LATEST_READINGS = Table(
     ("shard",),
 )
 
-RUNS = Table(
-    "sensor_runs",
+_RUN = (
     "sensor_id bigint, run_start timestamp_ntz, run_end timestamp_ntz, readings bigint, "
-    "t_avg double, h_avg double, shard int",
-    ("shard",),
+    "t_avg double, h_avg double"
 )
+RUNS = Table("sensor_runs", f"{_RUN}, shard int", ("shard",))
+FINISHED_RUNS = Journal("finished_sensor_runs", _RUN)
 
 CONTACTS = Table(
     "sensor_contacts",
@@ -69,25 +73,33 @@ def keep_latest_readings(spark: SparkSession, settings: Settings) -> RunReport:
 
 
 def summarise_runs(spark: SparkSession, settings: Settings) -> RunReport:
-    """Keep a table of each sensor's reporting runs. A late reading may join two runs into one."""
-    table, gap = RUNS.at(settings), settings.waits.run_gap_seconds
-    sessions = (
-        _by_sensor(spark, settings)
-        .groupBy("sensor_id", F.session_window("event_time", f"{gap} seconds"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg("temperature").alias("t_avg"),
-            F.avg("humidity").alias("h_avg"),
-        )
-        .withColumn("run_start", F.col("session_window.start"))
-        .withColumn("run_end", F.col("session_window.end") - seconds(gap))
-    )
+    """Keep a table of each sensor's reporting runs. A late reading may join two runs into one.
+
+    As any run may still change, all stay in state and every trigger rewrites the table. For a job
+    that runs for long, store finished runs instead.
+    """
+    table = RUNS.at(settings)
+    runs = _runs(_by_sensor(spark, settings), "event_time", settings, lambda time: time)
 
-    def write(runs: DataFrame, batch: Batch) -> None:
-        table.replace_partitions(_sharded(runs))
+    def write(rows: DataFrame, batch: Batch) -> None:
+        table.replace_partitions(_sharded(rows))
 
     with session_options(spark, _MERGE_BEFORE_SHUFFLE):
-        return run(settings, Output(table.name, sessions, write, "complete", large_state=True))
+        return run(settings, Output(table.name, runs, write, "complete", large_state=True))
+
+
+def store_finished_runs(spark: SparkSession, settings: Settings) -> RunReport:
+    """Store each reporting run once it is over, keeping only open runs in state.
+
+    A run is over when its gap has passed, and then the horizon or else the windows' lateness.
+    """
+    table = FINISHED_RUNS.at(settings)
+    lateness = settings.stream.horizon_seconds or settings.windows.lateness_seconds
+    closing = replace(settings.windows, lateness_seconds=lateness)
+    timed = watermarked(_by_sensor(spark, settings), "event_time", closing)
+    runs = _runs(timed, "instant", settings, from_instant)
+    with session_options(spark, _MERGE_BEFORE_SHUFFLE):
+        return run(settings, Output(table.name, runs, table.append, large_state=True))
 
 
 def track_contacts(spark: SparkSession, settings: Settings) -> RunReport:
@@ -133,7 +145,9 @@ def match_sensor_windows(spark: SparkSession, settings: Settings) -> RunReport:
     """
     table = SENSOR_WINDOWS.at(settings)
     own = _by_sensor(spark, settings)
-    averages = window_averages(own, "event_time", settings.windows, by=["sensor_id"])
+    averages = horizon.window_summaries(
+        own, settings.windows, settings.stream, average_summaries(), by=["sensor_id"]
+    )
     matched = rules_in_force(spark, settings).with_codes(by_metric(averages))
     return run(settings, Output(table.name, matched, table.append, "update", large_state=True))
 
@@ -149,5 +163,17 @@ def _by_sensor(spark: SparkSession, settings: Settings) -> DataFrame:
     return reading_stream(spark, settings).where(F.col("sensor_id").isNotNull())
 
 
+def _runs(
+    rows: DataFrame, time: str, settings: Settings, as_utc: Callable[[Column], Column]
+) -> DataFrame:
+    gap = settings.waits.run_gap_seconds
+    return (
+        rows.groupBy("sensor_id", F.session_window(time, f"{gap} seconds"))
+        .agg(*[value.alias(name) for name, value in average_summaries().items()])
+        .withColumn("run_start", as_utc(F.col("session_window.start")))
+        .withColumn("run_end", as_utc(F.col("session_window.end")) - seconds(gap))
+    )
+
+
 def _sharded(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shard", F.pmod(F.hash("sensor_id"), F.lit(SHARDS)))
