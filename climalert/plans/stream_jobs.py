@@ -130,6 +130,13 @@ def stream_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.RUNS.load(spark, settings).drop("shard")
 
 
+def stream_finished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting runs that are over, as the job with bounded state stores them."""
+    settings = Replay(spark, data_dir, "sensor_messages").settings
+    sensors.store_finished_runs(spark, settings)
+    return sensors.FINISHED_RUNS.load(spark, settings).drop("writer", "batch")
+
+
 def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensors that have not been heard for more than a day."""
     settings = Replay(spark, data_dir, "sensor_messages").settings

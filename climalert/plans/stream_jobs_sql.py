@@ -170,6 +170,11 @@ SELECT sensor_id, min(event_time) AS run_start, max(event_time) AS run_end, coun
 FROM numbered GROUP BY sensor_id, run
 """
 
+FINISHED_RUNS = f"""
+SELECT * FROM ({REPORTING_RUNS})
+QUALIFY run_end + INTERVAL 60 SECOND <= max(run_end) OVER () - INTERVAL 10 SECOND
+"""
+
 SILENT_SENSORS = f"""
 WITH {READINGS}, heard AS (
     SELECT sensor_id, max(msg_time) AS last_heard, count(*) AS messages,

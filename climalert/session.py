@@ -16,10 +16,14 @@ SESSION_DEFAULTS = {
     **FINE_SPLITS,
 }
 
+# Recording the Python call site of every column multiplies the JVM calls needed to build a plan.
+STATIC_OPTIONS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def open_session(job: str) -> SparkSession:
     """The session for a command-line job; master and packages come from ``spark-submit``."""
-    spark = SparkSession.builder.appName(f"climalert {job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"climalert {job}").config(map=STATIC_OPTIONS)
+    spark = builder.getOrCreate()
     for key, value in unset_options(spark, SESSION_DEFAULTS).items():
         spark.conf.set(key, value)
     return spark

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from climalert.functions.numbers import floor_to
 from climalert.schemas import EVENT_COLUMNS
+from climalert.sources import files
 
 LINES_PER_PIECE = 1_000_000
 
@@ -22,9 +23,7 @@ def stream_event_lines(
 
     Pieces written by ``write_event_files`` go by the name of the file that they belong to.
     """
-    reader = spark.readStream.schema("line_text string").option("recursiveFileLookup", True)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = files.follow(spark, "line_text string", files_per_trigger)
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     piece_of = F.url_decode(F.url_decode(F.regexp_extract(path, _PIECE_PATH, 1)))
     name = F.when(path.rlike(_PIECE_PATH), piece_of).otherwise(F.substring_index(path, "/", -1))

@@ -4,12 +4,22 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from climalert.settings import SettingsError
 
 SHARED_FOLDER_OPTION = "spark.checkpoint.dir"
 
 
+def follow(spark: SparkSession, schema: str, files_per_trigger: int | None) -> DataStreamReader:
+    """A reader of every file that appears below a folder, whatever its modification time.
+
+    By default Spark would silently skip a restored file that is a week older than the newest.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern."""
     system, path = _locate(spark, pattern)

@@ -27,7 +27,7 @@ class FolderTopics:
     def stream(self, spark: SparkSession, *topics: str) -> DataFrame:
         """Follow topics from their earliest record. They need not exist yet."""
         pattern = f"{self.root}/name={{{','.join(topics)}}}"
-        return _stream_records(spark, pattern, self.files_per_trigger)
+        return files.follow(spark, RECORD, self.files_per_trigger).parquet(pattern)
 
     def read(self, spark: SparkSession, *topics: str) -> DataFrame:
         """The records that topics hold now, each with the ``writer`` and ``batch`` that sent it."""
@@ -79,15 +79,9 @@ class Export:
         """Follow the export as files are added to it."""
         # A file stream accepts a single file only when it is named by a pattern.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return _stream_records(spark, f"{parent}{slash}{{{name}}}", self.files_per_trigger)
+        pattern = f"{parent}{slash}{{{name}}}"
+        return files.follow(spark, RECORD, self.files_per_trigger).parquet(pattern)
 
     def read(self, spark: SparkSession, *topics: str) -> DataFrame:
         """All exported records."""
         return spark.read.schema(RECORD).option("recursiveFileLookup", True).parquet(self.path)
-
-
-def _stream_records(spark: SparkSession, pattern: str, files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(RECORD).option("recursiveFileLookup", True)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(pattern)

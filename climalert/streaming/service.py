@@ -69,6 +69,8 @@ def _window_output(spark: SparkSession, settings: Settings) -> Output:
     def write(touched: DataFrame, batch: Batch) -> None:
         before = standing.before(touched.sparkSession, batch)
         with cached(touched), cached(messages_for(touched)) as messages:
+            # State is saved only if the batch is computed, which a join with an empty side skips.
+            touched.count()
             withdrawn = (
                 before.join(touched, "window_start", "left_semi")
                 .join(messages, "msg_key", "left_anti")

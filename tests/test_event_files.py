@@ -1,5 +1,6 @@
 """The jobs on folders of CSV event files. The bad lines are made up for the tests."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
 
@@ -39,6 +40,15 @@ def test_a_rerun_loads_only_new_files(site):
     assert rows_of(site.stored(jobs.EVENTS), "file_name") == [("a.csv",), ("b.csv",)]
 
 
+def test_a_restored_file_is_loaded_however_old_it_is(site):
+    drop_file(site, "new.csv", f"1,{at(0)},door")
+    site.run(jobs.ingest_events)
+    drop_file(site, "old.csv", f"1,{at(0)},door")
+    os.utime(Path(site.settings.event_folder) / "old.csv", (10**9, 10**9))
+    site.run(jobs.ingest_events)
+    assert rows_of(site.stored(jobs.EVENTS), "file_name") == [("new.csv",), ("old.csv",)]
+
+
 def test_counts_grow_file_by_file_and_no_file_counts_twice(site):
     one_by_one = replace(site.settings.stream, files_per_trigger=1)
     site.settings = replace(site.settings, stream=one_by_one)

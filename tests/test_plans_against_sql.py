@@ -43,6 +43,7 @@ WHOLE_RESULTS = {
     stream_jobs.upsert_sensor_latest: stream_jobs_sql.LATEST_READINGS,
     stream_jobs.stream_sensor_window_alerts: stream_jobs_sql.SENSOR_WINDOW_ALERTS,
     stream_jobs.stream_sensor_runs: stream_jobs_sql.REPORTING_RUNS,
+    stream_jobs.stream_finished_runs: stream_jobs_sql.FINISHED_RUNS,
     stream_jobs.stream_silent_sensors: stream_jobs_sql.SILENT_SENSORS,
     stream_jobs.ingest_event_files: stream_jobs_sql.GOOD_EVENTS,
     stream_jobs.stream_event_window_counts: stream_jobs_sql.EVENT_WINDOW_COUNTS,
