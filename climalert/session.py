@@ -19,6 +19,9 @@ SESSION_DEFAULTS = {
 # Recording the Python call site of every column multiplies the JVM calls needed to build a plan.
 STATIC_OPTIONS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
+# Lets adaptive execution size the partitions of cached rows, as it does for all others.
+_SIZED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def open_session(job: str) -> SparkSession:
     """The session for a command-line job; master and packages come from ``spark-submit``."""
@@ -53,7 +56,9 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that a block uses several times. Lineage is kept, so lost blocks are rebuilt."""
+    with session_options(rows.sparkSession, _SIZED_CACHE):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
