@@ -7,7 +7,7 @@ never grows, and the number of steps grows only with the logarithm of a componen
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climalert.sources.files import materialize
+from climalert.sources.files import Workspace
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -15,9 +15,11 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     edges = links.select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+    steps = Workspace(links.sparkSession)
+    edges = steps.store(edges.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        earlier, edges = edges, steps.store(_small_star(_large_star(edges)))
+        steps.release(earlier)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -1,5 +1,6 @@
 """Equi-joins against a side that is usually small but is not known to be."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -10,7 +11,11 @@ from pyspark.sql import functions as F
 from climalert.sources.files import materialize
 
 BROADCAST_ROWS = 500_000
-SALTS = 32
+STREAM_SALTS = 32
+
+# Keys are counted in this many hash cells per task. The more cells, the fewer ordinary keys are
+# salted only because they share a cell with a hot one.
+CELLS_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -35,15 +40,17 @@ class Lookup:
     ) -> DataFrame:
         """Join ``rows``, as the left side, with the lookup on equal keys and a further condition.
 
-        A small lookup is broadcast. A large one is shuffled, with each key spread over ``SALTS``
-        tasks. The salt is a hash of the row, so a retried task sends each row where it went before.
+        A small lookup is broadcast. A large one is shuffled, and only the keys that are measured
+        to be hot in ``rows`` are spread over several tasks. The salt is a hash of the row, so a
+        retried task sends each row where it went before.
         """
         if self.small:
             lookup = F.broadcast(self.rows)
         else:
-            rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-            salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-            lookup = self.rows.withColumn("_salt", salts).hint("merge")
+            salts = salts_needed(rows, keys)
+            rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+            every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1))
+            lookup = self.rows.withColumn("_salt", every_salt).hint("merge")
             keys = [*keys, "_salt"]
         renamed = {key: f"_lookup_{key}" for key in keys}
         on = [F.col(key) == F.col(name) for key, name in renamed.items()]
@@ -56,3 +63,27 @@ class Lookup:
 def is_small(row_count: int) -> bool:
     """Whether so many narrow rows of fixed width may be broadcast."""
     return row_count <= BROADCAST_ROWS
+
+
+def salts_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many tasks a key must be spread so that none gets more than its share of ``rows``.
+
+    It is 1 for all but the hot keys, of which there cannot be more than tasks. A stream cannot be
+    measured, so each of its keys gets ``STREAM_SALTS``.
+    """
+    if rows.isStreaming:
+        return F.lit(STREAM_SALTS)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Hashing the text lets the two sides of a join hold a key in integers of different width.
+    cell = F.pmod(F.hash(*[F.col(key).cast("string") for key in keys]), tasks * CELLS_PER_TASK)
+    counts = rows.groupBy(cell.alias("cell")).count()
+    cells = counts.agg(
+        F.collect_list(F.struct("cell", "count")).alias("cells"),
+        (F.sum("count") / tasks).alias("share"),
+    )
+    over_share = F.filter("cells", lambda entry: entry["count"] > F.col("share"))
+    hot, share = cells.select(over_share, "share").first()
+    if not hot:
+        return F.lit(1)
+    entries = [F.lit(value) for at, count in hot for value in (at, math.ceil(2 * count / share))]
+    return F.coalesce(F.try_element_at(F.create_map(*entries), cell), F.lit(1))

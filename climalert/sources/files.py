@@ -1,15 +1,23 @@
 """File-system access through Hadoop, so that paths may use any scheme that Spark can read."""
 
+import os
 import tempfile
 import uuid
+from contextlib import closing
+from pathlib import Path
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from climalert.session import session_options
 from climalert.settings import SettingsError
 
 SHARED_FOLDER_OPTION = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffles behind it again.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def follow(spark: SparkSession, schema: str, files_per_trigger: int | None) -> DataStreamReader:
     """A reader of every file that appears below a folder, whatever its modification time.
@@ -44,6 +52,29 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file. A path without a scheme is looked for on this machine first."""
+    if os.path.isfile(location):
+        return Path(location).read_bytes()
+    system, path = _locate(spark, location)
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Make a small file that is not there yet."""
+    system, path = _locate(spark, location)
+    with closing(system.create(path, False)) as stream:
+        stream.write(content)
+
+
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Make a folder unless it is there, and return its path with the scheme spelled out."""
+    system, path = _locate(spark, location)
+    system.mkdirs(path)
+    return system.makeQualified(path).toString()
+
+
 def is_mounted(spark: SparkSession, location: str) -> bool:
     """Whether a path is served by the operating system rather than by HDFS or an object store."""
     system, _ = _locate(spark, location)
@@ -75,12 +106,63 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return location
 
 
+class Workspace:
+    """The intermediate tables of one computation, kept in the shared folder.
+
+    They outlive any executor. Leaving the ``with`` block removes them, so a result that is still
+    needed afterwards must be made with ``materialize``. Only folders that the workspace made
+    itself are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: set[str] = set()
+        self._tables: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Remove everything that the workspace still holds."""
+        for folder in list(self._folders):
+            self.release_folder(folder)
+
+    def new_folder(self, prefix: str) -> str:
+        """Make a folder whose path is ``prefix`` and a random ending."""
+        folder = make_folder(self._spark, f"{prefix}-{uuid.uuid4().hex}")
+        self._folders.add(folder)
+        return folder
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once and cut their lineage."""
+        folder = scratch_folder(self._spark, "rows")
+        self._folders.add(folder)
+        with session_options(self._spark, FREE_SHUFFLES):
+            rows.write.mode("append").parquet(folder, compression="zstd")
+        table = self._spark.read.schema(rows.schema).parquet(folder)
+        self._tables[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned, ahead of the others."""
+        for table in tables:
+            self.release_folder(self._tables.pop(table))
+
+    def release_folder(self, folder: str) -> None:
+        """Remove a folder if this workspace made it, and leave any other alone."""
+        if folder in self._folders:
+            self._folders.remove(folder)
+            system, path = _locate(self._spark, folder)
+            system.delete(path, True)
+            system.cancelDeleteOnExit(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage, in a table that outlives any executor."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """Compute rows once and cut their lineage, in a table that lasts as long as the application."""
+    return Workspace(rows.sparkSession).store(rows)
 
 
 def _locate(spark: SparkSession, location: str):
