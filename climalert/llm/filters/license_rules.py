@@ -117,7 +117,7 @@ _TAGS = _rules(
 # Characteristic sentences of license texts and of their standard notices.
 _WORDINGS = _rules(
     Evidence.WORDING,
-    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining"),
+    ("mit", "hereby granted", "permission is hereby granted free of charge to any person"),
     ("mit", "substantial portions", "shall be included in all copies or substantial portions of"),
     ("mit", "sublicense", "merge publish distribute sublicense and or sell copies of the software"),
     ("x11", "x consortium", "the name of the x consortium shall not be used in advertising"),
@@ -142,7 +142,7 @@ _WORDINGS = _rules(
     ("ncsa", "to deal with", "to deal with the software without restriction"),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
     ("cc0", "has waived", "has waived all copyright and related or neighbou?ring rights"),
-    ("cc0", "affirmer", "affirmer hereby overtly fully permanently irrevocably and unconditionally"),
+    ("cc0", "affirmer", "affirmer hereby overtly fully permanently irrevocably and"),
     ("beerware", "buy me a beer", "you think this stuff is worth it you can buy me a beer"),
     ("json", "good not evil", "the software shall be used for good not evil"),
     ("blessing", "a blessing", "in place of a legal notice here is a blessing"),
@@ -150,7 +150,7 @@ _WORDINGS = _rules(
     ("gpl", "copyleft", "is a free copyleft license for software and other kinds of works the"),
     ("gpl", "no warranty", "comes with absolutely no warranty for details type show w"),
     ("agpl", "network server", "cooperation with the community in the case of network server"),
-    ("agpl", "remote network", "remote network interaction use with the gnu general public license"),
+    ("agpl", "remote network", "remote network interaction use with the gnu general public"),
     ("lgpl", "combined work", "a combined work is a work produced by combining or linking"),
     ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts"),
     ("classpath-exception", "independent modules", "link this library with independent modules"),
@@ -171,9 +171,9 @@ _WORDINGS = _rules(
     ("public-domain", "public domain", "(?:dedicated|released) (?:in)?to the public domain"),
     ("public-domain", "public domain", "placed in(?:to)? the public domain"),
     ("public-domain", "public domain", "this (?:work|file|code|text) is in the public domain"),
-    ("public-domain", "government", "work of the (?:u s|united states) government and is not subject"),
+    ("public-domain", "government", "is a work of the (?:u s|united states) government"),
     ("proprietary", "no part of", r"no part of this(?: \S+){1,3}? may be (?:reproduced|copied)"),
-    ("proprietary", "unauthori", r"unauthori[sz]ed copying(?: \S+){0,8}? is (?:strictly )?prohibited"),
+    ("proprietary", "unauthori", r"unauthori[sz]ed copying(?: \S+){0,10}? prohibited"),
     ("proprietary", "not sold", "is licen[sc]ed not sold"),
     ("proprietary", "rewritten", "may not be published broadcast rewritten or redistributed"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),

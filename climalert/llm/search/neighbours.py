@@ -101,7 +101,8 @@ class NeighbourIndex:
                 block = _VectorBlock(pa.table(batch), forest)
                 everything = np.arange(len(batch))
                 matches, places = block.rerank(query_ids, points, [everything] * len(points), k)
-                yield from matches.append_column("leaves", batch["leaves"].take(places)).to_batches()
+                matches = matches.append_column("leaves", batch["leaves"].take(places))
+                yield from matches.to_batches()
 
         found = self.rows.mapInArrow(compare_with_all, f"{_MATCHES}, leaves array<int>")
         truth = _ranked(found, k).select("query_id", "leaves").toArrow()
