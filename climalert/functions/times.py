@@ -5,6 +5,8 @@ Times are ``timestamp_ntz`` and mean UTC. Spark's ``date_trunc``, ``date_format`
 daylight-saving gap. The expressions here do not.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# Spark's first watermark is 1970, and would drop all that is dated earlier. Watermarks therefore
+# see times lifted by a whole number of the calendar's 400-year cycles.
+_LIFT_YEARS = 2000
+WATERMARK_LIFT_SECONDS = _LIFT_YEARS // 400 * 146_097 * 86_400
+
 # How times are written in readings and in window alerts.
 READING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 ALERT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -52,7 +59,7 @@ def from_micros(count: Column) -> Column:
 
 
 def to_instant(time: Column) -> Column:
-    """The same moment as a zoned ``timestamp``, the only type that watermarks accept."""
+    """The same moment as a zoned ``timestamp``."""
     return F.timestamp_micros(micros(time))
 
 
@@ -61,6 +68,23 @@ def from_instant(instant: Column) -> Column:
     return from_micros(F.unix_micros(instant))
 
 
+def to_lifted(time: Column) -> Column:
+    """A time as watermarks see it: zoned, and after 1970 even if it lies in the year 1."""
+    return to_instant(time + seconds(WATERMARK_LIFT_SECONDS))
+
+
+def from_lifted(instant: Column) -> Column:
+    """The time that a lifted one stands for."""
+    return from_instant(instant) - seconds(WATERMARK_LIFT_SECONDS)
+
+
+def reported_watermark(text: str) -> datetime | None:
+    """The time that a stream's lifted watermark stands for; none before it has first moved."""
+    year, _, rest = text.removesuffix("Z").partition("-")
+    year = int(year) - _LIFT_YEARS
+    return datetime.fromisoformat(f"{year:04d}-{rest}") if year > 0 else None
+
+
 def seconds(count: int) -> Column:
     """An interval to add to or subtract from a time."""
     return F.expr(f"INTERVAL {count:d} SECONDS")
@@ -71,6 +95,11 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return _length_in_micros(later - earlier) / SECOND
 
 
+def hour_number(time: Column) -> Column:
+    """Which hour since 1970 holds a time."""
+    return F.floor(micros(time) / HOUR)
+
+
 def period_start(time: Column | str, period: str) -> Column:
     """The start of the period, such as ``"1 minute"``, that holds a time.
 

@@ -9,15 +9,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climalert.functions.times import from_instant, period_start, seconds, to_instant
+from climalert.functions.times import (
+    WATERMARK_LIFT_SECONDS,
+    from_lifted,
+    period_start,
+    seconds,
+    to_lifted,
+)
 from climalert.settings import Windows
 
 Summaries = Mapping[str, Column]
 
 
-def sliding_window(time: str, windows: Windows) -> Column:
+def sliding_window(time: str, windows: Windows, lift_seconds: int = 0) -> Column:
     """The half-open windows that hold a time, as ``window``. Rows without a time are in none."""
-    return F.window(time, f"{windows.length_seconds} seconds", f"{windows.slide_seconds} seconds")
+    spans = windows.length_seconds, windows.slide_seconds, lift_seconds % windows.slide_seconds
+    return F.window(time, *[f"{span} seconds" for span in spans])
 
 
 def window_start(time: str, windows: Windows) -> Column:
@@ -50,15 +57,27 @@ def closing_window_averages(readings: DataFrame, time: str, windows: Windows) ->
     return per_closing_window(readings, time, windows, average_summaries())
 
 
-def sensor_window_sums(log: DataFrame, windows: Windows) -> DataFrame:
-    """Per window and sensor, the sum and number of each measure, from which averages can merge."""
-    sums = {
+def measure_sums() -> dict[str, Column]:
+    """The sum and number of each measure, from which averages can merge."""
+    return {
         "t_sum": F.sum("temperature"),
         "h_sum": F.sum("humidity"),
         "t_count": F.count("temperature"),
         "h_count": F.count("humidity"),
     }
-    return per_window(log, "reading_time", windows, sums, ["sensor_id"]).drop("window_end")
+
+
+def with_averages(sums: DataFrame) -> DataFrame:
+    """Add ``t_avg`` and ``h_avg`` to rows of ``measure_sums``."""
+    return sums.withColumns(
+        {"t_avg": F.try_divide("t_sum", "t_count"), "h_avg": F.try_divide("h_sum", "h_count")}
+    )
+
+
+def sensor_window_sums(log: DataFrame, windows: Windows) -> DataFrame:
+    """The ``measure_sums`` per window and sensor."""
+    sums = per_window(log, "reading_time", windows, measure_sums(), ["sensor_id"])
+    return sums.drop("window_end")
 
 
 def per_window(
@@ -80,17 +99,17 @@ def per_closing_window(
     """
     return (
         watermarked(rows, time, windows)
-        .groupBy(sliding_window("instant", windows), *by)
+        .groupBy(sliding_window("instant", windows, WATERMARK_LIFT_SECONDS), *by)
         .agg(*[value.alias(name) for name, value in summaries.items()])
-        .withColumn("window_start", from_instant(F.col("window.start")))
-        .withColumn("window_end", from_instant(F.col("window.end")))
+        .withColumn("window_start", from_lifted(F.col("window.start")))
+        .withColumn("window_end", from_lifted(F.col("window.end")))
     )
 
 
 def watermarked(rows: DataFrame, time: str, windows: Windows) -> DataFrame:
-    """A stream with its time as ``instant``, by which Spark judges lateness and releases state."""
+    """A stream with its lifted time as ``instant``, by which Spark judges lateness."""
     if windows.max_lead_seconds is not None:
         ahead = F.col(time) > F.col("msg_time") + seconds(windows.max_lead_seconds)
         rows = rows.observe("clocks", F.count_if(ahead).alias("fast_clock_readings")).where(~ahead)
-    timed = rows.withColumn("instant", to_instant(F.col(time)))
+    timed = rows.withColumn("instant", to_lifted(F.col(time)))
     return timed.withWatermark("instant", f"{windows.lateness_seconds} seconds")

@@ -1,6 +1,7 @@
 """The console as a sink."""
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 
@@ -8,16 +9,18 @@ from climalert.session import cached
 from climalert.sources.folders import FolderTopics
 from climalert.sources.tables import Batch
 
+MESSAGES_PER_PIECE = 10_000
+
 
 @dataclass(frozen=True)
 class Console:
-    """Prints how many messages each batch has, and the first ``rows`` of them with cells uncut.
+    """Prints how many messages each batch has, and then every one of them, uncut.
 
-    Only the printed rows leave the executors, whereas Spark's own console format gathers a whole
-    batch to print a few. A ``transcript`` keeps every message.
+    Messages leave the executors a piece at a time, whereas Spark's own console format gathers a
+    whole batch. With ``preview_rows``, only so many are shown. A ``transcript`` keeps them all.
     """
 
-    rows: int
+    preview_rows: int | None = None
     transcript: FolderTopics | None = None
 
     def send(self, messages: DataFrame, batch: Batch) -> None:
@@ -25,5 +28,11 @@ class Console:
         with cached(messages):
             if self.transcript:
                 self.transcript.send(messages, batch)
-            print(f"Batch {batch.number}: {messages.count()} messages", flush=True)
-            messages.select("msg_key", "msg_value").show(self.rows, truncate=False)
+            count, texts = messages.count(), messages.select("msg_key", "msg_value")
+            print(f"Batch {batch.number}: {count} messages", flush=True)
+            if self.preview_rows is not None:
+                return texts.show(self.preview_rows, truncate=False)
+            if count > MESSAGES_PER_PIECE:
+                texts = texts.repartition(ceil(count / MESSAGES_PER_PIECE))
+            for key, value in texts.toLocalIterator():
+                print(key or "-", "-" if value is None else value, sep="\t", flush=True)

@@ -37,13 +37,14 @@ def open_source(settings: Settings) -> Source:
     raise SettingsError("source.kind must be kafka, or folder or export with a source.path")
 
 
-def open_sink(settings: Settings) -> Sink:
-    """The sink that the settings name."""
+def open_sink(settings: Settings, preview: bool = False) -> Sink:
+    """The sink that the settings name. A job that keeps no progress may ask for a ``preview``."""
     match settings.sink:
         case Endpoint("kafka"):
             return KafkaTopics(settings.broker)
         case Endpoint("folder", str(path)):
             return FolderTopics(path)
         case Endpoint("console", path):
-            return Console(settings.stream.console_rows, FolderTopics(path) if path else None)
+            preview_rows = settings.stream.console_rows if preview else None
+            return Console(preview_rows, FolderTopics(path) if path else None)
     raise SettingsError("sink.kind must be kafka, console, or folder with a sink.path")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from climalert.functions.times import reported_watermark
 from climalert.session import session_options
 from climalert.settings import Settings, Stream
 from climalert.sources.tables import Batch
@@ -66,7 +67,7 @@ class RunReport:
         self.late_rows += late_rows
         self.state_rows = sum(state.numRowsTotal for state in progress.stateOperators)
         if watermark := progress.eventTime.get("watermark"):
-            self.watermark = datetime.fromisoformat(watermark).replace(tzinfo=None)
+            self.watermark = reported_watermark(watermark)
         for metrics in progress.observedMetrics.values():
             self.counters.update(metrics.asDict())
         log.log(

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climalert.functions.times import exact_time, from_instant, lenient_time
+from climalert.functions.times import exact_time, from_lifted, lenient_time
 from climalert.operators import window_alerts
 from climalert.operators.readings import TimeParser
 from climalert.operators.rules import by_metric
@@ -52,7 +52,7 @@ def publish_touched_windows(spark: SparkSession, settings: Settings) -> RunRepor
 
 
 def watch_on_console(spark: SparkSession, settings: Settings) -> RunReport:
-    """Show the alerts of all windows on the console, always starting from the earliest record.
+    """Preview the alerts of all windows on the console, always starting from the earliest record.
 
     Times must have the exact pattern. Needs no alert topic, and its checkpoint is thrown away.
     """
@@ -62,7 +62,8 @@ def watch_on_console(spark: SparkSession, settings: Settings) -> RunReport:
         checkpoint_root=scratch_folder(spark, "console"),
     )
     averages = _open_averages(spark, settings, exact_time)
-    return run(settings, _publication("console_window_alerts", averages, settings, "complete"))
+    output = _publication("console_window_alerts", averages, settings, "complete", preview=True)
+    return run(settings, output)
 
 
 def digest_hours(spark: SparkSession, settings: Settings) -> RunReport:
@@ -76,7 +77,7 @@ def digest_hours(spark: SparkSession, settings: Settings) -> RunReport:
         F.collect_set("window_start").alias("starts")
     )
     digest = hours.select(
-        from_instant(F.col("window.start")).alias("hour_start"),
+        from_lifted(F.col("window.start")).alias("hour_start"),
         "code",
         F.size("starts").alias("windows"),
         F.array_min("starts").alias("first_window"),
@@ -94,8 +95,10 @@ def _closing(spark: SparkSession, settings: Settings) -> DataFrame:
     return closing_window_averages(reading_stream(spark, settings), "event_time", settings.windows)
 
 
-def _publication(name: str, averages: DataFrame, settings: Settings, mode: str) -> Output:
+def _publication(
+    name: str, averages: DataFrame, settings: Settings, mode: str, preview: bool = False
+) -> Output:
     rules = rules_in_force(averages.sparkSession, settings)
     messages = window_alerts.encode(rules.alerts(averages), settings.topics.window_alerts)
-    sink = open_sink(settings)
+    sink = open_sink(settings, preview)
     return Output(name, messages.select("topic", "msg_key", "msg_value"), sink.send, mode)

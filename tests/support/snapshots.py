@@ -167,6 +167,8 @@ def _sensor_values(dice: random.Random) -> list[tuple]:
     now = max(sent for _, sent, _ in values)
     for sensor, silence in ((30, 86400), (31, 86400.000001), (32, 90000.7)):
         values.append((reading(_STRETCHES[0], sensor=sensor), now - silence, "other_topic"))
+    reset = json.loads(reading(0, 46, 15)) | {"timestamp": "1969-12-31 19:00:05"}
+    values.append((json.dumps(reset).encode(), _STRETCHES[0], "sensor_feed"))
     return values
 
 
