@@ -70,7 +70,6 @@ _STORED = (
     feed.WINDOW_AVERAGES,
     feed.DELIVERY_DELAYS,
     sensors.LATEST_READINGS,
-    sensors.RUNS,
     sensors.FINISHED_RUNS,
     sensors.CONTACTS,
     event_files.EVENTS,
@@ -85,6 +84,7 @@ _STORED = (
 
 TABLES: dict[str, Callable[[SparkSession, Settings], DataFrame]] = {
     **{table.name: table.load for table in _STORED},
+    sensors.RUN_PIECES.name: sensors.reporting_runs,
     sensors.SENSOR_WINDOWS.name: sensors.sensor_alerts,
     history.HISTORY.name: history.read_history,
     "publication_log": publication_log.read_publications,

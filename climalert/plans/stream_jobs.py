@@ -127,7 +127,7 @@ def stream_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's reporting runs, with their averages."""
     settings = Replay(spark, data_dir, "sensor_messages").settings
     sensors.summarise_runs(spark, settings)
-    return sensors.RUNS.load(spark, settings).drop("shard")
+    return sensors.reporting_runs(spark, settings)
 
 
 def stream_finished_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ partitions that received rows, once all tasks have succeeded. A table has one wr
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -81,6 +81,8 @@ class Table(_Parquet):
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows; none before the first write."""
         rows = read_or_empty(spark, self.path, self.schema)
+        if lost := self._lost_partitions(spark):
+            rows = rows.union(read_folders(spark, self._staged.path, lost, self.schema))
         return rows.where(F.col(self.never_null).isNotNull()) if self.never_null else rows
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -110,16 +112,28 @@ class Table(_Parquet):
         """Merge changes, at most one per key, into the partitions that they touch.
 
         ``merge`` receives those partitions' rows together with the changes and returns one row per
-        key. Other partitions are neither read nor written.
+        key. Other partitions are neither read nor written. The merged partitions are completed in a
+        second folder before any stored one is swapped, so a crash during the swap loses no row.
         """
         spark = changes.sparkSession
         if not files.exists(spark, self.path):
             return self.replace_partitions(changes)
-        (partition,) = self.partition_by
+        (partition,), staged = self.partition_by, self._staged
+        if lost := self._lost_partitions(spark):
+            self.replace_partitions(read_folders(spark, staged.path, lost, self.schema))
         with cached(_conform(changes, self.schema)) as changes:
-            touched = changes.agg(F.collect_set(partition)).first()[0]
-            stored = self.read(spark).where(F.col(partition).isin(touched))
-            self.replace_partitions(merge(stored.unionByName(changes)))
+            touched = F.col(partition).isin(changes.agg(F.collect_set(partition)).first()[0])
+            staged.replace_partitions(merge(self.read(spark).where(touched).unionByName(changes)))
+        overwrite_partitions(staged.read(spark).where(touched), self.path, partition)
+
+    @property
+    def _staged(self) -> Self:
+        return replace(self, name=f"{self.name}.staged")
+
+    def _lost_partitions(self, spark: SparkSession) -> set[str]:
+        """The folders that an interrupted swap took away and did not put back."""
+        staged = set(_folder_names(spark, f"{self._staged.path}/*=*"))
+        return staged and staged - set(_folder_names(spark, f"{self.path}/*=*"))
 
 
 @dataclass(frozen=True)
@@ -130,6 +144,12 @@ class Journal(_Parquet):
         """The stored rows, each with the ``writer`` and ``batch`` that added it."""
         return read_or_empty(spark, self.path, f"{self.schema}, writer string, batch bigint")
 
+    def read_only(self, spark: SparkSession, values: Iterable[int]) -> DataFrame:
+        """Like ``read``, for some values of the first partition column; no others are listed."""
+        folders = [f"{self.partition_by[0]}={value}" for value in values]
+        schema = f"{self.schema}, writer string, batch bigint"
+        return read_folders(spark, self.path, folders, schema)
+
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add the rows of one batch."""
         rows = _conform(rows, self.schema).withColumns(batch.columns())
@@ -140,25 +160,49 @@ class Journal(_Parquet):
 class Changelog(_Parquet):
     """A keyed result that is too large to rewrite: batches append versions, and the newest counts.
 
-    A write costs as much as its changes, however large the table has grown.
+    A write costs as much as its changes. Writes are numbered by their ``place`` in an ``era``, so
+    their order does not depend on any clock. The first write of an era carries over the newest
+    version of every key, after which the folders of earlier eras are no longer read.
     """
 
     key: tuple[str, ...] = ()
+    writes_per_era: int = 100
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The newest version of every key."""
-        names = StructType.fromDDL(self.schema).names
-        values = [name for name in names if name not in self.key]
-        newest = [F.max_by(name, "written_at").alias(name) for name in values]
-        return self._versions().read(spark).groupBy(*self.key).agg(*newest).select(*names)
+        era, _ = self._current_era(spark)
+        return self._newest(self._versions().read_only(spark, [era]))
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add new versions, at most one per key."""
-        now = F.unix_micros(F.current_timestamp())
-        self._versions().append(rows.withColumn("written_at", now), batch)
+        """Add new versions, at most one per key. A replayed batch takes its old place."""
+        spark, versions = rows.sparkSession, self._versions()
+        era, places = self._current_era(spark)
+        place = places.get(batch, len(places))
+        if place >= self.writes_per_era:
+            era, place = era + 1, 0
+        if era and not place:
+            fresh = _conform(rows, self.schema).withColumn("place", F.lit(self.writes_per_era))
+            earlier = versions.read_only(spark, [era - 1]).select(*fresh.columns)
+            rows = self._newest(earlier.union(fresh))
+        versions.append(rows.withColumns({"era": F.lit(era), "place": F.lit(place)}), batch)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        names = StructType.fromDDL(self.schema).names
+        newest = [F.max_by(name, "place").alias(name) for name in names if name not in self.key]
+        return versions.groupBy(*self.key).agg(*newest).select(*names)
+
+    def _current_era(self, spark: SparkSession) -> tuple[int, dict[Batch, int]]:
+        """The last era that holds a write, and the place of each of its writes."""
+        eras = (int(name.partition("=")[2]) for name in _folder_names(spark, f"{self.path}/era=*"))
+        for era in sorted(eras, reverse=True):
+            paths = files.matching_paths(spark, f"{self.path}/era={era}/place=*/writer=*/batch=*")
+            writes = [[part.partition("=")[2] for part in path.split("/")[-3:]] for path in paths]
+            if writes:
+                return era, {Batch(writer, int(n)): int(place) for place, writer, n in writes}
+        return 0, {}
 
     def _versions(self) -> Journal:
-        return Journal(self.name, f"{self.schema}, written_at bigint", self.partition_by, self.root)
+        return Journal(self.name, f"{self.schema}, era int, place int", ("era", "place"), self.root)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -174,8 +218,26 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema)
     if files.exists(spark, path):
         return spark.read.schema(fields).parquet(path).select(*fields.names)
+    return _no_rows(spark, fields)
+
+
+def read_folders(spark: SparkSession, path: str, names: Iterable[str], schema: str) -> DataFrame:
+    """The rows of those of the named partition folders below a path that exist."""
+    fields = StructType.fromDDL(schema)
+    folders = [f"{path}/{name}" for name in names if files.exists(spark, f"{path}/{name}")]
+    if not folders:
+        return _no_rows(spark, fields)
+    reader = spark.read.schema(fields).option("basePath", path)
+    return reader.parquet(*folders).select(*fields.names)
+
+
+def _no_rows(spark: SparkSession, fields: StructType) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(F.lit(None).cast(fields)))).limit(0)
 
 
+def _folder_names(spark: SparkSession, pattern: str) -> list[str]:
+    return [path.rpartition("/")[2] for path in files.matching_paths(spark, pattern)]
+
+
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
     return rows.to(StructType.fromDDL(schema))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climalert.functions.times import SECOND, from_micros
+from climalert.functions.times import SECOND, from_micros, hour_number
 from climalert.operators import coincidence, cooldown, incidents, reading_alerts, readings
 from climalert.operators.payloads import ARRIVAL_ORDER
 from climalert.scaling.sequences import TIME_BLOCK
@@ -32,7 +32,7 @@ HEAT_WITH_HUMIDITY = Changelog(
     key=("msg_partition", "msg_offset"),
 )
 
-_ALERTS_SEEN = Journal("seen", f"{_SENT_ALERT}, humid boolean")
+_ALERTS_SEEN = Journal("seen", f"{_SENT_ALERT}, humid boolean, hour bigint", ("hour",))
 
 
 def route_alerts(spark: SparkSession, settings: Settings) -> RunReport:
@@ -78,13 +78,16 @@ def throttle_alerts(spark: SparkSession, settings: Settings) -> RunReport:
     state = CarriedState(settings, table.name, cooldown.NOTIFICATION)
 
     def write(alerts: DataFrame, batch: Batch) -> None:
-        running = state.before(alerts.sparkSession, batch)
-        with (
-            cached(cooldown.tally_alerts(alerts, running)) as tallies,
-            cached(cooldown.notifications(tallies, settings.waits.cooldown_seconds)) as notified,
-        ):
-            table.append(notified.join(running, running.columns, "left_anti"), batch)
-            state.save(cooldown.latest_notifications(notified), batch)
+        known, keys = state.before(alerts.sparkSession, batch), list(cooldown.KEYS)
+        with cached(alerts.select(*keys, "msg_time")) as fresh:
+            touched = fresh.select(*keys).distinct()
+            running = known.join(touched, keys, "left_semi")
+            with cached(cooldown.tally_alerts(fresh, running)) as tallies:
+                notified = cooldown.notifications(tallies, settings.waits.cooldown_seconds)
+                with cached(notified):
+                    table.append(notified.join(known, known.columns, "left_anti"), batch)
+                    resting = known.join(touched, keys, "left_anti")
+                    state.save(resting.unionByName(cooldown.latest_notifications(notified)), batch)
 
     records = open_source(settings).stream(spark, *settings.topics.reading_alerts)
     return run(settings, Output(table.name, reading_alerts.building_alerts(records), write))
@@ -93,8 +96,8 @@ def throttle_alerts(spark: SparkSession, settings: Settings) -> RunReport:
 def pair_heat_with_humidity(spark: SparkSession, settings: Settings) -> RunReport:
     """Store the temperature alerts that a humidity alert of the same building accompanies.
 
-    Alerts may arrive in any order. Those seen so far are kept with the checkpoint, and each batch
-    works out again only the buildings and blocks of time that it touches.
+    Alerts may arrive in any order. Those seen so far are kept with the checkpoint, by hour. Each
+    batch reads only the hours, and works out again only the buildings, that it touches.
     """
     table = HEAT_WITH_HUMIDITY.at(settings)
     seen = _ALERTS_SEEN.under(checkpoint_folder(settings, table.name))
@@ -105,27 +108,27 @@ def pair_heat_with_humidity(spark: SparkSession, settings: Settings) -> RunRepor
         return reading_alerts.building_alerts(records).withColumn("humid", F.lit(humid))
 
     def write(alerts: DataFrame, batch: Batch) -> None:
-        seen.append(alerts, batch)
-        nearby, blocks = _affected(seen.read(alerts.sparkSession), batch, within)
-        table.append(coincidence.coinciding(nearby, blocks, within), batch)
+        with cached(alerts.withColumn("hour", hour_number(F.col("msg_time")))) as added:
+            seen.append(added.hint("rebalance", "hour"), batch)
+            nearby, blocks = _affected(seen, added, batch, within)
+            table.append(coincidence.coinciding(nearby, blocks, within), batch)
 
     heat = alert_stream(settings.topics.temperature_alerts, humid=False)
     humidity = alert_stream(settings.topics.humidity_alerts, humid=True)
     return run(settings, Output(table.name, heat.unionByName(humidity), write))
 
 
-def _affected(seen: DataFrame, batch: Batch, within_seconds: int) -> tuple[DataFrame, DataFrame]:
-    """The alerts from around the time of a batch, and the blocks of theirs that it touches."""
-    if batch.number == 0:
-        return seen, coincidence.timeline(seen, within_seconds)
-    added = seen.where(F.col("batch") == batch.number)
+def _affected(
+    seen: Journal, added: DataFrame, batch: Batch, within_seconds: int
+) -> tuple[DataFrame, DataFrame]:
+    """The alerts from the hours around a batch, and the blocks of theirs that it touches."""
     fresh = coincidence.timeline(added, within_seconds)
-    first, last = fresh.agg(F.min("block"), F.max("block")).first()
-    if first is None:
+    if batch.number == 0:
         return added, fresh
-    reach = within_seconds * SECOND
-    span = [from_micros(F.lit(edge)) for edge in (first - reach, last + TIME_BLOCK + reach)]
-    nearby = seen.where(F.col("msg_time").between(*span))
-    touched = fresh.select("building_id", "block").distinct()
+    touched, reach = fresh.select("building_id", "block").distinct(), within_seconds * SECOND
+    edges = (F.col("block") - reach, F.col("block") + TIME_BLOCK + reach)
+    hours = F.explode(F.sequence(*[hour_number(from_micros(edge)) for edge in edges]))
+    needed = [hour for (hour,) in touched.select(hours).distinct().collect()]
+    nearby = seen.read_only(added.sparkSession, needed)
     blocks = coincidence.timeline(nearby, within_seconds)
     return nearby, blocks.join(touched, ["building_id", "block"], "left_semi")

@@ -1,45 +1,49 @@
 """Jobs that follow each sensor on its own."""
 
-from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climalert.functions.measures import alerting
 from climalert.functions.numbers import whole_quotient
-from climalert.functions.times import SECOND, from_instant, micros, seconds
+from climalert.functions.times import DAY, SECOND, from_lifted, from_micros, micros, seconds
 from climalert.operators import readings
 from climalert.operators.payloads import ARRIVAL_ORDER
 from climalert.operators.rules import by_metric
-from climalert.operators.windows import average_summaries, watermarked
+from climalert.operators.windows import average_summaries, measure_sums, watermarked, with_averages
+from climalert.scaling.sequences import consecutive_runs
 from climalert.session import session_options
 from climalert.settings import Settings
-from climalert.sources.tables import Batch, Changelog, Journal, Table
+from climalert.sources.tables import Changelog, Journal
 from climalert.streaming import horizon
 from climalert.streaming.inputs import reading_stream, rules_in_force, sensor_records
 from climalert.streaming.runner import Output, RunReport, run
 
-SHARDS = 8
-
-LATEST_READINGS = Table(
+LATEST_READINGS = Changelog(
     "sensor_latest",
     "sensor_id bigint, event_time timestamp_ntz, temperature int, humidity int, alerting boolean, "
-    "msg_time timestamp_ntz, msg_partition int, msg_offset bigint, shard int",
-    ("shard",),
+    "msg_time timestamp_ntz, msg_partition int, msg_offset bigint",
+    key=("sensor_id",),
+)
+
+RUN_PIECES = Changelog(
+    "sensor_runs",
+    "sensor_id bigint, window_start timestamp_ntz, first timestamp_ntz, last timestamp_ntz, "
+    "readings bigint, t_sum bigint, h_sum bigint, t_count bigint, h_count bigint",
+    key=("sensor_id", "window_start"),
 )
 
-_RUN = (
+FINISHED_RUNS = Journal(
+    "finished_sensor_runs",
     "sensor_id bigint, run_start timestamp_ntz, run_end timestamp_ntz, readings bigint, "
-    "t_avg double, h_avg double"
+    "t_avg double, h_avg double",
 )
-RUNS = Table("sensor_runs", f"{_RUN}, shard int", ("shard",))
-FINISHED_RUNS = Journal("finished_sensor_runs", _RUN)
 
-CONTACTS = Table(
+CONTACTS = Changelog(
     "sensor_contacts",
-    "sensor_id bigint, last_heard timestamp_ntz, messages bigint, shard int",
-    ("shard",),
+    "sensor_id bigint, last_heard timestamp_ntz, messages bigint",
+    key=("sensor_id",),
 )
 
 SENSOR_WINDOWS = Changelog(
@@ -58,34 +62,45 @@ _MERGE_BEFORE_SHUFFLE = {
 def keep_latest_readings(spark: SparkSession, settings: Settings) -> RunReport:
     """Keep a table of each sensor's latest reading and whether it is outside the limits."""
     table = LATEST_READINGS.at(settings)
-
-    def latest(rows: DataFrame) -> DataFrame:
-        reading = F.struct("event_time", *ARRIVAL_ORDER, "temperature", "humidity")
-        newest = rows.groupBy("sensor_id").agg(F.max(reading).alias("reading"))
-        newest = newest.select("sensor_id", "reading.*")
-        return _sharded(newest.withColumn("alerting", alerting(settings.limits)))
-
-    def write(rows: DataFrame, batch: Batch) -> None:
-        table.upsert(latest(rows), latest)
-
-    needed = ("sensor_id", "event_time", *ARRIVAL_ORDER, "temperature", "humidity")
-    return run(settings, Output(table.name, _by_sensor(spark, settings).select(*needed), write))
+    reading = F.struct("event_time", *ARRIVAL_ORDER, "temperature", "humidity")
+    newest = _by_sensor(spark, settings).groupBy("sensor_id").agg(F.max(reading).alias("reading"))
+    latest = newest.select("sensor_id", "reading.*")
+    latest = latest.withColumn("alerting", alerting(settings.limits))
+    return run(settings, Output(table.name, latest, table.append, "update", large_state=True))
 
 
 def summarise_runs(spark: SparkSession, settings: Settings) -> RunReport:
-    """Keep a table of each sensor's reporting runs. A late reading may join two runs into one.
+    """Keep the pieces of each sensor's reporting runs, which ``reporting_runs`` puts together.
 
-    As any run may still change, all stay in state and every trigger rewrites the table. For a job
-    that runs for long, store finished runs instead.
+    A piece covers a stretch of time no longer than the gap that ends a run, so it lies in a single
+    run whatever arrives later. A trigger writes only the pieces that its readings fall into.
     """
-    table = RUNS.at(settings)
-    runs = _runs(_by_sensor(spark, settings), "event_time", settings, lambda time: time)
-
-    def write(rows: DataFrame, batch: Batch) -> None:
-        table.replace_partitions(_sharded(rows))
-
-    with session_options(spark, _MERGE_BEFORE_SHUFFLE):
-        return run(settings, Output(table.name, runs, write, "complete", large_state=True))
+    table, gap = RUN_PIECES.at(settings), settings.waits.run_gap_seconds
+    stretches = replace(settings.windows, length_seconds=gap, slide_seconds=gap)
+    edges = {"first": F.min("event_time"), "last": F.max("event_time"), "readings": F.count("*")}
+    own = _by_sensor(spark, settings)
+    pieces = horizon.window_summaries(
+        own, stretches, settings.stream, edges | measure_sums(), by=["sensor_id"]
+    )
+    return run(settings, Output(table.name, pieces, table.append, "update", large_state=True))
+
+
+def reporting_runs(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Each sensor's runs so far, open ones included. A late reading may have joined two."""
+    sums = ["readings", *measure_sums()]
+    ends = F.posexplode(F.array(micros(F.col("first")), micros(F.col("last"))))
+    points = RUN_PIECES.load(spark, settings).select("sensor_id", *sums, ends.alias("end", "at"))
+    points = points.withColumns({name: F.col(name) * F.col("end") for name in sums})
+    gap, totals = settings.waits.run_gap_seconds * SECOND, dict.fromkeys(sums, F.sum)
+    runs = consecutive_runs(points, ["sensor_id"], "at", DAY, gap, summaries=totals)
+    return with_averages(runs).select(
+        "sensor_id",
+        from_micros(F.col("run_first")).alias("run_start"),
+        from_micros(F.col("run_last")).alias("run_end"),
+        "readings",
+        "t_avg",
+        "h_avg",
+    )
 
 
 def store_finished_runs(spark: SparkSession, settings: Settings) -> RunReport:
@@ -96,8 +111,14 @@ def store_finished_runs(spark: SparkSession, settings: Settings) -> RunReport:
     table = FINISHED_RUNS.at(settings)
     lateness = settings.stream.horizon_seconds or settings.windows.lateness_seconds
     closing = replace(settings.windows, lateness_seconds=lateness)
-    timed = watermarked(_by_sensor(spark, settings), "event_time", closing)
-    runs = _runs(timed, "instant", settings, from_instant)
+    gap = settings.waits.run_gap_seconds
+    runs = (
+        watermarked(_by_sensor(spark, settings), "event_time", closing)
+        .groupBy("sensor_id", F.session_window("instant", f"{gap} seconds"))
+        .agg(*[value.alias(name) for name, value in average_summaries().items()])
+        .withColumn("run_start", from_lifted(F.col("session_window.start")))
+        .withColumn("run_end", from_lifted(F.col("session_window.end")) - seconds(gap))
+    )
     with session_options(spark, _MERGE_BEFORE_SHUFFLE):
         return run(settings, Output(table.name, runs, table.append, large_state=True))
 
@@ -113,15 +134,7 @@ def track_contacts(spark: SparkSession, settings: Settings) -> RunReport:
         .groupBy("sensor_id")
         .agg(F.max("msg_time").alias("last_heard"), F.count("*").alias("messages"))
     )
-
-    def newest(rows: DataFrame) -> DataFrame:
-        growing = [F.max(name).alias(name) for name in ("last_heard", "messages")]
-        return rows.groupBy("shard", "sensor_id").agg(*growing)
-
-    def write(heard: DataFrame, batch: Batch) -> None:
-        table.upsert(_sharded(heard), newest)
-
-    return run(settings, Output(table.name, contacts, write, "update", large_state=True))
+    return run(settings, Output(table.name, contacts, table.append, "update", large_state=True))
 
 
 def silent_sensors(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -161,19 +174,3 @@ def sensor_alerts(spark: SparkSession, settings: Settings) -> DataFrame:
 
 def _by_sensor(spark: SparkSession, settings: Settings) -> DataFrame:
     return reading_stream(spark, settings).where(F.col("sensor_id").isNotNull())
-
-
-def _runs(
-    rows: DataFrame, time: str, settings: Settings, as_utc: Callable[[Column], Column]
-) -> DataFrame:
-    gap = settings.waits.run_gap_seconds
-    return (
-        rows.groupBy("sensor_id", F.session_window(time, f"{gap} seconds"))
-        .agg(*[value.alias(name) for name, value in average_summaries().items()])
-        .withColumn("run_start", as_utc(F.col("session_window.start")))
-        .withColumn("run_end", as_utc(F.col("session_window.end")) - seconds(gap))
-    )
-
-
-def _sharded(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("shard", F.pmod(F.hash("sensor_id"), F.lit(SHARDS)))

@@ -6,32 +6,52 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climalert.batch.publish import publish_readings
-from climalert.functions.measures import alerting
+from climalert.functions.times import hour_number
 from climalert.operators import readings, window_alerts
-from climalert.operators.windows import window_averages
+from climalert.operators.rules import RuleSet
+from climalert.operators.windows import measure_sums, per_window, window_end, with_averages
 from climalert.session import cached
 from climalert.settings import Settings
 from climalert.sources.endpoints import open_sink
+from climalert.sources.folders import FolderTopics
 from climalert.sources.quarantine import quarantine_table, raw_value_if_bad
-from climalert.sources.tables import Batch
+from climalert.sources.tables import Batch, Journal
 from climalert.streaming.alert_topic import read_alerts
-from climalert.streaming.inputs import reading_stream, rules_in_force, sensor_records
+from climalert.streaming.inputs import rules_in_force, sensor_records
 from climalert.streaming.reading_alerts import alert_messages
-from climalert.streaming.runner import Output, RunReport, run_together
-from climalert.streaming.state import CarriedState
+from climalert.streaming.runner import Output, RunReport, checkpoint_folder, run
 from climalert.streaming.window_alerts import publish_all_windows
 
+STREAM = "service"
+
+# Each batch adds, for the windows that it touched, their sums and the keys of their alerts.
+_WINDOW_VERSIONS = Journal(
+    "windows",
+    "window_start timestamp_ntz, t_sum bigint, h_sum bigint, t_count bigint, h_count bigint, "
+    "keys array<string>, hour bigint",
+    ("hour",),
+)
+
 QUARANTINE = quarantine_table("service_quarantine")
 
 
-def serve_all_alerts(spark: SparkSession, settings: Settings) -> dict[str, RunReport]:
-    """Run window alerts, single-reading alerts and the quarantine as one service.
+def serve_all_alerts(spark: SparkSession, settings: Settings) -> RunReport:
+    """Run window alerts, single-reading alerts and the quarantine on one decoding of the topic.
 
     Window alerts are meant for a compacted topic. Their keys are repeatable, so a window that late
     readings change replaces its messages, and an alert that no longer holds is withdrawn by a
     message with its key and no value.
     """
-    return run_together(settings, _window_output(spark, settings), _record_output(spark, settings))
+    rules, sink = rules_in_force(spark, settings), open_sink(settings)
+
+    def write(decoded: DataFrame, batch: Batch) -> None:
+        with cached(decoded):
+            sink.send(alert_messages(decoded, settings), batch)
+            QUARANTINE.at(settings).append(readings.split_malformed(decoded)[1], batch)
+            _update_windows(decoded, batch, rules, settings)
+
+    decoded = raw_value_if_bad(readings.decode(sensor_records(spark, settings)))
+    return run(settings, Output(STREAM, decoded.drop("time_text"), write))
 
 
 def standing_messages(records: DataFrame) -> DataFrame:
@@ -53,45 +73,50 @@ def run_chain(spark: SparkSession, settings: Settings) -> dict[str, RunReport]:
     }
 
 
-def _window_output(spark: SparkSession, settings: Settings) -> Output:
-    name, topic = "service_window_alerts", settings.topics.window_alerts
-    rules, sink = rules_in_force(spark, settings), open_sink(settings)
-    standing = CarriedState(settings, name, "window_start timestamp_ntz, msg_key string")
-
-    def messages_for(touched: DataFrame) -> DataFrame:
-        # Rules that share a code each keep their own message, told apart by a number.
-        peers = Window.partitionBy("window_start", "metric", F.coalesce("code", F.lit("")))
-        number = F.row_number().over(peers.orderBy("message"))
-        alerts = rules.alerts(touched).withColumn("number", number)
-        messages = window_alerts.encode(alerts, topic, window_alerts.repeatable_key("number"))
-        return messages.select("window_start", "msg_key", "topic", "msg_value")
-
-    def write(touched: DataFrame, batch: Batch) -> None:
-        before = standing.before(touched.sparkSession, batch)
-        with cached(touched), cached(messages_for(touched)) as messages:
-            # State is saved only if the batch is computed, which a join with an empty side skips.
-            touched.count()
-            withdrawn = (
-                before.join(touched, "window_start", "left_semi")
-                .join(messages, "msg_key", "left_anti")
-                .withColumn("topic", F.lit(topic))
-            )
-            sink.send(messages.unionByName(withdrawn, allowMissingColumns=True), batch)
-            untouched = before.join(touched, "window_start", "left_anti")
-            standing.save(untouched.unionByName(messages.select(*before.columns)), batch)
-
-    averages = window_averages(reading_stream(spark, settings), "event_time", settings.windows)
-    return Output(name, averages, write, "update")
-
-
-def _record_output(spark: SparkSession, settings: Settings) -> Output:
-    sink, quarantine = open_sink(settings), QUARANTINE.at(settings)
-
-    def write(decoded: DataFrame, batch: Batch) -> None:
-        with cached(decoded):
-            sink.send(alert_messages(decoded, settings), batch)
-            quarantine.append(readings.split_malformed(decoded)[1], batch)
-
-    decoded = raw_value_if_bad(readings.decode(sensor_records(spark, settings)))
-    eventful = decoded.where(alerting(settings.limits) | F.col("event_time").isNull())
-    return Output("service_reading_alerts", eventful.drop("time_text"), write)
+def last_texts(spark: SparkSession, settings: Settings, reports: dict[str, RunReport]) -> DataFrame:
+    """What the reader of a chain on folder topics made of the alert job's last publication."""
+    topics, names = FolderTopics(settings.sink.path), settings.topics
+    is_last = F.col("batch") == reports["window_alerts"].last_batch
+    last = topics.read(spark, names.window_alerts).where(is_last)
+    texts = topics.read(spark, names.alert_texts)
+    return texts.where(F.col("msg_offset") >= last.agg(F.min("msg_offset")).scalar())
+
+
+def _update_windows(decoded: DataFrame, batch: Batch, rules: RuleSet, settings: Settings) -> None:
+    """Add a batch to the windows that it touches. Only the hours of those are read or written."""
+    versions = _WINDOW_VERSIONS.under(checkpoint_folder(settings, STREAM))
+    sums, hour = measure_sums(), hour_number(F.col("window_start")).alias("hour")
+    with cached(per_window(decoded, "event_time", settings.windows, sums)) as added:
+        hours = added.agg(F.collect_set(hour)).first()[0]
+        before = (
+            versions.read_only(decoded.sparkSession, hours)
+            .where(F.col("batch") < batch.number)
+            .join(added, "window_start", "left_semi")
+            .groupBy("window_start")
+            .agg(*[F.max_by(name, "batch").alias(name) for name in (*sums, "keys")])
+        )
+        totals = (
+            added.unionByName(before, allowMissingColumns=True)
+            .groupBy("window_start")
+            .agg(*[F.sum(name).alias(name) for name in sums], F.max("keys").alias("old_keys"))
+        )
+        with cached(totals), cached(_window_messages(totals, rules, settings)) as messages:
+            keys = messages.groupBy("window_start").agg(F.collect_list("msg_key").alias("keys"))
+            after = totals.join(keys, "window_start", "left")
+            gone = F.array_except("old_keys", F.coalesce("keys", F.array()))
+            topic = F.lit(settings.topics.window_alerts).alias("topic")
+            withdrawn = after.select(topic, F.explode(gone).alias("msg_key"))
+            changes = messages.unionByName(withdrawn, allowMissingColumns=True)
+            open_sink(settings).send(changes, batch)
+            versions.append(after.select("*", hour).hint("rebalance", "hour"), batch)
+
+
+def _window_messages(totals: DataFrame, rules: RuleSet, settings: Settings) -> DataFrame:
+    averages = with_averages(totals.drop("old_keys")).select("*", window_end(settings.windows))
+    # Rules that share a code each keep their own message, told apart by a number.
+    peers = Window.partitionBy("window_start", "metric", F.coalesce("code", F.lit("")))
+    number = F.row_number().over(peers.orderBy("message"))
+    alerts = rules.alerts(averages).withColumn("number", number)
+    key = window_alerts.repeatable_key("number")
+    messages = window_alerts.encode(alerts, settings.topics.window_alerts, key)
+    return messages.select("window_start", "msg_key", "topic", "msg_value")

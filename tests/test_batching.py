@@ -68,8 +68,10 @@ def test_an_older_reading_never_overwrites_a_newer_one(check):
     check(sensors.keep_latest_readings, sensors.LATEST_READINGS, records, sql.LATEST_READINGS)
 
 
-def test_late_readings_join_runs(check):
-    check(sensors.summarise_runs, sensors.RUNS, shuffled("sensor_messages"), sql.REPORTING_RUNS)
+def test_late_readings_join_runs(site, expected):
+    stream = sensors.RUN_PIECES.name
+    feed_in_pieces(site, sensors.summarise_runs, stream, shuffled("sensor_messages"))
+    assert_equals_statement(site.run(sensors.reporting_runs), expected(sql.REPORTING_RUNS))
 
 
 def test_incidents_survive_restarts(check):

@@ -46,6 +46,21 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     assert data_files(Path(table.path) / "part=a") == untouched
 
 
+def test_an_upsert_that_dies_during_its_swap_loses_no_row(spark, table, tmp_path):
+    def greatest(rows):
+        return rows.groupBy("part", "name").agg(F.max("amount").alias("amount"))
+
+    table.upsert(frame(spark, [("a", "x", 1), ("b", "y", 2)], SCHEMA), greatest)
+    changes = frame(spark, [("b", "z", 3)], SCHEMA)
+    table.upsert(changes, greatest)
+    # As after a crash between taking the old partition away and putting the new one in place.
+    (Path(table.path) / "part=b").rename(tmp_path / "never-swapped-in")
+    expected = [("a", "x", 1), ("b", "y", 2), ("b", "z", 3)]
+    assert rows_of(table.read(spark)) == expected
+    table.upsert(changes, greatest)
+    assert rows_of(table.read(spark)) == expected and data_files(Path(table.path) / "part=b")
+
+
 def test_replacing_a_scope_empties_partitions_that_get_no_rows(spark, table):
     table.replace_partitions(frame(spark, [("a", "x", 1), ("b", "y", 2), ("c", "z", 3)], SCHEMA))
     table.replace_where(frame(spark, [("b", "new", None)], SCHEMA), F.col("part") != "c")
@@ -76,6 +91,17 @@ def test_a_changelog_gives_the_newest_version_even_if_it_is_null(spark, tmp_path
     assert rows_of(changelog.read(spark)) == [("a", None, 2), ("b", "x", None)]
 
 
+def test_a_changelog_compacts_and_keeps_order_when_the_clock_steps_back(spark, tmp_path, monkeypatch):
+    changelog = Changelog("amounts", SCHEMA, key=("name",), writes_per_era=2).under(str(tmp_path))
+    writes = [("z", 0, "x"), ("z", 1, "y"), ("a", 0, "y"), ("a", 0, "y"), ("a", 1, "w"), ("z", 2, "w")]
+    for amount, (writer, number, name) in enumerate(writes):
+        monkeypatch.setattr(F, "current_timestamp", lambda: F.timestamp_seconds(F.lit(-amount)))
+        changelog.append(frame(spark, [("a", name, amount)], SCHEMA), Batch(writer, number))
+    newest = changelog.read(spark)
+    assert rows_of(newest, "name", "amount") == [("w", 5), ("x", 0), ("y", 3)]
+    assert all("era=2/" in file for file in newest.inputFiles())
+
+
 def test_folder_topics_never_rewrite_what_readers_may_have_seen(spark, tmp_path):
     topics = FolderTopics(str(tmp_path))
     topics.send(frame(spark, [("a", "k", "first")], MESSAGE), Batch("one", 0))
@@ -110,3 +136,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match=files.SHARED_FOLDER_OPTION):
         files.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_workspace_removes_its_own_tables_and_nothing_else(spark, tmp_path):
+    with files.Workspace(spark) as work:
+        (stored, *_) = work.store(spark.range(3)).inputFiles()
+        work.release_folder(str(tmp_path))
+        assert files.exists(spark, stored)
+    assert tmp_path.exists() and not files.exists(spark, stored)

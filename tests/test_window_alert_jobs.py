@@ -9,8 +9,10 @@ import pytest
 
 from climalert.operators.window_alerts import decode
 from climalert.settings import Endpoint, Topics, Windows
+from climalert.sources import console
 from climalert.streaming import service
 from climalert.streaming import window_alerts as jobs
+from climalert.streaming.alert_topic import read_alerts
 from climalert.streaming.inputs import rules_in_force
 from tests.support.building import RULE_FILE, at, reading, record
 from tests.support.comparing import rows_of
@@ -192,10 +194,30 @@ def test_restarting_the_service_adds_no_copies(site):
         return [rows.count() for rows in destinations]
 
     site.deliver(reading(10, 41, 10), b'{"temperature": 50}', None)
-    streams = site.run(service.serve_all_alerts)
+    site.run(service.serve_all_alerts)
     assert counts() == [4, 2, 1, 2]
     site.run(service.serve_all_alerts)
-    for stream in streams:
-        site.forget_last_commit(stream)
+    site.forget_last_commit(service.STREAM)
     site.run(service.serve_all_alerts)
     assert counts() == [4, 2, 1, 2]
+
+
+def test_the_reader_prints_every_alert_once(site, capsys, monkeypatch):
+    monkeypatch.setattr(console, "MESSAGES_PER_PIECE", 30)
+    site.settings = replace(site.settings, sink=Endpoint("console"))
+    texts = [f"alert number {number}" for number in range(100)]
+    site.deliver(*texts)
+    site.run(read_alerts)
+    site.run(read_alerts)
+    lines = capsys.readouterr().out.splitlines()
+    assert sorted(line.split("\t")[1] for line in lines if "\t" in line) == sorted(texts)
+
+
+def test_the_chain_ends_with_its_last_publication_only(site):
+    site.write_log([(sensor, 10, 40 + sensor, 50) for sensor in (1, 2, 3, 4)])
+    site.run(service.run_chain)
+    site.write_log([(5, 10, 60, 50)])
+    reports = site.run(service.run_chain)
+    last = decode(site.run(service.last_texts, reports=reports))
+    assert site.published("alert_texts").count() == 4
+    assert rows_of(last, "window_start", "t_avg") == [(at(-30), 46.0), (at(0), 46.0)]
