@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climalert.analytics.logs import newest_midnight
-from climalert.functions.numbers import whole_quotient
-from climalert.scaling.lookups import Lookup
 from climalert.settings import Endpoint, Settings, Stream
 from climalert.sources import files, snapshot
 from climalert.sources.event_files import write_event_files
@@ -68,38 +66,11 @@ class Replay:
             self.deliver(records.where(part))
             yield number
 
-    def limit_intake(self, max_triggers: int) -> None:
-        """Deliver the records so that one run takes them in limited portions, as from a broker.
-
-        Each trigger takes an equal stretch of every partition's offsets. The limit is the broker's,
-        raised if the table would need more than ``max_triggers``.
-        """
-        records, files_each = self.rows(), self.settings.stream.state_partitions
-        needed = ceil(records.count() / self.settings.broker.records_per_trigger)
-        triggers = max(1, min(needed, max_triggers))
-        numbered = _with_portion(records, triggers)
-        for number in range(triggers):
-            portion = numbered.where(F.col("portion") == number).drop("portion")
-            self.deliver(portion.repartition(files_each, "msg_partition", "msg_offset"))
-        stream = replace(self.settings.stream, files_per_trigger=files_each)
-        self.settings = replace(self.settings, stream=stream)
-
     def published(self, *topics: str) -> DataFrame:
         """The records that jobs have sent to topics, each with the ``batch`` that sent it."""
         return FolderTopics(self.settings.sink.path).read(self._spark, *topics)
 
 
-def _with_portion(records: DataFrame, portions: int) -> DataFrame:
-    offset = F.col("msg_offset")
-    stretch = whole_quotient(F.max(offset) - F.min(offset), portions) + 1
-    partitions = records.groupBy("msg_partition").agg(
-        F.min(offset).alias("first"), stretch.alias("stretch")
-    )
-    portion = whole_quotient(offset - F.col("first"), F.col("stretch")).alias("portion")
-    placed = Lookup.measured(partitions).join_to(records, ["msg_partition"])
-    return placed.select(*records.columns, portion)
-
-
 def _state_partitions(spark: SparkSession, source: str) -> int:
     """Every state partition costs files on each trigger, so a small input gets one per core."""
     needed = ceil(files.size_in_bytes(spark, source) / _INPUT_BYTES_PER_STATE_PARTITION)

@@ -7,10 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from climalert.analytics.publications import publication_log
+from climalert.operators.rules import RuleSet
 from climalert.operators.window_alerts import ALERT_COLUMNS, decode
 from climalert.plans.replay import Replay
-from climalert.settings import Settings, Windows
-from climalert.streaming import publication_log, service
+from climalert.settings import Broker, Settings, Windows
+from climalert.sources.snapshot import read_table
+from climalert.streaming import service
 from climalert.streaming import window_alerts as jobs
 from climalert.streaming.runner import RunReport
 
@@ -74,13 +77,12 @@ def window_alert_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_alert_publication_log(
-    spark: SparkSession, data_dir: str, max_triggers: int = 5
+    spark: SparkSession, data_dir: str, records_per_trigger: int = Broker.records_per_trigger
 ) -> DataFrame:
     """Every message that the window alert job sends, trigger by trigger, under an intake limit."""
-    replay = _with_rules(spark, data_dir)
-    replay.limit_intake(max_triggers)
-    publication_log.log_publications(spark, replay.settings)
-    return publication_log.read_publications(spark, replay.settings)
+    rules = RuleSet.of(read_table(spark, data_dir, "alert_rules"))
+    records = read_table(spark, data_dir, "sensor_messages")
+    return publication_log(records, rules, records_per_trigger)
 
 
 def stream_hourly_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +113,8 @@ def stream_route_all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_to_alerts_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged readings through publisher, window alert job and alert reader, as decoded alerts."""
     replay = _with_rules(spark, data_dir, "sensor_readings")
-    service.run_chain(spark, replay.settings)
-    return decode(replay.published(replay.settings.topics.alert_texts)).select(*ALERT_COLUMNS)
+    reports = service.run_chain(spark, replay.settings)
+    return decode(service.last_texts(spark, replay.settings, reports)).select(*ALERT_COLUMNS)
 
 
 def _with_rules(spark: SparkSession, data_dir: str, table: str = "sensor_messages") -> Replay:

@@ -1,25 +1,33 @@
 """The publication log, against a plain loop over the triggers."""
 
 import json
+import os
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
+from itertools import batched
 
 import pytest
 from pyspark.sql import functions as F
 
+from climalert.analytics.publications import with_trigger_numbers
+from climalert.operators.readings import decode
 from climalert.plans.window_jobs import window_alert_publication_log
-from tests.support.building import at, reading, record
+from climalert.schemas import RECORD
+from climalert.streaming.publication_log import log_publications, read_publications
+from tests.support.building import at, frame, reading, record
 from tests.support.comparing import rows_of
 from tests.support.snapshots import write_snapshot
 
 HOT_RULE = ("1", None, None, "40", "300", "hot", "Hot rooms")
 INTAKE_LIMIT = 600
-TRIGGERS = 4
+TRIGGERS = 7
+COLUMNS = ("trigger_no", "window_start", "t_avg", "send_no", "interim", "dropped_readings")
 
 
 @pytest.fixture(scope="module")
 def sent() -> list[tuple]:
-    """``(second, temperature)`` by offset, leaving room in the last trigger for one more record."""
+    """``(second, temperature)`` in order, leaving room in the last trigger for one more record."""
     dice = random.Random(8)
     return [
         (offset // 3 - dice.choice([0] * 20 + [15, 300, 500]), dice.choice([None, 36, 41, 45]))
@@ -28,10 +36,18 @@ def sent() -> list[tuple]:
 
 
 @pytest.fixture(scope="module")
-def log(spark, sent, tmp_path_factory):
+def records(sent) -> list[tuple]:
+    """Dealt to three partitions in turn, with a large hole before the last offsets."""
     # The last value is made-up junk.
     values = [*(reading(second, temperature) for second, temperature in sent), b"junk"]
-    records = [record(value, offset) for offset, value in enumerate(values)]
+    return [
+        record(value, number + 10**12 * (number > len(sent) - 5), partition=number % 3)
+        for number, value in enumerate(values)
+    ]
+
+
+@pytest.fixture(scope="module")
+def log(spark, records, tmp_path_factory):
     tables = {"sensor_messages": records, "alert_rules": [HOT_RULE]}
     data_dir = write_snapshot(tmp_path_factory.mktemp("limited"), tables)
     return window_alert_publication_log(spark, data_dir)
@@ -65,13 +81,39 @@ def log_by_loop(sent: list[tuple], mode: str) -> list[tuple]:
 
 @pytest.mark.parametrize("mode", ["complete", "update"])
 def test_log_equals_a_loop_over_limited_triggers(log, sent, mode):
-    columns = ("trigger_no", "window_start", "t_avg", "send_no", "interim", "dropped_readings")
-    rows = rows_of(log.where(F.col("output_mode") == mode), *columns)
+    rows = rows_of(log.where(F.col("output_mode") == mode), *COLUMNS)
     assert rows == log_by_loop(sent, mode)
     *_, sends, interim, dropped = zip(*rows)
     assert max(sends) > 1 and any(interim) and any(dropped) == (mode == "update")
 
 
+def test_a_live_job_logs_the_same(site, records, log):
+    inbox = site.folder / "inbox"
+    for number, portion in enumerate(batched(records, INTAKE_LIMIT)):
+        earlier = set(inbox.iterdir())
+        site.deliver_unchanged(portion)
+        os.utime(*set(inbox.iterdir()) - earlier, times=(10**9 + number,) * 2)
+    site.settings = replace(site.settings, stream=replace(site.settings.stream, files_per_trigger=1))
+    site.run(log_publications)
+    live = site.run(read_publications).where(F.col("code") == "hot")
+    assert live.dtypes == log.dtypes
+    assert rows_of(live, "output_mode", *COLUMNS) == rows_of(log, "output_mode", *COLUMNS)
+
+
+def test_uneven_partitions_share_each_trigger_and_never_exceed_it(spark):
+    sizes = {0: 61, 1: 30, 2: 1, 3: 11}
+    records = [
+        record(reading(rank, partition), rank**5, partition=partition)
+        for partition, size in sizes.items()
+        for rank in range(size)
+    ]
+    numbered = with_trigger_numbers(decode(frame(spark, records, RECORD)), 10)
+    taken = rows_of(numbered, "temperature", "event_time", "trigger_no")
+    assert Counter(trigger for *_, trigger in taken) == dict.fromkeys(range(1, 11), 10) | {11: 3}
+    assert taken == sorted(taken, key=lambda row: (row[0], row[2]))
+    assert Counter(partition for partition, _, trigger in taken if trigger == 1) == {0: 6, 1: 3, 3: 1}
+
+
 def test_every_message_is_kept_under_its_own_key(log):
     rows = rows_of(log, "msg_key", "msg_value", "t_avg")
     assert len({key for key, _, _ in rows}) == len(rows)
