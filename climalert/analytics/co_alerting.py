@@ -16,6 +16,8 @@ from climalert.sources.files import materialize
 # A sensor with up to this many triples of onset minutes always lists them.
 ALWAYS_LISTED = comb(32, 3)
 
+_TRIPLE = ["first", "second", "third"]
+
 
 def co_alerting_groups(
     log: DataFrame, limits: Limits = Limits(), always_listed: int = ALWAYS_LISTED
@@ -54,12 +56,29 @@ def onset_minutes(log: DataFrame, limits: Limits) -> DataFrame:
 def links(onsets: DataFrame, always_listed: int = ALWAYS_LISTED) -> DataFrame:
     """Enough links to connect any two sensors that share three onset minutes, and no wrong ones.
 
-    Pairing up each minute's sensors would grow with the square of their number. Instead a sensor
-    lists its triples of minutes, and is linked to the least sensor with the same triple; that work
-    does not depend on how many sensors there are. The rare sensor with more triples than there are
-    onsets in its minutes counts what it shares with those directly. This is the size-aware overlap
-    join of Deng, Tao and Li, SIGMOD 2018.
+    Sensors with the same minutes are linked at once, and only one of them goes on. Pairing up each
+    minute's sensors would grow with the square of their number. Instead a sensor lists its triples
+    of minutes, and is linked to the least sensor with the same triple; that work does not depend on
+    how many sensors there are. The rare sensor with more triples than there are onsets in its
+    minutes counts what it shares with those directly. This is the size-aware overlap join of Deng,
+    Tao and Li, SIGMOD 2018.
     """
+    twins = materialize(_twins(onsets))
+    originals = twins.where(F.col("sensor_id") == F.col("partner"))
+    shared = _shared_onsets(onsets.join(originals, "sensor_id", "left_semi"), always_listed)
+    by_triple = _least_holders(materialize(_triples(shared.where("lists"))), _TRIPLE)
+    return twins.union(by_triple.select(*twins.columns)).union(_links_by_count(shared))
+
+
+def _twins(onsets: DataFrame) -> DataFrame:
+    """Each sensor with three or more minutes, and the least ``partner`` with just the same ones."""
+    digest = F.array(*[F.bit_xor(F.xxhash64(F.lit(half), "minute")) for half in range(2)])
+    sensors = onsets.groupBy("sensor_id").agg(digest.alias("digest"), F.count("*").alias("minutes"))
+    sensors = sensors.where(F.col("minutes") >= 3)
+    return _least_holders(sensors, ["digest"], min_holders=1).select("sensor_id", "partner")
+
+
+def _shared_onsets(onsets: DataFrame, always_listed: int) -> DataFrame:
     crowds = onsets.groupBy("minute").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     count = F.col("minutes").cast("double")
     triples = count * (count - 1) * (count - 2) / 6
@@ -70,25 +89,27 @@ def links(onsets: DataFrame, always_listed: int = ALWAYS_LISTED) -> DataFrame:
         .where(F.col("minutes") >= 3)
         .select("sensor_id", (triples <= F.greatest("crowd", F.lit(always_listed))).alias("lists"))
     )
-    shared = materialize(onsets.join(crowds, "minute", "left_semi").join(sensors, "sensor_id"))
-    return _links_by_triple(shared.where("lists")).unionByName(_links_by_count(shared))
-
-
-def _links_by_triple(onsets: DataFrame) -> DataFrame:
-    def take_one(rows: DataFrame, name: str) -> DataFrame:
-        taken = rows.select("*", F.posexplode("rest").alias("index", name))
-        later = F.slice("rest", F.col("index") + 2, F.size("rest"))
-        return taken.withColumn("rest", later).drop("index")
-
-    minutes = onsets.groupBy("sensor_id").agg(F.sort_array(F.collect_list("minute")).alias("rest"))
-    tasks = int(onsets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    firsts = take_one(minutes, "first").repartition(tasks, "sensor_id", "first")
-    triple = ["first", "second", "third"]
-    triples = take_one(firsts, "second").withColumn("third", F.explode("rest")).drop("rest")
-    least = triples.groupBy(*triple).agg(
-        F.min("sensor_id").alias("partner"), F.count("*").alias("holders")
-    )
-    return triples.join(least.where(F.col("holders") > 1), triple).select("sensor_id", "partner")
+    return materialize(onsets.join(crowds, "minute", "left_semi").join(sensors, "sensor_id"))
+
+
+def _triples(onsets: DataFrame) -> DataFrame:
+    """Each sensor's triples of minutes, built only from pairs that another sensor holds too."""
+    pairs = materialize(_pairs_of(onsets, ["sensor_id"], "minute", "first", "second"))
+    shared = _least_holders(pairs, ["first", "second"])
+    return _pairs_of(shared, ["sensor_id", "first"], "second", "second", "third")
+
+
+def _pairs_of(rows: DataFrame, keys: list[str], minute: str, earlier: str, later: str) -> DataFrame:
+    lists = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(minute)).alias("minutes"))
+    taken = lists.select("*", F.posexplode("minutes").alias("index", earlier))
+    rest = F.slice("minutes", F.col("index") + 2, F.size("minutes"))
+    return taken.select(*keys, earlier, F.explode(rest).alias(later))
+
+
+def _least_holders(rows: DataFrame, keys: list[str], min_holders: int = 2) -> DataFrame:
+    """The rows whose keys enough sensors hold, with the least of those as ``partner``."""
+    least = rows.groupBy(*keys).agg(F.min("sensor_id").alias("partner"), F.count("*").alias("n"))
+    return rows.join(least.where(F.col("n") >= min_holders).drop("n"), keys)
 
 
 def _links_by_count(onsets: DataFrame) -> DataFrame:

@@ -1,15 +1,9 @@
 """Throttling alerts: one notifies, and all within the following wait are suppressed.
 
 Whether an alert notifies depends on the notification before it, so each topic and building is a
-chain that has to be walked from its start. A chain is a sorted list of *steps* ``(at, last)``:
-once the running wait has ended, take the first step at or after that moment, and the next wait
-runs from its ``last``. A single alert is the step ``(time, time)``.
-
-Chains that are too long for one task are shortened first. Time is cut into spans, and each span is
-reduced, in parallel, to the few steps by which it can be entered and the last notification that
-each leads to. That is again a chain. Walking it tells where every span is entered, after which the
-spans are walked in parallel. A task then holds one span's distinct times, and as brokers stamp
-records in milliseconds there are at most a few million of those, however busy a building is.
+chain that has to be walked from its start. A chain with few distinct times is walked as one sorted
+list. The times of a longer one stay rows: each is linked to the first time that its wait would not
+suppress, and the links are followed by pointer jumping, so no task holds more than a part of them.
 
 The functions work on one batch at a time.
 """
@@ -19,19 +13,17 @@ from pyspark.sql import functions as F
 
 from climalert.functions.numbers import floor_to
 from climalert.functions.times import SECOND, from_micros, micros
-from climalert.operators.payloads import with_costly_column
+from climalert.scaling.chains import reachable
 from climalert.scaling.lookups import Lookup, is_small
+from climalert.scaling.sequences import with_least_to_come
+from climalert.sources.files import Workspace, materialize
 
 KEYS = ("topic", "building_id")
 NOTIFICATION = "topic string, building_id bigint, notified_at timestamp_ntz, suppressed bigint"
 
+# The longest list of times that any row holds.
 STEPS_PER_TASK = 50_000
 
-# A span is 2**_DOUBLINGS times as long as the spans, or the wait, one level below it.
-_DOUBLINGS = 4
-_FAN_IN = 2**_DOUBLINGS
-_LONG_AGO = -(2**62)
-
 
 def tally_alerts(alerts: DataFrame, running: DataFrame) -> DataFrame:
     """The number of ``alerts`` per topic, building and distinct time ``at``.
@@ -60,8 +52,7 @@ def notifications(
     ``tallies`` is read several times.
     """
     wait = wait_seconds * SECOND
-    steps = tallies.select(*KEYS, "at", F.col("at").alias("last"))
-    notified = _walk_all(steps, wait, steps_per_task).select(*KEYS, F.col("at").alias("notified"))
+    notified = _notifying_times(tallies.select(*KEYS, "at"), wait, steps_per_task)
 
     # A wait overlaps at most two slots of its own length, so slots make this an equi-join.
     start = floor_to(F.col("notified"), wait)
@@ -83,86 +74,36 @@ def latest_notifications(notified: DataFrame) -> DataFrame:
     )
 
 
-def _walk_all(steps: DataFrame, wait: int, steps_per_task: int) -> DataFrame:
-    """Short chains are walked as they are, long ones with as many levels as the longest needs."""
-    busy = steps.groupBy(*KEYS).count().where(F.col("count") > steps_per_task)
-    busy_keys, longest = busy.agg(F.count("*"), F.max("count")).first()
+def _notifying_times(times: DataFrame, wait: int, steps_per_task: int) -> DataFrame:
+    extent = F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("steps")
+    busy = times.groupBy(*KEYS).agg(*extent).where(F.col("steps") > steps_per_task)
+    busy_keys, widest = busy.agg(F.count("*"), F.max(F.col("last") - F.col("first"))).first()
     if not busy_keys:
-        return _steps_taken(steps, [], wait)
-    spans = []
-    while longest > steps_per_task * _FAN_IN ** len(spans):
-        spans.append(wait * _FAN_IN ** (len(spans) + 1))
-    lookup = Lookup(busy, is_small(busy_keys))
-    short, long = lookup.join_to(steps, KEYS, "left_anti"), lookup.join_to(steps, KEYS, "left_semi")
-    return _steps_taken(short, [], wait).union(_steps_taken(long, spans, wait))
-
-
-def _steps_taken(steps: DataFrame, spans: list[int], wait: int) -> DataFrame:
-    """The steps on each key's chain, with the moment ``free_from`` when the wait before ended."""
-    if not spans:
-        chains = _chains(steps).withColumn("free_from", F.lit(_LONG_AGO))
-    else:
-        span = floor_to(F.col("at"), spans[0]).alias("span")
-        chains = _chains(steps, span)
-        entries = _steps_taken(_shortened(chains, wait), spans[1:], wait)
-        chains = chains.join(entries.select(*KEYS, span, "free_from"), [*KEYS, "span"])
-    return chains.select(*KEYS, F.inline(_walk(F.col("steps"), F.col("free_from"), wait)))
-
-
-def _chains(steps: DataFrame, *span: Column) -> DataFrame:
-    ordered = F.sort_array(F.collect_list(F.struct("at", "last")))
-    return steps.groupBy(*KEYS, *span).agg(ordered.alias("steps"))
-
-
-def _walk(steps: Column, free_from: Column, wait: int) -> Column:
-    def advance(state: Column, step: Column) -> Column:
-        visit = F.struct(step["at"].alias("at"), state["free_from"].alias("free_from"))
-        moved = F.struct(
-            (step["last"] + wait).alias("free_from"),
-            F.concat(state["taken"], F.array(visit)).alias("taken"),
-        )
-        return F.when(step["at"] >= state["free_from"], moved).otherwise(state)
-
-    nothing = F.array().cast("array<struct<at: bigint, free_from: bigint>>")
-    start = F.struct(free_from.alias("free_from"), nothing.alias("taken"))
-    return F.aggregate(steps, start, advance, lambda state: state["taken"])
-
-
-def _shortened(chains: DataFrame, wait: int) -> DataFrame:
-    """Each span's chain as one step per way through it."""
-    steps, jumps = F.col("steps"), F.col("jumps")
-
-    def successor(step: Column, index: Column) -> Column:
-        return _first_index_from(steps, step["last"] + wait, otherwise=index)
-
-    # Following each jump twice, repeatedly, leads every step to the last one of its walk.
-    chains = with_costly_column(chains, "jumps", F.transform(steps, successor))
-    for _ in range(_DOUBLINGS):
-        chains = with_costly_column(chains, "jumps", F.transform(jumps, lambda to: jumps[to]))
-
-    # A wait that began before the span has ended one wait after its first step, at the latest.
-    latest_entry = _first_index_from(steps, steps[0]["at"] + wait, otherwise=F.size(steps) - 1)
-    chains = with_costly_column(chains, "latest_entry", latest_entry)
-
-    def ends_a_way(index: Column) -> Column:
-        return (index == F.col("latest_entry")) | (jumps[index] != F.get(jumps, index + 1))
-
-    def way(index: Column) -> Column:
-        return F.struct(steps[index]["at"].alias("at"), steps[jumps[index]]["last"].alias("last"))
-
-    entries = F.filter(F.sequence(F.lit(0), F.col("latest_entry")), ends_a_way)
-    return chains.select(*KEYS, F.inline(F.transform(entries, way)))
-
-
-def _first_index_from(steps: Column, moment: Column, otherwise: Column) -> Column:
-    """Binary search for the first step at or after a moment."""
-
-    def halve(passed: Column, bit: Column) -> Column:
-        probe = passed + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(steps, probe - 1)["at"] < moment, probe).otherwise(passed)
-
-    def finish(passed: Column) -> Column:
-        return F.when(passed < F.size(steps), passed).otherwise(otherwise)
-
-    bits = F.sequence(F.ceil(F.log2(F.size(steps))).cast("int"), F.lit(0), F.lit(-1))
-    return F.aggregate(bits, F.lit(0), halve, finish)
+        return _walked(times, wait)
+    lookup = Lookup(busy.select(*KEYS, "first"), is_small(busy_keys))
+    short, long = lookup.join_to(times, KEYS, "left_anti"), lookup.join_to(times, KEYS)
+    return _walked(short, wait).union(_jumped(long, wait, widest // wait + 1))
+
+
+def _walked(times: DataFrame, wait: int) -> DataFrame:
+    def advance(taken: Column, at: Column) -> Column:
+        free = at >= F.element_at(taken, -1) + wait
+        return F.when(free, F.array_append(taken, at)).otherwise(taken)
+
+    chains = times.groupBy(*KEYS).agg(F.sort_array(F.collect_list("at")).alias("times"))
+    taken = F.aggregate("times", F.slice("times", 1, 1), advance)
+    return chains.select(*KEYS, F.explode(taken).alias("notified"))
+
+
+def _jumped(times: DataFrame, wait: int, longest: int) -> DataFrame:
+    """Each time stands on the axis twice: as itself, and at the last instant of its wait."""
+    at = F.col("at")
+    marks = times.select("*", F.posexplode(F.array(at, at + wait - 1)).alias("asks", "place"))
+    marks = marks.withColumn("offered", F.when(F.col("asks") == 0, at))
+    linked = with_least_to_come(marks, "jump", F.col("offered"), KEYS, "place", SECOND)
+    links = linked.where(F.col("asks") == 1).select(
+        *KEYS, at.alias("node"), "jump", (at == F.col("first")).alias("reached")
+    )
+    with Workspace(times.sparkSession) as work:
+        chain = reachable(links, KEYS, longest, work)
+        return materialize(chain.select(*KEYS, F.col("node").alias("notified")))
