@@ -15,14 +15,16 @@ PLAUSIBLE = (0, 60)
 MEMORY_MINUTES = (3, 10, 30, 60, 180)
 
 
-def forecast_temperature(log: DataFrame, ahead_minutes: int = 5) -> DataFrame:
+def forecast_temperature(
+    log: DataFrame, ahead_minutes: int = 5, plausible: tuple[int, int] = PLAUSIBLE
+) -> DataFrame:
     """For each minute of the newest date, its average, the forecast, and what really followed.
 
     A ridge regression, fitted on earlier dates, predicts the change from how far the minute lies
-    from its own plausible readings and from the means of the preceding minutes. With little to
+    from its own ``plausible`` readings and from the means of the preceding minutes. With little to
     learn from it shrinks towards predicting no change.
     """
-    minutes = materialize(_with_features(log, ahead_minutes))
+    minutes = materialize(_with_features(log, ahead_minutes, plausible))
     features = [name for name in minutes.columns if name.startswith("pull_")]
     start, midnight = F.col("minute_start"), newest_midnight(minutes, "minute_start")
     training = having(minutes, "actual").where(start + seconds(60 * ahead_minutes) < midnight)
@@ -31,14 +33,14 @@ def forecast_temperature(log: DataFrame, ahead_minutes: int = 5) -> DataFrame:
     return minutes.where(start >= midnight).select("minute_start", "t_avg", forecast, "actual")
 
 
-def _with_features(log: DataFrame, ahead_minutes: int) -> DataFrame:
+def _with_features(log: DataFrame, ahead_minutes: int, plausible: tuple[int, int]) -> DataFrame:
     temperature, ahead = F.col("temperature"), ahead_minutes * MINUTE
     minutes = (
         having(log, "temperature")
         .groupBy(period_start("reading_time", "1 minute").alias("minute_start"))
         .agg(
             F.avg(temperature).alias("t_avg"),
-            F.avg(F.when(temperature.between(*PLAUSIBLE), temperature)).alias("plausible"),
+            F.avg(F.when(temperature.between(*plausible), temperature)).alias("plausible"),
         )
         .withColumn("at", micros(F.col("minute_start")))
     )

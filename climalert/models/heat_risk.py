@@ -13,7 +13,6 @@ from climalert.settings import Limits
 from climalert.sources.files import materialize
 
 MEMORY_MINUTES = 10
-MIN_TRAINING_OUTCOMES = 30
 
 # Distances beyond this many degrees are all alike, which also tames wild values.
 _FAR = 15
@@ -23,8 +22,8 @@ def predict_heat_alerts(log: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The newest date's sensor-minutes within the limit, with the risk and what really followed.
 
     A logistic regression, fitted on earlier dates, weighs how close the sensor is to the limit,
-    where it is heading and how it has behaved of late. With too few alerts to learn from, the risk
-    simply falls with the distance from the limit.
+    where it is heading and how it has behaved of late. Only if the earlier dates show a single
+    outcome, so that nothing can be fitted, does the risk simply fall with the distance.
     """
     minutes = materialize(_with_history(log, limits))
     start, midnight = F.col("minute_start"), newest_midnight(minutes, "minute_start")
@@ -40,7 +39,7 @@ def predict_heat_alerts(log: DataFrame, limits: Limits = Limits()) -> DataFrame:
     }
     cases = minutes.where(~too_hot(limits, "t_max")).withColumns(features)
     training = having(cases, "alerted").where(start + seconds(60) < midnight)
-    log_odds = fit_log_odds(training, list(features), F.col("alerted"), MIN_TRAINING_OUTCOMES)
+    log_odds = fit_log_odds(training, list(features), F.col("alerted"))
     if log_odds is None:
         log_odds = -1 - F.log1p(headroom)
     probability = (1 / (1 + F.exp(-log_odds))).alias("probability")

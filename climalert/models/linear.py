@@ -22,12 +22,10 @@ def fit_ridge(training: DataFrame, features: Sequence[str], target: Column) -> C
     return _weighted_sum(features, model.coefficients, model.intercept)
 
 
-def fit_log_odds(
-    training: DataFrame, features: Sequence[str], outcome: Column, min_each: int
-) -> Column | None:
-    """A logistic regression's log odds; ``None`` with fewer than ``min_each`` of either outcome."""
+def fit_log_odds(training: DataFrame, features: Sequence[str], outcome: Column) -> Column | None:
+    """A penalised logistic regression's log odds; ``None`` unless both outcomes occur."""
     yes, no = training.agg(F.count_if(outcome), F.count_if(~outcome)).first()
-    if min(yes, no) < min_each:
+    if not (yes and no):
         return None
     regression = LogisticRegression(regParam=PENALTY_ROWS / (yes + no), tol=1e-4)
     model = regression.fit(_labelled(training, features, outcome))

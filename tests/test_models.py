@@ -54,6 +54,18 @@ def test_heat_risk_ranks_well_and_beats_any_constant_guess(sample_log, scale):
     assert ((known.probability - alerted) ** 2).mean() < alerted.var(ddof=0)
 
 
+def test_ten_alerts_are_enough_to_change_the_heat_risk(spark):
+    def risks(earlier: list[tuple]) -> list[float]:
+        log = log_of(spark, [*earlier, (1, 0, 30, 50), (2, 0, 39, 50)])
+        return [risk for _, risk in rows_of(heat_risk.predict_heat_alerts(log), "t_max", "probability")]
+
+    # On the day before, it was the ten cool rooms that overheated, and none of the warm ones.
+    first = [(sensor, -86_400, 30 if sensor < 10 else 39, 50) for sensor in range(25)]
+    then = [(sensor, -86_340, 45 if sensor < 10 else 39, 50) for sensor in range(25)]
+    (cool, warm), (untrained_cool, untrained_warm) = risks(first + then), risks([])
+    assert cool > warm and untrained_cool < untrained_warm
+
+
 def test_without_earlier_dates_heat_risk_grows_with_the_temperature(spark):
     log = log_of(spark, [(1, 0, -(2**31), 50), (2, 0, 30, 50), (3, 0, 40, 50), (4, 0, 41, 50)])
     cases = rows_of(heat_risk.predict_heat_alerts(log), "t_max", "probability")
