@@ -1,67 +1,89 @@
 """Reports on what the window rules catch, and on when they cannot see anything."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from climalert.analytics.logs import having
-from climalert.functions.measures import METRICS, per_metric
+from climalert.functions.measures import METRICS, holds, per_metric
 from climalert.functions.numbers import floor_to, whole_quotient
-from climalert.functions.times import DAY, SECOND, micros, period_start
+from climalert.functions.times import DAY, SECOND, micros
 from climalert.operators.rules import RuleSet
-from climalert.operators.windows import window_averages
+from climalert.operators.windows import per_window, window_averages
 from climalert.scaling.sequences import with_greatest_so_far
+from climalert.schemas import RULE_COLUMNS
 from climalert.settings import Windows
 from climalert.sources.files import materialize
 
 
 def usage(log: DataFrame, rules: RuleSet, windows: Windows = Windows()) -> DataFrame:
-    """Per rule id and code, in how many windows it fires, and when it first and last did.
+    """Per different rule, in how many windows it fires, and when it first and last did.
 
-    ``sole_windows`` counts those in which no other rule raises the code. A rule without any can be
-    removed from the file without losing a code in any window.
+    Ids may be missing or repeated, so a rule is all of its cells, and ``copies`` says how often the
+    file holds it. ``sole_windows`` counts the windows in which no other row of the file raises the
+    code. A row without any can be removed without losing a code in any window.
     """
-    rule = ["rule_id", "code"]
-    alerts = rules.alerts(window_averages(log, "reading_time", windows))
+    identity = F.sha2(F.to_json(F.struct(*RULE_COLUMNS)), 256)
+    named = replace(rules, cells=rules.cells.withColumn("id", identity))
+    alerts = named.alerts(window_averages(log, "reading_time", windows))
     peers = F.count("*").over(Window.partitionBy("window_start", "code"))
-    fired = alerts.select("window_start", *rule).distinct().withColumn("sole", peers == 1)
-    all_rules = rules.cells.select(F.col("id").alias("rule_id"), "code")
-    return (
-        fired.unionByName(all_rules, allowMissingColumns=True)
-        .groupBy(*rule)
+    fired = (
+        alerts.select("window_start", "code", F.col("rule_id").alias("rule"))
+        .distinct()
+        .withColumn("sole", peers == 1)
+        .groupBy("rule")
         .agg(
-            F.count("window_start").alias("windows"),
+            F.count("*").alias("windows"),
             F.count_if("sole").alias("sole_windows"),
             F.min("window_start").alias("first_window"),
             F.max("window_start").alias("last_window"),
         )
     )
+    sole_windows = F.zeroifnull(F.when(F.col("copies") == 1, F.col("sole_windows")))
+    return (
+        rules.cells.groupBy(*RULE_COLUMNS)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("rule", identity)
+        .join(fired, "rule", "left")
+        .withColumns({"windows": F.zeroifnull("windows"), "sole_windows": sole_windows})
+        .withColumnRenamed("id", "rule_id")
+        .drop("rule")
+    )
 
 
 def outages(log: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """Gaps in which no sensor reports a measure for so long that whole windows have no average.
 
-    No rule can fire on that measure in those ``blind_windows``, whatever the conditions were.
+    No rule can fire on that measure in those ``blind_windows``, whatever the conditions were. A gap
+    at the start or the end of the log has a null edge, and reaches as far as the log's windows do.
+    ``windows_with_readings`` counts the blind windows in which sensors did report, which tells a
+    failing measure from a quiet site or from the years after a reset clock.
     """
 
     def time_of(metric: str) -> Column:
         return F.when(F.col(metric).isNotNull(), F.col("reading_time"))
 
-    slide, length = windows.slide_seconds * SECOND, windows.length_seconds * SECOND
-    slides = log.groupBy(period_start("reading_time", f"{windows.slide_seconds} seconds")).agg(
-        *[F.min(time_of(metric)).alias(f"first_{metric}") for metric in METRICS],
-        *[F.max(time_of(metric)).alias(f"last_{metric}") for metric in METRICS],
-    )
-    edges = per_metric(
+    edges = {
+        **{f"first_{metric}": F.min(time_of(metric)) for metric in METRICS},
+        **{f"last_{metric}": F.max(time_of(metric)) for metric in METRICS},
+    }
+    by_metric = per_metric(
         first=("first_temperature", "first_humidity"), last=("last_temperature", "last_humidity")
     )
-    measured = having(slides.select(edges), "first").withColumn("at", micros(F.col("first")))
-    gaps = with_greatest_so_far(
-        materialize(measured), "last_before", F.col("last"), ["metric"], "at", DAY
-    )
-    blind = floor_to(F.col("at") - length, slide) - floor_to(micros(F.col("last_before")), slide)
-    return gaps.where(blind > 0).select(
-        "metric",
-        "last_before",
-        F.col("first").alias("first_after"),
-        whole_quotient(blind, slide).alias("blind_windows"),
+    held = per_window(log, "reading_time", windows, edges)
+    held = materialize(held.select(micros(F.col("window_start")).alias("at"), by_metric))
+    slide = windows.slide_seconds * SECOND
+    start = F.coalesce(floor_to(micros(F.col("last_before")), slide) + slide, F.min("at"))
+    end = F.max(F.col("at") + F.when(F.col("first").isNull(), slide).otherwise(0))
+    # A gap's rows are its windows without the measure, and the first with it again.
+    return (
+        with_greatest_so_far(held, "last_before", F.col("last"), ["metric"], "at", DAY)
+        .where(~holds(F.col("first") <= F.col("last_before")))
+        .groupBy("metric", "last_before")
+        .agg(
+            F.min("first").alias("first_after"),
+            whole_quotient(end - start, slide).alias("blind_windows"),
+            F.count_if(F.col("first").isNull()).alias("windows_with_readings"),
+        )
+        .where(F.col("blind_windows") > 0)
     )

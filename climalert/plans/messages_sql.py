@@ -122,7 +122,10 @@ FROM (SELECT *, unnest([0, 10, 30, 60, 300, 3600]) AS allowance_seconds FROM lag
 LATENESS_CAUSES = f"""
 WITH {READINGS}, compared AS (
     SELECT event_time, msg_time,
-        max({{'time': event_time, 'named': sensor_id IS NOT NULL, 'sensor_id': sensor_id}}) OVER (
+        max({{
+            'time': event_time, 'fast': event_time > msg_time,
+            'named': sensor_id IS NOT NULL, 'sensor_id': sensor_id
+        }}) OVER (
             PARTITION BY msg_partition ORDER BY msg_offset
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) AS newest,
@@ -132,7 +135,9 @@ WITH {READINGS}, compared AS (
 SELECT newest['sensor_id'] AS sensor_id, count(*) AS readings_made_late,
     max(lag) AS max_lag_seconds, min(event_time) AS first_late_time,
     max(event_time) AS last_late_time
-FROM compared WHERE lag > 10 AND msg_time <= event_time + INTERVAL 10 SECOND GROUP BY ALL
+FROM compared
+WHERE lag > 10 AND newest['fast'] AND msg_time <= event_time + INTERVAL 10 SECOND
+GROUP BY ALL
 """
 
 INTAKE_BACKLOG = """

@@ -95,32 +95,43 @@ GROUP BY code
 """
 
 RULE_USAGE = f"""
-WITH {LOG_AVERAGES}, {RANGES}, fired AS (
-    SELECT *, count(*) OVER (PARTITION BY window_start, code) = 1 AS sole
+WITH {LOG_AVERAGES}, different AS (
+    SELECT *, row_number() OVER (ORDER BY counted) AS number
+    FROM (SELECT *, count(*) AS copies FROM alert_rules GROUP BY ALL) AS counted
+), fired AS (
+    WITH alert_rules AS (SELECT * REPLACE (number AS id) FROM different), {RANGES}
+    SELECT window_start, rule_id AS number,
+        count(*) OVER (PARTITION BY window_start, code) = 1 AS sole
     FROM (SELECT DISTINCT window_start, rule_id, code FROM averages JOIN ranges ON {MATCH})
 )
-SELECT id AS rule_id, rules.code, count(window_start) AS windows,
-    count(*) FILTER (sole) AS sole_windows, min(window_start) AS first_window,
-    max(window_start) AS last_window
-FROM (SELECT DISTINCT id, code FROM alert_rules) AS rules
-LEFT JOIN fired ON id IS NOT DISTINCT FROM rule_id AND rules.code IS NOT DISTINCT FROM fired.code
-GROUP BY id, rules.code
+SELECT id AS rule_id, humidity_min, humidity_max, temperature_min, temperature_max, code, message,
+    copies, count(window_start) AS windows, count(*) FILTER (sole AND copies = 1) AS sole_windows,
+    min(window_start) AS first_window, max(window_start) AS last_window
+FROM different LEFT JOIN fired USING (number)
+GROUP BY ALL
 """
 
-OUTAGES = """
-WITH gaps AS (
-    SELECT metric,
-        lag(reading_time) OVER (PARTITION BY metric ORDER BY reading_time) AS last_before,
-        reading_time AS first_after
+OUTAGES = f"""
+WITH {LOG_AVERAGES}, times AS (
+    SELECT metric, reading_time
     FROM (UNPIVOT sensor_readings ON temperature, humidity INTO NAME metric VALUE measured)
     WHERE reading_time IS NOT NULL
+    UNION ALL
+    SELECT unnest(['temperature', 'humidity']), NULL
+), gaps AS (
+    SELECT metric, lag(reading_time) OVER in_time AS last_before, reading_time AS first_after
+    FROM times
+    WINDOW in_time AS (PARTITION BY metric ORDER BY reading_time NULLS LAST)
+), blind AS (
+    SELECT *,
+        coalesce(time_bucket(INTERVAL 30 SECOND, last_before) + INTERVAL 30 SECOND, oldest) AS low,
+        coalesce(time_bucket(INTERVAL 30 SECOND, first_after) - INTERVAL 60 SECOND, latest) AS high
+    FROM gaps, (SELECT min(window_start) AS oldest, max(window_start) AS latest FROM averages)
+    WHERE low <= high
 )
-SELECT *, date_diff(
-    'second',
-    time_bucket(INTERVAL 30 SECOND, last_before),
-    time_bucket(INTERVAL 30 SECOND, first_after)
-) // 30 - 2 AS blind_windows
-FROM gaps WHERE blind_windows > 0
+SELECT metric, last_before, first_after, date_diff('second', low, high) // 30 + 1 AS blind_windows,
+    (SELECT count(*) FROM averages WHERE window_start BETWEEN low AND high) AS windows_with_readings
+FROM blind
 """
 
 CONTRIBUTORS = f"""

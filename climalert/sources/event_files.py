@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climalert.functions.numbers import floor_to
+from climalert.scaling.lookups import Lookup, is_small
 from climalert.schemas import EVENT_COLUMNS
 from climalert.sources import files
 
@@ -13,7 +14,11 @@ LINES_PER_PIECE = 1_000_000
 # quarantine. With quoting off, and a separator that no line can hold, it yields lines unchanged.
 _WHOLE_LINES = {"header": True, "sep": "\r", "quote": ""}
 
-_PIECE_PATH = r"/piece=([^/@]*)@-?\d+/[^/]*\z"
+_PIECE_PATH = r"/piece=([0-9a-f]{64})@-?\d+/[^/]*\z"
+
+# The table of file names by digest. Its underscore hides it from whatever reads the events.
+_NAMES = "_names"
+_NARROW_ROW_BYTES = 64
 
 
 def stream_event_lines(
@@ -25,19 +30,27 @@ def stream_event_lines(
     """
     reader = files.follow(spark, "line_text string", files_per_trigger)
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    piece_of = F.url_decode(F.url_decode(F.regexp_extract(path, _PIECE_PATH, 1)))
-    name = F.when(path.rlike(_PIECE_PATH), piece_of).otherwise(F.substring_index(path, "/", -1))
-    return reader.csv(folder, **_WHOLE_LINES).select(name.alias("file_name"), "line_text")
+    lines = reader.csv(folder, **_WHOLE_LINES).select(path.alias("path"), "line_text")
+    name = F.substring_index("path", "/", -1)
+    if files.exists(spark, f"{folder}/{_NAMES}"):
+        names = spark.read.schema("digest string, name string").parquet(f"{folder}/{_NAMES}/part*")
+        weight = names.agg(F.sum(1 + F.octet_length("name") / _NARROW_ROW_BYTES)).first()[0] or 0
+        lines = lines.withColumn("digest", F.regexp_extract("path", _PIECE_PATH, 1))
+        lines = Lookup(names, is_small(weight)).join_to(lines, ["digest"], "left")
+        name = F.coalesce("name", name)
+    return lines.select(name.alias("file_name"), "line_text")
 
 
 def write_event_files(lines: DataFrame, folder: str, piece_size: int = LINES_PER_PIECE) -> None:
     """Restore a table of numbered lines as CSV files, in a folder that must not exist yet.
 
-    A file becomes folders ``piece=<name>@<first line>``. Each piece has the header and at most
-    ``piece_size`` lines, so that no task has to write a huge file alone.
+    A file becomes folders ``piece=<digest of its name>@<first line>``, so a name may have any
+    length and any characters. Each piece has the header and at most ``piece_size`` lines, so that
+    no task has to write a huge file alone.
     """
     first_line = floor_to(F.col("line_no"), piece_size).cast("string")
-    piece = F.concat_ws("@", F.url_encode("file_name"), first_line)
+    digest = F.sha2("file_name", 256)
+    piece = F.concat_ws("@", digest, first_line)
     opens_piece = F.row_number().over(Window.partitionBy("piece").orderBy("line_no")) == 1
     header = F.when(opens_piece, ",".join(EVENT_COLUMNS))
     (
@@ -49,3 +62,5 @@ def write_event_files(lines: DataFrame, folder: str, piece_size: int = LINES_PER
         .write.partitionBy("piece")
         .text(folder)
     )
+    names = lines.select(digest.alias("digest"), F.col("file_name").alias("name"))
+    names.distinct().write.parquet(f"{folder}/{_NAMES}")
