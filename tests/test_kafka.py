@@ -1,6 +1,7 @@
 """The options and rows that go to Spark's Kafka connector. Hosts and credentials are made up."""
 
 from dataclasses import replace
+from unittest.mock import MagicMock, call
 
 import pytest
 from pyspark.sql.types import StructType
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 from climalert.schemas import RECORD
 from climalert.settings import Broker, SettingsError
 from climalert.sources import kafka
+from climalert.sources.tables import Batch
 from tests.support.building import at, frame
 from tests.support.comparing import rows_of
 
@@ -74,3 +76,31 @@ def test_messages_become_utf8_connector_rows(spark):
     messages = frame(spark, [("t", None, "ü")], "topic string, msg_key string, msg_value string")
     rows = kafka.to_connector(messages)
     assert rows_of(rows, "key", "value", "topic") == [(None, "ü".encode(), "t")]
+
+
+@pytest.mark.parametrize(
+    "method, reader, options",
+    [("stream", "readStream", kafka.stream_options), ("read", "read", kafka.read_options)],
+)
+def test_topics_are_loaded_through_the_connector(spark, method, reader, options):
+    session = MagicMock()
+    loader = getattr(session, reader)
+    loader.format.return_value.options.return_value.load.return_value = spark.sql(
+        "SELECT X'01' AS key, X'02' AS value, 'a' AS topic, 3 AS partition, 4L AS offset, "
+        f"TIMESTAMP '{at(0)}Z' AS timestamp, 0 AS timestampType"
+    )
+    records = getattr(kafka.KafkaTopics(SECURED), method)(session, "a", "b")
+    expected = call.format("kafka").options(**options(SECURED, "a", "b")).load()
+    assert loader.mock_calls == expected.call_list()
+    assert rows_of(records) == [(b"\x01", b"\x02", "a", 3, 4, at(0), 0)]
+
+
+def test_messages_are_saved_through_the_connector(spark, monkeypatch):
+    messages = frame(spark, [("a", None, "ü")], "topic string, msg_key string, msg_value string")
+    writer, written = MagicMock(), []
+    stand_in = property(lambda rows: written.extend(rows_of(rows)) or writer)
+    monkeypatch.setattr(type(messages), "write", stand_in)
+    kafka.KafkaTopics(SECURED).send(messages, Batch.single())
+    expected = call.format("kafka").options(**kafka.connection_options(SECURED)).mode("append").save()
+    assert writer.mock_calls == expected.call_list()
+    assert written == [(None, "ü".encode(), "a")]

@@ -117,8 +117,16 @@ PARTIAL_RESULTS = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture
+def explained_writes(spark, monkeypatch):
+    """Print the plan of everything that a job writes, as its result shows only the read-back."""
+    kind = type(spark.range(1))
+    writer = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda rows: rows.explain() or writer(rows)))
+
+
 @pytest.mark.parametrize("plan", WHOLE_RESULTS)
-def test_plan_equals_its_statement(spark, snapshot, plan, capsys):
+def test_plan_equals_its_statement(spark, snapshot, plan, capsys, explained_writes):
     rows = plan(spark, snapshot)
     assert_same_table(rows.toArrow(), run_sql(WHOLE_RESULTS[plan], snapshot))
     rows.explain()
