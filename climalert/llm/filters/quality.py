@@ -1,8 +1,9 @@
 """Document quality, by a factorisation machine over words, structure and metadata.
 
-Words and metadata values are hashed into a fixed number of features. Each structure statistic is
-cut into bins, with one feature per bin. The machine weighs all of these and every pair of them, so
-it can learn, say, that short lines are bad only in a long document.
+Words and metadata values are hashed into a fixed number of features. Each structure statistic fills
+a scale of steps, like a thermometer, so that values never seen in training are still judged by
+their neighbours. The machine weighs all of these and every pair of them, so it can learn, say, that
+short lines are bad only in a long document.
 """
 
 import string
@@ -47,8 +48,9 @@ STATISTICS = (
     "stutter_share",
     "repeated_triple_share",
 )
-_BINS = 16
-_FEATURES = WORD_FEATURES + METADATA_FEATURES + len(STATISTICS) * _BINS
+_STEPS = 12
+_STEP_WEIGHT = 0.3
+_FEATURES = WORD_FEATURES + METADATA_FEATURES + len(STATISTICS) * _STEPS
 _PUNCTUATION = string.punctuation.encode()
 
 
@@ -112,7 +114,7 @@ class QualityModel:
 
 
 def document_features(texts: pa.Array, tags: pa.Array) -> SparseRows:
-    """Words, scaled to unit length, then one bin per statistic and the metadata's features."""
+    """Words, scaled to unit length, then the steps of the statistics and the metadata."""
     words = Words.split(texts, LOWER_CASE)
     bare = [word.strip(_PUNCTUATION) for word in words.vocabulary]
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, bare), np.uint64)
@@ -121,14 +123,16 @@ def document_features(texts: pa.Array, tags: pa.Array) -> SparseRows:
     weights = np.repeat(np.maximum(present.sizes, 1) ** -0.5, present.sizes)
 
     statistics = structure_statistics(texts, words.ids.holding(hashes[words.ids.values]))
-    bins = np.minimum(np.sqrt(statistics) * _BINS, _BINS - 1).astype(np.int32)
-    bins += WORD_FEATURES + METADATA_FEATURES + _BINS * np.arange(len(STATISTICS), dtype=np.int32)
-    others = np.hstack([bins, Ragged.of_lists(tags).values.reshape(len(texts), -1)])
+    filled = (np.sqrt(statistics)[:, :, None] * _STEPS - np.arange(_STEPS)).clip(0, 1)
+    steps = np.tile(np.arange(WORD_FEATURES + METADATA_FEATURES, _FEATURES), (len(texts), 1))
+    tagged = Ragged.of_lists(tags).values.reshape(len(texts), -1)
+    others = np.hstack([steps, tagged])
+    values = np.hstack([_STEP_WEIGHT * filled.reshape(steps.shape), np.ones(tagged.shape)])
 
     ends = np.repeat(present.offsets[1:], others.shape[1])
     offsets = present.offsets + others.shape[1] * np.arange(len(texts) + 1)
     features = Ragged(np.insert(present.values, ends, others.ravel()), offsets)
-    return SparseRows(features, np.insert(weights, ends, 1).astype(np.float32))
+    return SparseRows(features, np.insert(weights, ends, values.ravel()).astype(np.float32))
 
 
 def structure_statistics(texts: pa.Array, words: Ragged) -> np.ndarray:
