@@ -11,6 +11,9 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_toke
 
 METASPACE = "▁"
 
+# Symbols are looked up whole, and so would be a text that spells the name of a byte piece.
+_BYTE_NAME_START = r"\A<(?=0x[0-9A-F]{2}>\z)"
+
 
 class Algorithm(IntEnum):
     """The model types of the file format."""
@@ -90,7 +93,10 @@ class SentencePieceModel:
         tokenizer.normalizer = self._normaliser()
         if symbols := [piece.text for piece in self.pieces if piece.kind is Kind.USER_DEFINED]:
             longest_first = "|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
-            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(longest_first), "isolated")
+            splits = (Regex(longest_first), Regex(_BYTE_NAME_START))
+            tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+                [pre_tokenizers.Split(pattern, "isolated") for pattern in splits]
+            )
         tokenizer.decoder = self._decoder()
         return tokenizer
 
