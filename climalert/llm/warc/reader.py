@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from climalert.llm.common.tasks import SLICE_BYTES, supply_package
 from climalert.llm.warc.records import BLANK_LINE, Record, Span, locate
+from climalert.scaling.chains import reachable
 from climalert.sources.files import Workspace, materialize
 
 SPLIT_BYTES = 2 * 2**20
@@ -65,7 +66,7 @@ def read_archives(
         total, longest = (size or 1 for size in files.agg(F.sum("length"), F.max("length")).first())
         tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / TASK_BYTES))
         candidates = work.store(candidate_records(files, split_bytes, tasks))
-        spans = materialize(_reachable(candidates, math.ceil(longest / split_bytes), work))
+        spans = materialize(_true_spans(candidates, math.ceil(longest / split_bytes), work))
         if not salvage:
             _require_whole_chains(files, spans)
     spans = spans.repartition(tasks, "file", "start")
@@ -85,31 +86,13 @@ def candidate_records(files: DataFrame, split_bytes: int, tasks: int) -> DataFra
     return splits.repartition(tasks, "file", "start").mapInArrow(_scan_splits, schema)
 
 
-def _reachable(candidates: DataFrame, most_splits: int, work: Workspace) -> DataFrame:
+def _true_spans(candidates: DataFrame, most_splits: int, work: Workspace) -> DataFrame:
     """``file``, ``start`` and ``end`` of the runs of true records, one per split that has any."""
-    place = ["file", "offset"]
     targets = candidates.select("file", F.explode(F.array("exit", F.lit(0))).alias("offset"))
-    links = candidates.join(targets.distinct(), place, "left_semi").select(
-        *place, "exit", F.col("exit").alias("jump"), (F.col("offset") == 0).alias("reached")
+    links = candidates.join(targets.distinct(), ["file", "offset"], "left_semi").selectExpr(
+        "file", "offset AS node", "exit AS end", "exit AS jump", "offset = 0 AS reached"
     )
-    # After step n, the first 2**n links of a chain are reached and each jump spans 2**n links.
-    for _ in range((most_splits - 1).bit_length()):
-        links = work.store(links)
-        landings = links.where("reached").select(
-            "file", F.col("jump").alias("offset"), F.lit(True).alias("landed")
-        )
-        onward = links.select("file", F.col("offset").alias("jump"), F.col("jump").alias("next"))
-        links = (
-            links.join(landings, place, "left")
-            .join(onward, ["file", "jump"], "left")
-            .select(
-                *place,
-                "exit",
-                F.coalesce("next", "jump").alias("jump"),
-                F.coalesce("landed", "reached").alias("reached"),
-            )
-        )
-    return links.where("reached").selectExpr("file", "offset AS start", "exit AS end")
+    return reachable(links, ["file"], most_splits, work).withColumnRenamed("node", "start")
 
 
 def _require_whole_chains(files: DataFrame, spans: DataFrame) -> None:
