@@ -139,7 +139,6 @@ class MinHash:
             )
             sets = work.store(sets.drop("text"))
             product = BlockedProduct(sets, as_fraction(threshold), work, block_rows)
-            work.release(sets)
             texts = texts.withColumnRenamed("doc_id", "first_id").drop("keys")
             copies = signed.select("doc_id", "digest")
             return materialize(class_members(copies, texts, product.components()))

@@ -9,7 +9,7 @@ The input has one row per different set:
 ``n_indexed`` how many of the first keys are *indexed*; a common key counts only if it is indexed
               in at least one of the two rows
 
-Rows are ordered so that similar ones fall into the same block, and each block is multiplied with
+Rows are placed so that similar ones fall into the same block, and each block is multiplied with
 itself and with the rows that *visit* it because of a common key. No step lists the pairs under a
 key, and every task holds a bounded number of rows.
 """
@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climalert.llm.common.frames import with_blocks
 from climalert.llm.common.ragged import Ragged, offsets_of, portions
+from climalert.llm.common.tasks import supply_package
 from climalert.scaling.components import connected_components
+from climalert.scaling.lookups import Lookup
 from climalert.sources.files import Workspace
 
 BLOCK_ROWS = 1024
@@ -47,13 +48,14 @@ def as_fraction(threshold: float | Fraction) -> Fraction:
 
 
 class BlockedProduct:
-    """The links of at least ``threshold`` between the rows of ``sets``."""
+    """The links of at least ``threshold`` between the rows of ``sets``, a stored table."""
 
     def __init__(
         self, sets: DataFrame, threshold: Fraction, work: Workspace, block_rows: int = BLOCK_ROWS
     ) -> None:
         self._threshold, self._work, self._block_rows = threshold, work, block_rows
-        self._sets = work.store(_in_blocks(sets, block_rows))
+        self._sets = _in_blocks(sets, block_rows)
+        supply_package(sets.sparkSession)
 
     def links(self) -> DataFrame:
         """Every link, as ``one < other`` with the sizes of their ``intersection`` and ``union``."""
@@ -171,15 +173,20 @@ def _roots(stars: DataFrame) -> DataFrame:
 
 
 def _in_blocks(sets: DataFrame, block_rows: int) -> DataFrame:
-    """Add ``weight`` and ``block``. Similar sets mostly have the same least shingle."""
+    """Add ``weight`` and ``block``, by the least shingle, which similar sets mostly share.
+
+    Small groups are hashed together. A large one is divided among full blocks of its own.
+    """
     weight = F.ceil(F.octet_length("shingles") / (8 * _SHINGLES_PER_ROW))
-    order = F.substring("shingles", 1, 8), F.col("row")
-    ordered = (
-        sets.select("row", "size", "shingles", "keys", "n_indexed", weight.alias("weight"))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+    sets = sets.withColumns({"weight": weight, "anchor": F.xxhash64(F.substring("shingles", 1, 8))})
+    blocks = 1 + (sets.agg(F.sum("weight")).first()[0] or 0) // block_rows
+    groups = sets.groupBy("anchor").agg((F.sum("weight") / block_rows).alias("fills"))
+    large = Lookup.measured(groups.where(F.col("fills") > 1 / 4))
+    own_block = F.xxhash64("anchor", F.pmod(F.xxhash64("row"), F.ceil("fills")))
+    block = F.when(F.col("fills").isNull(), F.pmod("anchor", blocks)).otherwise(own_block)
+    return large.join_to(sets, ["anchor"], "left").select(
+        "row", "size", "shingles", "keys", "n_indexed", "weight", block.alias("block")
     )
-    return with_blocks(ordered, block_rows)
 
 
 def _postings(sets: DataFrame, *columns: str) -> DataFrame:
@@ -227,10 +234,17 @@ def _open_visits(sets: DataFrame) -> DataFrame:
     cells = cells.join(contested, "key")
     blocks = cells.groupBy("key", "block").agg(F.max("indexed").alias("any_indexed"))
     welcome = F.when(F.col("any_indexed"), F.lit([True, False])).otherwise(F.lit([True]))
-    targets = blocks.select("key", "block", F.explode(welcome).alias("indexed"))
+    targets = (
+        blocks.select("key", "block", F.explode(welcome).alias("indexed"))
+        .groupBy("key", "indexed")
+        .agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+        .where(F.size("blocks") > F.col("indexed").cast("int"))
+    )
     movers = cells.where(F.col("root") != F.col("leader")).select("key", "indexed", "holders")
-    paired = movers.join(targets, ["key", "indexed"])
-    return _as_visits(paired.select(F.explode("holders").alias("holder"), "block"))
+    routes = movers.join(targets, ["key", "indexed"])
+    # Most keys of a row lead to the same blocks, so routes are combined before they are unrolled.
+    routes = routes.select(F.explode("holders").alias("holder"), "blocks").distinct()
+    return _as_visits(routes.select("holder", F.explode("blocks").alias("block")))
 
 
 def _as_visits(trips: DataFrame) -> DataFrame:
