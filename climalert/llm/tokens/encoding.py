@@ -2,6 +2,7 @@
 
 import os
 from array import array
+from functools import partial
 from itertools import batched, chain
 
 import numpy as np
@@ -13,13 +14,17 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from climalert.llm.common.ragged import Ragged, offsets_of
 from climalert.llm.common.tasks import Memo, map_texts, worker_instance
 from climalert.llm.common.words import as_list
-from climalert.llm.tokens.segments import Segments, word_cuts
+from climalert.llm.tokens.segments import (
+    REMEMBERED_WORDS,
+    WORDS_PER_CALL,
+    Segments,
+    encode_apart,
+    word_cuts,
+)
 from climalert.sources.files import read_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 50
 _TEXTS_PER_BATCH = 512
 
 
@@ -70,7 +75,7 @@ class TextEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._memo = Memo(self._encode_new, _REMEMBERED_WORDS)
+        self._memo = Memo(self._encode_new, REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each non-null text."""
@@ -79,16 +84,12 @@ class TextEncoder:
         return segments.replaced(self._memo(segments.distinct), ID_TYPE)
 
     def _encode_new(self, segments: list[bytes]) -> list[bytes]:
-        texts = [segment.decode(errors="replace") for segment in segments]
-        plain = [self._by_word and text[0] == " " and text[1:].isalnum() for text in texts]
-        words = [text for text, is_plain in zip(texts, plain) if is_plain]
-        others = [text for text, is_plain in zip(texts, plain) if not is_plain]
-        encoded = iter(encode_batch(self._tokenizer, others)), iter(self._encode_words(words))
-        return [next(encoded[is_plain]) for is_plain in plain]
+        singly = partial(encode_batch, self._tokenizer)
+        return encode_apart(segments, self._encode_words if self._by_word else singly, singly)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """A call costs as much as a word, so encode runs of words and divide the ids by bytes."""
-        runs = ["".join(run) for run in batched(words, _WORDS_PER_CALL)]
+        """Encode runs of words, and divide the ids by the bytes that they spell."""
+        runs = ["".join(run) for run in batched(words, WORDS_PER_CALL)]
         ids = np.frombuffer(b"".join(encode_batch(self._tokenizer, runs)), ID_TYPE)
         word_edges = Ragged.of_bytes(pa.array(words, pa.string())).offsets
         edges = np.searchsorted(offsets_of(self._token_bytes[ids]), word_edges)

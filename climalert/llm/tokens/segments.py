@@ -4,8 +4,9 @@ Each different word then has to be encoded only once, which is several times fas
 whole texts to the tokenizer, and gives the same ids.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import Self
 
 import numpy as np
@@ -14,6 +15,12 @@ import pyarrow as pa
 from climalert.llm.common.ragged import Ragged
 from climalert.llm.common.words import as_list
 
+# A call into the tokenizer costs as much as a word, so plain words are encoded in runs this long.
+WORDS_PER_CALL = 50
+REMEMBERED_WORDS = 600_000
+
+Encode = Callable[[list[str]], list[bytes]]
+
 _SPACE = 0x20
 
 # The last UTF-8 byte of the metaspace marker, and the first bytes of all non-ASCII white space.
@@ -29,6 +36,15 @@ def word_cuts(data: np.ndarray) -> np.ndarray:
     return spaces[follows_word & (after > _SPACE) & ~np.isin(after, _WIDE_SPACE_STARTS)]
 
 
+def encode_apart(segments: list[bytes], words: Encode, others: Encode) -> list[bytes]:
+    """Encode segments that are a space and a plain word by one function, the rest by another."""
+    texts = [segment.decode(errors="replace") for segment in segments]
+    plain = [text[0] == " " and text[1:].isalnum() for text in texts]
+    rest = [text for text, is_plain in zip(texts, plain) if not is_plain]
+    encoded = iter(others(rest)), iter(words(list(compress(texts, plain))))
+    return [next(encoded[is_plain]) for is_plain in plain]
+
+
 @dataclass(frozen=True)
 class Segments:
     """Rows cut into segments, as indices into a list that holds each different segment once."""

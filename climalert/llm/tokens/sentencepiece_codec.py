@@ -1,5 +1,7 @@
 """SentencePiece encoding and decoding of whole columns, on the ``tokenizers`` library."""
 
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,13 +11,18 @@ from sentencepiece import SentencePieceProcessor
 
 from climalert.llm.common.ragged import Ragged, portions
 from climalert.llm.common.tasks import SLICE_BYTES, Memo, map_texts, task_function, worker_instance
+from climalert.llm.common.words import as_list
 from climalert.llm.tokens.encoding import encode_batch, packed, use_task_threads
-from climalert.llm.tokens.segments import Segments, word_cuts
+from climalert.llm.tokens.segments import (
+    REMEMBERED_WORDS,
+    WORDS_PER_CALL,
+    Segments,
+    encode_apart,
+    word_cuts,
+)
 from climalert.llm.tokens.sentencepiece_model import METASPACE, Kind, SentencePieceModel
 from climalert.sources.files import read_bytes
 
-_REMEMBERED_WORDS = 300_000
-
 
 class SentencePiece:
     """Column functions for one model file, which is read once and sent to the executors.
@@ -41,7 +48,7 @@ class SentencePiece:
         return map_texts(encode, text, "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
-        """The text that an array of ids stands for."""
+        """The text that an array of ids stands for; bytes that are no UTF-8 become U+FFFD."""
         content = self._content
 
         def decode(lists: pa.Array) -> pa.Array:
@@ -49,7 +56,8 @@ class SentencePiece:
             parts = portions(lists.value_lengths().to_numpy(), SLICE_BYTES // 4)
             return pa.concat_arrays([codec.decode(_null_as_invalid(lists[part])) for part in parts])
 
-        return task_function(decode, "string")(F.coalesce(ids, F.array()).cast("array<int>"))
+        decoded = task_function(decode, "string")(F.coalesce(ids, F.array()).cast("array<int>"))
+        return F.make_valid_utf8(decoded)
 
     def encode_verified(self, text: Column | str) -> Column:
         """A struct of ``ids``, their ``decoded`` text, and ``parity``.
@@ -78,8 +86,13 @@ class Codec:
         self._by_word = model.keeps_words_apart
         self._is_control = np.array([piece.kind is Kind.CONTROL for piece in model.pieces])
         self._begins_word = np.array([piece.text.startswith(METASPACE) for piece in model.pieces])
-        self._encoded = Memo(self._encode_new, _REMEMBERED_WORDS)
-        self._decoded = Memo(self._decode_new, _REMEMBERED_WORDS)
+        # A character map may turn a letter into a space, which would spoil the division of a run.
+        in_runs = self._by_word and not model.character_map
+        words = self._encode_in_runs if in_runs else self._encode_singly
+        self._encoded = Memo(
+            lambda segments: encode_apart(segments, words, self._encode_singly), REMEMBERED_WORDS
+        )
+        self._spellings = pa.array([*self._spell(model, []), *self._spell(model, ["x"])])
 
     def encode(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         """The ids of each non-null text, and whether none of its words failed the verification."""
@@ -95,22 +108,37 @@ class Codec:
         """The text of each row of ids."""
         valid = (ids.values >= 0) & (ids.values < len(self._is_control))
         ids = ids.where(valid & ~self._is_control.take(ids.values, mode="clip"))
-        cuts = np.flatnonzero(self._begins_word[ids.values]) if self._by_word else None
-        segments = Segments.cut(ids, cuts)
-        spaced = segments.replaced(self._decoded(segments.distinct), np.uint8).to_bytes()
-        return pc.binary_replace_slice(spaced, 0, 1, b"").view(pa.string())
-
-    def _encode_new(self, segments: list[bytes]) -> list[bytes]:
-        texts = [segment[1:].decode(errors="replace") for segment in segments]
+        forms = ids.values + len(self._is_control)
+        forms[ids.offsets[:-1][ids.sizes > 0]] -= len(self._is_control)
+        pieces = Ragged.of_bytes(self._spellings.take(forms))
+        return Ragged(pieces.values, pieces.offsets[ids.offsets]).to_bytes().view(pa.string())
+
+    def _spell(self, model: SentencePieceModel, before: list[str]) -> list[bytes]:
+        """What the decoder makes of each piece: at the start of a text, or after a letter."""
+        decoder, name_of = self._tokenizer.decoder, self._tokenizer.id_to_token
+        return [
+            bytes.fromhex(piece.text[3:5])
+            if piece.kind is Kind.BYTE
+            else decoder.decode([*before, name_of(number)])[len(before) :].encode()
+            for number, piece in enumerate(model.pieces)
+        ]
+
+    def _encode_singly(self, segments: list[str]) -> list[bytes]:
+        texts = [segment[1:] for segment in segments]
         results = encode_batch(self._tokenizer, texts)
         if self._original is None or not texts:
             return results
         expected = map(packed, self._original.encode(texts, num_threads=self._threads))
         return [ids if ids == wanted else _Disputed(ids) for ids, wanted in zip(results, expected)]
 
-    def _decode_new(self, segments: list[bytes]) -> list[bytes]:
-        runs = [memoryview(segment).cast("i").tolist() for segment in segments]
-        return [f" {text}".encode() for text in self._tokenizer.decode_batch(runs, False)]
+    def _encode_in_runs(self, words: list[str]) -> list[bytes]:
+        """Encode runs of words, and divide the ids at the pieces that begin a word."""
+        runs = self._encode_singly(["".join(run) for run in batched(words, WORDS_PER_CALL)])
+        ids = np.frombuffer(b"".join(runs), np.int32)
+        starts = np.flatnonzero(self._begins_word[ids])
+        if len(starts) != len(words) or _Disputed in map(type, runs):
+            return self._encode_singly(words)
+        return as_list(Ragged(ids, np.append(starts, len(ids))).to_bytes())
 
 
 class _Disputed(bytes):
