@@ -124,4 +124,5 @@ def near_copy_corpus() -> list[tuple]:
         "ONE",
     ]
     ids = random.Random(0).sample(range(-50, 1000), len(texts))
-    return [*zip(ids, texts), (ids[20], base), (ids[21], "other text"), (None, base), (None, "alone")]
+    odd_ids = [(ids[20], base), (ids[21], "other text"), (None, base), (None, "alone")]
+    return [*zip(ids, texts), *odd_ids]

@@ -29,7 +29,8 @@ def insulting(seed: int, words: int = 80) -> str:
 
 def junk(seed: int, words: int = 80) -> str:
     parts = prose(seed, words).split()
-    return ["!! ".join(parts).upper(), " | ".join(parts), " ".join(sorted(parts[:4] * 20))][seed % 3]
+    kinds = "!! ".join(parts).upper(), " | ".join(parts), " ".join(sorted(parts[:4] * 20))
+    return kinds[seed % 3]
 
 
 def labelled_corpus(spark, positive, negative):

@@ -41,7 +41,8 @@ def cleaned_by_loop(rows: list[tuple], known: list[tuple]) -> list[tuple]:
 def mixed_documents(count: int) -> list[tuple]:
     dice = random.Random(count)
     lines = [f"Line number {number} of the stock" for number in range(2 * count)]
-    lines += [FOOTER, f"\t{FOOTER.upper()} \r", "é" * 19, "é" * 20, "É" * 20, "x" * 19 + " ", ""] * 4
+    lines += [FOOTER, f"\t{FOOTER.upper()} \r", ""] * 4
+    lines += ["é" * 19, "é" * 20, "É" * 20, "x" * 19 + " "] * 4
     ids = dice.sample(range(-20, 500), count)
     return [(doc_id, "\n".join(dice.choices(lines, k=dice.randint(1, 8)))) for doc_id in ids]
 
@@ -71,7 +72,8 @@ def test_batches_survive_restarts_replays_and_a_broken_write(spark, tmp_path):
         cleaned = dedup.add_batch(runs, number, table_of(spark, batch))
         assert rows_of(cleaned, *COLUMNS) == cleaned_by_loop(batch, known)
     assert [run[1:] for run in runs.runs()] == [(1, 0, 1, 3), (0, 2, 2, 3)]
-    assert rows_of(dedup.clean(runs, table_of(spark, rows)), *COLUMNS) == cleaned_by_loop(rows, rows)
+    revised = dedup.clean(runs, table_of(spark, rows))
+    assert rows_of(revised, *COLUMNS) == cleaned_by_loop(rows, rows)
     assert not spark.catalog.listTables()
 
     # The run of an earlier job is left alone; the one that the merging job wrote is gone.
@@ -83,7 +85,8 @@ def test_a_batch_is_merged_with_runs_that_are_neither_shuffled_nor_sorted(spark,
     schema = "hash binary, documents bigint, keeper bigint"
     runs = LineDedup().open_runs(spark, str(tmp_path), buckets=4)
     runs.add(0, frame(spark, [(b"a", 3, 9), (b"b", 3, 9), (b"c", 2, 9)], schema))
-    news = runs.news(frame(spark, [(b"a", 1, 5), (b"b", 1, 10), (b"c", 1, 5), (b"d", 1, 5)], schema))
+    batch = [(b"a", 1, 5), (b"b", 1, 10), (b"c", 1, 5), (b"d", 1, 5)]
+    news = runs.news(frame(spark, batch, schema))
     with session_options(spark, SORTED_SCANS):
         news.explain()
     plan = capsys.readouterr().out

@@ -33,7 +33,7 @@ def test_likeness_estimates_the_jaccard_similarity_of_whole_texts(spark):
 def test_a_fingerprint_depends_on_the_words_alone(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "two\twords"]
     signed = table_of(spark, enumerate(texts)).select("text", MINHASH.fingerprint("text"))
-    found = {(frozenset(shingle_set(text)), bytes(signature)) for text, signature in signed.collect()}
+    found = {(frozenset(shingle_set(text)), bytes(slots)) for text, slots in signed.collect()}
     assert len(found) == len(dict(found)) == len({signature for _, signature in found})
     assert {len(signature) for _, signature in found} == {4 * MINHASH.slots}
 

@@ -107,7 +107,8 @@ def test_sequences_hold_every_token_of_odd_rows_once(spark):
 def test_several_pools_come_close_to_the_lower_bound(spark):
     dice = random.Random(1)
     sizes = [dice.randint(1, 70) for _ in range(3000)]
-    rows = [(number, bytes(4 * size)) for number, size in enumerate(sizes)] + [(-1, None), (-2, b"")]
+    rows = [(number, bytes(4 * size)) for number, size in enumerate(sizes)]
+    rows += [(-1, None), (-2, b"")]
     pieces = pack_tokens(table_of(spark, rows, "doc_id bigint, ids binary"), 100, pool_pieces=700)
     ends = Counter()
     for sequence, offset, length in rows_of(pieces, "sequence_id", "offset", "length"):

@@ -47,7 +47,7 @@ def data_dir(texts, tmp_path_factory) -> str:
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, data_dir, texts):
     tokenizer = Tokenizer.from_file(corpus.tokenizer_path(corpus.BYTE_TOKENIZER))
     pieces = rows_of(corpus_pipeline.run(spark, data_dir), "doc_id", "ids")
-    packed = {doc_id: tokenizer.decode(memoryview(ids).cast("I").tolist()[:-1]) for doc_id, ids in pieces}
+    packed = {n: tokenizer.decode(memoryview(ids).cast("I").tolist()[:-1]) for n, ids in pieces}
     # The toxic holder of the footer is gone by then, so the footer stays in document 3.
     expected = {doc_id: texts[doc_id] for doc_id in CLEAN}
     assert packed == expected | {n: texts[n].removesuffix(f"\n{FOOTER}") for n in (1, 2)}

@@ -34,5 +34,5 @@ def test_held_out_labels_are_predicted(spark, sample_data, report, label):
     folds, fold = {"toxic": (3, 1), "quality": (4, 2)}[label]
     assert all(held == (zlib.crc32(b"%d" % doc_id) % folds == fold) for doc_id, held, *_ in rows)
     for value, at_least in ((0, 0.97), (1, 0.85)):
-        right = [predicted == value for _, held, given, predicted in rows if held and given == value]
+        right = [guess == value for _, held, given, guess in rows if held and given == value]
         assert sum(right) >= at_least * len(right)

@@ -22,7 +22,8 @@ FRAGMENTS = [*" \n\tabcé1中😀▁Ａﬁ ", "  ", " " * 17, " ab", "<s>", "<u
 
 def field(tag: int, value: int | float | bytes) -> bytes:
     def varint(number: int) -> bytes:
-        return bytes([number & 0x7F | 0x80]) + varint(number >> 7) if number > 127 else bytes([number])
+        rest, low = divmod(number, 128)
+        return bytes([low | 128]) + varint(rest) if rest else bytes([low])
 
     if isinstance(value, bytes):
         return varint(tag << 3 | 2) + varint(len(value)) + value
@@ -39,7 +40,9 @@ def made_up_model(algorithm: Algorithm, byte_fallback: bool, normaliser: bytes)
     pieces += [("[sep]", 0.0, Kind.USER_DEFINED)]
     pieces += [(f"<0x{byte:02X}>", 0.0, Kind.BYTE) for byte in range(256) if byte_fallback]
     pieces += [(word, -dice.uniform(2, 9), Kind.NORMAL) for word in words]
-    entries = (field(1, text.encode()) + field(2, score) + field(3, kind) for text, score, kind in pieces)
+    entries = (
+        field(1, text.encode()) + field(2, score) + field(3, kind) for text, score, kind in pieces
+    )
     trainer = field(3, algorithm) + field(35, byte_fallback)
     return b"".join(field(1, entry) for entry in entries) + field(2, trainer) + field(3, normaliser)
 
@@ -90,7 +93,7 @@ def test_a_file_that_is_no_model_is_refused(content):
 
 def test_columns_of_odd_and_long_texts(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 50_000)]
-    codec, (_, original) = SentencePiece(spark, tokenizer_path(PIECE_TOKENIZER)), codecs("published")
+    codec, original = SentencePiece(spark, tokenizer_path(PIECE_TOKENIZER)), codecs("published")[1]
     coded = table_of(spark, enumerate(texts)).select(
         "text", codec.encode_verified("text"), codec.decode(codec.encode("text")), "ids"
     )
@@ -102,7 +105,7 @@ def test_columns_of_odd_and_long_texts(spark):
 
 
 def test_decoding_skips_what_is_no_piece_and_an_empty_table(spark):
-    codec, (_, original) = SentencePiece(spark, tokenizer_path(PIECE_TOKENIZER)), codecs("published")
+    codec, original = SentencePiece(spark, tokenizer_path(PIECE_TOKENIZER)), codecs("published")[1]
     rows = [(None,), ([],), ([1, None, -5, *original.encode("a b"), 10**6, 2],)]
     decoded = spark.createDataFrame(rows, "ids array<int>").coalesce(1).select(codec.decode("ids"))
     assert [text for (text,) in decoded.collect()] == ["", "", "a b"]
