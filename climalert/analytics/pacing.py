@@ -42,8 +42,8 @@ def lateness_causes(records: DataFrame, windows: Windows = Windows()) -> DataFra
     """The sensors whose fast clocks make punctual readings late, and how many.
 
     A punctual reading was sent within the lateness allowance of its own time. If it still lags its
-    partition's newest time by more than that, the sensor that claimed that time is to blame, provided
-    that the time lay ahead of its record's sending; among several, the one with the greatest id.
+    partition's newest time by more than that, the sensor that claimed that time is to blame, if
+    that time lay ahead of its record's sending; among several, the one with the greatest id.
     """
     allowance = windows.lateness_seconds
     punctual = seconds_between(F.col("event_time"), F.col("msg_time")) <= allowance

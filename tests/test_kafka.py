@@ -101,6 +101,6 @@ def test_messages_are_saved_through_the_connector(spark, monkeypatch):
     stand_in = property(lambda rows: written.extend(rows_of(rows)) or writer)
     monkeypatch.setattr(type(messages), "write", stand_in)
     kafka.KafkaTopics(SECURED).send(messages, Batch.single())
-    expected = call.format("kafka").options(**kafka.connection_options(SECURED)).mode("append").save()
-    assert writer.mock_calls == expected.call_list()
+    expected = call.format("kafka").options(**kafka.connection_options(SECURED)).mode("append")
+    assert writer.mock_calls == expected.save().call_list()
     assert written == [(None, "ü".encode(), "a")]

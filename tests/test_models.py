@@ -57,7 +57,8 @@ def test_heat_risk_ranks_well_and_beats_any_constant_guess(sample_log, scale):
 def test_ten_alerts_are_enough_to_change_the_heat_risk(spark):
     def risks(earlier: list[tuple]) -> list[float]:
         log = log_of(spark, [*earlier, (1, 0, 30, 50), (2, 0, 39, 50)])
-        return [risk for _, risk in rows_of(heat_risk.predict_heat_alerts(log), "t_max", "probability")]
+        cases = rows_of(heat_risk.predict_heat_alerts(log), "t_max", "probability")
+        return [risk for _, risk in cases]
 
     # On the day before, it was the ten cool rooms that overheated, and none of the warm ones.
     first = [(sensor, -86_400, 30 if sensor < 10 else 39, 50) for sensor in range(25)]

@@ -93,7 +93,8 @@ def test_a_live_job_logs_the_same(site, records, log):
         earlier = set(inbox.iterdir())
         site.deliver_unchanged(portion)
         os.utime(*set(inbox.iterdir()) - earlier, times=(10**9 + number,) * 2)
-    site.settings = replace(site.settings, stream=replace(site.settings.stream, files_per_trigger=1))
+    one_file = replace(site.settings.stream, files_per_trigger=1)
+    site.settings = replace(site.settings, stream=one_file)
     site.run(log_publications)
     live = site.run(read_publications).where(F.col("code") == "hot")
     assert live.dtypes == log.dtypes
@@ -111,7 +112,8 @@ def test_uneven_partitions_share_each_trigger_and_never_exceed_it(spark):
     taken = rows_of(numbered, "temperature", "event_time", "trigger_no")
     assert Counter(trigger for *_, trigger in taken) == dict.fromkeys(range(1, 11), 10) | {11: 3}
     assert taken == sorted(taken, key=lambda row: (row[0], row[2]))
-    assert Counter(partition for partition, _, trigger in taken if trigger == 1) == {0: 6, 1: 3, 3: 1}
+    first = Counter(partition for partition, _, trigger in taken if trigger == 1)
+    assert first == {0: 6, 1: 3, 3: 1}
 
 
 def test_every_message_is_kept_under_its_own_key(log):

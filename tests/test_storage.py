@@ -91,9 +91,10 @@ def test_a_changelog_gives_the_newest_version_even_if_it_is_null(spark, tmp_path
     assert rows_of(changelog.read(spark)) == [("a", None, 2), ("b", "x", None)]
 
 
-def test_a_changelog_compacts_and_keeps_order_when_the_clock_steps_back(spark, tmp_path, monkeypatch):
+def test_a_changelog_compacts_and_ignores_a_clock_that_steps_back(spark, tmp_path, monkeypatch):
     changelog = Changelog("amounts", SCHEMA, key=("name",), writes_per_era=2).under(str(tmp_path))
-    writes = [("z", 0, "x"), ("z", 1, "y"), ("a", 0, "y"), ("a", 0, "y"), ("a", 1, "w"), ("z", 2, "w")]
+    replayed = ("a", 0, "y")
+    writes = [("z", 0, "x"), ("z", 1, "y"), replayed, replayed, ("a", 1, "w"), ("z", 2, "w")]
     for amount, (writer, number, name) in enumerate(writes):
         monkeypatch.setattr(F, "current_timestamp", lambda: F.timestamp_seconds(F.lit(-amount)))
         changelog.append(frame(spark, [("a", name, amount)], SCHEMA), Batch(writer, number))

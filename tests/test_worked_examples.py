@@ -36,13 +36,14 @@ def test_outages_at_the_start_and_still_going_on(report):
 def test_usage_of_a_duplicated_rule_and_of_a_dead_one_without_an_id(report):
     live, dead = [(None, low, high, None, None, "wet", None) for low, high in ("19", "89")]
     columns = ("rule_id", "humidity_min", "copies", "windows", "sole_windows")
-    usage = report(window_rules.rule_usage, *columns, log=[(1, 0, 45, 5)], rules=[HOT, HOT, live, dead])
+    rules = [HOT, HOT, live, dead]
+    usage = report(window_rules.rule_usage, *columns, log=[(1, 0, 45, 5)], rules=rules)
     assert usage == [(None, "1", 1, 2, 2), (None, "8", 1, 0, 0), ("1", None, 2, 2, 0)]
 
 
 def test_an_accurate_clock_is_not_blamed_for_a_record_out_of_order(report):
-    sent = [(1, 100, 100), (2, 0, 0), (3, 500, 110), (4, 120, 120)]
-    records = [record(reading(time, sensor=who), n, when) for n, (who, time, when) in enumerate(sent)]
+    clocks = [(1, 100, 100), (2, 0, 0), (3, 500, 110), (4, 120, 120)]
+    records = [record(reading(time, sensor=n), n, sent) for n, time, sent in clocks]
     causes = report(messages.late_reading_causes, sensor_messages=records)
     assert causes == [(3, 1, 380.0, at(120), at(120))]
 
@@ -100,11 +101,11 @@ def test_a_jump_needs_more_than_the_limit_within_a_minute(report):
 
 
 def test_an_alert_takes_the_latest_reading_up_to_its_time(report):
-    alerts = [record(json.dumps({"building_id": n}), n, 10, topic="temperature_alerts") for n in (1, 2)]
+    alerts = [record(json.dumps({"building_id": n}), n, sent=10) for n in (1, 2)]
     log = [(1, -90_000, 41, 50), (1, -90_000, 42, None), (1, 11, 50, 50), (2, 11, 50, 50)]
     columns = ("building_id", "reading_time", "temperature", "humidity")
-    context = report(sensors.reading_alert_context, *columns, log=log, reading_alert_messages=alerts)
-    assert context == [(1, at(-90_000), 42, None), (2, None, None, None)]
+    found = report(sensors.reading_alert_context, *columns, log=log, reading_alert_messages=alerts)
+    assert found == [(1, at(-90_000), 42, None), (2, None, None, None)]
 
 
 def test_each_kind_of_slot_is_reconciled(report):
