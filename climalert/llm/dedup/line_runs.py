@@ -2,12 +2,11 @@
 
 A run is a Parquet table, bucketed and sorted by hash, that holds for a span of batches the number
 of documents with each line and the greatest of their ids. All runs have the same buckets, so Spark
-merges them with each other and with a new batch without shuffling or sorting them again.
+merge-joins a new batch with one after the other, without shuffling or sorting any of them.
 """
 
 import re
 import uuid
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from climalert.session import session_options
 from climalert.sources.files import FREE_SHUFFLES, Workspace, matching_paths
 
 _RUN_PATH = re.compile(r"(.*/level(\d+)-batches(\d+)to(\d+)-buckets(\d+)-[0-9a-f]+)/_SUCCESS")
+_ENTRY = "hash binary, documents bigint, keeper bigint"
 
 # Lets the planner rely on the order inside each bucket's file.
 SORTED_SCANS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
@@ -96,11 +96,18 @@ class LineRuns:
             news = news.join(known.hint("merge"), settled, "left_anti")
         return news
 
-    def repeated(self) -> DataFrame:
-        """``hash`` and ``keeper`` of every line found in at least ``min_documents`` so far."""
-        if not (runs := self.runs()):
-            return self._spark.createDataFrame([], "hash binary, keeper long")
-        return self._merged(runs).where(F.col("documents") >= self._min_documents).drop("documents")
+    def repeated(self, hashes: DataFrame) -> DataFrame:
+        """``hash`` and ``keeper`` of those hashes that were found in enough documents so far."""
+        totals = hashes.select("hash").distinct().repartition(self._buckets, "hash")
+        totals = totals.withColumns({"documents": F.lit(0), "keeper": F.lit(None).cast("long")})
+        for run in self.runs():
+            entries = self._read(run).toDF("hash", "more", "holder").hint("merge")
+            totals = totals.join(entries, "hash", "left").select(
+                "hash",
+                (F.col("documents") + F.zeroifnull("more")).alias("documents"),
+                F.greatest("keeper", "holder").alias("keeper"),
+            )
+        return totals.where(F.col("documents") >= self._min_documents).drop("documents")
 
     def discard(self) -> None:
         """Remove the runs that this object wrote."""
@@ -111,7 +118,10 @@ class LineRuns:
         return newest if [run.level for run in newest] == [newest[0].level] * self._fan_in else []
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        entries = reduce(DataFrame.union, map(self._read, runs))
+        # Read without buckets: Spark 4.1 plans a union of bucketed scans as partitioned by hash,
+        # but does not run it so, and would leave equal hashes unmerged.
+        entries = self._spark.read.schema(_ENTRY).parquet(*[run.folder for run in runs])
+        entries = entries.repartition(self._buckets, "hash")
         return entries.groupBy("hash").agg(
             F.sum("documents").alias("documents"), F.max("keeper").alias("keeper")
         )
@@ -128,7 +138,7 @@ class LineRuns:
         """Spark learns of buckets only through its catalog, so a run is entered for a moment."""
         table, location = _table_name(), run.folder.replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(
-            f"CREATE TABLE {table} (hash BINARY, documents BIGINT, keeper BIGINT) USING parquet "
+            f"CREATE TABLE {table} ({_ENTRY}) USING parquet "
             f"CLUSTERED BY (hash) SORTED BY (hash) INTO {run.buckets} BUCKETS LOCATION '{location}'"
         )
         try:

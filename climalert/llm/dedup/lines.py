@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from climalert.llm.common.frames import private_name, text_digest
 from climalert.llm.common.tasks import text_or_empty
-from climalert.llm.dedup.line_runs import LineRuns
+from climalert.llm.dedup.line_runs import SORTED_SCANS, LineRuns
 from climalert.scaling.lookups import Lookup
+from climalert.session import session_options
 from climalert.sources.files import Workspace, materialize, scratch_folder
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -117,7 +118,8 @@ def _line_counts(lines: DataFrame) -> DataFrame:
 
 def _dropped_lines(lines: DataFrame, runs: LineRuns) -> DataFrame:
     """The numbers of the lines to drop per row. The join salts lines that very many rows hold."""
-    repeats = Lookup(runs.repeated(), small=False).join_to(lines, ["hash"])
+    repeats = Lookup(runs.repeated(lines), small=False).join_to(lines, ["hash"])
     dropped = repeats.where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     numbers = F.collect_set("line").alias("lines")
-    return materialize(dropped.groupBy("doc_id", "version").agg(numbers))
+    with session_options(lines.sparkSession, SORTED_SCANS):
+        return materialize(dropped.groupBy("doc_id", "version").agg(numbers))

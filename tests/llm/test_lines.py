@@ -74,7 +74,9 @@ def test_batches_survive_restarts_replays_and_a_broken_write(spark, tmp_path):
     assert [run[1:] for run in runs.runs()] == [(1, 0, 1, 3), (0, 2, 2, 3)]
     revised = dedup.clean(runs, table_of(spark, rows))
     assert rows_of(revised, *COLUMNS) == cleaned_by_loop(rows, rows)
-    assert not spark.catalog.listTables()
+    merged = spark.read.parquet(runs.runs()[0].folder)
+    assert merged.count() == merged.select("hash").distinct().count()
+    assert len(merged.inputFiles()) == 3 and not spark.catalog.listTables()
 
     # The run of an earlier job is left alone; the one that the merging job wrote is gone.
     spans = {Path(folder).name.split("-")[1] for folder in tmp_path.glob("level0*")}
