@@ -69,7 +69,7 @@ def test_counts_grow_file_by_file_and_no_file_counts_twice(site):
 def test_a_long_file_is_restored_in_pieces_that_each_have_the_header(spark, tmp_path):
     lines = [("big.csv", number, f"line {number}") for number in range(7, 0, -1)]
     write_event_files(frame(spark, lines, EVENT_LINE), str(tmp_path / "files"), piece_size=4)
-    assert [path.read_text().splitlines() for path in sorted(tmp_path.rglob("part-*"))] == [
+    assert [path.read_text().splitlines() for path in sorted(tmp_path.rglob("piece=*/part-*"))] == [
         ["id,event_time,value", "line 2", "line 3"],
         ["id,event_time,value", "line 4", "line 5", "line 6", "line 7"],
     ]

@@ -60,9 +60,11 @@ def test_a_breach_is_masked_if_none_of_its_windows_alerts(spark, log, readings,
     assert expected and rows_of(found, "reading_time", "measured") == expected
 
 
-def test_an_outage_counts_the_windows_that_lie_wholly_inside_it(log, readings):
-    expected = []
+def test_an_outage_counts_the_windows_that_lie_wholly_inside_it(log, readings, windows):
+    held = {*windows, *starts_around(0)}
+    whole_log = sum(min(held) <= start <= max(held) for start in STARTS)
+    expected = [("humidity", None, None, whole_log, len(held))]
     for (before, _), (after, _) in pairwise(readings):
         if blind := sum(before < start <= after - WINDOWS.length_seconds for start in STARTS):
-            expected.append(("temperature", at(before), at(after), blind))
-    assert expected and rows_of(rule_coverage.outages(log, WINDOWS)) == expected
+            expected.append(("temperature", at(before), at(after), blind, 0))
+    assert len(expected) > 1 and rows_of(rule_coverage.outages(log, WINDOWS)) == expected
