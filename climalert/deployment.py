@@ -4,12 +4,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climalert.batch import backfill, export, history, intake, publish
+from climalert.batch import backfill, export, history, intake, proposals, publish, retention
 from climalert.settings import Settings
 from climalert.streaming import (
     alert_topic,
     event_files,
     feed,
+    printer,
     publication_log,
     reading_alerts,
     sensors,
@@ -31,6 +32,7 @@ JOBS: dict[str, Callable] = {
     "service": service.serve_all_alerts,
     "chain": service.run_chain,
     "read-alerts": alert_topic.read_alerts,
+    "print-alerts": printer.print_alerts,
     "compact-alerts": alert_topic.compact_alerts,
     "normalise-feed": feed.normalise_feed,
     "archive": feed.archive_readings,
@@ -46,12 +48,15 @@ JOBS: dict[str, Callable] = {
     "count-events": event_files.count_events,
     "publish-readings": publish.publish_readings,
     "preview-rules": intake.preview_rules,
+    "propose-rules": proposals.propose_rules,
     "split-topic": intake.split_topic,
     "backfill-window-alerts": backfill.backfill_window_alerts,
     "backfill-reading-alerts": backfill.backfill_reading_alerts,
     "backfill-rollups": backfill.backfill_rollups,
     "merge-log": history.merge_log,
     "merge-topic": history.merge_topic,
+    "store-log": retention.store_log,
+    "expire-readings": retention.expire_readings,
     "take-snapshot": export.take_snapshot,
 }
 
@@ -64,6 +69,7 @@ _STORED = (
     alert_topic.UNREADABLE_ALERTS,
     alert_topic.LATEST_ALERTS,
     alert_topic.UNUSABLE_ALERTS,
+    printer.UNPRINTABLE_ALERTS,
     feed.ARCHIVE,
     feed.ARCHIVE_QUARANTINE,
     feed.UNIQUE_READINGS,
@@ -80,6 +86,7 @@ _STORED = (
     backfill.WINDOW_ALERTS,
     backfill.READING_ALERTS,
     backfill.ROLLUPS,
+    retention.RAW_HISTORY,
 )
 
 TABLES: dict[str, Callable[[SparkSession, Settings], DataFrame]] = {
@@ -88,5 +95,7 @@ TABLES: dict[str, Callable[[SparkSession, Settings], DataFrame]] = {
     sensors.SENSOR_WINDOWS.name: sensors.sensor_alerts,
     history.HISTORY.name: history.read_history,
     "publication_log": publication_log.read_publications,
+    "alert_transcript": printer.read_transcript,
+    "retained_readings": retention.retained_readings,
     "silent_sensors": sensors.silent_sensors,
 }

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climalert.batch import backfill, history, intake, publish
+from climalert.batch import backfill, history, intake, proposals, publish, retention
 from climalert.operators import readings
 from climalert.plans.replay import Replay
 
@@ -60,3 +60,16 @@ def merge_reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history.merge_log(spark, settings)
     history.merge_topic(spark, settings)
     return history.read_history(spark, settings)
+
+
+def expire_reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that the stored history still holds after an expiry, and why each was kept."""
+    settings = Replay(spark, data_dir, "sensor_readings").settings
+    retention.store_log(spark, settings)
+    retention.expire_readings(spark, settings)
+    return retention.retained_readings(spark, settings)
+
+
+def propose_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules derived from the reading log, as loaded back from their file, and what they flag."""
+    return proposals.propose_rules(spark, Replay(spark, data_dir, "sensor_readings").settings)

@@ -88,3 +88,56 @@ SELECT *, 'kept' AS outcome FROM history ANTI JOIN sent USING (sensor_id, event_
 UNION ALL SELECT *, 'inserted' FROM sent ANTI JOIN history USING (sensor_id, event_time)
 UNION ALL SELECT *, 'replaced' FROM sent SEMI JOIN history USING (sensor_id, event_time)
 """
+
+RETAINED_READINGS = f"""
+WITH flagged AS (
+    SELECT *, {HOT} OR {HUMIDITY_OUT} AS alerting FROM sensor_readings
+), recent AS (
+    SELECT DISTINCT reading_time::DATE AS day FROM flagged WHERE reading_time IS NOT NULL
+    ORDER BY day DESC LIMIT 3
+), judged AS (
+    SELECT sensor_id, reading_time, temperature, humidity,
+        CASE
+            WHEN reading_time IS NULL THEN 'undated'
+            WHEN reading_time::DATE IN (SELECT day FROM recent) THEN 'recent'
+            WHEN alerting THEN 'alert'
+            WHEN EXISTS (
+                SELECT 1 FROM flagged AS other
+                WHERE other.alerting AND other.sensor_id = own.sensor_id
+                    AND other.reading_time >= own.reading_time - INTERVAL 60 SECOND
+                    AND other.reading_time <= own.reading_time + INTERVAL 60 SECOND
+            ) THEN 'context'
+        END AS kept_as
+    FROM flagged AS own
+)
+SELECT * FROM judged WHERE kept_as IS NOT NULL
+"""
+
+PROPOSED_RULES = f"""
+WITH {LOG_AVERAGES}, measured AS (
+    SELECT 'humidity' AS metric, h_avg AS average FROM averages WHERE h_avg IS NOT NULL
+    UNION ALL
+    SELECT 'temperature', t_avg FROM averages WHERE t_avg IS NOT NULL
+), limits AS (
+    SELECT metric, floor(list(average ORDER BY average)[(count(*) + 19) // 20]) AS low,
+        ceil(list(average ORDER BY average)[(19 * count(*) + 19) // 20]) AS high
+    FROM measured GROUP BY metric
+), rules AS (
+    SELECT id, metric, word, coalesce(bottom, high) AS above, coalesce(top, low) AS below
+    FROM limits JOIN (VALUES
+        (1, 'humidity', 'Drier', 0, NULL), (2, 'humidity', 'Wetter', NULL, 100),
+        (3, 'temperature', 'Colder', -300, NULL), (4, 'temperature', 'Hotter', NULL, 300)
+    ) AS kinds(id, metric, word, bottom, top) USING (metric)
+)
+SELECT id,
+    if(metric = 'humidity', above, -999) AS humidity_min,
+    if(metric = 'humidity', below, -999) AS humidity_max,
+    if(metric = 'temperature', above, -999) AS temperature_min,
+    if(metric = 'temperature', below, -999) AS temperature_max,
+    (100 + id)::VARCHAR AS code, word || ' than usual for this site' AS message,
+    (
+        SELECT count(*) FROM measured
+        WHERE measured.metric = rules.metric AND above < average AND average < below
+    ) AS windows
+FROM rules
+"""

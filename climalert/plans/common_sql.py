@@ -135,6 +135,27 @@ READING_ALERTS = f"""sent AS (
     FROM {documents("reading_alert_messages")} WHERE doc IS NOT NULL
 ), alerts AS (SELECT * FROM sent WHERE building_id IS NOT NULL)"""
 
+_CELL = '("(?:[^"]|"")*"|[^",]*)'
+
+EVENTS = f"""split AS (
+    SELECT file_name, [
+        CASE WHEN cell LIKE '"%' THEN replace(cell[2:-2], '""', '"') ELSE cell END
+        FOR cell IN [parts.id, parts.stamp, parts.name]
+    ] AS cells
+    FROM (
+        SELECT file_name,
+            regexp_extract(line_text, '^{_CELL},{_CELL},{_CELL}$', ['id', 'stamp', 'name']) AS parts
+        FROM event_lines WHERE line_no <> 1
+    )
+), events AS (
+    SELECT file_name,
+        CASE WHEN regexp_full_match(cells[1], '[+-]?[0-9]+')
+            THEN try_cast(cells[1] AS INTEGER) END AS id,
+        {time_of("cells[2]", f"{DATE} {CLOCK}")} AS event_time,
+        nullif(cells[3], '') AS event_value
+    FROM split WHERE event_time IS NOT NULL
+)"""
+
 
 def raised_from(table: str) -> str:
     """A subquery of a table's rows, once for every single-reading alert that they raise."""

@@ -1,6 +1,6 @@
 """Replaying a snapshot through the real jobs, away from any live topic, table or checkpoint."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from math import ceil
 
@@ -32,8 +32,10 @@ class Replay:
             sink=Endpoint("folder", f"{self._folder}/topics"),
             stream=Stream(drain=True, state_partitions=_state_partitions(spark, source)),
             reading_log=snapshot.table_path(data_dir, "sensor_readings"),
+            proposed_rule_file=f"{self._folder}/proposed_rules.csv",
             table_root=f"{self._folder}/tables",
             checkpoint_root=f"{self._folder}/checkpoints",
+            transcript_folder=f"{self._folder}/transcript",
         )
 
     def rows(self) -> DataFrame:
@@ -60,10 +62,24 @@ class Replay:
 
     def two_deliveries(self) -> Iterator[int]:
         """Deliver all but the newest date's records and yield 1, then the rest and yield 2."""
-        records = self.rows()
-        is_new = F.col("msg_time") >= newest_midnight(records, "msg_time")
-        for number, part in enumerate((~is_new, is_new), start=1):
-            self.deliver(records.where(part))
+        for number, records in enumerate(_split_at_newest_date(self.rows()), start=1):
+            self.deliver(records)
+            yield number
+
+    def two_deliveries_to(self, tables: Mapping[str, str]) -> Iterator[int]:
+        """Like ``two_deliveries``, for a job that follows several topics.
+
+        ``tables`` names the table behind each topic. Each is split at its own newest date.
+        """
+        root = f"{self._folder}/inbox_topics"
+        self.settings = replace(self.settings, source=Endpoint("folder", root))
+        parts = [
+            _split_at_newest_date(snapshot.read_table(self._spark, self._data_dir, table))
+            for table in tables.values()
+        ]
+        for number, delivery in enumerate(zip(*parts), start=1):
+            for topic, records in zip(tables, delivery):
+                records.write.mode("append").parquet(f"{root}/name={topic}")
             yield number
 
     def published(self, *topics: str) -> DataFrame:
@@ -71,6 +87,11 @@ class Replay:
         return FolderTopics(self.settings.sink.path).read(self._spark, *topics)
 
 
+def _split_at_newest_date(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_new = F.col("msg_time") >= newest_midnight(records, "msg_time")
+    return records.where(~is_new), records.where(is_new)
+
+
 def _state_partitions(spark: SparkSession, source: str) -> int:
     """Every state partition costs files on each trigger, so a small input gets one per core."""
     needed = ceil(files.size_in_bytes(spark, source) / _INPUT_BYTES_PER_STATE_PARTITION)

@@ -1,9 +1,18 @@
 """Reports and models about single sensors, computed on a snapshot's reading log."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from climalert.analytics import breaches, co_alerting, feed_health, summaries, timelines
+from pyspark.sql import functions as F
+
+from climalert.analytics import (
+    breaches,
+    co_alerting,
+    event_effects,
+    feed_health,
+    summaries,
+    timelines,
+)
 from climalert.models import anomalies, calibration, clustering, forecast, heat_risk
+from climalert.operators.events import parse_lines
 from climalert.settings import Limits
 from climalert.sources.snapshot import read_table
 
@@ -25,6 +34,15 @@ def time_in_breach(spark: SparkSession, data_dir: str, limits: Limits = Limits()
     return breaches.time_in_breach(_log(spark, data_dir), limits)
 
 
+def event_climate_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's climate in the five minutes before and after each of its events."""
+    lines = read_table(spark, data_dir, "event_lines").where(F.col("line_no") != 1)
+    events = parse_lines(lines.select("line_text")).withColumnRenamed("id", "sensor_id")
+    return event_effects.climate_around_events(
+        events.withColumn("sensor_id", F.col("sensor_id").cast("bigint")), _log(spark, data_dir)
+    )
+
+
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a sensor keeps reporting exactly the same values."""
     return timelines.stuck_stretches(_log(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the plans in ``sensors`` return, as DuckDB SQL."""
 
-from climalert.plans.common_sql import AVERAGES, HOT, HUMIDITY_OUT, LOGGED, READING_ALERTS
+from climalert.plans.common_sql import AVERAGES, EVENTS, HOT, HUMIDITY_OUT, LOGGED, READING_ALERTS
 
 _COMPLETE = f"""{LOGGED}, complete AS (
     SELECT * FROM logged WHERE temperature IS NOT NULL AND humidity IS NOT NULL
@@ -255,3 +255,21 @@ LEFT JOIN points AS later ON later.sensor_id = this.sensor_id
     AND later.minute_start = this.minute_start + INTERVAL 1 MINUTE
 WHERE this.t_max <= 40 AND this.minute_start::DATE = (SELECT max(minute_start)::DATE FROM points)
 """
+
+CLIMATE_AROUND_EVENTS = f"""
+WITH {EVENTS}, named AS (
+    SELECT DISTINCT id::BIGINT AS sensor_id, event_time, event_value
+    FROM events WHERE id IS NOT NULL AND event_value IS NOT NULL
+)
+SELECT named.sensor_id, event_time, event_value,
+    count(*) FILTER (reading_time < event_time) AS readings_before,
+    count(*) FILTER (reading_time >= event_time) AS readings_after,
+    avg(temperature) FILTER (reading_time < event_time) AS t_before,
+    avg(temperature) FILTER (reading_time >= event_time) AS t_after,
+    avg(humidity) FILTER (reading_time < event_time) AS h_before,
+    avg(humidity) FILTER (reading_time >= event_time) AS h_after
+FROM named LEFT JOIN sensor_readings ON sensor_readings.sensor_id = named.sensor_id
+    AND reading_time >= event_time - INTERVAL 5 MINUTE
+    AND reading_time < event_time + INTERVAL 5 MINUTE
+GROUP BY ALL
+"""

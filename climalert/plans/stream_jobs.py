@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from climalert.operators import reading_alerts
 from climalert.operators.window_alerts import ALERT_COLUMNS
 from climalert.plans.replay import Replay
-from climalert.streaming import alert_topic, event_files, feed, sensors
+from climalert.streaming import alert_topic, event_files, feed, printer, sensors
 from climalert.streaming import reading_alerts as alert_jobs
 
 _POSITION = ("msg_partition", "msg_offset")
@@ -53,6 +53,20 @@ def alert_reader_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.unionByName(problems, allowMissingColumns=True)
 
 
+def print_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transcript of all alert topics, printed in two runs with a stop between them."""
+    window_table, reading_table = "window_alert_messages", "reading_alert_messages"
+    replay = Replay(spark, data_dir, window_table)
+    topics = replay.settings.topics
+    tables = {topics.window_alerts: window_table, topics.temperature_alerts: reading_table}
+    for _ in replay.two_deliveries_to(tables):
+        printer.print_alerts(spark, replay.settings)
+    table = F.when(F.col("feed") == printer.WINDOW_FEED, window_table).otherwise(reading_table)
+    return printer.read_transcript(spark, replay.settings).select(
+        "run_no", table.alias("source_table"), "topic", *_POSITION, "print_no", "alert_text"
+    )
+
+
 def compact_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each published window and code, and how often it was sent."""
     settings = Replay(spark, data_dir, "window_alert_messages").settings

@@ -3,8 +3,7 @@
 from climalert.plans.common_sql import (
     ALERT,
     AVERAGES,
-    CLOCK,
-    DATE,
+    EVENTS,
     HOT,
     HUMIDITY_OUT,
     MATCH,
@@ -15,30 +14,8 @@ from climalert.plans.common_sql import (
     documents,
     in_windows,
     raised_from,
-    time_of,
 )
 
-_CELL = '("(?:[^"]|"")*"|[^",]*)'
-
-_EVENTS = f"""split AS (
-    SELECT file_name, [
-        CASE WHEN cell LIKE '"%' THEN replace(cell[2:-2], '""', '"') ELSE cell END
-        FOR cell IN [parts.id, parts.stamp, parts.name]
-    ] AS cells
-    FROM (
-        SELECT file_name,
-            regexp_extract(line_text, '^{_CELL},{_CELL},{_CELL}$', ['id', 'stamp', 'name']) AS parts
-        FROM event_lines WHERE line_no <> 1
-    )
-), events AS (
-    SELECT file_name,
-        CASE WHEN regexp_full_match(cells[1], '[+-]?[0-9]+')
-            THEN try_cast(cells[1] AS INTEGER) END AS id,
-        {time_of("cells[2]", f"{DATE} {CLOCK}")} AS event_time,
-        nullif(cells[3], '') AS event_value
-    FROM split WHERE event_time IS NOT NULL
-)"""
-
 ROUTED_READING_ALERTS = f"""
 WITH {READINGS}
 SELECT msg_partition, msg_offset, metric || '_alerts' AS topic, sensor_id AS building_id, alert,
@@ -185,10 +162,28 @@ SELECT sensor_id, last_heard, silence // 1000000 AS silent_seconds, messages
 FROM heard WHERE silence > 86400000000
 """
 
-GOOD_EVENTS = f"WITH {_EVENTS} SELECT * FROM events"
+GOOD_EVENTS = f"WITH {EVENTS} SELECT * FROM events"
 
 EVENT_WINDOW_COUNTS = f"""
-WITH {_EVENTS}
+WITH {EVENTS}
 SELECT window_start, window_end, event_value, count(*) AS events
 FROM {in_windows("events", "event_time")} GROUP BY ALL
 """
+
+PRINTED_ALERTS = f"""
+WITH records AS (
+    SELECT 'window_alert_messages' AS source_table, * FROM {documents("window_alert_messages")}
+    UNION ALL
+    SELECT 'reading_alert_messages', * FROM {documents("reading_alert_messages")}
+), runs AS (
+    SELECT *, max(msg_time::DATE) OVER (PARTITION BY source_table) AS newest,
+        CASE WHEN msg_time::DATE = newest THEN 2 ELSE 1 END AS run_no
+    FROM records
+)
+SELECT run_no, source_table, topic, msg_partition, msg_offset,
+    row_number() OVER (
+        PARTITION BY run_no, source_table, topic, msg_partition ORDER BY msg_offset
+    ) AS print_no,
+    text AS alert_text
+FROM runs WHERE text IS NOT NULL
+"""

@@ -119,6 +119,31 @@ class Waits:
             raise SettingsError("all waits must be at least one second")
 
 
+@dataclass(frozen=True)
+class Retention:
+    """What an expiry keeps: the newest dates whole, and the span on either side of an alert."""
+
+    recent_dates: int = 3
+    context_seconds: int = 60
+
+    def __post_init__(self) -> None:
+        if self.recent_dates < 1:
+            raise SettingsError("retention.recent_dates must be at least 1")
+        if self.context_seconds < 0:
+            raise SettingsError("retention.context_seconds cannot be negative")
+
+
+@dataclass(frozen=True)
+class Proposals:
+    """The share of past windows that a proposed rule may flag."""
+
+    flagged_share: float = 0.05
+
+    def __post_init__(self) -> None:
+        if not 1e-6 <= self.flagged_share <= 0.5:
+            raise SettingsError("proposals.flagged_share must be between 0.000001 and 0.5")
+
+
 @dataclass(frozen=True)
 class Stream:
     """How streams are paced.
@@ -153,14 +178,18 @@ class Settings:
     windows: Windows = Windows()
     limits: Limits = Limits()
     waits: Waits = Waits()
+    retention: Retention = Retention()
+    proposals: Proposals = Proposals()
     stream: Stream = Stream()
     rule_file: str | None = None
     draft_rule_file: str | None = None
+    proposed_rule_file: str | None = None
     reading_log: str | None = None
     event_folder: str | None = None
     table_root: str | None = None
     checkpoint_root: str | None = None
     snapshot_folder: str | None = None
+    transcript_folder: str | None = None
 
     def path(self, name: str) -> str:
         """The path setting of that name, which the calling job cannot do without."""

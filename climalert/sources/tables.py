@@ -119,17 +119,46 @@ class Table(_Parquet):
         if not files.exists(spark, self.path):
             return self.replace_partitions(changes)
         (partition,), staged = self.partition_by, self._staged
-        if lost := self._lost_partitions(spark):
-            self.replace_partitions(read_folders(spark, staged.path, lost, self.schema))
+        self._restore_lost_partitions(spark)
         with cached(_conform(changes, self.schema)) as changes:
             touched = F.col(partition).isin(changes.agg(F.collect_set(partition)).first()[0])
             staged.replace_partitions(merge(self.read(spark).where(touched).unionByName(changes)))
         overwrite_partitions(staged.read(spark).where(touched), self.path, partition)
 
+    def thin_out(
+        self, spark: SparkSession, scope: Column, keep: Callable[[DataFrame], DataFrame]
+    ) -> int:
+        """Delete rows from the partitions that meet ``scope``, and return their number.
+
+        ``keep`` receives the whole table and returns those rows within the scope that stay. As in
+        ``upsert`` they are staged first, and only partitions that lose a row are then swapped.
+        """
+        if not self.never_null:
+            raise ValueError(f"table {self.name} has no column by which to tell empty partitions")
+        (partition,), staged = self.partition_by, self._staged
+        self._restore_lost_partitions(spark)
+        stored = self.read(spark)
+        in_scope = read_or_empty(spark, self.path, self.schema).where(scope)
+        placeholders = in_scope.select(partition).distinct()
+        staged.replace_partitions(keep(stored).unionByName(placeholders, allowMissingColumns=True))
+        name = F.col(partition).cast("string")
+        before = stored.where(scope).select(name.alias("name"), F.lit(1).alias("loss"))
+        after = staged.read(spark).where(scope).select(name, F.lit(-1))
+        losses = before.union(after).groupBy("name").agg(F.sum("loss").alias("loss"))
+        deleted = dict(losses.where(F.col("loss") > 0).collect())
+        if deleted:
+            thinned = read_or_empty(spark, staged.path, self.schema).where(name.isin(*deleted))
+            overwrite_partitions(thinned, self.path, partition)
+        return sum(deleted.values())
+
     @property
     def _staged(self) -> Self:
         return replace(self, name=f"{self.name}.staged")
 
+    def _restore_lost_partitions(self, spark: SparkSession) -> None:
+        if lost := self._lost_partitions(spark):
+            self.replace_partitions(read_folders(spark, self._staged.path, lost, self.schema))
+
     def _lost_partitions(self, spark: SparkSession) -> set[str]:
         """The folders that an interrupted swap took away and did not put back."""
         staged = set(_folder_names(spark, f"{self._staged.path}/*=*"))

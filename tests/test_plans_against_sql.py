@@ -35,6 +35,7 @@ WHOLE_RESULTS = {
     stream_jobs.stream_alert_cooldown: stream_jobs_sql.COOLDOWN_NOTIFICATIONS,
     stream_jobs.stream_heat_humidity_join: stream_jobs_sql.HEAT_WITH_HUMIDITY,
     stream_jobs.alert_reader_job: stream_jobs_sql.ALERT_TEXTS,
+    stream_jobs.print_alerts_job: stream_jobs_sql.PRINTED_ALERTS,
     stream_jobs.compact_window_alerts: stream_jobs_sql.LATEST_ALERT_VERSIONS,
     stream_jobs.normalise_sensor_feed: stream_jobs_sql.NORMALISED_MESSAGES,
     stream_jobs.archive_readings: stream_jobs_sql.ARCHIVE_TOTALS,
@@ -53,6 +54,8 @@ WHOLE_RESULTS = {
     batch_jobs.backfill_reading_alerts: batch_jobs_sql.READING_ALERT_HISTORY,
     batch_jobs.rollup_readings: batch_jobs_sql.ROLLUPS,
     batch_jobs.merge_reading_history: batch_jobs_sql.MERGED_HISTORY,
+    batch_jobs.expire_reading_history: batch_jobs_sql.RETAINED_READINGS,
+    batch_jobs.propose_rules_job: batch_jobs_sql.PROPOSED_RULES,
     messages.decode_readings: messages_sql.DECODED_READINGS,
     messages.parse_event_times: messages_sql.PARSED_TIMES,
     messages.decode_window_alerts: messages_sql.DECODED_WINDOW_ALERTS,
@@ -84,6 +87,7 @@ WHOLE_RESULTS = {
     sensors.threshold_sweep: sensors_sql.LIMIT_SWEEP,
     sensors.top_alerting_sensors: sensors_sql.TOP_ALERTING,
     sensors.time_in_breach: sensors_sql.SECONDS_IN_BREACH,
+    sensors.event_climate_effects: sensors_sql.CLIMATE_AROUND_EVENTS,
     sensors.stuck_sensors: sensors_sql.STUCK_STRETCHES,
     sensors.shared_sensor_ids: sensors_sql.SHARED_IDS,
     sensors.reading_jumps: sensors_sql.JUMPS,
@@ -147,6 +151,7 @@ def test_fixed_columns_equal_their_statement(spark, snapshot, plan):
         window_jobs.window_alert_update_job,
         window_jobs.stream_hourly_alert_counts,
         stream_jobs.stream_sensor_window_alerts,
+        batch_jobs.expire_reading_history,
         messages.audit_published_alerts,
         window_rules.masked_reading_alerts,
         sensors.reading_alert_context,
