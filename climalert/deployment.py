@@ -95,7 +95,7 @@ TABLES: dict[str, Callable[[SparkSession, Settings], DataFrame]] = {
     sensors.SENSOR_WINDOWS.name: sensors.sensor_alerts,
     history.HISTORY.name: history.read_history,
     "publication_log": publication_log.read_publications,
-    "alert_transcript": printer.read_transcript,
+    printer.TRANSCRIPT.name: printer.read_transcript,
     "retained_readings": retention.retained_readings,
     "silent_sensors": sensors.silent_sensors,
 }

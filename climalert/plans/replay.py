@@ -35,7 +35,7 @@ class Replay:
             proposed_rule_file=f"{self._folder}/proposed_rules.csv",
             table_root=f"{self._folder}/tables",
             checkpoint_root=f"{self._folder}/checkpoints",
-            transcript_folder=f"{self._folder}/transcript",
+            print_to_transcript=True,
         )
 
     def rows(self) -> DataFrame:

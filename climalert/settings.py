@@ -189,7 +189,7 @@ class Settings:
     table_root: str | None = None
     checkpoint_root: str | None = None
     snapshot_folder: str | None = None
-    transcript_folder: str | None = None
+    print_to_transcript: bool = False
 
     def path(self, name: str) -> str:
         """The path setting of that name, which the calling job cannot do without."""

@@ -15,7 +15,7 @@ from climalert.sources import files
 from climalert.sources.console import MESSAGES_PER_PIECE
 from climalert.sources.endpoints import open_source
 from climalert.sources.quarantine import quarantine_table, raw_value_if_bad
-from climalert.sources.tables import Batch, overwrite_partitions, read_or_empty
+from climalert.sources.tables import Batch, Journal, overwrite_partitions
 from climalert.streaming.runner import Output, RunReport, checkpoint_folder, run
 
 log = logging.getLogger(__name__)
@@ -25,20 +25,22 @@ READING_FEED = "reading_alerts"
 
 UNPRINTABLE_ALERTS = quarantine_table("unprintable_alerts")
 
-_PARTITION = ("feed", "topic", "msg_partition")
-_ORDER = (*_PARTITION, "msg_offset")
-_TRANSCRIPT = (
+TRANSCRIPT = Journal(
+    "alert_transcript",
     "run_no int, feed string, topic string, msg_partition int, msg_offset bigint, "
-    "earlier_in_batch bigint, alert_text string, writer string, batch bigint"
+    "earlier_in_batch bigint, alert_text string",
 )
 
+_PARTITION = ("feed", "topic", "msg_partition")
+_ORDER = (*_PARTITION, "msg_offset")
+
 
 def print_alerts(spark: SparkSession, settings: Settings) -> RunReport:
     """Print every message of the three alert topics, whole and in the order of its partition.
 
-    With ``transcript_folder`` the executors write the messages there instead. Records that are no
-    text are set aside and reported. Progress is stored only after both, so a crash loses nothing:
-    the console shows the interrupted batch again, and a transcript holds it once.
+    With ``print_to_transcript`` the executors write the messages to the ``TRANSCRIPT`` instead.
+    Records that are no text are set aside and reported. Progress is stored only after both, so a
+    crash loses nothing: the console shows the interrupted batch again, a transcript has it once.
     """
     source, topics = open_source(settings), settings.topics
     unprintable, run_no = UNPRINTABLE_ALERTS.at(settings), _register_start(spark, settings)
@@ -50,8 +52,8 @@ def print_alerts(spark: SparkSession, settings: Settings) -> RunReport:
         with cached(records):
             readable, unreadable = records.agg(F.count("alert_text"), F.count("reason")).first()
             texts = records.where(F.col("reason").isNull()).select(*_ORDER, "alert_text")
-            if readable and settings.transcript_folder:
-                _transcribe(texts, settings.transcript_folder, run_no, batch)
+            if readable and settings.print_to_transcript:
+                _transcribe(texts, TRANSCRIPT.at(settings).path, run_no, batch)
             elif readable:
                 _print(texts, readable)
             if unreadable:
@@ -67,7 +69,7 @@ def print_alerts(spark: SparkSession, settings: Settings) -> RunReport:
 
 def read_transcript(spark: SparkSession, settings: Settings) -> DataFrame:
     """What was printed, with each message's ``print_no`` in its run and topic partition."""
-    printed = read_or_empty(spark, settings.path("transcript_folder"), _TRANSCRIPT)
+    printed = TRANSCRIPT.load(spark, settings)
     key = ["run_no", *_PARTITION, "batch"]
     so_far = F.sum("count").over(Window.partitionBy("run_no", *_PARTITION).orderBy("batch"))
     sizes = printed.groupBy(*key).count()

@@ -49,7 +49,7 @@ def test_the_console_gets_each_text_once_and_in_order_across_stops(site, send, c
 def test_a_transcript_counts_on_through_batches_and_takes_a_replay_once(site, send):
     site.settings = replace(
         site.settings,
-        transcript_folder=str(site.folder / "transcript"),
+        print_to_transcript=True,
         stream=replace(site.settings.stream, files_per_trigger=1),
     )
     send("window_alerts", {9: "b", 3: "a"})
