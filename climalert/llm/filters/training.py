@@ -41,21 +41,27 @@ def training_sample(
     rows = rows.where(F.octet_length("text") <= max_bytes // 4)
     rows = work.store(rows.withColumn("draw", F.xxhash64(*rows.columns)))
 
-    # These windows span the sample's narrow rows, never the corpus.
-    signed = rows.withColumn("signature", _ROUGH_FINGERPRINT.fingerprint("text")).select(
-        "draw", "label", F.octet_length("text").alias("bytes"), "signature"
-    )
-    is_first = F.col("draw") == F.min("draw").over(Window.partitionBy("label", "slot"))
-    originals = (
-        signed.distinct()
-        .withColumn("slot", F.explode(_ROUGH_FINGERPRINT.band_keys("signature")))
-        .withColumn("is_first", is_first)
-        .groupBy("draw", "bytes")
-        .agg(F.count_if("is_first").alias("firsts"))
-        .where(2 * F.col("firsts") > _ROUGH_FINGERPRINT.bands)
-        .orderBy("draw")
-        .limit(max_rows)
-        .withColumn("total", F.sum("bytes").over(Window.partitionBy(F.lit(0)).orderBy("draw")))
-    )
+    # This window spans at most ``max_rows`` narrow rows, never the corpus.
+    total = F.sum("bytes").over(Window.partitionBy(F.lit(0)).orderBy("draw"))
+    originals = _originals(rows).orderBy("draw").limit(max_rows).withColumn("total", total)
     kept = Lookup(originals.where(F.col("total") <= max_bytes).select("draw"), is_small(max_rows))
     return work.store(kept.join_to(rows, ["draw"], "left_semi").dropDuplicates(["draw"]))
+
+
+def _originals(rows: DataFrame) -> DataFrame:
+    """``draw`` and ``bytes`` of the rows that are the first of their label in most of their slots.
+
+    Each task reduces its rows to one per slot, so a large group of copies never meets anywhere.
+    """
+    signed = rows.withColumn("signature", _ROUGH_FINGERPRINT.fingerprint("text"))
+    slots = signed.select(
+        "label",
+        "draw",
+        F.octet_length("text").alias("bytes"),
+        F.explode(_ROUGH_FINGERPRINT.band_keys("signature")).alias("slot"),
+    )
+    firsts = slots.groupBy("label", "slot").agg(
+        F.min("draw").alias("draw"), F.min_by("bytes", "draw").alias("bytes")
+    )
+    won = firsts.groupBy("draw", "bytes").count()
+    return won.where(2 * F.col("count") > _ROUGH_FINGERPRINT.bands).drop("count")
