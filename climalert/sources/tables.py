@@ -202,6 +202,14 @@ class Changelog(_Parquet):
         era, _ = self._current_era(spark)
         return self._newest(self._versions().read_only(spark, [era]))
 
+    def read_before(self, spark: SparkSession, batch: Batch) -> DataFrame:
+        """The newest version of every key as a batch first found it, also when it is replayed."""
+        era, places = self._current_era(spark)
+        place = places.get(batch, len(places))
+        if era and not place:
+            return self._newest(self._versions().read_only(spark, [era - 1]))
+        return self._newest(self._versions().read_only(spark, [era]).where(F.col("place") < place))
+
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add new versions, at most one per key. A replayed batch takes its old place."""
         spark, versions = rows.sparkSession, self._versions()

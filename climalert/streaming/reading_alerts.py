@@ -57,11 +57,12 @@ def track_incidents(spark: SparkSession, settings: Settings) -> RunReport:
     A reading is ignored unless its time is later than all that came before from its sensor.
     """
     table = TRANSITIONS.at(settings)
-    state = CarriedState(settings, table.name, incidents.STANDING)
+    state = CarriedState(settings, table.name, incidents.STANDING, ("sensor_id",))
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        standings = state.before(rows.sparkSession, batch)
+        standings = state.before(rows, batch)
         with (
+            cached(rows),
             cached(incidents.first_arrivals(rows, standings, settings.limits)) as arrivals,
             cached(incidents.in_order(arrivals)) as ordered,
         ):
@@ -75,19 +76,17 @@ def track_incidents(spark: SparkSession, settings: Settings) -> RunReport:
 def throttle_alerts(spark: SparkSession, settings: Settings) -> RunReport:
     """Store one notification per building, topic and cooldown, with the alerts it stood for."""
     table = NOTIFICATIONS.at(settings)
-    state = CarriedState(settings, table.name, cooldown.NOTIFICATION)
+    state = CarriedState(settings, table.name, cooldown.NOTIFICATION, cooldown.KEYS)
 
     def write(alerts: DataFrame, batch: Batch) -> None:
-        known, keys = state.before(alerts.sparkSession, batch), list(cooldown.KEYS)
-        with cached(alerts.select(*keys, "msg_time")) as fresh:
-            touched = fresh.select(*keys).distinct()
-            running = known.join(touched, keys, "left_semi")
-            with cached(cooldown.tally_alerts(fresh, running)) as tallies:
-                notified = cooldown.notifications(tallies, settings.waits.cooldown_seconds)
-                with cached(notified):
-                    table.append(notified.join(known, known.columns, "left_anti"), batch)
-                    resting = known.join(touched, keys, "left_anti")
-                    state.save(resting.unionByName(cooldown.latest_notifications(notified)), batch)
+        with (
+            cached(alerts.select(*cooldown.KEYS, "msg_time")) as fresh,
+            cached(state.before(fresh, batch)) as running,
+            cached(cooldown.tally_alerts(fresh, running)) as tallies,
+            cached(cooldown.notifications(tallies, settings.waits.cooldown_seconds)) as notified,
+        ):
+            table.append(notified.join(running, running.columns, "left_anti"), batch)
+            state.save(cooldown.latest_notifications(notified), batch)
 
     records = open_source(settings).stream(spark, *settings.topics.reading_alerts)
     return run(settings, Output(table.name, reading_alerts.building_alerts(records), write))

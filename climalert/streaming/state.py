@@ -4,32 +4,29 @@ Spark's own per-key state hands all of a key's rows to one task. Jobs that must
 over many tasks do their work on each batch with ordinary joins and windows, and keep state here.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from climalert.settings import Settings
-from climalert.sources.tables import Batch, Table
+from climalert.sources.tables import Batch, Changelog
 from climalert.streaming.runner import checkpoint_folder
 
 
 class CarriedState:
-    """Rows kept inside a stream's checkpoint folder.
+    """One row per key, kept inside a stream's checkpoint folder.
 
-    Batches write to two slots in turn. The slot that a batch reads is never the one it writes, so
+    A batch fetches and saves only the keys that it touches. It never sees what it saved itself, so
     a batch that is replayed after a failure starts from the same state as the first time.
     """
 
-    def __init__(self, settings: Settings, stream: str, schema: str) -> None:
-        table = Table("carried", f"{schema}, batch bigint, slot int", ("slot",), clustered=True)
-        self._table = table.under(checkpoint_folder(settings, stream))
+    def __init__(self, settings: Settings, stream: str, schema: str, key: tuple[str, ...]) -> None:
+        self._log = Changelog("carried", schema, key=key).under(checkpoint_folder(settings, stream))
 
-    def before(self, spark: SparkSession, batch: Batch) -> DataFrame:
-        """The rows that the previous batch saved."""
-        previous = batch.number - 1
-        saved = (F.col("slot") == previous % 2) & (F.col("batch") == previous)
-        return self._table.read(spark).where(saved).drop("batch", "slot")
+    def before(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        """What earlier batches last saved for the keys that occur in ``rows``."""
+        key = list(self._log.key)
+        saved = self._log.read_before(rows.sparkSession, batch)
+        return saved.join(rows.select(*key).distinct(), key, "left_semi")
 
     def save(self, rows: DataFrame, batch: Batch) -> None:
-        """Hand rows on to the next batch. Every batch must do so."""
-        marks = {"batch": F.lit(batch.number), "slot": F.lit(batch.number % 2)}
-        self._table.replace_partitions(rows.withColumns(marks))
+        """Hand rows on to later batches. All other keys keep theirs."""
+        self._log.append(rows, batch)

@@ -103,6 +103,18 @@ def test_a_changelog_compacts_and_ignores_a_clock_that_steps_back(spark, tmp_pat
     assert all("era=2/" in file for file in newest.inputFiles())
 
 
+def test_a_replayed_batch_finds_a_changelog_as_it_did_the_first_time(spark, tmp_path):
+    changelog = Changelog("amounts", SCHEMA, key=("name",), writes_per_era=2).under(str(tmp_path))
+    expected = {}
+    for number, name in enumerate("xyxy"):
+        batch = Batch("one", number)
+        first = rows_of(changelog.read_before(spark, batch), "name", "amount")
+        changelog.append(frame(spark, [("a", name, number)], SCHEMA), batch)
+        again = rows_of(changelog.read_before(spark, batch), "name", "amount")
+        assert first == again == sorted(expected.items())
+        expected[name] = number
+
+
 def test_folder_topics_never_rewrite_what_readers_may_have_seen(spark, tmp_path):
     topics = FolderTopics(str(tmp_path))
     topics.send(frame(spark, [("a", "k", "first")], MESSAGE), Batch("one", 0))

@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from climalert.streaming import reading_alerts, sensors, service
@@ -37,3 +38,21 @@ def test_a_small_delivery_leaves_other_files_alone(site, job, records):
     site.deliver(*records(3, 9000))
     assert site.run(job).records > 0
     assert stored and all(path.read_bytes() == b"not Parquet at all" for path in stored)
+
+
+@pytest.mark.parametrize(
+    "job, records, key",
+    [
+        (reading_alerts.track_incidents, hot_reading, "sensor_id"),
+        (reading_alerts.throttle_alerts, both_alerts, "building_id"),
+    ],
+)
+def test_a_trigger_saves_only_the_keys_that_it_touches(site, job, records, key):
+    site.deliver(*records(1, 0), *records(2, 20_000))
+    site.run(job)
+    stored = set(site.folder.rglob("carried/**/*.parquet"))
+    site.deliver(*records(3, 9000))
+    site.run(job)
+    added = set(site.folder.rglob("carried/**/*.parquet")) - stored
+    assert stored and all(path.exists() for path in stored)
+    assert {value for path in added for value in pq.read_table(path)[key].to_pylist()} == {3}
