@@ -108,14 +108,9 @@ class ToxicityModel:
         with Workspace(documents.sparkSession) as work:
             sample = training_sample(documents, labels, sample_rows, sample_bytes, work)
             dictionaries = Dictionaries.train(sample, work)
-
-        def savings(texts: pa.Array) -> pa.Array:
-            return pa.array(dictionaries.savings(texts).tolist(), pa.list_(pa.int32()))
-
-        labelled = Lookup.measured(usable_labels(labels)).join_to(documents, ["doc_id"])
-        measured = labelled.select("label", map_texts(savings, "text", "array<int>").alias("saved"))
-        # Savings are whole percentages, so this histogram does not grow with the corpus.
-        cells = sorted(measured.groupBy("saved", "label").count().collect())
+            measured = _labelled_savings(documents, labels, dictionaries, work)
+            # Savings are whole percentages, so this histogram does not grow with the corpus.
+            cells = sorted(measured.groupBy("saved", "label").count().collect())
         features = np.array([cell.saved for cell in cells]).reshape(-1, TOP_SAVINGS) / 100
         outcomes, counts = (np.array([cell[name] for cell in cells]) for name in ("label", "count"))
         return cls(dictionaries, tuple(fit_logistic(features, outcomes, counts)))
@@ -202,6 +197,25 @@ def _distinct_windows(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.string()))
 
 
+def _labelled_savings(
+    documents: DataFrame, labels: DataFrame, dictionaries: Dictionaries, work: Workspace
+) -> DataFrame:
+    """``label`` and ``saved``, the greatest savings, of every labelled document.
+
+    No text is shuffled. Few labels are sent to the texts, and pick those to compress. With more,
+    every text is compressed where it lies, and only its savings go to meet the labels.
+    """
+
+    def savings(texts: pa.Array) -> pa.Array:
+        return pa.array(dictionaries.savings(texts).tolist(), pa.list_(pa.int32()))
+
+    saved = map_texts(savings, "text", "array<int>").alias("saved")
+    known = Lookup.measured(usable_labels(labels))
+    if known.small:
+        return known.join_to(documents, ["doc_id"]).select("label", saved)
+    return known.join_to(work.store(documents.select("doc_id", saved)), ["doc_id"])
+
+
 def _telling_windows(counts: DataFrame) -> list[str]:
     """Windows of toxic documents whose beginning is more frequent there than chance explains.
 

@@ -12,6 +12,7 @@ from climalert.llm.filters.factorisation import FactorisationMachine, SparseRows
 from climalert.llm.filters.quality import QualityModel
 from climalert.llm.filters.toxicity import ToxicityModel, windows_of
 from climalert.llm.filters.training import training_sample
+from climalert.scaling import lookups
 from climalert.sources.files import Workspace
 from tests.llm.support import ODD_TEXTS, prose, table_of, with_words_changed
 from tests.support.comparing import rows_of
@@ -56,6 +57,13 @@ def test_toxicity_of_unseen_long_and_odd_texts(spark):
     assert len(set(scores_of(spark, model, [None, "", "..."]))) == 1
 
 
+def test_toxicity_is_calibrated_alike_with_too_many_labels_to_broadcast(spark, monkeypatch):
+    corpus = labelled_corpus(spark, insulting, lambda seed: prose(seed, 80))
+    expected = ToxicityModel.fit(*corpus, sample_rows=150)
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", 150)
+    assert ToxicityModel.fit(*corpus, sample_rows=150) == expected
+
+
 def test_windows_cover_all_of_a_long_word():
     word = "".join(map(chr, range(0x4E00, 0x4E00 + 61)))
     windows = windows_of(word.encode())
