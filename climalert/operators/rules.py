@@ -16,11 +16,13 @@ from climalert.functions.measures import holds, per_metric
 from climalert.functions.numbers import clamp, parse_decimal, parse_integer
 from climalert.scaling.lookups import Lookup
 from climalert.schemas import RULE_BOUNDS, RULE_COLUMNS
+from climalert.sources.files import materialize
 
 SWITCHED_OFF = -999
 
 # Rules up to this size are broadcast. Each is repeated for at most 2 measures times 49 bands.
 BROADCAST_BYTES = 512 * 1024
+_MOST_BANDS_PER_RULE = 2 * 49
 _BYTES_PER_ROW = 128
 
 # The measures' axis is cut into bands; everything beyond its ends belongs to the outer two.
@@ -69,37 +71,28 @@ def check_rules(cells: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class RuleSet:
-    """Rules that are ready to be matched against tables or streams of averages.
+class RuleMatcher:
+    """Matches rules against tables or streams of averages.
 
-    Matching is a range join, done as an equi-join: a range is listed under every band that it
-    overlaps, and an average looks only in its own band. The rules are broadcast if they were
-    measured to be small, and otherwise shuffled.
+    Matching is a range join, done as an equi-join: ``banded`` lists a range under every band that
+    it overlaps, and an average looks only in its own band. The rules are broadcast if they were
+    measured to be ``small``, and otherwise shuffled.
     """
 
-    cells: DataFrame
+    banded: DataFrame
     small: bool
 
-    @classmethod
-    def of(cls, cells: DataFrame) -> Self:
-        """Measure the text cells of a rule file."""
-        size = F.octet_length(F.concat_ws("", *cells.columns)) + _BYTES_PER_ROW
-        total = cells.agg(F.sum(size)).first()[0] or 0
-        return cls(cells, total <= BROADCAST_BYTES)
-
     def alerts(self, averages: DataFrame) -> DataFrame:
         """One row per row of ``t_avg`` and ``h_avg``, rule and measure that match.
 
         Adds ``metric``, ``rule_id``, ``code`` and ``message``. Repeated rules repeat their rows.
         """
-        matches = self._join_by_band(by_metric(averages), _banded(self._live_ranges()), _matches())
+        matches = self._join_by_band(by_metric(averages), self.banded, _matches())
         return matches.drop("average", "low", "high")
 
     def outcomes(self, averages: DataFrame) -> DataFrame:
         """The ``alerts``, and a row with ``matched`` false for each measure that raises none."""
-        ranges = _banded(self._live_ranges())
-        joined = self._join_by_band(by_metric(averages), ranges, _matches(), "left")
+        joined = self._join_by_band(by_metric(averages), self.banded, _matches(), "left")
         return joined.withColumn("matched", F.col("low").isNotNull()).drop("average", "low", "high")
 
     def matching_codes(self, values: DataFrame) -> DataFrame:
@@ -108,22 +101,61 @@ class RuleSet:
         Where ranges of one code overlap, an average matches only the one that starts lowest, so
         the result needs no shuffle to be free of repeats.
         """
-        order = Window.partitionBy("metric", "code").orderBy("low", "high")
+        order = Window.partitionBy("metric", "band", "code").orderBy("low", "high")
         covered = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
-        coded = self._live_ranges().where(F.col("code").isNotNull())
-        ranges = coded.select("metric", "code", "low", "high", covered.alias("covered"))
+        coded = self.banded.where(F.col("code").isNotNull())
+        ranges = coded.select("metric", "band", "code", "low", "high", covered.alias("covered"))
         first_match = _matches() & ~holds(F.col("average") < F.col("covered"))
-        matches = self._join_by_band(values, _banded(ranges), first_match)
+        matches = self._join_by_band(values, ranges, first_match)
         return matches.drop("low", "high", "covered")
 
     def with_codes(self, values: DataFrame, name: str = "codes") -> DataFrame:
         """Add to rows of ``metric`` and ``average`` the list of their ``matching_codes``."""
-        ranges = _ranges_by(_banded(self._live_ranges()), ["metric", "band"])
+        ranges = _ranges_by(self.banded, ["metric", "band"])
         matches = F.filter("ranges", lambda r: _inside(F.col("average"), r["low"], r["high"]))
         codes = F.coalesce(F.array_distinct(matches["code"]), F.array())
         joined = self._join_by_band(values, ranges, how="left")
         return joined.withColumn(name, codes).drop("ranges")
 
+    def _join_by_band(
+        self, values: DataFrame, banded: DataFrame, where: Column | None = None, how: str = "inner"
+    ) -> DataFrame:
+        values = values.withColumn("band", _band(F.col("average")))
+        lookup = Lookup(banded, self.small)
+        return lookup.join_to(values, ["metric", "band"], how, where).drop("band")
+
+
+@dataclass(frozen=True)
+class StoredRules(RuleMatcher):
+    """A copy of the ranges, parsed and banded once, for a job that matches on every trigger."""
+
+    banded: DataFrame
+    small: bool
+
+    @classmethod
+    def of(cls, cells: DataFrame) -> Self:
+        """Store and measure the ranges of a rule file. Later edits to it have no effect."""
+        banded = materialize(_banded_ranges(cells))
+        size = _size_in_bytes(banded.select("rule_id", "code", "message"))
+        return cls(banded, size <= BROADCAST_BYTES * _MOST_BANDS_PER_RULE)
+
+
+@dataclass(frozen=True)
+class RuleSet(RuleMatcher):
+    """Rules with all their cells, which can also confirm alerts and explain verdicts."""
+
+    cells: DataFrame
+    small: bool
+
+    @classmethod
+    def of(cls, cells: DataFrame) -> Self:
+        """Measure the text cells of a rule file."""
+        return cls(cells, _size_in_bytes(cells) <= BROADCAST_BYTES)
+
+    @property
+    def banded(self) -> DataFrame:
+        return _banded_ranges(self.cells)
+
     def confirm(self, alerts: DataFrame) -> DataFrame:
         """Add ``confirmed``: whether the row's ``code`` fires on its averages; null if unknown."""
 
@@ -157,17 +189,6 @@ class RuleSet:
         joined = Lookup(rules, self.small).join_to(averages.withColumn("shard", shards), ["shard"])
         return joined.withColumns(verdicts).drop("shard", *RULE_BOUNDS)
 
-    def _live_ranges(self) -> DataFrame:
-        ranges = self.cells.select(F.col("id").alias("rule_id"), "code", "message", _ranges())
-        return ranges.where(F.col("low") < F.col("high"))
-
-    def _join_by_band(
-        self, values: DataFrame, banded: DataFrame, where: Column | None = None, how: str = "inner"
-    ) -> DataFrame:
-        values = values.withColumn("band", _band(F.col("average")))
-        lookup = Lookup(banded, self.small)
-        return lookup.join_to(values, ["metric", "band"], how, where).drop("band")
-
 
 def by_metric(averages: DataFrame) -> DataFrame:
     """Each row of ``t_avg`` and ``h_avg`` twice, with ``metric`` and that metric's ``average``."""
@@ -192,9 +213,15 @@ def _ranges_by(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranges.where(F.col("code").isNotNull()).groupBy(*keys).agg(spans.alias("ranges"))
 
 
-def _banded(ranges: DataFrame) -> DataFrame:
+def _size_in_bytes(texts: DataFrame) -> int:
+    size = F.octet_length(F.concat_ws("", *texts.columns)) + _BYTES_PER_ROW
+    return texts.agg(F.sum(size)).first()[0] or 0
+
+
+def _banded_ranges(cells: DataFrame) -> DataFrame:
+    ranges = cells.select(F.col("id").alias("rule_id"), "code", "message", _ranges())
     bands = F.sequence(_band(F.col("low")), _band(F.col("high")))
-    return ranges.withColumn("band", F.explode(bands))
+    return ranges.where(F.col("low") < F.col("high")).withColumn("band", F.explode(bands))
 
 
 def _band(value: Column) -> Column:

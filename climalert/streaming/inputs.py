@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from climalert.functions.times import exact_time
 from climalert.operators import readings
-from climalert.operators.rules import RuleSet
+from climalert.operators.rules import StoredRules
 from climalert.settings import Settings
 from climalert.sources.endpoints import open_source
-from climalert.sources.files import materialize
 from climalert.sources.rule_file import read_rule_file
 
 
@@ -23,6 +22,6 @@ def reading_stream(
     return readings.good_readings(sensor_records(spark, settings), parse_time)
 
 
-def rules_in_force(spark: SparkSession, settings: Settings) -> RuleSet:
+def rules_in_force(spark: SparkSession, settings: Settings) -> StoredRules:
     """A copy of the rule file as it is now. Edits take effect at the next start, never mid-run."""
-    return RuleSet.of(materialize(read_rule_file(spark, settings.path("rule_file"))))
+    return StoredRules.of(read_rule_file(spark, settings.path("rule_file")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from climalert.batch.publish import publish_readings
 from climalert.functions.times import hour_number
 from climalert.operators import readings, window_alerts
-from climalert.operators.rules import RuleSet
+from climalert.operators.rules import StoredRules
 from climalert.operators.windows import measure_sums, per_window, window_end, with_averages
 from climalert.session import cached
 from climalert.settings import Settings
@@ -82,7 +82,9 @@ def last_texts(spark: SparkSession, settings: Settings, reports: dict[str, RunRe
     return texts.where(F.col("msg_offset") >= last.agg(F.min("msg_offset")).scalar())
 
 
-def _update_windows(decoded: DataFrame, batch: Batch, rules: RuleSet, settings: Settings) -> None:
+def _update_windows(
+    decoded: DataFrame, batch: Batch, rules: StoredRules, settings: Settings
+) -> None:
     """Add a batch to the windows that it touches. Only the hours of those are read or written."""
     versions = _WINDOW_VERSIONS.under(checkpoint_folder(settings, STREAM))
     sums, hour = measure_sums(), hour_number(F.col("window_start")).alias("hour")
@@ -111,7 +113,7 @@ def _update_windows(decoded: DataFrame, batch: Batch, rules: RuleSet, settings:
             versions.append(after.select("*", hour).hint("rebalance", "hour"), batch)
 
 
-def _window_messages(totals: DataFrame, rules: RuleSet, settings: Settings) -> DataFrame:
+def _window_messages(totals: DataFrame, rules: StoredRules, settings: Settings) -> DataFrame:
     averages = with_averages(totals.drop("old_keys")).select("*", window_end(settings.windows))
     # Rules that share a code each keep their own message, told apart by a number.
     peers = Window.partitionBy("window_start", "metric", F.coalesce("code", F.lit("")))

@@ -14,7 +14,7 @@ from climalert.streaming import service
 from climalert.streaming import window_alerts as jobs
 from climalert.streaming.alert_topic import read_alerts
 from climalert.streaming.inputs import rules_in_force
-from tests.support.building import RULE_FILE, at, reading, record
+from tests.support.building import RULE_FILE, at, frame, reading, record
 from tests.support.comparing import rows_of
 
 
@@ -130,7 +130,8 @@ def test_an_edited_rule_file_applies_from_the_next_start(site):
 def test_rules_do_not_change_under_a_running_job(site):
     rules = site.run(rules_in_force)
     Path(site.settings.rule_file).write_text("half saved")
-    assert rows_of(rules.cells, "code") == [("cold",), ("dry",), ("hot",), ("wet",)]
+    averages = frame(site.spark, [(20.0, 20.0), (50.0, 80.0)], "t_avg double, h_avg double")
+    assert rows_of(rules.alerts(averages), "code") == [("cold",), ("dry",), ("hot",), ("wet",)]
 
 
 def test_windows_topics_and_files_per_trigger_are_settings(site):
