@@ -215,14 +215,17 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
 def _in_blocks(rows: DataFrame, block_rows: int, name: str) -> DataFrame:
     """Number blocks along the first leaf, so that a block is compact and a crowded leaf is split.
 
-    The window and the broadcast hold at most one row per leaf of the forest.
+    The rows are shared evenly among the fewest blocks of about ``block_rows`` that hold them. The
+    windows and the broadcast have at most one row per leaf of the forest.
     """
     rows = rows.withColumn("leaf", F.col("leaves")[0])
-    through = F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy("leaf"))
-    leaves = rows.groupBy("leaf").count().withColumn("before", through - F.col("count"))
+    forest = Window.partitionBy(F.lit(0))
+    total, through = (F.sum("count").over(span) for span in (forest, forest.orderBy("leaf")))
+    layout = {"before": through - F.col("count"), "share": total / F.ceil(total / block_rows)}
+    leaves = rows.groupBy("leaf").count().withColumns(layout)
     place = F.col("before") + F.pmod(F.xxhash64("vec_id"), "count")
     placed = rows.join(F.broadcast(leaves), "leaf")
-    return placed.select("vec_id", "vector", "leaves", F.floor(place / block_rows).alias(name))
+    return placed.select("vec_id", "vector", "leaves", F.floor(place / F.col("share")).alias(name))
 
 
 def _meeting_blocks(asking: DataFrame, held: DataFrame) -> DataFrame:
