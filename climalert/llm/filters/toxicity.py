@@ -2,8 +2,9 @@
 
 Two Zstandard dictionaries are trained, one on toxic and one on ordinary text. Every window of a
 document is compressed with both, and its *saving* is how much shorter the toxic dictionary makes
-it. A document is judged by its few greatest savings, so an insult counts as much at the end of a
-long text as in a short one.
+it. Each saving is *evidence* for or against toxicity, and a document is judged by the passage, of
+any length, whose evidence adds up to most. So insults are found at the end of a long text as in a
+short one, while chance matches are cancelled by the ordinary words between them.
 
 Most of a toxic document is ordinary text, which would drown the difference in both steps. So a
 window is a single word, and the toxic dictionary learns only from the windows that set toxic
@@ -12,6 +13,7 @@ documents apart.
 
 import math
 import random
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import batched
 from typing import Self
@@ -23,7 +25,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climalert.llm.common.tasks import Memo, map_texts, worker_instance
+from climalert.llm.common.ragged import Ragged
+from climalert.llm.common.tasks import Memo, map_texts, task_function, text_slices, worker_instance
 from climalert.llm.common.words import ALPHANUMERIC, Words
 from climalert.llm.filters.logistic import fit_logistic, sigmoid
 from climalert.llm.filters.training import training_sample, usable_labels
@@ -33,7 +36,6 @@ from climalert.sources.files import Workspace
 SAMPLE_ROWS = 20_000
 SAMPLE_BYTES = 128 * 2**20
 TRAINING_WINDOWS = 20_000
-TOP_SAVINGS = 3
 
 # Longer words, and scripts without spaces, are covered by windows that overlap by half.
 WINDOW_CHARACTERS = 24
@@ -45,6 +47,9 @@ _FALLBACK_WINDOWS = 20
 _ORDINARY_DICTIONARY_BYTES = 32 * 1024
 _REMEMBERED_WORDS = 600_000
 
+# Savings are whole percentages, from 0 to 100.
+_SAVING_LEVELS = 101
+
 # Zstandard stores very short input as it is. Padding makes it compress, at a constant cost.
 _PADDING = bytes(24)
 _LEVEL = 5
@@ -77,16 +82,43 @@ class Dictionaries:
         usual = usual.orderBy(F.desc("ordinary"), "window").limit(TRAINING_WINDOWS)
         return cls(_train_toxic(_telling_windows(counts)), _train_ordinary(dict(usual.collect())))
 
-    def savings(self, texts: pa.Array) -> np.ndarray:
-        """The ``TOP_SAVINGS`` greatest savings of each text's different words, in percent."""
-        return worker_instance(_Compressors, self).top_savings(texts)
+    def savings(self, texts: pa.Array) -> Ragged:
+        """All savings of each text, in percent and in the order of the text."""
+        return worker_instance(_Compressors, self).savings(texts)
+
+
+@dataclass(frozen=True)
+class Evidence:
+    """What each saving says, and how many windows a labelled document has on average."""
+
+    by_saving: tuple[float, ...]
+    usual_length: float
+
+    @classmethod
+    def learn(cls, measured: DataFrame) -> Self:
+        """Learn from every window of the documents, given as ``label`` and ``saved``."""
+        counts = _window_counts(measured)
+        return cls(_log_ratios(counts), max(1, int(counts.sum())) / max(1, measured.count()))
+
+    def strengths(self, savings: Ragged) -> np.ndarray:
+        """The evidence of each text's strongest passage, on a logarithmic scale.
+
+        By chance alone, that evidence grows by the logarithm of the length, which is taken off.
+        """
+        sums = np.zeros(len(savings))
+        for row, weights in enumerate(savings.holding(np.array(self.by_saving)[savings.values])):
+            so_far = np.append(0, weights.cumsum())
+            strongest = (so_far - np.minimum.accumulate(so_far)).max()
+            sums[row] = strongest - math.log1p(len(weights) / self.usual_length)
+        return np.log1p(np.maximum(sums, 0))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, and the logistic curve that turns their savings into a probability."""
+    """Dictionaries, the evidence of each saving, and the curve from evidence to probability."""
 
     dictionaries: Dictionaries
+    evidence: Evidence
     weights: tuple[float, ...]
 
     @classmethod
@@ -99,7 +131,7 @@ class ToxicityModel:
     ) -> Self:
         """Learn from ``doc_id, text`` and ``doc_id, label``, where 1 is toxic.
 
-        The dictionaries are trained on a sample within the two bounds. The curve, and with it the
+        The dictionaries are trained on a sample within the two bounds. All else, and with it the
         threshold, is calibrated on all labelled documents. Null and contradictory labels, labels
         without a document and other columns are ignored. With no toxic example, every score is
         low; with no example at all, it is 0.5.
@@ -109,11 +141,8 @@ class ToxicityModel:
             sample = training_sample(documents, labels, sample_rows, sample_bytes, work)
             dictionaries = Dictionaries.train(sample, work)
             measured = _labelled_savings(documents, labels, dictionaries, work)
-            # Savings are whole percentages, so this histogram does not grow with the corpus.
-            cells = sorted(measured.groupBy("saved", "label").count().collect())
-        features = np.array([cell.saved for cell in cells]).reshape(-1, TOP_SAVINGS) / 100
-        outcomes, counts = (np.array([cell[name] for cell in cells]) for name in ("label", "count"))
-        return cls(dictionaries, tuple(fit_logistic(features, outcomes, counts)))
+            evidence = Evidence.learn(measured)
+            return cls(dictionaries, evidence, _calibrate(measured, evidence))
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text is toxic, however long it is.
@@ -123,9 +152,9 @@ class ToxicityModel:
         """
 
         def score(texts: pa.Array) -> pa.Array:
-            intercept, *slopes = self.weights
-            savings = self.dictionaries.savings(texts) / 100
-            return pa.array(sigmoid(intercept + (savings * slopes).sum(axis=1)))
+            intercept, slope = self.weights
+            strengths = self.evidence.strengths(self.dictionaries.savings(texts))
+            return pa.array(sigmoid(intercept + slope * strengths))
 
         return map_texts(score, text, "double")
 
@@ -147,16 +176,10 @@ class _Compressors:
         self._overhead = len(self._toxic(_PADDING))
         self._memo = Memo(lambda words: list(map(self._word_saving, words)), _REMEMBERED_WORDS)
 
-    def top_savings(self, texts: pa.Array) -> np.ndarray:
+    def savings(self, texts: pa.Array) -> Ragged:
         words = Words.split(texts, ALPHANUMERIC)
-        by_word = np.array(self._memo(words.vocabulary), np.int32)
-        saving = words.ids.where(by_word[words.ids.values] > 0).distinct()
-        descending = saving.holding(-by_word[saving.values]).sorted()
-        top = np.zeros((len(texts), TOP_SAVINGS), np.int32)
-        for rank in range(TOP_SAVINGS):
-            rows = np.flatnonzero(descending.sizes > rank)
-            top[rows, rank] = -descending.values[descending.offsets[rows] + rank]
-        return top
+        by_word = np.array(self._memo(words.vocabulary), np.uint8)
+        return words.ids.holding(by_word[words.ids.values])
 
     def _word_saving(self, word: bytes) -> int:
         best = 0
@@ -200,20 +223,74 @@ def _distinct_windows(texts: pa.Array) -> pa.Array:
 def _labelled_savings(
     documents: DataFrame, labels: DataFrame, dictionaries: Dictionaries, work: Workspace
 ) -> DataFrame:
-    """``label`` and ``saved``, the greatest savings, of every labelled document.
+    """``label`` and ``saved``, one byte per saving, of every labelled document.
 
     No text is shuffled. Few labels are sent to the texts, and pick those to compress. With more,
     every text is compressed where it lies, and only its savings go to meet the labels.
     """
-
-    def savings(texts: pa.Array) -> pa.Array:
-        return pa.array(dictionaries.savings(texts).tolist(), pa.list_(pa.int32()))
-
-    saved = map_texts(savings, "text", "array<int>").alias("saved")
+    saved = map_texts(lambda texts: dictionaries.savings(texts).to_bytes(), "text", "binary")
+    saved = saved.alias("saved")
     known = Lookup.measured(usable_labels(labels))
     if known.small:
-        return known.join_to(documents, ["doc_id"]).select("label", saved)
-    return known.join_to(work.store(documents.select("doc_id", saved)), ["doc_id"])
+        return work.store(known.join_to(documents, ["doc_id"]).select("label", saved))
+    return work.store(known.join_to(work.store(documents.select("doc_id", saved)), ["doc_id"]))
+
+
+def _map_saved(function: Callable[[Ragged], pa.Array], returns: str) -> Column:
+    """Apply a function that gives one value per document to slices of the column ``saved``."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for saved in batches:
+            yield from (function(Ragged.of_bytes(part)) for part in text_slices(saved))
+
+    return task_function(apply, returns)("saved")
+
+
+def _window_counts(measured: DataFrame) -> np.ndarray:
+    """How many windows have each saving: a row for ordinary documents, and one for toxic ones."""
+
+    def histograms(savings: Ragged) -> pa.Array:
+        return pa.array([np.bincount(row) for row in savings], pa.list_(pa.int64()))
+
+    levels = F.posexplode(_map_saved(histograms, "array<bigint>")).alias("saving", "windows")
+    totals = measured.select("label", levels).groupBy("label", "saving").sum("windows")
+    counts = np.zeros((2, _SAVING_LEVELS))
+    for label, saving, windows in totals.collect():
+        counts[label, saving] = windows
+    return counts
+
+
+def _log_ratios(counts: np.ndarray) -> tuple[float, ...]:
+    """For each saving, the logarithm of how much more frequent it is in toxic documents.
+
+    Neighbouring savings are pooled until a greater one never says less. One added window keeps the
+    ratio of a rare saving finite, and a saving that never occurred lies between its neighbours.
+    """
+    in_ordinary, in_toxic = counts.sum(axis=1)
+    if not (in_ordinary and in_toxic):
+        return (0.0,) * _SAVING_LEVELS
+    seen = np.flatnonzero(counts.sum(axis=0))
+    pools: list[np.ndarray] = []
+    for saving in seen:
+        pool = np.append(counts[:, saving], 1)
+        while pools and pools[-1][1] * pool[0] >= pool[1] * pools[-1][0]:
+            pool += pools.pop()
+        pools.append(pool)
+    ordinary, toxic, sizes = np.transpose(pools)
+    added = 1 / (in_ordinary + in_toxic)
+    ratios = np.maximum.accumulate((toxic / in_toxic + added) / (ordinary / in_ordinary + added))
+    known = np.repeat(np.log(ratios), sizes.astype(int))
+    return tuple(np.interp(range(_SAVING_LEVELS), seen, known).tolist())
+
+
+def _calibrate(measured: DataFrame, evidence: Evidence) -> tuple[float, ...]:
+    """The intercept and the slope of the curve."""
+    strength = _map_saved(lambda savings: pa.array(evidence.strengths(savings)), "double")
+    # Logarithms in hundredths take few values, so this histogram does not grow with the corpus.
+    rounded = measured.select(F.round(strength, 2).alias("strength"), "label")
+    cells = sorted(rounded.groupBy("strength", "label").count().collect())
+    strengths, outcomes, counts = np.reshape(cells, (-1, 3)).T
+    return tuple(fit_logistic(strengths, outcomes, counts).tolist())
 
 
 def _telling_windows(counts: DataFrame) -> list[str]:

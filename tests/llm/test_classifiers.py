@@ -57,6 +57,16 @@ def test_toxicity_of_unseen_long_and_odd_texts(spark):
     assert len(set(scores_of(spark, model, [None, "", "..."]))) == 1
 
 
+def test_matches_scattered_over_a_long_text_are_not_toxic_but_together_they_are(spark):
+    model = ToxicityModel.fit(*labelled_corpus(spark, insulting, lambda seed: prose(seed, 80)))
+    # Made-up texts in which a made-up insult turns up once in 7,000 words.
+    parts = [f"{prose(seed, 7000)} {INSULTS[seed % 5]}" for seed in range(30)]
+    scattered = [" ".join(parts[:size]) for size in (3, 7, 30)]
+    together = [f"{text} {' '.join(INSULTS[:3])} {text}" for text in scattered]
+    together.append(" ".join(f"{prose(seed, 60)} {INSULTS[seed % 5]}" for seed in range(300)))
+    assert min(scores_of(spark, model, together)) >= 0.7 > max(scores_of(spark, model, scattered))
+
+
 def test_toxicity_is_calibrated_alike_with_too_many_labels_to_broadcast(spark, monkeypatch):
     corpus = labelled_corpus(spark, insulting, lambda seed: prose(seed, 80))
     expected = ToxicityModel.fit(*corpus, sample_rows=150)
