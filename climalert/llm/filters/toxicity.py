@@ -2,9 +2,10 @@
 
 Two Zstandard dictionaries are trained, one on toxic and one on ordinary text. Every window of a
 document is compressed with both, and its *saving* is how much shorter the toxic dictionary makes
-it. Each saving is *evidence* for or against toxicity, and a document is judged by the passage, of
-any length, whose evidence adds up to most. So insults are found at the end of a long text as in a
-short one, while chance matches are cancelled by the ordinary words between them.
+it. Each saving is *evidence* for or against toxicity, as often as it occurs. A document is judged
+as a whole and by the passage, of any length, whose evidence adds up to most. So insults are found
+at the end of a long text as in a short one, while chance matches are cancelled by the ordinary
+words between them.
 
 Most of a toxic document is ordinary text, which would drown the difference in both steps. So a
 window is a single word, and the toxic dictionary learns only from the windows that set toxic
@@ -33,6 +34,9 @@ from climalert.llm.filters.training import training_sample, usable_labels
 from climalert.scaling.lookups import Lookup
 from climalert.sources.files import Workspace
 
+# The intercept and the slope of a logistic curve.
+Curve = tuple[float, float]
+
 SAMPLE_ROWS = 20_000
 SAMPLE_BYTES = 128 * 2**20
 TRAINING_WINDOWS = 20_000
@@ -83,7 +87,7 @@ class Dictionaries:
         return cls(_train_toxic(_telling_windows(counts)), _train_ordinary(dict(usual.collect())))
 
     def savings(self, texts: pa.Array) -> Ragged:
-        """All savings of each text, in percent and in the order of the text."""
+        """The saving of every window of each text, in percent and in the order of the text."""
         return worker_instance(_Compressors, self).savings(texts)
 
 
@@ -101,25 +105,25 @@ class Evidence:
         return cls(_log_ratios(counts), max(1, int(counts.sum())) / max(1, measured.count()))
 
     def strengths(self, savings: Ragged) -> np.ndarray:
-        """The evidence of each text's strongest passage, on a logarithmic scale.
+        """The evidence of each text's strongest passage and of all of it, on a logarithmic scale.
 
-        By chance alone, that evidence grows by the logarithm of the length, which is taken off.
+        By chance alone, the former grows by the logarithm of the length, which is taken off.
         """
-        sums = np.zeros(len(savings))
+        sums = np.zeros((len(savings), 2))
         for row, weights in enumerate(savings.holding(np.array(self.by_saving)[savings.values])):
             so_far = np.append(0, weights.cumsum())
             strongest = (so_far - np.minimum.accumulate(so_far)).max()
-            sums[row] = strongest - math.log1p(len(weights) / self.usual_length)
+            sums[row] = strongest - math.log1p(len(weights) / self.usual_length), so_far[-1]
         return np.log1p(np.maximum(sums, 0))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, the evidence of each saving, and the curve from evidence to probability."""
+    """Dictionaries, the evidence of each saving, and the curves from evidence to probability."""
 
     dictionaries: Dictionaries
     evidence: Evidence
-    weights: tuple[float, ...]
+    curves: tuple[Curve, ...]
 
     @classmethod
     def fit(
@@ -147,14 +151,15 @@ class ToxicityModel:
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text is toxic, however long it is.
 
-        A null or empty text has no savings, and scores like any text without a telling word. Equal
-        texts score alike, and no other column has a say.
+        It is the greater of what the strongest passage and the whole text give. A null or empty
+        text has no savings, and scores like any text without a telling word. Equal texts score
+        alike, and no other column has a say.
         """
 
         def score(texts: pa.Array) -> pa.Array:
-            intercept, slope = self.weights
+            intercepts, slopes = np.transpose(self.curves)
             strengths = self.evidence.strengths(self.dictionaries.savings(texts))
-            return pa.array(sigmoid(intercept + slope * strengths))
+            return pa.array(sigmoid(intercepts + slopes * strengths).max(axis=1))
 
         return map_texts(score, text, "double")
 
@@ -174,20 +179,21 @@ class _Compressors:
         self._toxic = _compressor(dictionaries.toxic).compress
         self._ordinary = _compressor(dictionaries.ordinary).compress
         self._overhead = len(self._toxic(_PADDING))
-        self._memo = Memo(lambda words: list(map(self._word_saving, words)), _REMEMBERED_WORDS)
+        self._memo = Memo(lambda words: list(map(self._word_savings, words)), _REMEMBERED_WORDS)
 
     def savings(self, texts: pa.Array) -> Ragged:
         words = Words.split(texts, ALPHANUMERIC)
-        by_word = np.array(self._memo(words.vocabulary), np.uint8)
-        return words.ids.holding(by_word[words.ids.values])
+        by_word = Ragged.of_bytes(pa.array(self._memo(words.vocabulary), pa.binary()))
+        in_order = by_word.take(words.ids.values)
+        return Ragged(in_order.values, in_order.offsets[words.ids.offsets])
+
+    def _word_savings(self, word: bytes) -> bytes:
+        return bytes(map(self._saving, windows_of(word)))
 
-    def _word_saving(self, word: bytes) -> int:
-        best = 0
-        for window in windows_of(word):
-            content = _framed(window) + _PADDING
-            ordinary, toxic = len(self._ordinary(content)), len(self._toxic(content))
-            best = max(best, 100 * (ordinary - toxic) // max(1, ordinary - self._overhead))
-        return min(best, 100)
+    def _saving(self, window: str) -> int:
+        content = _framed(window) + _PADDING
+        ordinary, toxic = len(self._ordinary(content)), len(self._toxic(content))
+        return min(max(0, 100 * (ordinary - toxic) // max(1, ordinary - self._overhead)), 100)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -283,14 +289,20 @@ def _log_ratios(counts: np.ndarray) -> tuple[float, ...]:
     return tuple(np.interp(range(_SAVING_LEVELS), seen, known).tolist())
 
 
-def _calibrate(measured: DataFrame, evidence: Evidence) -> tuple[float, ...]:
-    """The intercept and the slope of the curve."""
-    strength = _map_saved(lambda savings: pa.array(evidence.strengths(savings)), "double")
+def _calibrate(measured: DataFrame, evidence: Evidence) -> tuple[Curve, ...]:
+    """One curve for the strongest passage and one for the whole text.
+
+    Fitted together, the whole would outweigh the passage, and clean text could dilute insults.
+    """
+
+    def strengths(savings: Ragged) -> pa.Array:
+        return pa.array(evidence.strengths(savings).round(2).tolist(), pa.list_(pa.float64()))
+
+    both = F.posexplode(_map_saved(strengths, "array<double>")).alias("curve", "strength")
     # Logarithms in hundredths take few values, so this histogram does not grow with the corpus.
-    rounded = measured.select(F.round(strength, 2).alias("strength"), "label")
-    cells = sorted(rounded.groupBy("strength", "label").count().collect())
-    strengths, outcomes, counts = np.reshape(cells, (-1, 3)).T
-    return tuple(fit_logistic(strengths, outcomes, counts).tolist())
+    histogram = measured.select("label", both).groupBy("curve", "strength", "label").count()
+    cells = np.reshape(sorted(histogram.collect()), (-1, 4))
+    return tuple(tuple(fit_logistic(*cells[cells[:, 0] == curve, 1:].T)) for curve in range(2))
 
 
 def _telling_windows(counts: DataFrame) -> list[str]:

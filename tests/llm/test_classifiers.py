@@ -67,6 +67,22 @@ def test_matches_scattered_over_a_long_text_are_not_toxic_but_together_they_are(
     assert min(scores_of(spark, model, together)) >= 0.7 > max(scores_of(spark, model, scattered))
 
 
+def test_every_repeat_of_a_single_insult_counts(spark):
+    # Made-up texts: a tenth of the clean ones use a made-up insult once.
+    def clean(seed: int) -> str:
+        return f"{prose(seed, 80)} {'' if seed % 20 else INSULTS[seed // 20 % 5]}"
+
+    model = ToxicityModel.fit(*labelled_corpus(spark, insulting, clean))
+    spread = [
+        " ".join(f"{prose(500 + part, 20)} {'grolsk' * (part < times)}" for part in range(8))
+        for times in (1, 4, 8)
+    ]
+    unspaced = [f"{prose(500, 160)} {'grolsk、' * times}" for times in (1, 4, 8)]
+    for texts in (spread, unspaced):
+        once, four_times, eight_times = scores_of(spark, model, texts)
+        assert once < 0.7 <= four_times < eight_times
+
+
 def test_toxicity_is_calibrated_alike_with_too_many_labels_to_broadcast(spark, monkeypatch):
     corpus = labelled_corpus(spark, insulting, lambda seed: prose(seed, 80))
     expected = ToxicityModel.fit(*corpus, sample_rows=150)
