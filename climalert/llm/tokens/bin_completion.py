@@ -39,7 +39,8 @@ def pack(items: Sequence[int], capacity: int, steps: int) -> list[Bin]:
     """Put items of sizes 1 to ``capacity`` into as few bins as ``steps`` of search can find.
 
     The result holds every item and is never worse than best-fit decreasing. It is optimal if the
-    search ends before its steps do.
+    search ends before its steps do. If not, best fit packs what is in none of the bins found so
+    far, and the better packing is kept.
     """
     best = best_fit_decreasing(items, capacity)
     fewest, total = lower_bound(items, capacity), sum(items)
@@ -49,7 +50,7 @@ def pack(items: Sequence[int], capacity: int, steps: int) -> list[Bin]:
         filled = next(branches[-1], None)
         if filled is None:
             branches.pop()
-            if path:
+            if path and stock.steps_left > 0:
                 wasted -= capacity - sum(path[-1])
                 stock.put(path.pop())
         elif wasted + capacity - sum(filled) <= (len(best) - 1) * capacity - total:
@@ -59,6 +60,9 @@ def pack(items: Sequence[int], capacity: int, steps: int) -> list[Bin]:
             branches.append(_fillings(stock, capacity))
             if not stock.sizes:
                 best = list(path)
+    if path and stock.sizes:
+        left = [size for size, count in stock.counts.items() for _ in range(count)]
+        best = min(best, path + best_fit_decreasing(left, capacity), key=len)
     return best
 
 

@@ -64,6 +64,16 @@ def test_without_search_steps_the_incumbent_stands():
     assert pack([], 10, steps=100) == []
 
 
+def test_bins_found_before_the_steps_run_out_are_kept():
+    items = [4, 3, 3] * 200
+    packings = [pack(items, 10, steps) for steps in (0, 100, 300, 10**6)]
+    for bins in packings:
+        assert sorted(item for content in bins for item in content) == sorted(items)
+        assert max(map(sum, bins)) <= 10
+    best_fit, early, later, finished = map(len, packings)
+    assert best_fit > early > later > finished == 200
+
+
 @pytest.mark.parametrize(
     "name, parse_special",
     [(BYTE_TOKENIZER, False), (BYTE_TOKENIZER, True), ("word_bpe_49k.json", False)],
