@@ -51,6 +51,12 @@ def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
     return (texts[rows] for rows in portions(pc.binary_length(texts).to_numpy(), SLICE_BYTES))
 
 
+def row_slices(*columns: pa.Array) -> Iterator[list[pa.Array]]:
+    """Whole rows of several columns of non-null texts, about ``SLICE_BYTES`` in all at a time."""
+    sizes = sum(pc.binary_length(texts).cast(pa.int64()).to_numpy() for texts in columns)
+    return ([texts[rows] for texts in columns] for rows in portions(sizes, SLICE_BYTES))
+
+
 def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
     """Apply a function that gives one value per text to slices of a column; null reads as empty."""
 

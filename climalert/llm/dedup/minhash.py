@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from climalert.llm.common.frames import row_key, text_digest
 from climalert.llm.common.ragged import Ragged, portions
-from climalert.llm.common.tasks import map_texts, task_function, text_or_empty, text_slices
+from climalert.llm.common.tasks import (
+    map_texts,
+    row_slices,
+    task_function,
+    text_or_empty,
+    text_slices,
+)
 from climalert.llm.common.words import shingle_sets
 from climalert.llm.dedup.classes import class_members, keep_one_per_class
 from climalert.llm.dedup.overlaps import BLOCK_ROWS, BlockedProduct, as_fraction
@@ -45,9 +51,13 @@ class MinHash:
         return self.bands * self.slots_per_band
 
     def fingerprints(self, *texts: Column | str) -> Column:
-        """An array with the binary fingerprint of each text. A batch hashes equal texts once."""
+        """An array with the binary fingerprint of each text.
 
-        def sign(*columns: pa.Array) -> pa.Array:
+        Equal texts in a slice of rows are hashed once. Finding them takes several copies of the
+        texts, which is why it is not done for a whole batch.
+        """
+
+        def sign_slice(columns: list[pa.Array]) -> pa.Array:
             encoded = pa.concat_arrays(columns).dictionary_encode()
             parts = (shingle_sets(part, self.words) for part in text_slices(encoded.dictionary))
             signatures = pa.concat_arrays([self.sign(sets) for sets in parts])
@@ -55,6 +65,9 @@ class MinHash:
             edges = np.arange(0, len(by_row) + 1, len(columns), dtype=np.int32)
             return pa.ListArray.from_arrays(edges, signatures.take(by_row))
 
+        def sign(*columns: pa.Array) -> pa.Array:
+            return pa.concat_arrays([sign_slice(part) for part in row_slices(*columns)])
+
         return task_function(sign, "array<binary>")(*map(text_or_empty, texts))
 
     def fingerprint(self, text: Column | str) -> Column:

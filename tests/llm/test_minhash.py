@@ -1,7 +1,10 @@
 """MinHash fingerprints and the near duplicates that their bands find."""
 
+import pyarrow as pa
 import pytest
 
+from climalert.llm.common.words import shingle_sets
+from climalert.llm.dedup import minhash
 from climalert.llm.dedup.minhash import MinHash
 from climalert.scaling import lookups
 from tests.llm.support import (
@@ -38,6 +41,24 @@ def test_a_fingerprint_depends_on_the_words_alone(spark):
     assert {len(signature) for _, signature in found} == {4 * MINHASH.slots}
 
 
+def test_a_large_batch_is_fingerprinted_without_being_copied_whole(spark, monkeypatch):
+    texts = pa.array([f"{prose(seed, 50)} " * 100 for seed in range(800)])
+    batch, held = [texts, texts[::-1]], []
+
+    def watched(part, width):
+        held.append(pa.total_allocated_bytes())
+        return shingle_sets(part, width)
+
+    monkeypatch.setattr(minhash, "shingle_sets", watched)
+    monkeypatch.setattr(minhash, "task_function", lambda function, _: lambda *_: function(*batch))
+    before = pa.total_allocated_bytes()
+    found = MINHASH.fingerprints("one", "other").to_pylist()
+    assert max(held) - before < texts.nbytes / 2
+    alone = [MINHASH.sign(shingle_sets(pa.array([text]), MINHASH.words)) for text in texts]
+    alone = pa.concat_arrays(alone).to_pylist()
+    assert found == [list(pair) for pair in zip(alone, reversed(alone))]
+
+
 @pytest.mark.parametrize("broadcast_rows", [lookups.BROADCAST_ROWS, -1], ids=["small", "large"])
 def test_verified_bands_give_the_exact_components(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(lookups, "BROADCAST_ROWS", broadcast_rows)
