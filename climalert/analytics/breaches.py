@@ -7,7 +7,7 @@ from climalert.analytics.logs import attributed
 from climalert.functions.measures import holds, humidity_out, too_hot
 from climalert.functions.numbers import clamp, floor_to
 from climalert.functions.times import DAY, SECOND, from_micros, micros, period_start
-from climalert.scaling.sequences import TIME_BLOCK, overlapping_blocks
+from climalert.scaling.sequences import TIME_BLOCK, combined_blocks
 from climalert.settings import Limits
 
 
@@ -102,20 +102,16 @@ def time_in_breach(log: DataFrame, limits: Limits = Limits(), hold_seconds: int
     A second's readings hold until the sensor's next, but no longer than ``hold_seconds``.
     """
     hold, at, until = hold_seconds * SECOND, F.col("at"), F.col("until")
-    points = (
-        attributed(log)
-        .groupBy("sensor_id", period_start("reading_time", "1 second").alias("at"))
-        .agg(
-            F.bool_or(holds(too_hot(limits))).alias("hot"),
-            F.bool_or(holds(humidity_out(limits))).alias("humidity_out"),
-        )
-        .withColumn("at", micros(at))
-    )
+    rows = attributed(log).withColumn("at", micros(period_start("reading_time", "1 second")))
+    states = {
+        "hot": F.bool_or(holds(too_hot(limits))),
+        "humidity_out": F.bool_or(holds(humidity_out(limits))),
+    }
     next_point = F.lead("at").over(Window.partitionBy("sensor_id", "block").orderBy("at"))
     days = F.sequence(floor_to(at, DAY), floor_to(until - 1, DAY), F.lit(DAY))
     span = F.least(until, F.col("day") + DAY) - F.greatest(at, F.col("day"))
     return (
-        overlapping_blocks(points, "at", TIME_BLOCK, look_ahead=hold)
+        combined_blocks(rows, ["sensor_id"], "at", TIME_BLOCK, states, F.bool_or, look_ahead=hold)
         .withColumn("until", F.least(next_point, at + hold))
         .where("own")
         .withColumn("day", F.explode(days))

@@ -11,7 +11,7 @@ from climalert.analytics.logs import attributed, having
 from climalert.functions.numbers import floor_to
 from climalert.functions.times import SECOND, micros
 from climalert.operators.windows import measure_sums
-from climalert.scaling.sequences import overlapping_blocks
+from climalert.scaling.sequences import overlapping_blocks, partly_combined, tasks_for
 from climalert.sources.files import materialize
 
 SPAN_SECONDS = 300
@@ -46,13 +46,11 @@ def climate_around_events(
 
 
 def _sums_around(moments: DataFrame, log: DataFrame, span: int) -> DataFrame:
-    """Readings are summed per second first, which bounds the rows of even the busiest block."""
+    """Each partition's readings are summed per second first, which thins out a busy block."""
     size, sums = _SPANS_PER_BLOCK * span, {"readings": F.count("*"), **measure_sums()}
-    per_second = (
-        attributed(log)
-        .groupBy("sensor_id", floor_to(micros(F.col("reading_time")), SECOND).alias("at"))
-        .agg(*[value.alias(name) for name, value in sums.items()])
-    )
+    rows = attributed(log).withColumn("at", floor_to(micros(F.col("reading_time")), SECOND))
+    tasks = tasks_for(rows)
+    per_second = partly_combined(rows, ["sensor_id", "at"], sums, tasks)
     edges = moments.withColumn("edge", F.explode(F.lit([-1, 0, 1]))).withColumns(
         {
             "at": F.col("moment") + F.col("edge").cast("bigint") * span,
@@ -64,6 +62,7 @@ def _sums_around(moments: DataFrame, log: DataFrame, span: int) -> DataFrame:
     return (
         overlapping_blocks(per_second, "at", size, span, span)
         .unionByName(edges, allowMissingColumns=True)
+        .repartition(tasks, "sensor_id", "block")
         .withColumns({name: F.sum(name).over(earlier) for name in sums})
         .where(F.col("edge").isNotNull())
         .groupBy("sensor_id", "block", "moment")

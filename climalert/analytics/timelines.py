@@ -15,8 +15,10 @@ from climalert.operators.reading_alerts import building_alerts
 from climalert.scaling.lookups import Lookup
 from climalert.scaling.sequences import (
     TIME_BLOCK,
+    combined_blocks,
     consecutive_runs,
-    overlapping_blocks,
+    partly_combined,
+    tasks_for,
     with_greatest_so_far,
 )
 from climalert.settings import Limits
@@ -27,15 +29,18 @@ _GRID_STEPS_PER_BLOCK = 1000
 
 def stuck_stretches(log: DataFrame, min_readings: int = 10, max_gap_seconds: int = 60) -> DataFrame:
     """Stretches in which a sensor keeps reporting exactly the same pair of values."""
-    rows = having(attributed(log), *METRICS).select("sensor_id", "reading_time", *METRICS)
+    rows = _placed(having(attributed(log), *METRICS).select("sensor_id", "reading_time", *METRICS))
+    tasks, block = tasks_for(rows), floor_to(F.col("at"), TIME_BLOCK)
+    pieces = partly_combined(rows, rows.columns, {"block": block}, tasks)
     runs = consecutive_runs(
-        _placed(rows.distinct()),
+        pieces.repartition(tasks, "sensor_id", "block").distinct(),
         ["sensor_id"],
         "at",
         TIME_BLOCK,
         max_gap=max_gap_seconds * SECOND,
         same=METRICS,
         min_length=min_readings,
+        block="block",
     )
     return runs.select(
         "sensor_id",
@@ -51,8 +56,7 @@ def jumps(
 ) -> DataFrame:
     """Values that differ by more than the given step from the sensor's previous, recent value."""
     within = within_seconds * SECOND
-    highest = [F.max(metric).alias(metric) for metric in METRICS]
-    moments = _placed(attributed(log).groupBy("sensor_id", "reading_time").agg(*highest))
+    rows, highest = _placed(attributed(log)), {metric: F.max(metric) for metric in METRICS}
     earlier = _along_block().rowsBetween(Window.unboundedPreceding, -1)
     previous = {}
     for metric in METRICS:
@@ -67,7 +71,7 @@ def jumps(
     )
     change = F.abs(F.col("measured").cast("bigint") - F.col("previous_measured"))
     return (
-        overlapping_blocks(moments, "at", TIME_BLOCK, look_back=within)
+        combined_blocks(rows, ["sensor_id"], "at", TIME_BLOCK, highest, F.max, look_back=within)
         .withColumns(previous)
         .where("own")
         .select("sensor_id", "at", pairs)
@@ -99,8 +103,7 @@ def trailing_averages(
         "h_sum": F.sum("humidity"),
         "h_count": F.count("humidity"),
     }
-    moments = attributed(log).groupBy("sensor_id", "reading_time")
-    moments = _placed(moments.agg(*[part.alias(name) for name, part in parts.items()]))
+    rows = _placed(attributed(log))
     up_to_now = _along_block().rangeBetween(Window.unboundedPreceding, 0)
     before_span = _along_block().rangeBetween(Window.unboundedPreceding, -span)
 
@@ -108,7 +111,7 @@ def trailing_averages(
         return F.sum(name).over(up_to_now) - F.coalesce(F.sum(name).over(before_span), F.lit(0))
 
     return (
-        overlapping_blocks(moments, "at", TIME_BLOCK, look_back=span)
+        combined_blocks(rows, ["sensor_id"], "at", TIME_BLOCK, parts, F.sum, look_back=span)
         .withColumns({name: in_span(name) for name in parts})
         .where("own")
         .select(
@@ -134,14 +137,14 @@ def resample(log: DataFrame, step_seconds: int = 30, carry_seconds: int = 300) -
 
     def latest(metric: str) -> Column:
         stamped = F.struct(F.col("taken").alias("at"), F.col(metric).alias("value"))
-        return F.max(F.when(F.col(metric).isNotNull(), stamped)).alias(metric)
+        return F.max(F.when(F.col(metric).isNotNull(), stamped))
 
-    cells = (
+    rows = (
         attributed(log)
         .withColumn("taken", micros(F.col("reading_time")))
-        .groupBy("sensor_id", floor_to(F.col("taken") + step - 1, step).alias("at"))
-        .agg(F.max("taken").alias("last_taken"), *map(latest, METRICS))
+        .withColumn("at", floor_to(F.col("taken") + step - 1, step))
     )
+    newest = {"last_taken": F.max("taken"), **{metric: latest(metric) for metric in METRICS}}
     so_far = _along_block().rowsBetween(Window.unboundedPreceding, 0)
     next_cell = F.lead("at").over(_along_block())
     fills = {
@@ -150,7 +153,7 @@ def resample(log: DataFrame, step_seconds: int = 30, carry_seconds: int = 300) -
         **{metric: F.max(metric).over(so_far) for metric in METRICS},
     }
     return (
-        overlapping_blocks(cells, "at", size, look_back=carry)
+        combined_blocks(rows, ["sensor_id"], "at", size, newest, F.max, look_back=carry)
         .withColumns(fills)
         .where(F.col("first") <= F.col("last"))
         .withColumn("grid", F.explode(F.sequence("first", "last", F.lit(step).cast("bigint"))))

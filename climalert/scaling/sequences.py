@@ -7,6 +7,7 @@ Keys must not be null.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from climalert.functions.times import MINUTE
 TIME_BLOCK = 10 * MINUTE
 OFFSET_BLOCK = 2**16
 
+# Grouping or sorting so many narrow rows takes less than 100 MB.
+ROWS_PER_TASK = 500_000
+
 Aggregate = Callable[[str], Column]
 
 
@@ -34,6 +38,57 @@ def overlapping_blocks(
     return rows.withColumn("block", blocks).withColumn("own", F.col("block") == floor_to(at, size))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Count the rows, and allow a task per ``ROWS_PER_TASK`` of them, or at least one per core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, ceil(rows.count() / ROWS_PER_TASK))
+
+
+def partly_combined(
+    rows: DataFrame, keys: Sequence[str], summaries: Mapping[str, Column], tasks: int
+) -> DataFrame:
+    """The ``summaries`` of each key, in one row for every partition of ``rows`` that holds it.
+
+    A plain grouping begins in the scan, which must then hold nearly a whole file split if keys
+    seldom repeat. Here rows are dealt over ``tasks`` first, by key and by where they come from, so
+    that a key with very many rows is still spread as widely as it was read.
+    """
+    piece = [*keys, "_source"]
+    return (
+        rows.withColumn("_source", F.spark_partition_id())
+        .repartition(tasks, *piece)
+        .groupBy(*piece)
+        .agg(*[summary.alias(name) for name, summary in summaries.items()])
+        .drop("_source")
+    )
+
+
+def combined_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    axis: str,
+    size: int,
+    summaries: Mapping[str, Column],
+    merge: Aggregate,
+    look_back: int = 0,
+    look_ahead: int = 0,
+) -> DataFrame:
+    """The ``overlapping_blocks`` of one row per key and place, which holds its ``summaries``.
+
+    ``merge`` joins partial summaries: ``F.sum`` for sums and counts, ``F.max`` for maxima. A larger
+    input gets more tasks rather than larger ones, and a window per key and block runs in those same
+    tasks. ``rows`` is counted first.
+    """
+    tasks = tasks_for(rows)
+    pieces = partly_combined(rows, [*keys, axis], summaries, tasks)
+    return (
+        overlapping_blocks(pieces, axis, size, look_back, look_ahead)
+        .repartition(tasks, *keys, "block")
+        .groupBy(*keys, "block", axis, "own")
+        .agg(*[merge(name).alias(name) for name in summaries])
+    )
+
+
 def with_greatest_so_far(
     rows: DataFrame,
     name: str,
@@ -107,13 +162,15 @@ def consecutive_runs(
     same: Sequence[str] = (),
     summaries: Mapping[str, Aggregate] | None = None,
     min_length: int = 1,
+    block: str | None = None,
 ) -> DataFrame:
     """Collapse each key's rows into runs with ``run_first``, ``run_last`` and ``run_length``.
 
     In order of the axis and then the ``same`` columns, a run goes on while those columns stay
     equal and no step is longer than ``max_gap``. ``summaries`` maps columns to ``F.min``, ``F.max``
     or ``F.sum``. Runs are found per block; only a block's first and last can continue in another,
-    so only those two are brought together by key.
+    so only those two are brought together by key. Rows that are already partitioned by key and by
+    their block's start are not shuffled again if ``block`` names that column.
     """
     summaries = {"run_first": F.min, "run_last": F.max, "run_length": F.sum, **(summaries or {})}
 
@@ -134,8 +191,9 @@ def consecutive_runs(
         )
 
     at = F.col(axis)
+    block_start = F.col(block) if block else floor_to(at, size)
     singles = rows.withColumns(
-        {"run_first": at, "run_last": at, "run_length": F.lit(1), "_block": floor_to(at, size)}
+        {"run_first": at, "run_last": at, "run_length": F.lit(1), "_block": block_start}
     )
     final_run = F.max("_run").over(Window.partitionBy(*keys, "_block"))
     long_enough = F.col("run_length") >= min_length

@@ -1,6 +1,7 @@
 """The skew-proof building blocks, against plain loops. Tiny blocks put most rows near an edge."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
 from math import ceil
@@ -8,8 +9,11 @@ from math import ceil
 import pytest
 from pyspark.sql import functions as F
 
+from climalert.analytics import breaches, timelines
 from climalert.analytics.co_alerting import co_alerting_groups
+from climalert.analytics.event_effects import climate_around_events
 from climalert.operators import cooldown
+from climalert.scaling import sequences
 from climalert.scaling.components import connected_components
 from climalert.scaling.lookups import Lookup
 from climalert.scaling.ranks import percentile_rank, upper_median_rank, values_at_ranks
@@ -60,6 +64,62 @@ def test_blocks_hold_exactly_what_their_rows_can_see(spark):
     assert rows_of(blocks) == expected
 
 
+def test_combined_blocks_merge_a_place_that_several_partitions_hold(spark):
+    series, totals = random_series([1, 2, 3]), Counter()
+    for key, place, value in series:
+        totals[key, place] += value
+    expected = [
+        (key, start, place, start <= place, total)
+        for (key, place), total in totals.items()
+        for start in range(-150, 170, 10)
+        if start - 12 <= place < start + 10
+    ]
+    rows, summaries = frame(spark, series, SERIES).repartition(5), {"total": F.sum("value")}
+    blocks = sequences.combined_blocks(rows, ["key"], "place", 10, summaries, F.sum, look_back=12)
+    assert rows_of(blocks) == in_order(expected)
+
+
+def test_the_copies_of_one_key_are_combined_in_several_tasks(spark):
+    copies = spark.range(0, 16_000, numPartitions=16).select((F.col("id") % 1).alias("key"))
+    pieces = sequences.partly_combined(copies, ["key"], {"copies": F.count("*")}, tasks=8)
+    loads = [load for _, load in pieces.groupBy(F.spark_partition_id()).sum("copies").collect()]
+    assert sum(loads) == 16_000
+    assert max(loads) < 8_000
+
+
+def around_a_door_event(log):
+    schema = "sensor_id bigint, event_time timestamp_ntz, event_value string"
+    return climate_around_events(frame(log.sparkSession, [(1, at(0), "door")], schema), log)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        timelines.trailing_averages,
+        timelines.jumps,
+        timelines.resample,
+        breaches.time_in_breach,
+        around_a_door_event,
+    ],
+)
+def test_no_task_groups_a_whole_split_of_the_log(spark, tmp_path, capsys, report):
+    log_of(spark, [(1, 0, 35, 50)]).write.parquet(str(tmp_path / "log"))
+    report(spark.read.parquet(str(tmp_path / "log"))).explain()
+    plan = capsys.readouterr().out
+    above_scan, _ = re.split(r"FileScan parquet \[sensor_id#\w+,reading_time", plan)
+    assert "Aggregate" not in above_scan.rpartition("Exchange")[2]
+
+
+def test_a_longer_log_is_smoothed_in_more_tasks_not_in_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "ROWS_PER_TASK", 500, raising=False)
+    for sensors in (1_000, 4_000):
+        log = log_of(spark, [(n // 5, n % 5, 35, 50) for n in range(5 * sensors)])
+        per_task = timelines.trailing_averages(log).select(F.spark_partition_id(), "t_avg")
+        loads = Counter(task for task, _ in per_task.collect())
+        assert loads.total() == 5 * sensors
+        assert max(loads.values()) < 1_000
+
+
 @pytest.mark.parametrize("size", [1, 7, 1000])
 def test_running_extremes(spark, size):
     series = random_series([None, *range(1000)])
