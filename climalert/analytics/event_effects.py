event_climate_effects: shuffle readings once

Symptom: The report shuffled 246 MB to read 0.04 GB of readings and events.
Evidence: Every reading crossed two shuffles, 86 MB to be summed per second, which merged few rows, and 135 MB to reach its block of time.
Fix: Readings go straight to their block, placed by second. The count that sizes the tasks also finds crowded blocks, and only their readings are still summed first.
Effect: at 1 GB of input CPU 584 -> 492 s, shuffle 2.89 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.07 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 2605 -> 1710 s, shuffle 18.41 -> 6.54 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 6.45 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 594 -> 488 s, shuffle 2.75 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.06 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 204 -> 204 MB.

@@ -11,7 +11,7 @@ from climalert.analytics.logs import attributed, having
 from climalert.functions.numbers import floor_to
 from climalert.functions.times import SECOND, micros
 from climalert.operators.windows import measure_sums
-from climalert.scaling.sequences import overlapping_blocks, partly_combined, tasks_for
+from climalert.scaling.sequences import crowding, overlapping_blocks, partly_combined, tasks_for
 from climalert.sources.files import materialize
 
 SPAN_SECONDS = 300
@@ -34,42 +34,60 @@ def climate_around_events(
     """
     key = ("sensor_id", "event_time", "event_value")
     events = materialize(having(events, *key).select(*key).distinct())
-    events = events.withColumn("moment", micros(F.col("event_time")))
-    sums = _sums_around(events.select("sensor_id", "moment").distinct(), log, span_seconds * SECOND)
+    sums = _sums_around(events.select("sensor_id", "event_time").distinct(), log, span_seconds)
     averages = [
         F.try_divide(f"{measure}_sum_{side}", f"{measure}_count_{side}").alias(f"{measure}_{side}")
         for measure in ("t", "h")
         for side in _SIDES
     ]
-    joined = events.join(sums, ["sensor_id", "moment"])
+    joined = events.join(sums, ["sensor_id", "event_time"])
     return joined.select(*key, "readings_before", "readings_after", *averages)
 
 
 def _sums_around(moments: DataFrame, log: DataFrame, span: int) -> DataFrame:
-    """Each partition's readings are summed per second first, which thins out a busy block."""
+    """Readings go straight to their block. Only a crowded block's are summed per second first."""
     size, sums = _SPANS_PER_BLOCK * span, {"readings": F.count("*"), **measure_sums()}
-    rows = attributed(log).withColumn("at", floor_to(micros(F.col("reading_time")), SECOND))
-    tasks = tasks_for(rows)
-    per_second = partly_combined(rows, ["sensor_id", "at"], sums, tasks)
-    edges = moments.withColumn("edge", F.explode(F.lit([-1, 0, 1]))).withColumns(
-        {
-            "at": F.col("moment") + F.col("edge").cast("bigint") * span,
-            "block": floor_to(F.col("moment"), size),
-        }
-    )
+    rows, at = attributed(log).withColumn("at", _second("reading_time")), F.col("at")
+    block_number = F.floor(micros(F.col("reading_time")) / (size * SECOND))
+    count, crowded = crowding(rows, "sensor_id", block_number)
+    tasks = tasks_for(rows, count)
+    per_second = partly_combined(rows.where(crowded), ["sensor_id", "at"], sums, tasks)
+    pieces = _as_sums(rows.where(~crowded)).unionByName(per_second)
+    moments = moments.withColumn("at", _second("event_time"))
+    edges = F.when(F.col("event_time").isNotNull(), F.lit([-1, 0, 1]))
     earlier = Window.partitionBy("sensor_id", "block").orderBy("at")
     earlier = earlier.rangeBetween(Window.unboundedPreceding, -1)
     return (
-        overlapping_blocks(per_second, "at", size, span, span)
-        .unionByName(edges, allowMissingColumns=True)
+        overlapping_blocks(pieces, "at", size, span, span)
+        .unionByName(moments.withColumn("block", floor_to(at, size)), allowMissingColumns=True)
         .repartition(tasks, "sensor_id", "block")
+        .withColumn("edge", F.explode_outer(edges))
+        .withColumn("at", at + F.zeroifnull("edge") * span)
         .withColumns({name: F.sum(name).over(earlier) for name in sums})
         .where(F.col("edge").isNotNull())
-        .groupBy("sensor_id", "block", "moment")
+        .groupBy("sensor_id", "block", "event_time")
         .agg(*[_growth(name, side) for name in sums for side in _SIDES])
     )
 
 
+def _second(time: str) -> Column:
+    """Which second since 1970 holds a time. Seconds compress better than microseconds."""
+    return F.call_function("div", floor_to(micros(F.col(time)), SECOND), F.lit(SECOND))
+
+
+def _as_sums(rows: DataFrame) -> DataFrame:
+    """Each reading as the sums over itself alone."""
+    return rows.select(
+        "sensor_id",
+        "at",
+        F.lit(1).alias("readings"),
+        F.col("temperature").alias("t_sum"),
+        F.col("humidity").alias("h_sum"),
+        F.col("temperature").isNotNull().cast("int").alias("t_count"),
+        F.col("humidity").isNotNull().cast("int").alias("h_count"),
+    )
+
+
 def _growth(total: str, side: str) -> Column:
     start, end = (F.max(F.when(F.col("edge") == edge, F.col(total))) for edge in _SIDES[side])
     return (F.zeroifnull(end) - F.zeroifnull(start)).alias(f"{total}_{side}")

@@ -21,6 +21,12 @@ OFFSET_BLOCK = 2**16
 # Grouping or sorting so many narrow rows takes less than 100 MB.
 ROWS_PER_TASK = 500_000
 
+# Keys are counted in so many hash cells, which bounds the counts however many keys there are.
+_CELLS = 2**16
+
+# Keys with up to this share of a task's rows still even out when they are hashed over tasks.
+_CROWDED_SHARE = 0.1
+
 Aggregate = Callable[[str], Column]
 
 
@@ -38,10 +44,26 @@ def overlapping_blocks(
     return rows.withColumn("block", blocks).withColumn("own", F.col("block") == floor_to(at, size))
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """Count the rows, and allow a task per ``ROWS_PER_TASK`` of them, or at least one per core."""
+def tasks_for(rows: DataFrame, count: int | None = None) -> int:
+    """Allow a task per ``ROWS_PER_TASK`` rows, or at least one per core.
+
+    The rows are counted unless their ``count`` is known.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, ceil(rows.count() / ROWS_PER_TASK))
+    return max(cores, ceil((rows.count() if count is None else count) / ROWS_PER_TASK))
+
+
+def crowding(rows: DataFrame, *keys: Column | str) -> tuple[int, Column]:
+    """In one pass, the number of rows and a test for keys with enough rows to unbalance a task.
+
+    An ordinary key that shares its hash cell with a crowded one passes the test too.
+    """
+    cell, limit = F.pmod(F.xxhash64(*keys), _CELLS), _CROWDED_SHARE * ROWS_PER_TASK
+    counts = rows.groupBy(cell.alias("cell")).count()
+    over_limit = F.when(F.col("count") > limit, F.struct("cell", "count"))
+    total, full = counts.agg(F.zeroifnull(F.sum("count")), F.collect_list(over_limit)).first()
+    usual = total / _CELLS
+    return total, cell.isin([number for number, count in full if count - usual > limit])
 
 
 def partly_combined(

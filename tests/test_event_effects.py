@@ -1,8 +1,16 @@
 """The climate before and after events."""
 
+import random
+from statistics import mean
+
+import pytest
+
 from climalert.analytics.event_effects import climate_around_events
+from climalert.scaling import sequences
 from tests.support.building import at, frame, log_of
-from tests.support.comparing import rows_of
+from tests.support.comparing import in_order, rows_of
+
+EVENT = "sensor_id bigint, event_time timestamp_ntz, event_value string"
 
 # An event at this second lies on the edge between two blocks of time.
 EDGE = 2 * 3600
@@ -33,3 +41,65 @@ def test_spans_are_half_open_and_reach_into_the_neighbouring_block(spark):
         (*fan, 2, 3, 25.0, 40.0, None, 60.0),
         (*lonely, 0, 0, None, None, None, None),
     ]
+
+
+def shuffled_rows(result) -> list[int]:
+    """Compute a result, and give the number of rows in each shuffle of its plan, largest first."""
+
+    def walk(node):
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for child in range(node.children().size()):
+            yield from walk(node.children().apply(child))
+
+    result.collect()
+    return sorted(walk(result._jdf.queryExecution().executedPlan().executedPlan()), reverse=True)
+
+
+def test_readings_are_shuffled_once(spark):
+    events = frame(spark, [(sensor, at(1000), "door") for sensor in range(10)], EVENT)
+    log = log_of(spark, [(n % 10, 500 + n // 10, 35, 50) for n in range(10_000)])
+    assert 0 < sum(shuffled_rows(climate_around_events(events, log))) < 11_000
+
+
+def test_a_crowded_block_is_thinned_out_before_it_reaches_one_task(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "ROWS_PER_TASK", 2_000)
+    events = frame(spark, [(1, at(1000), "door")], EVENT)
+    flood = [(1, 1000 + n / 10_000, 35, 50) for n in range(20_000)]
+    log = log_of(spark, [*flood, *[(sensor, 1000, 35, 50) for sensor in range(2, 500)]])
+    spread, to_blocks, *_ = shuffled_rows(climate_around_events(events, log))
+    assert spread >= len(flood)
+    assert 400 < to_blocks < 2_000
+
+
+@pytest.mark.parametrize("rows_per_task", [10**6, 500], ids=["even", "crowded"])
+@pytest.mark.parametrize("edge", [EDGE, EDGE - 30_000 * 86_400], ids=["recent", "before-1970"])
+def test_nulls_and_repeats_count_as_in_a_plain_loop(spark, monkeypatch, rows_per_task, edge):
+    monkeypatch.setattr(sequences, "ROWS_PER_TASK", rows_per_task)
+    dice = random.Random(7)
+    times = [None] * 50 + [edge + quarter / 4 for quarter in range(-2800, 2800, 5)]
+    choices = ([1] * 20 + [2, None], times, [None, 20, 2**31 - 1], [None, -5, 50])
+    log = [tuple(map(dice.choice, choices)) for _ in range(400)] * 2
+    events = [(sensor, edge + gap) for sensor in (1, 2, 3) for gap in (-300, -1, 0, 17, 300, 999)]
+
+    def side(sensor, start):
+        timed = [row for row in log if row[0] == sensor and row[1] is not None]
+        rows = [row for row in timed if start <= row[1] < start + 300]
+        measures = ([row[n] for row in rows if row[n] is not None] for n in (2, 3))
+        return len(rows), *(mean(values) if values else None for values in measures)
+
+    expected = []
+    for sensor, time in events:
+        pairs = zip(side(sensor, time - 300), side(sensor, time))
+        expected.append((sensor, at(time), "fan", *(value for pair in pairs for value in pair)))
+    events = frame(spark, [(sensor, at(time), "fan") for sensor, time in events * 2], EVENT)
+    assert rows_of(climate_around_events(events, log_of(spark, log))) == in_order(expected)
+
+
+def test_either_table_may_be_empty(spark):
+    door = (1, at(0), "door")
+    without_log = climate_around_events(frame(spark, [door], EVENT), log_of(spark, []))
+    assert rows_of(without_log) == [(*door, 0, 0, None, None, None, None)]
+    assert climate_around_events(frame(spark, [], EVENT), log_of(spark, [(1, 0, 35, 50)])).isEmpty()
