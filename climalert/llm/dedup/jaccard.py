@@ -30,7 +30,7 @@ from climalert.llm.common.ragged import Ragged, offsets_of
 from climalert.llm.common.tasks import text_or_empty, text_slices
 from climalert.llm.common.words import shingle_sets
 from climalert.llm.dedup.classes import class_members, keep_one_per_class
-from climalert.llm.dedup.overlaps import BLOCK_ROWS, BlockedProduct, as_fraction
+from climalert.llm.dedup.overlaps import BLOCK_ROWS, BlockedProduct, as_fraction, with_placement
 from climalert.sources.files import Workspace, materialize
 
 _COUNTS = "block long, stripe long, shingles binary, counts binary"
@@ -113,7 +113,8 @@ class JaccardJoin:
         blocks = texts.select("block", "row", "text").groupBy("block")
         sets = work.store(blocks.cogroup(totals.groupBy("block")).applyInArrow(prune, _SETS))
         work.release(totals)
-        product = BlockedProduct(sets.where(F.size("keys") > 0), threshold, work, self.block_rows)
+        linkable = with_placement(sets.where(F.size("keys") > 0))
+        product = BlockedProduct(linkable, threshold, work, self.block_rows)
         return texts.select("row", "digest", "first_id").join(sets["row", "size"], "row"), product
 
 

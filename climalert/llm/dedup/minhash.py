@@ -19,7 +19,7 @@ from climalert.llm.common.tasks import (
 )
 from climalert.llm.common.words import shingle_sets
 from climalert.llm.dedup.classes import class_members, keep_one_per_class
-from climalert.llm.dedup.overlaps import BLOCK_ROWS, BlockedProduct, as_fraction
+from climalert.llm.dedup.overlaps import BLOCK_ROWS, BlockedProduct, as_fraction, text_sets
 from climalert.scaling.lookups import Lookup
 from climalert.sources.files import Workspace, materialize
 
@@ -146,12 +146,12 @@ class MinHash:
             candidates = work.store(_with_shared_bands(texts))
             wanted = Lookup.measured(candidates.select(row_key("digest").alias("key"), "row"))
             keyed = documents.select(row_key("digest").alias("key"), "text")
-            fetched = work.store(wanted.join_to(keyed, ["key"]).drop("key")).distinct()
-            sets = fetched.join(candidates, "row").withColumns(
-                {"shingles": map_texts(shingles, "text", "binary"), "n_indexed": F.size("keys")}
-            )
-            sets = work.store(sets.drop("text"))
-            product = BlockedProduct(sets, as_fraction(threshold), work, block_rows)
+            sets = work.store(text_sets(wanted.join_to(keyed, ["key"]).drop("key"), shingles))
+            # A text is fetched more than once only if it is repeated under the same id.
+            if sets.count() > candidates.count():
+                sets = work.store(sets.distinct())
+            keys = candidates.select("row", "keys", F.size("keys").alias("n_indexed"))
+            product = BlockedProduct(sets, as_fraction(threshold), work, block_rows, keys, shingles)
             texts = texts.withColumnRenamed("doc_id", "first_id").drop("keys")
             copies = signed.select("doc_id", "digest")
             return materialize(class_members(copies, texts, product.components()))

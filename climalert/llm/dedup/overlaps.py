@@ -8,27 +8,34 @@ The input has one row per different set:
 ``keys``      numbers chosen so that any two rows that should be compared have one in common
 ``n_indexed`` how many of the first keys are *indexed*; a common key counts only if it is indexed
               in at least one of the two rows
+``weight``    as how many rows the set counts; ``with_placement`` adds this and ``anchor``
 
 Rows are placed so that similar ones fall into the same block, and each block is multiplied with
 itself and with the rows that *visit* it because of a common key. No step lists the pairs under a
 key, and every task holds a bounded number of rows.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climalert.llm.common.ragged import Ragged, offsets_of, portions
-from climalert.llm.common.tasks import supply_package
+from climalert.llm.common.tasks import map_texts, supply_package, text_slices
 from climalert.scaling.components import connected_components
 from climalert.scaling.lookups import Lookup
 from climalert.sources.files import Workspace
 
 BLOCK_ROWS = 1024
 
+# Keys that are stored apart from their sets are too many per file split to group in one task.
+_KEY_BLOCKS_PER_TASK = 4
+
 # A set with more shingles than this counts as several rows, which bounds the bytes of a block too.
 _SHINGLES_PER_ROW = 1024
 
@@ -39,6 +46,9 @@ _CELLS_AT_ONCE = 2**20
 _LINKS = "one long, other long, intersection long, union long"
 _STARS = "row long, root long"
 
+# Gives the packed ``shingles`` of each text.
+Shingler = Callable[[pa.Array], pa.Array]
+
 
 def as_fraction(threshold: float | Fraction) -> Fraction:
     """A similarity in (0, 1] as a ratio of small whole numbers, so that comparisons are exact."""
@@ -47,19 +57,58 @@ def as_fraction(threshold: float | Fraction) -> Fraction:
     return Fraction(threshold).limit_denominator(10**6)
 
 
+def with_placement(sets: DataFrame) -> DataFrame:
+    """Add ``weight`` and ``anchor``, a hash of the least shingle, which decide a row's block."""
+    weight = F.ceil(F.octet_length("shingles") / (8 * _SHINGLES_PER_ROW))
+    anchor = F.xxhash64(F.substring("shingles", 1, 8))
+    return sets.withColumns({"weight": weight, "anchor": anchor})
+
+
+def text_sets(texts: DataFrame, shingler: Shingler) -> DataFrame:
+    """The placed sets of ``row, text``. Each keeps the shorter of ``text`` and ``shingles``.
+
+    Shingles take eight bytes a word and do not compress, so prose shuffles better as it is.
+    """
+    sets = with_placement(texts.withColumn("shingles", map_texts(shingler, "text", "binary")))
+    as_text = F.octet_length("text") < F.octet_length("shingles")
+    return sets.withColumns(
+        {
+            "size": (F.octet_length("shingles") / 8).cast("long"),
+            "text": F.when(as_text, F.col("text")),
+            "shingles": F.when(~as_text, F.col("shingles")),
+        }
+    )
+
+
 class BlockedProduct:
-    """The links of at least ``threshold`` between the rows of ``sets``, a stored table."""
+    """The links of at least ``threshold`` between the rows of ``sets``, a stored table.
+
+    A table ``keys`` may hold ``row, keys, n_indexed``, so that the sets need not be shuffled to
+    meet them. Sets from ``text_sets`` come with their ``shingler``.
+    """
 
     def __init__(
-        self, sets: DataFrame, threshold: Fraction, work: Workspace, block_rows: int = BLOCK_ROWS
+        self,
+        sets: DataFrame,
+        threshold: Fraction,
+        work: Workspace,
+        block_rows: int = BLOCK_ROWS,
+        keys: DataFrame | None = None,
+        shingler: Shingler | None = None,
     ) -> None:
         self._threshold, self._work, self._block_rows = threshold, work, block_rows
-        self._sets = _in_blocks(sets, block_rows)
+        self._shingler, self._blocks = shingler, _blocks_for(sets, block_rows)
+        self._sets = self._keyed = _in_blocks(sets, self._blocks, block_rows)
+        if keys is not None:
+            keyed = work.store(self._sets.select("row", "weight", "block").join(keys, "row"))
+            cores = sets.sparkSession.sparkContext.defaultParallelism
+            tasks = max(cores, ceil(self._blocks / _KEY_BLOCKS_PER_TASK))
+            self._keyed = keyed.repartition(tasks, "block")
         supply_package(sets.sparkSession)
 
     def links(self) -> DataFrame:
         """Every link, as ``one < other`` with the sizes of their ``intersection`` and ``union``."""
-        visits = self._work.store(_open_visits(self._sets.withColumn("root", F.col("row"))))
+        visits = self._work.store(_open_visits(self._keyed.withColumn("root", F.col("row"))))
         return self._multiply(visits, with_itself=True, as_stars=False).distinct()
 
     def components(self) -> DataFrame:
@@ -69,9 +118,9 @@ class BlockedProduct:
         however large, in linear time. Then only rows that still share a key with another component
         visit, so that no link that would change the result is missed.
         """
-        visits = self._work.store(_pivot_visits(self._sets))
+        visits = self._work.store(_pivot_visits(self._keyed))
         roots = _roots(self._multiply(visits, with_itself=True, as_stars=True))
-        sets = self._sets.drop("shingles").join(roots, "row", "left")
+        sets = self._keyed.drop("shingles").join(roots, "row", "left")
         visits = self._work.store(_open_visits(sets.withColumn("root", F.coalesce("root", "row"))))
         if visits.isEmpty():
             return roots
@@ -82,10 +131,11 @@ class BlockedProduct:
 
         ``as_stars`` replaces a tile's links by one edge from each row to the least that it reaches.
         """
-        threshold = self._threshold
+        threshold, shingler = self._threshold, self._shingler
+        content = ["shingles", "text"] if shingler else ["shingles"]
         tiles = F.ceil(F.sum("weight") / self._block_rows).alias("tiles")
         tiles = visits.groupBy("block").agg(tiles)
-        sets = self._sets.select("row", "size", "shingles", "block")
+        sets = self._sets.select("row", "size", *content, "block")
         hosts = sets.join(tiles, "block", "left" if with_itself else "inner").withColumn(
             "tile", F.explode(F.sequence(F.lit(0), F.coalesce("tiles", F.lit(1)) - 1))
         )
@@ -94,12 +144,18 @@ class BlockedProduct:
             .withColumn("tile", F.pmod(F.xxhash64("row"), "tiles"))
             .join(sets.drop("block"), "row")
         )
-        columns = ["block", "tile", "row", "size", "shingles"]
+        columns = ["block", "tile", "row", "size", *content]
         members = hosts.select(*columns, F.lit(True).alias("hosts")).union(
             visitors.select(*columns, F.lit(False))
         )
+        if shingler:
+            # About a tile per task. Spark would size tasks by compressed bytes, and overfill them.
+            tasks = self._blocks + _blocks_for(visits, self._block_rows)
+            members = members.repartition(tasks, "block", "tile")
 
         def multiply(tile: pa.Table) -> pa.Table:
+            if shingler:
+                tile = _shingled(tile, shingler)
             links = _tile_links(tile, threshold, with_itself)
             return _stars(links) if as_stars else links
 
@@ -141,6 +197,13 @@ def _incidence(rows: Ragged, first: int, width: int) -> np.ndarray:
     return matrix
 
 
+def _shingled(tile: pa.Table, shingler: Shingler) -> pa.Table:
+    """Fill in the ``shingles`` of the rows that came as ``text``."""
+    made = pa.chunked_array([shingler(part) for part in text_slices(tile["text"].fill_null(""))])
+    shingles = pc.coalesce(tile["shingles"], made)
+    return tile.drop_columns(["shingles", "text"]).append_column("shingles", shingles)
+
+
 def _tile_links(tile: pa.Table, threshold: Fraction, with_itself: bool) -> pa.Table:
     rows, sizes = tile["row"].to_numpy(), tile["size"].to_numpy()
     sets, is_host = Ragged.of_bytes(tile["shingles"], np.int64), tile["hosts"].to_numpy()
@@ -172,21 +235,21 @@ def _roots(stars: DataFrame) -> DataFrame:
     return connected_components(stars, "row", "root").withColumnRenamed("node", "row")
 
 
-def _in_blocks(sets: DataFrame, block_rows: int) -> DataFrame:
-    """Add ``weight`` and ``block``, by the least shingle, which similar sets mostly share.
+def _blocks_for(rows: DataFrame, block_rows: int) -> int:
+    return 1 + (rows.agg(F.sum("weight")).first()[0] or 0) // block_rows
+
+
+def _in_blocks(sets: DataFrame, blocks: int, block_rows: int) -> DataFrame:
+    """Add ``block``, by the least shingle, which similar sets mostly share.
 
     Small groups are hashed together. A large one is divided among full blocks of its own.
     """
-    weight = F.ceil(F.octet_length("shingles") / (8 * _SHINGLES_PER_ROW))
-    sets = sets.withColumns({"weight": weight, "anchor": F.xxhash64(F.substring("shingles", 1, 8))})
-    blocks = 1 + (sets.agg(F.sum("weight")).first()[0] or 0) // block_rows
     groups = sets.groupBy("anchor").agg((F.sum("weight") / block_rows).alias("fills"))
     large = Lookup.measured(groups.where(F.col("fills") > 1 / 4))
     own_block = F.xxhash64("anchor", F.pmod(F.xxhash64("row"), F.ceil("fills")))
     block = F.when(F.col("fills").isNull(), F.pmod("anchor", blocks)).otherwise(own_block)
-    return large.join_to(sets, ["anchor"], "left").select(
-        "row", "size", "shingles", "keys", "n_indexed", "weight", block.alias("block")
-    )
+    placed = large.join_to(sets, ["anchor"], "left")
+    return placed.withColumn("block", block).drop("anchor", "fills")
 
 
 def _postings(sets: DataFrame, *columns: str) -> DataFrame:

@@ -7,6 +7,7 @@ from climalert.llm.common.words import shingle_sets
 from climalert.llm.dedup import minhash
 from climalert.llm.dedup.minhash import MinHash
 from climalert.scaling import lookups
+from climalert.sources.files import Workspace
 from tests.llm.support import (
     ODD_TEXTS,
     components_by_brute_force,
@@ -16,7 +17,9 @@ from tests.llm.support import (
     table_of,
     with_words_changed,
 )
+from tests.support.building import frame
 from tests.support.comparing import in_order, rows_of
+from tests.support.plans import shuffled_bytes
 
 MINHASH = MinHash()
 
@@ -67,6 +70,30 @@ def test_verified_bands_give_the_exact_components(spark, monkeypatch, broadcast_
     assert rows_of(found) == in_order(components_by_brute_force(rows))
 
 
+@pytest.mark.parametrize("word_gap, share", [(" ", 1), ("", 0.25)], ids=["prose", "long-words"])
+def test_near_copies_are_shuffled_once_in_their_shorter_form(spark, monkeypatch, word_gap, share):
+    rows = [(n, f"{prose(n // 2, 8000).replace(' ', word_gap)} ending{n}") for n in range(60)]
+    store, sizes = Workspace.store, []
+
+    def measured(work, table):
+        sizes.extend(shuffled_bytes(table))
+        return store(work, table)
+
+    monkeypatch.setattr(Workspace, "store", measured)
+    found = MINHASH.components(frame(spark, rows, "doc_id bigint, text string"))
+    assert rows_of(found, "doc_id", "component_id") == [(n, n - n % 2) for n in range(60)]
+    assert 0 < sum(sizes) / sum(len(text) for _, text in rows) < share
+
+
+@pytest.mark.parametrize("repeats", [1, 3])
+def test_texts_of_short_and_long_words_are_linked_with_each_other(spark, repeats):
+    wide = [f"{prose(seed, 100)} {'x' * 5000}" for seed in range(8)]
+    texts = [*ODD_TEXTS, *wide, *(prose(seed, 100) for seed in range(4, 12))]
+    rows = [*enumerate(texts), (None, f"{wide[0]} more"), (3, f"{prose(11, 100)} more")] * repeats
+    found = MINHASH.components(table_of(spark, rows), block_rows=4)
+    assert rows_of(found) == in_order(components_by_brute_force(rows))
+
+
 def test_an_empty_table_stays_empty(spark):
     nothing = table_of(spark, [])
     assert nothing.select(MINHASH.fingerprint("text")).collect() == []

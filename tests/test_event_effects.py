@@ -9,6 +9,7 @@ from climalert.analytics.event_effects import climate_around_events
 from climalert.scaling import sequences
 from tests.support.building import at, frame, log_of
 from tests.support.comparing import in_order, rows_of
+from tests.support.plans import shuffled_rows
 
 EVENT = "sensor_id bigint, event_time timestamp_ntz, event_value string"
 
@@ -43,21 +44,6 @@ def test_spans_are_half_open_and_reach_into_the_neighbouring_block(spark):
     ]
 
 
-def shuffled_rows(result) -> list[int]:
-    """Compute a result, and give the number of rows in each shuffle of its plan, largest first."""
-
-    def walk(node):
-        if node.nodeName().endswith("QueryStage"):
-            node = node.plan()
-        if node.nodeName() == "Exchange":
-            yield node.metrics().apply("shuffleRecordsWritten").value()
-        for child in range(node.children().size()):
-            yield from walk(node.children().apply(child))
-
-    result.collect()
-    return sorted(walk(result._jdf.queryExecution().executedPlan().executedPlan()), reverse=True)
-
-
 def test_readings_are_shuffled_once(spark):
     events = frame(spark, [(sensor, at(1000), "door") for sensor in range(10)], EVENT)
     log = log_of(spark, [(n % 10, 500 + n // 10, 35, 50) for n in range(10_000)])
